@@ -1,0 +1,47 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="reelwise-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and cut its lineage, for a result that is read several times."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``frame`` and take the named aggregates in the same pass."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``frame`` and count its rows in the same pass."""
+    stored, measured = materialize_measured(frame, n_rows=F.count("*"))
+    return stored, measured["n_rows"]
