@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,18 +19,17 @@ def quantize(score: Column | str, decimals: int) -> Column:
     return F.rint(column(score) * scale) / scale
 
 
-def dot(left: Column | str, right: Column | str, width: int | None = None) -> Column:
-    """The dot product of two arrays in double precision; 0 if either array is null.
+def dot(left: str, right: str, width: int | None = None) -> Column:
+    """The dot product of two array columns in double precision; 0 if either array is null.
 
     For unit vectors this is their cosine. Giving the ``width`` unrolls the sum, which keeps it inside
     whole-stage code generation.
     """
-    left, right = column(left), column(right)
     if width is None:
         total = F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), operator.add)
     else:
-        total = reduce(operator.add, (left[i].cast("double") * right[i] for i in range(width)))
-    return F.when(left.isNull() | right.isNull(), 0.0).otherwise(total)
+        total = F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
+    return F.when(F.isnull(left) | F.isnull(right), 0.0).otherwise(total)
 
 
 def rmse(prediction: Column | str, actual: Column | str = "rating") -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import column
 
-ASCII_SPACE = r"[\t\n\x0B\f\r ]"
+_ASCII_SPACES = "\t\n\v\f\r "
 _WORD = r"\P{IsWhite_Space}+"
 
 
@@ -23,7 +23,12 @@ def words(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The lower-cased pieces between single ASCII white-space characters, empty ones included."""
-    return F.split(F.lower(text), ASCII_SPACE, -1)
+    return F.split(F.lower(text), f"[{_ASCII_SPACES}]", -1)
+
+
+def trim_end(text: Column | str) -> Column:
+    """A text without the ASCII white space at its end."""
+    return F.rtrim(text, F.lit(_ASCII_SPACES))
 
 
 def fold_case(text: Column | str) -> Column:

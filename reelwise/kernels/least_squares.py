@@ -1,61 +1,85 @@
 """Many small non-negative ridge regressions at once, by way of their normal equations.
 
-One regression's equations travel as a flat ``(n_factors + 1)`` square matrix: the summed outer products of
-its rows ``[factors..., rating]``. Those of two slices of its ratings simply add up.
+One regression's equations are the summed outer products of its rows ``[factors..., rating]``, so those of
+two shares of its ratings simply add up.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelwise.kernels.batches import to_lists, to_matrix
 
 _TOLERANCE = 1e-10
 _BLOCK_SWAPS = 8
 _MAX_SWAPS = 1000
+_SOLVED_AT_ONCE = 2048
 
 
-def normal_equations(groups: pa.Array) -> pa.Array:
-    """The equations of each non-empty list of (factors, rating)."""
-    entries = groups.flatten()
-    rows = np.column_stack([to_matrix(entries.field("factors")), entries.field("rating").to_numpy()])
-    sizes = groups.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    sums = np.empty((len(groups), rows.shape[1], rows.shape[1]))
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        stacked = rows[starts[alike, None] + np.arange(size)]
-        sums[alike] = stacked.transpose(0, 2, 1) @ stacked
-    return to_lists(sums.reshape(len(groups), -1))
-
-
-def add_equations(groups: pa.Array) -> pa.Array:
-    """The sum of each non-empty list of equations."""
-    sizes = groups.value_lengths().to_numpy()
-    return to_lists(np.add.reduceat(to_matrix(groups.flatten()), np.cumsum(sizes) - sizes))
-
-
-def solve_non_negative(equations: pa.Array, penalties: pa.Array) -> pa.Array:
-    """The non-negative factors with the least squared error plus ``penalty`` times their squared length.
+def solve_non_negative(sums: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The non-negative factors with the least squared error plus a penalty times their squared length.
 
     This is block principal pivoting (Kim and Park, 2011): guess which factors are positive, solve for
     those, and swap the guesses that prove wrong. Swapping one at a time, as the later steps do, always ends.
     """
-    sums = to_matrix(equations)
-    width = int(np.sqrt(sums.shape[1])) - 1
-    sums, identity = sums.reshape(-1, width + 1, width + 1), np.eye(width)
-    gram, moment = sums[:, :width, :width] + penalties.to_numpy()[:, None, None] * identity, sums[:, :width, width:]
-    factors = np.zeros((len(sums), width))
+    width = sums.shape[1] - 1
+    identity = np.eye(width)
+    gram, moment = sums[:, :width, :width] + penalties[:, None, None] * identity, sums[:, :width, width:]
+    factors = np.zeros((len(sums), width), dtype=np.float32)
     unsolved, free = np.arange(len(sums)), np.ones(moment.shape, dtype=bool)
     for step in range(_MAX_SWAPS):
         guess = np.linalg.solve(np.where(free & free.transpose(0, 2, 1), gram, identity), moment * free)
-        factors[unsolved] = guess[:, :, 0]
+        factors[unsolved] = np.maximum(guess[:, :, 0], 0)
         wrong = np.where(free, guess, gram @ guess - moment) < -_TOLERANCE
         if step >= _BLOCK_SWAPS:
             wrong &= np.cumsum(wrong, axis=1) == 1
         again = wrong.any(axis=(1, 2))
         if not again.any():
-            return to_lists(np.maximum(factors, 0).astype(np.float32))
+            return factors
         unsolved, gram, moment, free = unsolved[again], gram[again], moment[again], (free ^ wrong)[again]
     raise ArithmeticError("Non-negative least squares did not settle; is the penalty positive?")
+
+
+def _normal_equations(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sums = np.empty((len(sizes), rows.shape[1], rows.shape[1]))
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        stacked = rows[starts[alike, None] + np.arange(size)]
+        sums[alike] = stacked.transpose(0, 2, 1) @ stacked
+    return sums
+
+
+def fit_block(block: pa.Table, fixed: pa.Table, reg_param: float, spread_ids: list[int]) -> pa.Table:
+    """Fit the ids of one block of ratings: id, n_ratings, factors, equations.
+
+    An id whose ratings are spread over several blocks gets its share of the equations instead of factors.
+    Ratings whose other id is not in ``fixed`` are ignored.
+    """
+    schema = pa.schema(
+        {"id": pa.int64(), "n_ratings": pa.int64(), "factors": pa.list_(pa.float32()), "equations": pa.list_(pa.float64())}
+    )
+    results = [schema.empty_table()]
+    if len(fixed):
+        ratings = pc.list_flatten(block["ratings"]).combine_chunks()
+        places = pc.index_in(ratings.field("other_id"), fixed["id"].combine_chunks())
+        ratings, vectors = ratings.filter(places.is_valid()), to_matrix(fixed["factors"].combine_chunks())
+        rows = np.column_stack([vectors[places.drop_null().to_numpy()], ratings.field("rating").to_numpy()])
+        ids, starts, sizes = np.unique(ratings.field("id").to_numpy(), return_index=True, return_counts=True)
+        is_spread = np.isin(ids, spread_ids)
+        for chunk in np.array_split(np.flatnonzero(~is_spread), math.ceil(len(ids) / _SOLVED_AT_ONCE)):
+            factors = solve_non_negative(_normal_equations(rows, starts[chunk], sizes[chunk]), reg_param * sizes[chunk])
+            results.append(pa.table({"id": ids[chunk], "n_ratings": sizes[chunk], "factors": to_lists(factors)}))
+        shares = _normal_equations(rows, starts[is_spread], sizes[is_spread]).reshape(-1, rows.shape[1] ** 2)
+        results.append(pa.table({"id": ids[is_spread], "n_ratings": sizes[is_spread], "equations": to_lists(shares)}))
+    return pa.concat_tables(results, promote_options="default")
+
+
+def fit_shares(shares: pa.Table, reg_param: float) -> pa.Table:
+    """Fit one id from its shares of the equations: id, n_ratings, factors."""
+    sums, n_ratings = to_matrix(shares["equations"].combine_chunks()).sum(axis=0), pc.sum(shares["n_ratings"]).as_py()
+    factors = solve_non_negative(sums.reshape(1, math.isqrt(len(sums)), -1), np.array([reg_param * n_ratings]))
+    return pa.table({"id": shares["id"][:1], "n_ratings": [n_ratings], "factors": to_lists(factors)})

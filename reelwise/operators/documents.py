@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.text import terms, words
-from reelwise.operators.frames import as_lookup
+from reelwise.functions.text import terms, trim_end, words
+from reelwise.operators.frames import as_lookup, in_catalogue
 from reelwise.operators.ranking import running_offset
 
 N_GENRE_LABELS = 3
@@ -52,49 +52,56 @@ def movie_documents(movies: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def document_parts(movies: DataFrame, tags: DataFrame) -> DataFrame:
-    """The pieces that, joined by spaces, make up each document: movie_id, is_tag, text, copies.
+    """The pieces that, joined by spaces, make up each document: movie_id, is_tag, text.
 
-    Their order in the document is by ``is_tag``, then ``text``. An untagged movie has one empty tag.
+    Their order in the document is by ``is_tag``, then ``text``. Every movie has a row for its genres, with
+    null text if it has none.
     """
-    genres = movies.where(F.col("genres").isNotNull()).select(
-        "movie_id", F.lit(False).alias("is_tag"), _genre_text().alias("text"), F.lit(1).cast("bigint").alias("copies")
+    known_tags = in_catalogue(tags.where(F.col("tag").isNotNull()), movies)
+    genres = movies.select("movie_id", F.lit(False).alias("is_tag"), _genre_text().alias("text"))
+    return genres.union(known_tags.select("movie_id", F.lit(True), "tag"))
+
+
+def _empty_token_counts(parts: DataFrame) -> DataFrame:
+    """The empty tokens that count in each document: those before its last word, or the one of an empty text."""
+    position = F.struct("is_tag", "text")
+    adds_text = F.when(F.col("is_tag"), F.col("text") != "").otherwise(F.col("text").isNotNull())
+    ends = parts.groupBy("movie_id").agg(
+        F.max(F.when(trim_end("text") != "", position)).alias("last"),
+        ((F.count("text") <= 1) & (F.count_if(adds_text) == 0)).alias("is_empty"),
     )
-    tagged = movies.join(tag_counts(tags), "movie_id").select(
-        "movie_id", F.lit(True).alias("is_tag"), F.col("tag").alias("text"), "copies"
+    gaps = parts.withColumn("n_empty", F.size(terms("text")) - F.size(F.array_remove(terms("text"), "")))
+    n_trailing = F.length("last.text") - F.length(trim_end("last.text"))
+    documents = as_lookup(ends.withColumn("n_trailing", n_trailing))
+    inner = (
+        gaps.where(F.col("n_empty") > 0)
+        .join(documents, "movie_id")
+        .where(position <= F.col("last"))
+        .groupBy("movie_id")
+        .agg((F.sum("n_empty") - F.max("n_trailing")).alias("n_occurrences"))
     )
-    has_tags = tags.where(F.col("tag").isNotNull()).select("movie_id").distinct()
-    untagged = movies.join(has_tags, "movie_id", "left_anti").select(
-        "movie_id", F.lit(True).alias("is_tag"), F.lit("").alias("text"), F.lit(1).cast("bigint").alias("copies")
-    )
-    return genres.unionByName(tagged).unionByName(untagged)
+    return inner.where(F.col("n_occurrences") > 0).union(ends.where("is_empty").select("movie_id", F.lit(1)))
 
 
-def term_counts(movies: DataFrame, tags: DataFrame) -> DataFrame:
-    """How often each token occurs in each document: movie_id, token, n_occurrences.
+def term_occurrences(movies: DataFrame, tags: DataFrame) -> DataFrame:
+    """The tokens of each document, not yet added up: movie_id, token, n_occurrences.
 
-    The tokens are those that Spark ML's ``Tokenizer`` finds in the whole document: lower-cased and split at
-    every ASCII white-space character. Empty tokens count unless only white space follows them, and an empty
-    document is one empty token.
+    They are the tokens that Spark ML's ``Tokenizer`` finds in the whole document: lower-cased and split at
+    every ASCII white-space character, with empty tokens kept except at the end.
     """
-    tokens = document_parts(movies, tags).select("*", F.posexplode(terms("text")).alias("place", "token"))
-    position = F.struct("is_tag", "text", "place")
-    is_empty = F.col("token") == ""
-    ends = tokens.groupBy("movie_id").agg(
-        F.max(F.when(~is_empty, position)).alias("last_word"), F.sum("copies").alias("n_pieces")
-    )
-    empty = tokens.where(is_empty).join(as_lookup(ends), "movie_id")
-    counted_empty = empty.where((position < F.col("last_word")) | (F.col("n_pieces") == 1)).select(tokens.columns)
-    counted = tokens.where(~is_empty).unionByName(counted_empty)
-    return counted.groupBy("movie_id", "token").agg(F.sum("copies").alias("n_occurrences"))
+    parts = document_parts(movies, tags)
+    tokens = parts.select("movie_id", F.explode(terms("text")).alias("token"), F.lit(1).alias("n_occurrences"))
+    return tokens.where(F.col("token") != "").unionByName(_empty_token_counts(parts).withColumn("token", F.lit("")))
+
+
+def term_counts(movies: DataFrame, tags: DataFrame) -> DataFrame:
+    """How often each token occurs in each document: movie_id, token, n_occurrences."""
+    return term_occurrences(movies, tags).groupBy("movie_id", "token").agg(F.sum("n_occurrences").alias("n_occurrences"))
 
 
 def word_sets(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """The different case-sensitive words of each document: movie_id, token."""
-    known_tags = tags.join(movies.select("movie_id"), "movie_id", "left_semi")
-    texts = movies.select("movie_id", _genre_text().alias("text")).unionByName(
-        known_tags.select("movie_id", F.col("tag").alias("text"))
-    )
-    return texts.select("movie_id", F.explode(words("text")).alias("token")).distinct()
+    return document_parts(movies, tags).select("movie_id", F.explode(words("text")).alias("token")).distinct()
 
 
 def labels(movies: DataFrame, tags: DataFrame, n_genre_labels: int = N_GENRE_LABELS) -> DataFrame:
@@ -102,7 +109,8 @@ def labels(movies: DataFrame, tags: DataFrame, n_genre_labels: int = N_GENRE_LAB
 
     The first ``n_genre_labels`` words are shown as ``genre`` and the others as ``tag``.
     """
-    parts = document_parts(movies, tags).withColumn("words", words("text"))
+    parts = document_parts(movies, tags).dropna().groupBy("movie_id", "is_tag", "text").agg(F.count("*").alias("copies"))
+    parts = parts.withColumn("words", words("text"))
     n_words = F.size("words")
     placed = running_offset(parts, ["movie_id"], ["is_tag", "text"], n_words * F.col("copies"))
     # A tag given very often is unrolled in pages, which the shuffle spreads over tasks.

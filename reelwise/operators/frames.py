@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets the optimiser see that, so reading it starts no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def report_rows(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
     """One row per value, for reports that keep a line even where there is nothing to count."""
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
@@ -28,9 +33,14 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def restrict(rows: DataFrame, wanted: DataFrame | None, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``; all rows if ``wanted`` is None."""
-    return rows if wanted is None else rows.join(wanted.select(key), key, "left_semi")
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``. The key may be hot on either side."""
+    return rows.join(as_lookup(wanted.select(key).distinct()), key, "left_semi")
+
+
+def in_catalogue(rows: DataFrame, movies: DataFrame, key: str = "movie_id") -> DataFrame:
+    """The rows whose ``key`` names one of ``movies``."""
+    return rows.join(movies.select(F.col("movie_id").alias(key)), key, "left_semi")
 
 
 def report_of(rows: DataFrame, label: str, lines: Mapping[str, Mapping[str, Column]]) -> DataFrame:

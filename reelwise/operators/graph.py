@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import quantize
 from reelwise.kernels.graph import label_links
-from reelwise.operators.frames import as_lookup
+from reelwise.operators.frames import as_lookup, in_catalogue
 from reelwise.operators.ranking import top_k
 from reelwise.operators.similarity import COSINE_THRESHOLD, N_NEIGHBOURS
 from reelwise.sources.scratch import materialize, materialize_counted
@@ -48,10 +48,9 @@ def components(links: DataFrame, max_leftover_links: int = MAX_LEFTOVER_LINKS) -
 
 def families(neighbours: DataFrame, movies: DataFrame, min_similarity: float = FAMILY_SIMILARITY) -> DataFrame:
     """Every movie with its family of closely similar movies: movie_id, family_id (its lowest id), family_size."""
-    ids = movies.select("movie_id")
     close = neighbours.where(F.col("similarity") >= min_similarity).select("movie_id", "similar_movie_id").toDF("a", "b")
-    links = close.join(ids.toDF("a"), "a", "left_semi").join(ids.toDF("b"), "b", "left_semi")
-    labelled = ids.join(components(links).toDF("movie_id", "label"), "movie_id", "left")
+    links = in_catalogue(in_catalogue(close, movies, "a"), movies, "b")
+    labelled = movies.select("movie_id").join(components(links).toDF("movie_id", "label"), "movie_id", "left")
     members = labelled.withColumn("label", F.coalesce("label", "movie_id"))
     summary = members.groupBy("label").agg(F.min("movie_id").alias("family_id"), F.count("*").alias("family_size"))
     return members.join(as_lookup(summary), "label").select("movie_id", "family_id", "family_size")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import quantize
 from reelwise.operators import ratings
-from reelwise.operators.frames import as_lookup
+from reelwise.operators.frames import as_lookup, in_catalogue, restrict
 from reelwise.operators.ranking import number_rows, top_k
 from reelwise.operators.ratings import KEY
 from reelwise.sources.scratch import materialize
@@ -124,9 +124,7 @@ def refresh(served: DataFrame, neighbours: DataFrame, new_ratings: DataFrame, we
 def explain(recommendations: DataFrame, likes: DataFrame, neighbours: DataFrame, movies: DataFrame) -> DataFrame:
     """For every recommendation, how many liked catalogue movies lead to it, and the most telling of them."""
     listed = recommendations.select(KEY)
-    usable = likes.join(as_lookup(listed.select("user_id").distinct()), "user_id", "left_semi").join(
-        movies, "movie_id", "left_semi"
-    )
+    usable = in_catalogue(restrict(likes, listed, "user_id"), movies)
     merit = F.struct((-F.col("similarity")).alias("distance"), -F.col("rating"), "liked_movie_id")
     reasons = (
         listed.join(content_candidates(usable, neighbours), KEY, "left")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import favourites_first
-from reelwise.operators.frames import as_lookup, restrict, union_all
+from reelwise.operators.frames import in_catalogue, restrict, union_all
 from reelwise.operators.hybrid import SCORES, best_per_user
 from reelwise.operators.ranking import in_rank_order, number_rows, top_k
 
@@ -47,7 +47,7 @@ def profile_stats(users: DataFrame, ratings: DataFrame, movies: DataFrame, top:
 
     Ratings are first counted per value, so the window sees a user's few rating levels and not their history.
     """
-    levels = ratings.join(movies, "movie_id", "left_semi").groupBy("user_id", "rating").agg(F.count("*").alias("n"))
+    levels = in_catalogue(ratings, movies).groupBy("user_id", "rating").agg(F.count("*").alias("n"))
     n_higher = F.sum("n").over(Window.partitionBy("user_id").orderBy(F.desc("rating"))) - F.col("n")
     figures = (
         levels.withColumn("n_top", F.least("n", F.greatest(top - n_higher, F.lit(0))))
@@ -76,7 +76,7 @@ def user_directory(recommendations: DataFrame) -> DataFrame:
 def dashboard_profiles(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per user with recommendations, holding everything on that user's page."""
     users = known_users(recommendations)
-    listed_ratings = restrict(ratings, as_lookup(users), "user_id")
+    listed_ratings = restrict(ratings, recommendations, "user_id")
     histories = (
         user_history(listed_ratings, movies, PROFILE_RATINGS)
         .groupBy("user_id")

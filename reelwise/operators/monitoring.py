@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.dates import day_of_seconds
 from reelwise.functions.ratings import is_like
 from reelwise.functions.text import genre_names
-from reelwise.operators.frames import as_lookup, report_rows
+from reelwise.operators.frames import in_catalogue, report_rows
 from reelwise.operators.hybrid import SCORES, best_per_user
 from reelwise.operators.ranking import in_rank_order, top_k
 from reelwise.operators.similarity import N_NEIGHBOURS
@@ -29,7 +29,7 @@ def exposure(recommendations: DataFrame, movies: DataFrame, cutoffs: Sequence[in
     of twice the slots, so the catalogue itself is never sorted.
     """
     n_catalogue = F.lit(float(movies.count()))
-    ranked = best_per_user(recommendations.join(movies, "movie_id", "left_semi"), F.col("hybrid_score"), max(cutoffs))
+    ranked = best_per_user(in_catalogue(recommendations, movies), F.col("hybrid_score"), max(cutoffs))
     histogram = (
         ranked.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .where(F.col("rank") <= F.col("cutoff"))

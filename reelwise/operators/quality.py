@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import in_rating_range, is_valid_rating
-from reelwise.operators.frames import report_of, union_all
+from reelwise.operators.frames import in_catalogue, report_of, union_all
 
 _INT32_RANGE = (-(2**31), 2**31 - 1)
 
@@ -88,9 +88,6 @@ def source_report(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> Dat
 def readiness(recommendations: DataFrame, neighbours: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Whether every served lookup returns something: check_name, n_checked, n_failed, first_failed_id, passed."""
 
-    def in_catalogue(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(movies.select(F.col("movie_id").alias(key)), key, "left_semi")
-
     def check(name: str, key: str, subjects: DataFrame, answers: DataFrame) -> DataFrame:
         marks = subjects.select(key, F.lit(False).alias("is_answer")).union(answers.select(key, F.lit(True)))
         verdicts = marks.groupBy(key).agg(F.min("is_answer").alias("unasked"), F.max("is_answer").alias("answered"))
@@ -103,12 +100,12 @@ def readiness(recommendations: DataFrame, neighbours: DataFrame, ratings: DataFr
             F.coalesce(F.bool_and("answered"), F.lit(False)).alias("passed"),
         )
 
-    histories = in_catalogue(ratings.where(is_valid_rating()), "movie_id")
+    histories = in_catalogue(ratings.where(is_valid_rating()), movies)
     return union_all(
         [
             check("user_has_history", "user_id", recommendations, histories),
-            check("user_has_recommendations", "user_id", recommendations, in_catalogue(recommendations, "movie_id")),
-            check("movie_has_neighbours", "movie_id", movies, in_catalogue(neighbours, "similar_movie_id")),
+            check("user_has_recommendations", "user_id", recommendations, in_catalogue(recommendations, movies)),
+            check("movie_has_neighbours", "movie_id", movies, in_catalogue(neighbours, movies, "similar_movie_id")),
         ]
     )
 

@@ -11,67 +11,80 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.least_squares import add_equations, normal_equations, solve_non_negative
-from reelwise.operators.factor_model import AlsParams, FactorModel
-from reelwise.operators.frames import as_lookup
-from reelwise.session import task_slots
-from reelwise.sources.scratch import materialize, materialize_measured
+from reelwise.kernels.least_squares import fit_block, fit_shares
+from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
+from reelwise.session import task_count
+from reelwise.sources.scratch import materialize
 
-SLICE_RATINGS = 2000
-RATINGS_PER_TASK = 2_000_000
-MIN_RATINGS_PER_TASK = 20_000
+MIN_BLOCK_RATINGS = 20_000
+MAX_BLOCK_RATINGS = 500_000
 
 
 class SideFitter:
-    """Fits the factors of the ``own`` ids in ``ratings``, given those of the ``other`` ids.
+    """Fits the factors of the ``own`` ids in materialized ``ratings``, given those of the ``other`` ids.
 
-    An id's ratings are cut into slices of about ``slice_ratings``. Each slice is reduced to its normal
-    equations on its own, so a movie that everybody rated is shared by as many tasks as it needs.
+    The ratings are packed into blocks once, and each fit sends a block just the factors it needs. An id with
+    more ratings than an average block, such as a movie that everybody rated, is spread over all blocks and
+    solved from their summed equations. There are fewer such ids than blocks.
     """
 
-    def __init__(self, ratings: DataFrame, own: str, other: str, slice_ratings: int = SLICE_RATINGS):
+    def __init__(self, ratings: DataFrame, own: str, other: str, max_block_ratings: int = MAX_BLOCK_RATINGS):
         rows = ratings.select(F.col(own).alias("id"), F.col(other).alias("other_id"), "rating")
-        counts = as_lookup(rows.groupBy("id").agg(F.count("*").alias("n_ratings")))
-        slice_no = F.pmod(F.hash("other_id"), F.ceil(F.col("n_ratings") / slice_ratings))
-        self._rows, measured = materialize_measured(
-            rows.join(counts, "id").withColumn("slice", slice_no), n_rows=F.count("*"), last_slice=F.max("slice")
-        )
-        self._is_sliced = bool(measured["last_slice"])
-        busy = min(task_slots(ratings.sparkSession), measured["n_rows"] // MIN_RATINGS_PER_TASK)
-        self._n_tasks = max(1, busy, measured["n_rows"] // RATINGS_PER_TASK)
+        n_ratings = rows.count()
+        self._n_blocks = task_count(rows.sparkSession, n_ratings, MIN_BLOCK_RATINGS, max_block_ratings)
+        heavy = rows.groupBy("id").count().where(F.col("count") > n_ratings / self._n_blocks)
+        self._spread_ids = [row.id for row in heavy.collect()] if self._n_blocks > 1 else []
+        placed_by = F.when(F.col("id").isin(self._spread_ids), F.col("other_id")).otherwise(F.col("id"))
+        blocked = self._by_block(rows.withColumn("block", F.pmod(F.hash(placed_by), F.lit(self._n_blocks))))
+        self._blocks = materialize(blocked.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("ratings")))
+        self._needs = materialize(self._blocks.select("block", F.array_distinct("ratings.other_id")).toDF("block", "ids"))
+
+    def _by_block(self, rows: DataFrame):
+        return rows.repartitionById(self._n_blocks, "block").groupBy("block")
 
     def fit(self, fixed: DataFrame, reg_param: float) -> DataFrame:
-        """The best non-negative factors: id, n_ratings, factors. ``fixed`` must cover every other id."""
-        joined = self._rows.join(fixed.select(F.col("id").alias("other_id"), "factors"), "other_id")
-        slices = joined.repartition(self._n_tasks, "id", "slice").groupBy("id", "slice", "n_ratings")
-        reduced = F.arrow_udf(normal_equations, "array<double>")(F.collect_list(F.struct("factors", "rating")))
-        equations = slices.agg(reduced.alias("equations"))
-        if self._is_sliced:
-            added = F.arrow_udf(add_equations, "array<double>")(F.collect_list("equations"))
-            equations = equations.groupBy("id", "n_ratings").agg(added.alias("equations"))
-        factors = F.arrow_udf(solve_non_negative, "array<float>")("equations", F.col("n_ratings") * float(reg_param))
-        return equations.select("id", "n_ratings", factors.alias("factors"))
+        """The best non-negative factors, materialized. Ratings whose other id has none in ``fixed`` are ignored."""
+        spread_ids = self._spread_ids
+        needed = self._needs.select("block", F.explode("ids").alias("id")).join(fixed.select("id", "factors"), "id")
+        fitted = materialize(
+            self._by_block(self._blocks)
+            .cogroup(self._by_block(needed))
+            .applyInArrow(
+                lambda block, factors: fit_block(block, factors, reg_param, spread_ids),
+                f"{FACTORS_SCHEMA}, equations array<double>",
+            )
+        )
+        solved = fitted.where(F.col("equations").isNull()).drop("equations")
+        if not spread_ids:
+            return solved
+        shares = fitted.where(F.col("equations").isNotNull()).groupBy("id")
+        return solved.unionByName(materialize(shares.applyInArrow(lambda rows: fit_shares(rows, reg_param), FACTORS_SCHEMA)))
 
 
 def fit_users(ratings: DataFrame, movies: DataFrame, reg_param: float) -> DataFrame:
     """Factors for the users in ``ratings`` from fixed movie factors. Ratings of other movies are ignored."""
-    usable = ratings.join(movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
-    return SideFitter(usable, "user_id", "movie_id").fit(movies, reg_param)
+    return SideFitter(ratings, "user_id", "movie_id").fit(movies, reg_param)
 
 
 def fit_movies(ratings: DataFrame, users: DataFrame, reg_param: float) -> DataFrame:
     """Factors for the movies in ``ratings`` from fixed user factors. Ratings by other users are ignored."""
-    usable = ratings.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    return SideFitter(usable, "movie_id", "user_id").fit(users, reg_param)
+    return SideFitter(ratings, "movie_id", "user_id").fit(users, reg_param)
+
+
+def _seeded_users(ratings: DataFrame, params: AlsParams) -> DataFrame:
+    """A random vector of about unit length per user, which depends only on the seed and the id."""
+    scale = (3 / params.n_factors) ** 0.5 / 2**32
+    draws = (F.hash("id", F.lit(params.seed), F.lit(place)).cast("double") + 2**31 for place in range(params.n_factors))
+    users = ratings.select(F.col("user_id").alias("id")).distinct()
+    return users.withColumn("factors", F.array(*(draw * scale for draw in draws)))
 
 
-def sweeps(ratings: DataFrame, params: AlsParams) -> Iterator[FactorModel]:
+def sweeps(ratings: DataFrame, params: AlsParams, max_block_ratings: int = MAX_BLOCK_RATINGS) -> Iterator[FactorModel]:
     """The model after each sweep of alternating least squares: all movies are refitted, then all users."""
-    movie_fitter, user_fitter = SideFitter(ratings, "movie_id", "user_id"), SideFitter(ratings, "user_id", "movie_id")
-    draws = [F.pmod(F.xxhash64("id", F.lit(params.seed), F.lit(i)), F.lit(1 << 24)) + 1 for i in range(params.n_factors)]
-    start = F.array(*(draw / (1 << 24) * (3 / params.n_factors) ** 0.5 for draw in draws))
-    users = ratings.select(F.col("user_id").alias("id")).distinct().withColumn("factors", start)
+    movie_fitter = SideFitter(ratings, "movie_id", "user_id", max_block_ratings)
+    user_fitter = SideFitter(ratings, "user_id", "movie_id", max_block_ratings)
+    users = _seeded_users(ratings, params)
     for _ in range(params.n_sweeps):
-        movies = materialize(movie_fitter.fit(users, params.reg_param))
-        users = materialize(user_fitter.fit(movies, params.reg_param))
+        movies = movie_fitter.fit(users, params.reg_param)
+        users = user_fitter.fit(movies, params.reg_param)
         yield FactorModel(params, users, movies)

@@ -7,7 +7,6 @@ the queries past it and emits only the matches that are kept, so candidate pairs
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -18,23 +17,17 @@ from reelwise.functions.text import fingerprint
 from reelwise.kernels.batches import MATCH_SCHEMA, run_tiles
 from reelwise.operators.frames import as_lookup
 from reelwise.operators.ranking import first_per_key, in_rank_order, top_k
-from reelwise.session import task_slots
+from reelwise.session import task_count
 from reelwise.sources.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 32_768
-QUERIES_PER_TILE = 65_536
+MAX_QUERIES_PER_TILE = 65_536
 MIN_QUERIES_PER_TILE = 256
 
 # Finds each query's best k targets, given queries, targets and k, in the columns of MATCH_SCHEMA.
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
-def _n_shares(spark: SparkSession, n_queries: int) -> int:
-    """Enough shares of the queries to keep each one bounded and, if there is work for them, all slots busy."""
-    busy = min(task_slots(spark), math.ceil(n_queries / MIN_QUERIES_PER_TILE))
-    return max(1, busy, math.ceil(n_queries / QUERIES_PER_TILE))
-
-
 def _score(queries: DataFrame, targets: DataFrame, build_index: Callable, first_task: Column, n_tasks: int) -> DataFrame:
     share = F.pmod(F.hash("id"), F.col("n_shares"))
     every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
@@ -51,7 +44,7 @@ def _score(queries: DataFrame, targets: DataFrame, build_index: Callable, first_
 
 def score_evenly(queries: DataFrame, targets: DataFrame, build_index: Callable, n_queries: int) -> DataFrame:
     """Score ``n_queries`` queries against targets that have been counted and fit a single block."""
-    n_shares = _n_shares(queries.sparkSession, n_queries)
+    n_shares = task_count(queries.sparkSession, n_queries, MIN_QUERIES_PER_TILE, MAX_QUERIES_PER_TILE)
     placed = {"block": F.lit(0), "n_shares": F.lit(n_shares)}
     return _score(queries.withColumns(placed), targets.withColumns(placed), build_index, F.lit(0), n_shares)
 
@@ -63,7 +56,7 @@ def score_routed(queries: DataFrame, targets: DataFrame, build_index: Callable)
     of the tasks. The shares of one block always go to different tasks.
     """
     queries, n_routed = materialize_counted(queries)
-    n_tasks = _n_shares(queries.sparkSession, n_routed)
+    n_tasks = task_count(queries.sparkSession, n_routed, MIN_QUERIES_PER_TILE, MAX_QUERIES_PER_TILE)
     n_shares = F.ceil(F.count("*") / max(n_routed, 1) * n_tasks).cast("int")
     demand = as_lookup(queries.groupBy("block").agg(n_shares.alias("n_shares")))
     first_task = F.hash("block").cast("bigint")

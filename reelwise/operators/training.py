@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from reelwise.functions.numeric import dot, rmse
 from reelwise.functions.ratings import SEED
 from reelwise.operators import refit
 from reelwise.operators.factor_model import AlsParams, FactorModel
-from reelwise.operators.frames import union_all
-from reelwise.operators.ranking import with_compact_index
+from reelwise.operators.frames import no_rows, report_rows, union_all
+from reelwise.operators.ranking import in_rank_order, with_compact_index
 from reelwise.session import concurrently, task_slots
 from reelwise.sources.scratch import materialize, materialize_measured
 
@@ -68,7 +69,7 @@ class Trainer:
 
     Fits use Spark ML's ALS on compact 32-bit indexes, since real ids may be wider. That solver keeps all
     ratings of a user or movie in one task; if one of them has more than ``max_block_ratings``, or the
-    indexes run out, training switches to the sliced sweeps of ``refit``, which minimise the same objective.
+    indexes run out, training switches to the sweeps of ``refit``, which minimise the same objective.
     """
 
     def __init__(self, ratings: DataFrame, max_block_ratings: int = MAX_BLOCK_RATINGS):
@@ -81,9 +82,8 @@ class Trainer:
             last_index=F.max("index"),
         )
         self.n_ratings = measured["n_mentions"] // 2
-        self._suits_spark_ml = (
-            self.n_ratings > 0 and measured["heaviest"] <= max_block_ratings and measured["last_index"] <= _MAX_INDEX
-        )
+        heaviest, last_index = measured["heaviest"] or 0, measured["last_index"] or 0
+        self._suits_spark_ml = heaviest <= max_block_ratings and last_index <= _MAX_INDEX
         indexed = ratings.withColumn("draw", F.xxhash64("user_id", "movie_id"))
         for side in ("user_id", "movie_id"):
             index = self._side(side).select(F.col("id").alias(side), "index")
@@ -94,7 +94,9 @@ class Trainer:
         return self._ids.where(F.col("side") == side)
 
     def _fit_indexed(self, ratings: DataFrame, params: AlsParams, slots: int) -> FactorModel:
-        if not self._suits_spark_ml or ratings.isEmpty():
+        if ratings.isEmpty():
+            return FactorModel(params, no_rows(self._spark, FACTORS_SCHEMA), no_rows(self._spark, FACTORS_SCHEMA))
+        if not self._suits_spark_ml:
             return deque(refit.sweeps(ratings, params), maxlen=1).pop()
         busy = min(slots, math.ceil(self.n_ratings / MIN_BLOCK_RATINGS))
         n_blocks = max(1, busy, math.ceil(self.n_ratings / MAX_BLOCK_RATINGS))
@@ -144,29 +146,43 @@ class Trainer:
 
 
 def convergence(models: Sequence[FactorModel], split: DataFrame) -> DataFrame:
-    """Objective and errors of the model after each sweep, on the ratings of a labelled split."""
+    """Objective and errors of the model after each sweep, taken in one pass over the ratings of a labelled split."""
+    params = models[0].params
+
+    def trails(side: str, key: str) -> DataFrame:
+        steps = union_all(getattr(model, side).withColumn("rank", F.lit(step)) for step, model in enumerate(models))
+        return materialize(steps.groupBy(F.col("id").alias(key)).agg(in_rank_order("factors").alias(side)))
+
+    steps = (
+        split.join(trails("movies", "movie_id"), "movie_id")
+        .join(trails("users", "user_id"), "user_id")
+        .select("split", "rating", F.posexplode(F.arrays_zip("users", "movies")).alias("step", "pair"))
+        .select("split", "rating", (F.col("step") + 1).alias("sweep"), "pair.*")
+        .withColumn("prediction", dot("users", "movies", params.n_factors))
+    )
     is_train = F.col("split") == "train"
-
-    def terms(sweep: int, model: FactorModel) -> DataFrame:
-        errors = model.predict(split).select("split", F.pow(F.col("prediction") - F.col("rating"), 2).alias("loss"))
-        penalty = model.params.reg_param * F.col("n_ratings") * dot("factors", "factors", model.params.n_factors)
-        penalties = model.factor_table().select(F.lit("penalty").alias("split"), penalty.alias("loss"))
-        return errors.unionByName(penalties).agg(
-            F.lit(sweep).alias("sweep"),
-            F.count_if(is_train).alias("n_train"),
-            F.count_if(F.col("split") == "test").alias("n_scored"),
-            F.coalesce(F.sum(F.when(F.col("split") != "test", F.col("loss"))), F.lit(0.0)).alias("objective"),
-            F.sqrt(F.avg(F.when(is_train, F.col("loss")))).alias("train_rmse"),
-            F.sqrt(F.avg(F.when(F.col("split") == "test", F.col("loss")))).alias("test_rmse"),
-        )
-
-    return union_all(concurrently(split.sparkSession, lambda step: materialize(terms(*step)), enumerate(models, 1)))
+    # A vector's penalty is weighted by its number of ratings, so each rating carries one unit of both.
+    penalty = params.reg_param * (dot("users", "users", params.n_factors) + dot("movies", "movies", params.n_factors))
+    figures = steps.groupBy("sweep").agg(
+        F.count_if(is_train).alias("n_train"),
+        F.count_if(~is_train).alias("n_scored"),
+        F.sum(F.when(is_train, F.pow(F.col("prediction") - F.col("rating"), 2) + penalty)).alias("objective"),
+        rmse(F.when(is_train, F.col("prediction"))).alias("train_rmse"),
+        rmse(F.when(~is_train, F.col("prediction"))).alias("test_rmse"),
+    )
+    lines = report_rows(split.sparkSession, "sweep", range(1, len(models) + 1))
+    return lines.join(figures, "sweep", "left").fillna(0, ["n_train", "n_scored", "objective"])
 
 
 def tuning_report(spark: SparkSession, trials: Sequence[Trial], n_train: int) -> DataFrame:
     """One row per trial: n_factors, reg_param, n_train, fold_rmse, cv_rmse, is_best."""
     best = best_trial(trials)
-    return spark.createDataFrame(
-        [(t.params.n_factors, t.params.reg_param, n_train, t.fold_rmse, t.cv_rmse, t is best) for t in trials],
-        "n_factors int, reg_param double, n_train bigint, fold_rmse array<double>, cv_rmse double, is_best boolean",
-    )
+    columns = {
+        "n_factors": pa.array([trial.params.n_factors for trial in trials], pa.int32()),
+        "reg_param": [trial.params.reg_param for trial in trials],
+        "n_train": [n_train] * len(trials),
+        "fold_rmse": pa.array([trial.fold_rmse for trial in trials], pa.list_(pa.float64())),
+        "cv_rmse": pa.array([trial.cv_rmse for trial in trials], pa.float64()),
+        "is_best": [trial is best for trial in trials],
+    }
+    return spark.createDataFrame(pa.table(columns))

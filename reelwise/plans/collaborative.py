@@ -11,6 +11,7 @@ from reelwise.functions.dates import day_of_timestamp
 from reelwise.functions.ratings import is_held_out
 from reelwise.operators import activity, baselines, evaluation, ratings, refit, training
 from reelwise.operators.factor_model import N_CANDIDATES, AlsParams, FactorModel
+from reelwise.operators.frames import in_catalogue
 from reelwise.operators.hybrid import LIST_LENGTH
 from reelwise.operators.similarity import MIN_RECALL, N_NEIGHBOURS
 from reelwise.operators.training import FACTOR_COUNTS, N_FOLDS, REG_PARAMS, Trainer
@@ -187,7 +188,7 @@ def cold_movie_predictions(
 ) -> DataFrame:
     """Predict the ratings of held-out movies from their genres and tags alone, as if nobody had rated them."""
     job = Job(spark, data_dir, output_dir)
-    rated = materialize(job.current_ratings().join(job.read("movies"), "movie_id", "left_semi").select(*ratings.KEY, "rating"))
+    rated = materialize(in_catalogue(job.current_ratings(), job.read("movies")).select(*ratings.KEY, "rating"))
     is_cold = is_held_out("movie_id")
     model = Trainer(rated.where(~is_cold)).fit(params).save(job.path("cold_movie_model"))
     return baselines.predict_cold(model, rated.where(is_cold), job.vectors())

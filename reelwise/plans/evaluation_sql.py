@@ -37,10 +37,10 @@ def model_comparison(ranks: str) -> str:
     return f"""
 WITH {ranks}, {_METRICS},
 means AS (SELECT model, {_MEANS} FROM (VALUES ('als'), ('hybrid')) m(model) LEFT JOIN metrics USING (model) GROUP BY 1),
-scores AS (
+figures AS (
     SELECT model, unnest(['map', 'ndcg_at_20']) AS metric, n_users, unnest([mean_ap, mean_ndcg]) AS score FROM means)
 SELECT s.*, s.score / nullif(base.score, 0) - 1 AS lift
-FROM scores s JOIN scores base ON base.metric = s.metric AND base.model = 'als'"""
+FROM figures s JOIN figures base ON base.metric = s.metric AND base.model = 'als'"""
 
 
 STORED_MODEL_COMPARISON = model_comparison(_STORED_RANKS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import ingest, quality, upserts
-from reelwise.operators.frames import union_all
+from reelwise.operators.frames import no_rows, union_all
 from reelwise.plans.context import Job
 from reelwise.session import concurrently
 from reelwise.sources import csv_files, schemas
@@ -44,7 +44,7 @@ def _export_lines(job: Job, layout: CsvLayout, paths: Mapping[str, str] | None)
         return job.read("export_lines").where((F.col("folder") == layout.name) & F.col("file_name").endswith(".csv"))
     if layout.name in paths and csv_files.holds_csv(job.spark, paths[layout.name]):
         return csv_files.read_lines(job.spark, paths[layout.name])
-    return job.spark.createDataFrame([], schemas.TABLES["export_lines"]).limit(0)
+    return no_rows(job.spark, schemas.TABLES["export_lines"])
 
 
 def _load(job: Job, layout: CsvLayout, lines: DataFrame) -> tuple[int, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import quantize
 from reelwise.operators import hybrid, lookups, popularity, preferences, ratings, similarity
+from reelwise.operators.frames import in_catalogue
 from reelwise.operators.hybrid import LIST_LENGTH, SCORE_DECIMALS, SCORES, Blend
 from reelwise.operators.ratings import KEY
 from reelwise.plans.context import Job
@@ -23,7 +24,7 @@ def content_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LE
     """Recommend by content alone: the unrated catalogue movies most like those a user liked."""
     job = Job(spark, data_dir)
     train, movies = materialize(job.train()), job.read("movies")
-    neighbours = lookups.with_titles(job.stored_neighbours(), movies, "similar_movie_id")
+    neighbours = in_catalogue(job.stored_neighbours(), movies, "similar_movie_id")
     candidates = hybrid.exclude_seen(hybrid.content_scores(ratings.likes(train), neighbours), train)
     ranked = hybrid.best_per_user(candidates, quantize("weighted_score", SCORE_DECIMALS), k)
     return lookups.with_titles(ranked, movies).select("user_id", "rank", "movie_id", "title", "weighted_score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -24,6 +25,8 @@ SESSION_DEFAULTS = {
 JOB_DEFAULTS = {
     # Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lower-case with the JVM's rules, as Spark ML's Tokenizer does. It also spares each executor loading ICU.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -46,6 +49,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Enough tasks that none gets over ``most_rows``, and more to fill idle slots down to ``fewest_rows`` each."""
+    busy = min(task_slots(spark), math.ceil(n_rows / fewest_rows))
+    return max(1, busy, math.ceil(n_rows / most_rows))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import ingest
+from reelwise.operators.frames import no_rows
 from reelwise.session import prepare
 from reelwise.sources import csv_files, files, schemas
 from reelwise.sources.releases import Table
@@ -62,7 +63,7 @@ class Warehouse:
         if layout and files.exists(self.spark, delivery := f"{self.data_dir}/{layout.name}.csv"):
             return self._read_delivery(delivery, layout)
         if missing_ok:
-            return self.spark.createDataFrame([], schemas.TABLES[name]).limit(0)
+            return no_rows(self.spark, schemas.TABLES[name])
         raise FileNotFoundError(f"No table {name!r} under {self.data_dir}")
 
     def _read_delivery(self, path: str, layout: schemas.CsvLayout) -> DataFrame:

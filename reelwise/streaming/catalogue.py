@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import documents, ingest
-from reelwise.operators.frames import as_lookup
+from reelwise.operators.frames import restrict
 from reelwise.session import concurrently
 from reelwise.sources.schemas import DELIVERIES
 from reelwise.sources.scratch import materialize
@@ -51,7 +51,7 @@ def stream_movie_documents(spark: SparkSession, data_dir: str, output_dir: str |
 
     def apply_batch(tags: DataFrame, version: int) -> None:
         counts.append(tally(tags.withColumn("copies", F.lit(1))), version)
-        changed = counts.read().join(as_lookup(tags.select("movie_id").distinct()), "movie_id", "left_semi")
+        changed = restrict(counts.read(), tags, "movie_id")
         merged = tally(changed).groupBy("movie_id").agg(
             F.sum("copies").alias("n_tags"),
             F.max("tagged_at").alias("last_tagged_at"),

@@ -69,7 +69,7 @@ class LiveModel:
         touched = materialize(touched.withColumn("n_pending", pending).drop("count"))
         is_stale = F.col("n_pending") >= self.stale_share * F.coalesce("n_ratings", F.lit(0))
         stale = touched.where(is_stale).select(F.col("id").alias(key))
-        evidence = self.ratings.read(version, lambda rows: rows.join(stale, key, "left_semi"))
+        evidence = materialize(self.ratings.read(version, lambda rows: rows.join(stale, key, "left_semi")))
         refitted = self._stamped(fit(evidence, fixed, self.params.reg_param).withColumn("side", F.lit(side)), version)
         return materialize(refitted.unionByName(touched.where(~is_stale)))
 

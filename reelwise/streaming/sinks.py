@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.operators.frames import no_rows
 from reelwise.operators.ranking import Order, first_per_key
 from reelwise.sources.releases import Releases
 
@@ -36,7 +37,7 @@ class AppendTable:
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows stored at ``paths``; none if there are no paths."""
         spark = self.releases.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
 
     def read(self) -> DataFrame:
         """All rows added so far."""

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,11 +37,15 @@ def run_sql(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> pa.Tabl
         return database.sql(sql).to_arrow_table()
 
 
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows as one Parquet file in the declared schema of the table ``name``."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(_arrow_table(rows, TABLES[name]), path)
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
@@ -82,3 +86,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, sql:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types or any(map(pa.types.is_list, actual.schema.types))
     assert_same_rows(actual, expected)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame, built without starting Python workers."""
+    return spark.createDataFrame(_arrow_table(rows, schema))
