@@ -32,6 +32,15 @@ def dot(left: str, right: str, width: int | None = None) -> Column:
     return F.when(F.isnull(left) | F.isnull(right), 0.0).otherwise(total)
 
 
+def unit_vector(vector: str) -> Column:
+    """An array column scaled to length 1 in double precision; a zero vector stays zero."""
+
+    def scaled(squared_length: Column) -> Column:
+        return F.transform(vector, lambda value: F.coalesce(F.try_divide(value, F.sqrt(squared_length)), F.lit(0.0)))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value, scaled)
+
+
 def rmse(prediction: Column | str, actual: Column | str = "rating") -> Column:
     """Aggregate: root mean squared error over the rows that have a prediction; null if none has."""
     error = column(prediction) - column(actual)

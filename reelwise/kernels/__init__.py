@@ -1,12 +1,12 @@
-"""The NumPy steps that run inside Spark tasks, on Arrow batches of bounded size.
+"""The steps that run inside Spark tasks, on Arrow batches of bounded size.
 
 These modules import nothing else from the package and are shipped with each task, so executors need
-NumPy and PyArrow but no copy of this library.
+NumPy, PyArrow and pyahocorasick but no copy of this library.
 """
 
 from pyspark import cloudpickle
 
-from reelwise.kernels import batches, dense, graph, least_squares, sparse
+from reelwise.kernels import batches, dense, graph, least_squares, patterns, sparse
 
-for _module in (batches, dense, graph, least_squares, sparse):
+for _module in (batches, dense, graph, least_squares, patterns, sparse):
     cloudpickle.register_pickle_by_value(_module)

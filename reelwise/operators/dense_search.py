@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.numeric import dot
+from reelwise.functions.numeric import dot, unit_vector
 from reelwise.kernels.dense import BOUND_SLACK, DenseBlock, cells_in_reach, nearest_pivot
 from reelwise.operators import tiles
 from reelwise.operators.frames import as_lookup
@@ -25,7 +25,7 @@ from reelwise.operators.ranking import number_rows, top_k
 from reelwise.sources.scratch import materialize, materialize_measured
 
 # One summary row per cell is collected and shipped with the tasks, so the number of cells is fixed.
-MAX_CELLS = 2048
+MAX_CELLS = 2047
 N_PROBES = 2000
 
 log = logging.getLogger(__name__)
@@ -157,7 +157,6 @@ def cosine_neighbours(
     vectors: DataFrame, k: int, decimals: int, above: float = -math.inf, block_rows: int = tiles.BLOCK_ROWS
 ) -> DataFrame:
     """Each vector's ``k`` most similar others by cosine. A zero vector has similarity 0 to everything."""
-    unit = F.transform("vector", lambda value: F.coalesce(F.try_divide(value, F.col("norm")), F.lit(0.0)))
-    units = vectors.withColumn("norm", _norm()).select("id", unit.alias("vector"))
+    units = vectors.select("id", unit_vector("vector").alias("vector"))
     search = partial(top_cosines, decimals=decimals, above=above, block_rows=block_rows)
     return tiles.neighbours_via_copies(units, k, search)

@@ -30,6 +30,10 @@ class Blend:
     als_weight: float = 0.6
     content_weight: float = 0.4
 
+    def __post_init__(self):
+        if min(self.als_weight, self.content_weight) < 0:
+            raise ValueError(f"Weights must not be negative: {self}")
+
     def score(self) -> Column:
         return self.als_weight * F.col("als_score") + self.content_weight * F.col("content_score")
 
@@ -105,6 +109,42 @@ def blend(
     return best_per_user(candidates.withColumn("hybrid_score", weights.score()), compared, k)
 
 
+def blend_shortlists(
+    shortlists: DataFrame,
+    likes: DataFrame,
+    neighbours: DataFrame,
+    weights: Blend = Blend(),
+    k: int = LIST_LENGTH,
+    seen: DataFrame | None = None,
+) -> DataFrame:
+    """``blend`` for collaborative candidates and neighbours that have both been cut to top lists.
+
+    Likes times neighbours is the largest table of the whole job, and here it is never shuffled. A user's
+    k-th collaborative score is a floor under their final list. So beyond their first ``k``, the only movies
+    that matter are those proposed by both sides, and those whose content score alone reaches that floor.
+    """
+
+    def as_lists(rows: DataFrame, key: str, name: str, *fields: str) -> DataFrame:
+        return as_lookup(rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias(name)))
+
+    shortlists = shortlists if seen is None else exclude_seen(shortlists, seen)
+    listed = as_lists(shortlists, "user_id", "listed", "als_score", "movie_id")
+    listed = materialize(listed.select("user_id", F.col("listed.movie_id").alias("ids"), F.col("listed.als_score").alias("scores")))
+    nearby = as_lists(neighbours, "movie_id", "nearby", "similar_movie_id", "similarity")
+    floor = F.coalesce(weights.als_weight * F.get("scores", k - 1), F.lit(0.0))
+    place = F.array_position("ids", F.col("movie_id")).cast("int")
+    content = (
+        likes.join(nearby, "movie_id")
+        .join(listed, "user_id", "left")
+        .select("user_id", "ids", "scores", F.inline("nearby").alias("movie_id", "content_score"))
+        .where((place > 0) | (weights.content_weight * F.col("content_score") >= floor))
+        .select(*KEY, F.get("scores", place - 1).alias("als_score"), "content_score")
+    )
+    entries = listed.select("user_id", "scores", F.inline(F.arrays_zip("ids", "scores")).alias("movie_id", "als_score"))
+    leaders = entries.where(weights.als_weight * F.col("als_score") >= floor).drop("scores")
+    return blend(leaders, content, weights, k, seen)
+
+
 def content_lists(rated: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's ``k`` unrated movies closest to any liked one: user_id, rank, movie_id, content_score."""
     scores = content_scores(ratings.likes(rated), neighbours).select(*KEY, "content_score")

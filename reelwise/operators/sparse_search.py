@@ -132,7 +132,7 @@ def _oversized_matches(members: DataFrame, sizes: DataFrame, measure: Measure, m
 
     @F.arrow_udf("double")
     def score(shared: pa.Array, size: pa.Array, other_size: pa.Array) -> pa.Array:
-        return pa.array(measure(shared.to_numpy(), size.to_numpy(), other_size.to_numpy()))
+        return pa.array(measure.score(shared.to_numpy(), size.to_numpy(), other_size.to_numpy()))
 
     other_sizes = sizes.select(F.col("id").alias("other_id"), F.col("size").alias("other_size"))
     pairs = materialize(

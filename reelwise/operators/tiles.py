@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.text import fingerprint
@@ -28,39 +28,41 @@ MIN_QUERIES_PER_TILE = 256
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
-def _score(queries: DataFrame, targets: DataFrame, build_index: Callable, first_task: Column, n_tasks: int) -> DataFrame:
-    share = F.pmod(F.hash("id"), F.col("n_shares"))
-    every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
-    rows = targets.withColumn("share", every_share).withColumn("step", F.col("block") * 2)
-    asking = queries.withColumn("share", share).withColumn("step", F.col("block") * 2 + 1)
+def _score(queries: DataFrame, targets: DataFrame, build_index: Callable, n_tasks: int, schema: str) -> DataFrame:
+    """Run the tiles of rows that carry their ``block`` and its ``n_shares``, which is at most ``n_tasks``."""
+    block, n_shares = F.col("block"), F.col("n_shares")
+    copied = targets.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1))).withColumn("step", block * 2)
+    asking = queries.withColumns({"share": F.pmod(F.hash("id"), n_shares), "step": block * 2 + 1})
+    task = F.pmod(block * n_shares + F.col("share"), F.lit(n_tasks))
     return (
-        rows.unionByName(asking, allowMissingColumns=True)
-        .repartitionById(n_tasks, F.pmod(first_task + F.col("share"), F.lit(n_tasks)).cast("int"))
+        copied.unionByName(asking, allowMissingColumns=True)
+        .repartitionById(n_tasks, task.cast("int"))
         .drop("block", "share", "n_shares")
         .sortWithinPartitions("step")
-        .mapInArrow(partial(run_tiles, build_index=build_index), MATCH_SCHEMA)
+        .mapInArrow(partial(run_tiles, build_index=build_index), schema)
     )
 
 
-def score_evenly(queries: DataFrame, targets: DataFrame, build_index: Callable, n_queries: int) -> DataFrame:
-    """Score ``n_queries`` queries against targets that have been counted and fit a single block."""
+def score_evenly(
+    queries: DataFrame, targets: DataFrame, build_index: Callable, n_queries: int, schema: str = MATCH_SCHEMA
+) -> DataFrame:
+    """Score ``n_queries`` queries against targets that have been measured and fit a single block."""
     n_shares = task_count(queries.sparkSession, n_queries, MIN_QUERIES_PER_TILE, MAX_QUERIES_PER_TILE)
     placed = {"block": F.lit(0), "n_shares": F.lit(n_shares)}
-    return _score(queries.withColumns(placed), targets.withColumns(placed), build_index, F.lit(0), n_shares)
+    return _score(queries.withColumns(placed), targets.withColumns(placed), build_index, n_shares, schema)
 
 
 def score_routed(queries: DataFrame, targets: DataFrame, build_index: Callable) -> DataFrame:
     """Score queries against the targets with the same ``block``.
 
     Each block is copied once per share of its queries, so a block that a third of them ask for gets a third
-    of the tasks. The shares of one block always go to different tasks.
+    of the tasks.
     """
     queries, n_routed = materialize_counted(queries)
     n_tasks = task_count(queries.sparkSession, n_routed, MIN_QUERIES_PER_TILE, MAX_QUERIES_PER_TILE)
-    n_shares = F.ceil(F.count("*") / max(n_routed, 1) * n_tasks).cast("int")
+    n_shares = F.greatest(F.rint(F.count("*") / max(n_routed, 1) * n_tasks).cast("int"), F.lit(1))
     demand = as_lookup(queries.groupBy("block").agg(n_shares.alias("n_shares")))
-    first_task = F.hash("block").cast("bigint")
-    return _score(queries.join(demand, "block"), targets.join(demand, "block"), build_index, first_task, n_tasks)
+    return _score(queries.join(demand, "block"), targets.join(demand, "block"), build_index, n_tasks, MATCH_SCHEMA)
 
 
 def _with_group(vectors: DataFrame) -> DataFrame:

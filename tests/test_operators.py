@@ -42,7 +42,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, max_leftover_links)
 
 
 @pytest.mark.parametrize("wildcards", [False, True])
-def test_containing_equals_trying_every_pair(spark, monkeypatch, wildcards):
+@pytest.mark.parametrize("automaton_characters", [0, 10_000], ids=["gram_join", "automaton"])
+def test_containing_equals_trying_every_pair(spark, monkeypatch, wildcards, automaton_characters):
     monkeypatch.setattr(search, "WINDOW_CHARACTERS", 5)
     draw = random.Random(9)
     texts = ["".join(draw.choices("aab😀\n\\.%_(", k=draw.randrange(30))) for _ in range(60)]
@@ -59,6 +60,7 @@ def test_containing_equals_trying_every_pair(spark, monkeypatch, wildcards):
         frame(spark, [(pattern,) for pattern in [*patterns, None]], "pattern string"),
         frame(spark, list(enumerate([*texts, None])), "movie_id bigint, text string"),
         wildcards,
+        automaton_characters,
     )
     assert_same_rows(found, expected)
 
