@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from reelwise.functions.numeric import dot, unit_vector
 from reelwise.kernels.dense import BOUND_SLACK, DenseBlock, cells_in_reach, nearest_pivot
 from reelwise.operators import tiles
-from reelwise.operators.frames import as_lookup
+from reelwise.operators.frames import as_lookup, hash_sample
 from reelwise.operators.ranking import number_rows, top_k
-from reelwise.sources.scratch import materialize, materialize_measured
+from reelwise.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # One summary row per cell is collected and shipped with the tasks, so the number of cells is fixed.
 MAX_CELLS = 2047
@@ -35,10 +35,6 @@ def _norm() -> Column:
     return F.sqrt(dot("vector", "vector"))
 
 
-def _sample(vectors: DataFrame, size: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(size)
-
-
 def _merge(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["id"], [F.desc("score"), "other_id"], k)
 
@@ -74,11 +70,13 @@ def top_products(
 ) -> DataFrame:
     """Each query's ``k`` targets with the highest dot product, leaving out the ``barred`` (id, other_id) pairs.
 
-    Targets are banded by length. A product never exceeds that of the two lengths, so after the longest
-    band a query goes on only through the bands that could still beat its k-th score (Teflioudi et al., 2015).
+    Of identical targets only the lowest ids can be listed, so the others are set aside. The rest are banded by
+    length. A product never exceeds that of the two lengths, so after the longest band a query goes on only
+    through the bands that could still beat its k-th score (Teflioudi et al., 2015).
     """
     build_index = partial(DenseBlock, k=k)
-    n_targets = targets.count()
+    most_barred = 0 if barred is None else barred.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    targets, n_targets = materialize_counted(top_k(targets, ["vector"], ["id"], k + most_barred).drop("rank"))
     if n_targets <= block_rows:
         return tiles.score_evenly(_with_barred(queries, targets, barred), targets, build_index, queries.count())
     band_rows = max(block_rows, math.ceil(n_targets / MAX_CELLS))
@@ -107,14 +105,14 @@ def approximate_top_products(
     """
     n_queries = queries.count()
     while n_probes < n_queries:
-        probed = top_products(materialize(_sample(queries, n_probes)), targets, k)
+        probed = top_products(hash_sample(queries, "id", n_probes / n_queries), targets, k)
         wanted, measured = materialize_measured(
             probed.groupBy(F.col("other_id").alias("id")).count(),
-            missed=F.coalesce(F.count_if(F.col("count") == 1) / F.sum("count"), F.lit(0.0)),
+            missed=F.coalesce(F.count_if(F.col("count") == 1) / F.sum("count"), F.lit(1.0)),
         )
         log.info("%d probes give an estimated recall of %.3f", n_probes, 1 - measured["missed"])
         if 1 - measured["missed"] >= min_recall:
-            return top_products(queries, materialize(targets.join(wanted, "id", "left_semi")), k)
+            return top_products(queries, targets.join(wanted, "id", "left_semi"), k)
         n_probes *= 4
     return top_products(queries, targets, k)
 
@@ -132,7 +130,8 @@ def top_cosines(
     if n_targets <= block_rows:
         return tiles.score_evenly(queries, targets, build_index, queries.count()).where(F.col("score") > above)
     n_cells = min(MAX_CELLS, 2 * math.ceil(n_targets / block_rows))
-    pivots = np.array([row.vector for row in _sample(targets, n_cells).collect()])
+    drawn = hash_sample(targets, "id", 2 * MAX_CELLS / n_targets).orderBy(F.hash("id"), "id").limit(n_cells)
+    pivots = np.array([row.vector for row in drawn.collect()])
 
     @F.arrow_udf("int")
     def own_cell(vectors: pa.Array) -> pa.Array:

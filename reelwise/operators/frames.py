@@ -38,6 +38,11 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(as_lookup(wanted.select(key).distinct()), key, "left_semi")
 
 
+def hash_sample(rows: DataFrame, key: str, fraction: float) -> DataFrame:
+    """About ``fraction`` of the rows, chosen by a hash of ``key`` and so the same under any partitioning."""
+    return rows.where(F.xxhash64(key, F.lit("sample")) / 2.0**64 + 0.5 <= fraction)
+
+
 def in_catalogue(rows: DataFrame, movies: DataFrame, key: str = "movie_id") -> DataFrame:
     """The rows whose ``key`` names one of ``movies``."""
     return rows.join(movies.select(F.col("movie_id").alias(key)), key, "left_semi")

@@ -13,14 +13,20 @@ from reelwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_EARLY_CUT_LIMIT = 1000
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Because the filter sits directly on ``row_number``, Spark cuts each group to ``k`` rows per task before
-    the shuffle (for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot group never
-    arrives whole.
+    the shuffle, so a hot group never arrives whole. It does that for a modest ``k`` only; beyond it the rows
+    are numbered range by range.
     """
+    if k > _EARLY_CUT_LIMIT:
+        ranked = number_rows(rows, keys, order, rank)
+        return ranked.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import quantize
-from reelwise.kernels.sparse import EACH_SIDE, HIGHER_IDS, OTHER_IDS, cosine_above, jaccard_above, set_cosine_above
+from reelwise.kernels.sparse import cosine_above, jaccard_above, set_cosine_above
 from reelwise.operators import dense_search, sparse_search, tiles
 from reelwise.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ def neighbour_table(matches: DataFrame, *extra: Column, id_column: str = "movie_
 
 def cosine_pairs(vectors: DataFrame, threshold: float = COSINE_THRESHOLD) -> DataFrame:
     """Every pair of unit TF-IDF vectors above the threshold, once: movie_a, movie_b, similarity."""
-    packed = materialize(_packed(vectors))
-    matches = sparse_search.exact(packed, packed, None, cosine_above(threshold, COSINE_DECIMALS), HIGHER_IDS)
+    measure = cosine_above(threshold, COSINE_DECIMALS)
+    matches = sparse_search.all_pairs(materialize(_packed(vectors)), measure, both_ways=False)
     return matches.select(
         F.col("id").alias("movie_a"), F.col("other_id").alias("movie_b"), F.col("score").alias("similarity")
     )
@@ -48,7 +48,7 @@ def cosine_pairs(vectors: DataFrame, threshold: float = COSINE_THRESHOLD) -> Dat
 
 def cosine_neighbours(vectors: DataFrame, k: int = N_NEIGHBOURS, threshold: float = COSINE_THRESHOLD) -> DataFrame:
     """Each movie's ``k`` most similar others by TF-IDF cosine, exactly."""
-    search = partial(sparse_search.exact, measure=cosine_above(threshold, COSINE_DECIMALS))
+    search = partial(sparse_search.nearest, measure=cosine_above(threshold, COSINE_DECIMALS))
     return neighbour_table(tiles.neighbours_via_copies(_packed(vectors), k, search))
 
 
@@ -64,14 +64,13 @@ def cosine_neighbours_among(
     vectors: DataFrame, catalogue: DataFrame, k: int = N_NEIGHBOURS, threshold: float = COSINE_THRESHOLD
 ) -> DataFrame:
     """For each of ``vectors``, its ``k`` most similar other movies in ``catalogue``."""
-    search = partial(sparse_search.exact, measure=cosine_above(threshold, COSINE_DECIMALS))
+    search = partial(sparse_search.nearest, measure=cosine_above(threshold, COSINE_DECIMALS))
     return neighbour_table(tiles.neighbours_via_copies(_packed(vectors), k, search, among=_packed(catalogue)))
 
 
 def directional_neighbours(vectors: DataFrame, k: int = N_NEIGHBOURS, threshold: float = COSINE_THRESHOLD) -> DataFrame:
     """Each movie's best ``k`` among higher ids and best ``k`` among lower ids, ranked per ``side``."""
-    packed = materialize(_packed(vectors))
-    matches = sparse_search.exact(packed, packed, k, cosine_above(threshold, COSINE_DECIMALS), EACH_SIDE)
+    matches = sparse_search.nearest_on_each_side(_packed(vectors), k, cosine_above(threshold, COSINE_DECIMALS))
     side = F.when(F.col("other_id") > F.col("id"), "higher").otherwise("lower")
     return neighbour_table(matches, side.alias("side")).select(
         "movie_id", "side", "rank", "similar_movie_id", "similarity"
@@ -102,9 +101,8 @@ def _members(rows: DataFrame, term: str) -> DataFrame:
 def jaccard_pairs(word_sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Every ordered pair of movies whose word sets overlap enough: movie_id, similar_movie_id, n_shared, similarity."""
     measure = jaccard_above(threshold, JACCARD_DECIMALS)
-    matches = sparse_search.among_sets(
-        _members(word_sets, "token"), None, measure, lambda sets: sparse_search.exact(sets, sets, None, measure, OTHER_IDS)
-    )
+    search = partial(sparse_search.all_pairs, measure=measure, both_ways=True)
+    matches = sparse_search.among_sets(_members(word_sets, "token"), None, measure, search)
     return neighbour_table(matches, F.col("dot").cast("int").alias("n_shared")).drop("rank")
 
 
@@ -125,7 +123,7 @@ def co_liked_neighbours(
 ) -> DataFrame:
     """Each movie's ``k`` best neighbours by the cosine of their sets of fans, with ``n_shared``."""
     measure = set_cosine_above(threshold, min_shared)
-    search = partial(sparse_search.exact, measure=measure)
+    search = partial(sparse_search.nearest, measure=measure)
     matches = sparse_search.among_sets(
         _members(likes, "user_id"), k, measure, lambda sets: tiles.neighbours_via_copies(sets, k, search)
     )

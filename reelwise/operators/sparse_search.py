@@ -1,13 +1,14 @@
 """Similarity search over sparse vectors and sets. Only vectors that share a term are ever compared.
 
-A *packed* vector is one row: id, size (its number of terms), terms and positive weights. Searches return
-id, other_id, dot, score and rank.
+A *packed* vector is one row: id, size (its number of terms), terms, and weights above 0 and at most 1.
+Searches return id, other_id, dot, score and rank.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+import operator
 from collections.abc import Callable
 from functools import partial
 
@@ -16,18 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import quantize
-from reelwise.kernels.sparse import ANY_ID, COMPARED_DECIMALS, EACH_SIDE, Measure, SparseBlock
+from reelwise.functions.text import fingerprint
+from reelwise.kernels.sparse import COMPARED_DECIMALS, HIGHER_IDS, OTHER_IDS, Measure, SidedBlock, SparseBlock
 from reelwise.operators import tiles
-from reelwise.operators.frames import as_lookup
+from reelwise.operators.frames import as_lookup, hash_sample
 from reelwise.operators.ranking import top_k
 from reelwise.sources.scratch import materialize, materialize_counted, materialize_measured
 
 BLOCK_ENTRIES = 4_000_000
 MAX_PACKED_TERMS = 500_000
+ROW_MEMBERS = 1024
 
 SHARD_ROWS = 1024
 MAX_PROBED_TERMS = 128
 N_AUDITED = 1000
+MAX_FIRST_DEPTH = 1000
 
 log = logging.getLogger(__name__)
 
@@ -42,28 +46,28 @@ def _packed_by(entries: DataFrame, *keys: str) -> DataFrame:
     return packed.select(*keys, F.col("entries.term").alias("terms"), F.col("entries.weight").alias("weights"))
 
 
-def _best_first() -> list[Column]:
-    return [quantize("score", COMPARED_DECIMALS).desc(), F.asc("other_id")]
+def _best(matches: DataFrame, k: int, *within: str) -> DataFrame:
+    return top_k(matches, ["id", *within], [quantize("score", COMPARED_DECIMALS).desc(), "other_id"], k)
 
 
 def _entries() -> Column:
     return F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
 
 
-def exact(
+def _search_blocks(
     queries: DataFrame,
     targets: DataFrame,
-    k: int | None,
     measure: Measure,
-    among: str = ANY_ID,
-    block_rows: int = tiles.BLOCK_ROWS,
+    block_type: Callable,
+    merge: Callable[[DataFrame], DataFrame],
+    block_rows: int,
 ) -> DataFrame:
-    """Each query's best ``k`` targets, or all that the measure admits if ``k`` is None.
+    """Search all blocks of the targets, and ``merge`` their matches if there are several.
 
-    A query is sent only to the blocks that hold one of its terms, and only with those terms. A common term
-    thus costs one shuffled entry per block, not one per target. Both sides are read more than once.
+    A query is sent only to the blocks that hold enough of its terms for a match, and only with those terms.
+    A common term thus costs one shuffled entry per block, not one per target.
     """
-    build_index = partial(SparseBlock, measure=measure, k=k, among=among)
+    build_index = partial(block_type, measure=measure)
     n_targets, n_entries = targets.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     n_blocks = math.ceil(max(n_targets / block_rows, n_entries / BLOCK_ENTRIES))
     if n_blocks <= 1:
@@ -71,11 +75,44 @@ def exact(
     blocked = targets.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
     directory = blocked.select(F.explode("terms").alias("term"), "block").distinct()
     routed = _packed_by(queries.select("id", "size", _entries()).join(directory, "term"), "id", "size", "block")
-    matches = tiles.score_routed(routed, blocked, build_index)
-    if k is None:
-        return matches
-    sided = matches.withColumn("side", F.lit(among == EACH_SIDE) & (F.col("other_id") > F.col("id")))
-    return top_k(sided, ["id", "side"], _best_first(), k).drop("side")
+    best_dot = F.aggregate("weights", F.lit(0.0), operator.add)
+    return merge(tiles.score_routed(routed.where(best_dot > measure.hopeless_dot), blocked, build_index))
+
+
+def nearest(
+    queries: DataFrame, targets: DataFrame, k: int, measure: Measure, block_rows: int = tiles.BLOCK_ROWS
+) -> DataFrame:
+    """Each query's best ``k`` targets, exactly. Both sides are read more than once."""
+    return _search_blocks(queries, targets, measure, partial(SparseBlock, k=k), partial(_best, k=k), block_rows)
+
+
+def all_pairs(vectors: DataFrame, measure: Measure, both_ways: bool, block_rows: int = tiles.BLOCK_ROWS) -> DataFrame:
+    """Every pair of different materialized vectors that the measure admits: both ways, or lower id first."""
+    block_type = partial(SparseBlock, k=None, among=OTHER_IDS if both_ways else HIGHER_IDS)
+    return _search_blocks(vectors, vectors, measure, block_type, lambda matches: matches, block_rows)
+
+
+def nearest_on_each_side(
+    vectors: DataFrame, k: int, measure: Measure, block_rows: int = tiles.BLOCK_ROWS, row_members: int = ROW_MEMBERS
+) -> DataFrame:
+    """Each vector's best ``k`` among higher ids and best ``k`` among lower ids, ranked separately.
+
+    Any copy of a vector may be the next one after some id, so none can be set aside. Instead, up to about
+    ``row_members`` copies share one target row and are scored once.
+    """
+    keyed = materialize(vectors.withColumn("group", fingerprint("terms", "weights")))
+    n_rows = as_lookup(keyed.groupBy("group").agg(F.ceil(F.count("*") / row_members).alias("n_rows")))
+    targets = materialize(
+        keyed.join(n_rows, "group")
+        .groupBy("size", "terms", "weights", F.pmod(F.hash("id"), F.col("n_rows")).alias("row"))
+        .agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("members"))
+        .drop("row")
+    )
+
+    def merge(matches: DataFrame) -> DataFrame:
+        return _best(matches.withColumn("side", F.col("other_id") > F.col("id")), k, "side").drop("side")
+
+    return _search_blocks(keyed.drop("group"), targets, measure, partial(SidedBlock, k=k), merge, block_rows)
 
 
 def _probe_champions(queries: DataFrame, targets: DataFrame, k: int, measure: Measure, depth: int) -> DataFrame:
@@ -87,11 +124,11 @@ def _probe_champions(queries: DataFrame, targets: DataFrame, k: int, measure: Me
     n_shards = F.lit(max(1, math.ceil(n_champions / max(SHARD_ROWS, depth))))
     sharded = champions.select("id", F.pmod(F.xxhash64("term"), n_shards).alias("block")).distinct().join(targets, "id")
     shards = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.xxhash64(term), n_shards)))
-    build_index = partial(SparseBlock, measure=measure, k=k, among=ANY_ID)
+    build_index = partial(SparseBlock, measure=measure, k=k)
     matches = tiles.score_routed(queries.withColumn("block", F.explode(shards)), sharded, build_index)
     # A query has at most k matches per probed term, so all of them may meet in one task.
     once = matches.repartition("id").groupBy("id", "other_id").agg(F.max("dot").alias("dot"), F.max("score").alias("score"))
-    return top_k(once, ["id"], _best_first(), k)
+    return _best(once, k)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -112,19 +149,19 @@ def approximate(
     if no depth does, the whole search is exact. Queries with very many terms are always answered exactly.
     """
     n_targets = targets.count()
-    depth = depth or max(4 * k, math.isqrt(n_targets))
+    depth = depth or min(max(4 * k, 2 * math.isqrt(n_targets)), MAX_FIRST_DEPTH)
     is_long = F.col("size") > MAX_PROBED_TERMS
-    audited = queries.where(~is_long).orderBy(F.xxhash64("id"), "id").limit(N_AUDITED)
-    answered = materialize(exact(materialize(audited.unionByName(queries.where(is_long))), targets, k, measure))
-    long_ids = queries.where(is_long).select("id")
+    short, long = queries.where(~is_long), queries.where(is_long)
+    audited = hash_sample(short, "id", N_AUDITED / max(short.count(), 1))
+    answered = materialize(nearest(audited.unionByName(long), targets, k, measure))
     while depth <= tiles.BLOCK_ROWS:
-        found = materialize(_probe_champions(queries.where(~is_long), targets, k, measure, depth))
-        measured = recall(found, answered.join(long_ids, "id", "left_anti"))
+        found = materialize(_probe_champions(short, targets, k, measure, depth))
+        measured = recall(found, answered.join(long, "id", "left_anti"))
         log.info("Lists of %d targets per term give a recall of %.3f", depth, measured)
         if measured >= min_recall or depth >= n_targets:
-            return found.unionByName(answered.join(long_ids, "id", "left_semi"))
+            return found.unionByName(answered.join(long, "id", "left_semi"))
         depth *= 4
-    return exact(queries, targets, k, measure)
+    return nearest(queries, targets, k, measure)
 
 
 def _oversized_matches(members: DataFrame, sizes: DataFrame, measure: Measure, max_terms: int) -> DataFrame:
@@ -172,4 +209,4 @@ def among_sets(
     ordinary = members.join(sizes.where(F.col("size") > max_terms), "id", "left_anti")
     matches = search_packed(materialize(pack(ordinary.withColumn("weight", F.lit(1.0)))))
     matches = matches.unionByName(_oversized_matches(members, sizes, measure, max_terms))
-    return matches if k is None else top_k(matches, ["id"], _best_first(), k)
+    return matches if k is None else _best(matches, k)

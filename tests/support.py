@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -70,8 +71,27 @@ def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return sorted(rows, key=_order)
 
 
+def _plainly_equal(left: pa.Table, right: pa.Table, tolerance: float) -> bool:
+    """A quick column-wise comparison. False only means that the rows have to be compared one by one."""
+    if left.shape != right.shape or any(map(pa.types.is_nested, left.schema.types)):
+        return False
+    names = [str(place) for place in range(left.num_columns)]
+    doubles = [name for name, kind in zip(names, left.schema.types) if pa.types.is_floating(kind)]
+    order = [(name, "ascending") for name in sorted(names, key=doubles.__contains__)]
+    left, right = (table.rename_columns(names).sort_by(order) for table in (left, right))
+    return all(
+        left[name].is_null().equals(right[name].is_null()) and np.allclose(left[name], right[name], 0, tolerance, True)
+        if name in doubles
+        else left[name].equals(right[name])
+        for name in names
+    )
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results hold the same rows, in any order, with doubles equal within ``tolerance``."""
+    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _plainly_equal(actual, expected, tolerance):
+        return
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:

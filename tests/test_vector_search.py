@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelwise.kernels.sparse import EACH_SIDE, HIGHER_IDS, OTHER_IDS, cosine_above, jaccard_above
+from reelwise.kernels.sparse import cosine_above, jaccard_above
 from reelwise.operators import dense_search, sparse_search, tiles
 from reelwise.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
@@ -51,24 +51,25 @@ def cosines(sparse_vectors):
 
 @pytest.mark.parametrize("block_rows", [7, 1000])
 def test_neighbours_are_exact_despite_collapsed_copies(packed, cosines, block_rows):
-    search = partial(sparse_search.exact, measure=cosine_above(0.1, 6), block_rows=block_rows)
+    search = partial(sparse_search.nearest, measure=cosine_above(0.1, 6), block_rows=block_rows)
     assert_same_rows(tiles.neighbours_via_copies(packed, 5, search).select(RANKED), best(cosines, 5))
 
 
-def test_each_side_is_ranked_across_blocks(packed, cosines):
-    found = sparse_search.exact(packed, packed, 4, cosine_above(0.1, 6), EACH_SIDE, block_rows=10)
+@pytest.mark.parametrize("row_members", [6, 1000])
+def test_each_side_is_ranked_across_blocks(packed, cosines, row_members):
+    found = sparse_search.nearest_on_each_side(packed, 4, cosine_above(0.1, 6), 10, row_members)
     assert_same_rows(found.select(RANKED), best(cosines, 4, side=lambda a, b: b > a))
 
 
 def test_all_pairs_are_found_once_across_blocks(packed, cosines):
-    found = sparse_search.exact(packed, packed, None, cosine_above(0.1, 6), HIGHER_IDS, block_rows=10)
+    found = sparse_search.all_pairs(packed, cosine_above(0.1, 6), both_ways=False, block_rows=10)
     assert_same_rows(found.select("id", "other_id", "score"), [(a, b, s) for (a, b), s in cosines.items() if a < b])
 
 
 def test_approximate_search_deepens_until_it_reaches_the_recall(packed):
     measure = cosine_above(0.1, 6)
     found = sparse_search.approximate(packed, packed, 5, measure, min_recall=0.99, depth=1)
-    assert sparse_search.recall(found, sparse_search.exact(packed, packed, 5, measure)) >= 0.99
+    assert sparse_search.recall(found, sparse_search.nearest(packed, packed, 5, measure)) >= 0.99
 
 
 @pytest.mark.parametrize("k", [3, None])
@@ -79,9 +80,11 @@ def test_sets_too_large_for_a_row_are_matched_exactly(spark, k):
     expected = best({pair: math.floor(s * 1e4 + 0.5) / 1e4 for pair, s in overlaps.items() if s > 0.15}, k)
     members = frame(spark, [(n, term) for n, terms in sets.items() for term in terms], "id bigint, term string")
     measure = jaccard_above(0.15, 4)
-    found = sparse_search.among_sets(
-        members, k, measure, lambda rows: sparse_search.exact(rows, rows, k, measure, OTHER_IDS), max_terms=5
-    )
+    if k is None:
+        search = partial(sparse_search.all_pairs, measure=measure, both_ways=True)
+    else:
+        search = partial(tiles.neighbours_via_copies, k=k, search=partial(sparse_search.nearest, measure=measure))
+    found = sparse_search.among_sets(members, k, measure, search, max_terms=5)
     assert_same_rows(found.select("id", "other_id", "score"), [(a, b, score) for a, _, b, score in expected])
 
 
