@@ -60,7 +60,12 @@ def fit_block(block: pa.Table, fixed: pa.Table, reg_param: float, spread_ids: li
     Ratings whose other id is not in ``fixed`` are ignored.
     """
     schema = pa.schema(
-        {"id": pa.int64(), "n_ratings": pa.int64(), "factors": pa.list_(pa.float32()), "equations": pa.list_(pa.float64())}
+        {
+            "id": pa.int64(),
+            "n_ratings": pa.int64(),
+            "factors": pa.list_(pa.float32()),
+            "equations": pa.list_(pa.float64()),
+        }
     )
     results = [schema.empty_table()]
     if len(fixed):

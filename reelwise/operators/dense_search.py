@@ -44,7 +44,8 @@ def _with_barred(queries: DataFrame, targets: DataFrame, barred: DataFrame | Non
     if barred is None:
         return queries
     present = barred.join(targets.select(F.col("id").alias("other_id"), *block), "other_id")
-    return queries.join(present.groupBy("id", *block).agg(F.collect_set("other_id").alias("barred")), ["id", *block], "left")
+    lists = present.groupBy("id", *block).agg(F.collect_set("other_id").alias("barred"))
+    return queries.join(lists, ["id", *block], "left")
 
 
 def _score_cells(

@@ -96,7 +96,8 @@ def term_occurrences(movies: DataFrame, tags: DataFrame) -> DataFrame:
 
 def term_counts(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """How often each token occurs in each document: movie_id, token, n_occurrences."""
-    return term_occurrences(movies, tags).groupBy("movie_id", "token").agg(F.sum("n_occurrences").alias("n_occurrences"))
+    by_token = term_occurrences(movies, tags).groupBy("movie_id", "token")
+    return by_token.agg(F.sum("n_occurrences").alias("n_occurrences"))
 
 
 def word_sets(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -109,8 +110,8 @@ def labels(movies: DataFrame, tags: DataFrame, n_genre_labels: int = N_GENRE_LAB
 
     The first ``n_genre_labels`` words are shown as ``genre`` and the others as ``tag``.
     """
-    parts = document_parts(movies, tags).dropna().groupBy("movie_id", "is_tag", "text").agg(F.count("*").alias("copies"))
-    parts = parts.withColumn("words", words("text"))
+    alike = document_parts(movies, tags).dropna().groupBy("movie_id", "is_tag", "text")
+    parts = alike.agg(F.count("*").alias("copies")).withColumn("words", words("text"))
     n_words = F.size("words")
     placed = running_offset(parts, ["movie_id"], ["is_tag", "text"], n_words * F.col("copies"))
     # A tag given very often is unrolled in pages, which the shuffle spreads over tasks.

@@ -48,7 +48,8 @@ def components(links: DataFrame, max_leftover_links: int = MAX_LEFTOVER_LINKS) -
 
 def families(neighbours: DataFrame, movies: DataFrame, min_similarity: float = FAMILY_SIMILARITY) -> DataFrame:
     """Every movie with its family of closely similar movies: movie_id, family_id (its lowest id), family_size."""
-    close = neighbours.where(F.col("similarity") >= min_similarity).select("movie_id", "similar_movie_id").toDF("a", "b")
+    ends = F.col("movie_id").alias("a"), F.col("similar_movie_id").alias("b")
+    close = neighbours.where(F.col("similarity") >= min_similarity).select(*ends)
     links = in_catalogue(in_catalogue(close, movies, "a"), movies, "b")
     labelled = movies.select("movie_id").join(components(links).toDF("movie_id", "label"), "movie_id", "left")
     members = labelled.withColumn("label", F.coalesce("label", "movie_id"))
@@ -94,4 +95,5 @@ def multi_hop(
         )
         if n_steps < max_steps:
             paths = materialize(paths)
-    return top_k(paths, ["movie_id"], strongest_first, k).select("movie_id", "rank", "similar_movie_id", "score", "n_steps")
+    ranked = top_k(paths, ["movie_id"], strongest_first, k)
+    return ranked.select("movie_id", "rank", "similar_movie_id", "score", "n_steps")

@@ -12,6 +12,7 @@ from reelwise.operators import ratings
 from reelwise.operators.frames import as_lookup, in_catalogue, restrict
 from reelwise.operators.ranking import number_rows, top_k
 from reelwise.operators.ratings import KEY
+from reelwise.operators.similarity import COSINE_DECIMALS
 from reelwise.sources.scratch import materialize
 
 LIST_LENGTH = 20
@@ -67,7 +68,11 @@ def content_scores(likes: DataFrame, neighbours: DataFrame) -> DataFrame:
     return (
         content_candidates(likes, neighbours)
         .groupBy(KEY)
-        .agg(F.count("*").alias("n_sources"), F.max("similarity").alias("content_score"), weighted.alias("weighted_score"))
+        .agg(
+            F.count("*").alias("n_sources"),
+            F.max("similarity").alias("content_score"),
+            weighted.alias("weighted_score"),
+        )
     )
 
 
@@ -129,7 +134,8 @@ def blend_shortlists(
 
     shortlists = shortlists if seen is None else exclude_seen(shortlists, seen)
     listed = as_lists(shortlists, "user_id", "listed", "als_score", "movie_id")
-    listed = materialize(listed.select("user_id", F.col("listed.movie_id").alias("ids"), F.col("listed.als_score").alias("scores")))
+    ids, scores = F.col("listed.movie_id").alias("ids"), F.col("listed.als_score").alias("scores")
+    listed = materialize(listed.select("user_id", ids, scores))
     nearby = as_lists(neighbours, "movie_id", "nearby", "similar_movie_id", "similarity")
     floor = F.coalesce(weights.als_weight * F.get("scores", k - 1), F.lit(0.0))
     place = F.array_position("ids", F.col("movie_id")).cast("int")
@@ -156,7 +162,8 @@ def refresh(served: DataFrame, neighbours: DataFrame, new_ratings: DataFrame, we
     active = as_lookup(new_ratings.select("user_id").distinct())
     stored = served.select(*KEY, *SCORES)
     proposals = content_proposals(ratings.likes(new_ratings), neighbours)
-    lists = blend(stored.join(active, "user_id", "left_semi"), proposals, weights, seen=new_ratings, decimals=SCORE_DECIMALS)
+    outdated = stored.join(active, "user_id", "left_semi")
+    lists = blend(outdated, proposals, weights, seen=new_ratings, decimals=SCORE_DECIMALS)
     untouched = stored.join(active, "user_id", "left_anti").withColumn("refreshed", F.lit(False))
     return untouched.unionByName(lists.drop("rank").withColumn("refreshed", F.lit(True)))
 
@@ -188,7 +195,8 @@ def audiences(neighbours: DataFrame, likes: DataFrame, k: int = LIST_LENGTH) ->
     fans = likes.select("user_id", F.col("movie_id").alias("similar_movie_id"))
     n_fans = as_lookup(fans.groupBy("similar_movie_id").agg(F.count("*").alias("n_fans")))
     by_fans = Window.partitionBy("movie_id").orderBy(F.desc("n_fans"), "similar_movie_id")
-    links = materialize(neighbours.join(n_fans, "similar_movie_id").withColumn("is_top", F.row_number().over(by_fans) == 1))
+    is_top = F.row_number().over(by_fans) == 1
+    links = materialize(neighbours.join(n_fans, "similar_movie_id").withColumn("is_top", is_top))
     top_links = links.where("is_top").select("movie_id", "similar_movie_id", "similarity")
     first_fans = as_lookup(top_k(fans, ["similar_movie_id"], ["user_id"], k).drop("rank"))
     candidates = (
@@ -204,7 +212,10 @@ def audiences(neighbours: DataFrame, likes: DataFrame, k: int = LIST_LENGTH) ->
     )
     likes_top = F.coalesce("likes_top", F.lit(0))
     scored = looked_up.withColumns(
-        {"n_liked": F.col("n_others") + likes_top, "score": quantize(F.col("others") + likes_top * F.col("similarity"), 6)}
+        {
+            "n_liked": F.col("n_others") + likes_top,
+            "score": quantize(F.col("others") + likes_top * F.col("similarity"), COSINE_DECIMALS),
+        }
     )
     ranked = top_k(scored, ["movie_id"], [F.desc("score"), "user_id"], k)
     return ranked.select("movie_id", "rank", "user_id", "n_liked", "score")

@@ -80,7 +80,11 @@ def dashboard_profiles(recommendations: DataFrame, ratings: DataFrame, movies: D
     histories = (
         user_history(listed_ratings, movies, PROFILE_RATINGS)
         .groupBy("user_id")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"), in_rank_order("movie_id").alias("history_ids"))
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.avg("rating").alias("avg_rating"),
+            in_rank_order("movie_id").alias("history_ids"),
+        )
     )
     shelves = (
         user_recommendations(recommendations, movies)

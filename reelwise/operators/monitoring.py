@@ -52,7 +52,10 @@ def exposure(recommendations: DataFrame, movies: DataFrame, cutoffs: Sequence[in
     )
     report = report_rows(movies.sparkSession, "cutoff", cutoffs).join(totals, "cutoff", "left").fillna(0)
     return report.withColumns(
-        {"coverage": F.try_divide("n_movies", n_catalogue), "gini": F.try_divide("lead", n_catalogue * F.col("n_slots"))}
+        {
+            "coverage": F.try_divide("n_movies", n_catalogue),
+            "gini": F.try_divide("lead", n_catalogue * F.col("n_slots")),
+        }
     ).drop("lead")
 
 
@@ -60,7 +63,7 @@ def genre_specialisation(recommendations: DataFrame, likes: DataFrame, movies: D
     """How far each list stays within its user's liked genres: n_movies, n_genres, n_new_genres, familiar_share."""
     genres = movies.select("movie_id", F.explode_outer(genre_names()).alias("genre"))
     liked = likes.join(genres, "movie_id").select("user_id", "genre", F.lit(True).alias("is_liked")).distinct()
-    listed = recommendations.select("user_id", "movie_id").join(genres, "movie_id").join(liked, ["user_id", "genre"], "left")
+    listed = recommendations.join(genres, "movie_id").join(liked, ["user_id", "genre"], "left")
     n_movies = F.count_distinct("movie_id")
     return listed.groupBy("user_id").agg(
         n_movies.alias("n_movies"),

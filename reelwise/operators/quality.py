@@ -65,7 +65,8 @@ def source_report(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> Dat
     user_id, movie_id = F.col("user_id"), F.col("movie_id")
 
     def with_unknown_movies(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-        tallies = _tally(rows, "movie_id", checks).join(movies.select("movie_id", F.lit(True).alias("known")), "movie_id", "left")
+        catalogue = movies.select("movie_id", F.lit(True).alias("known"))
+        tallies = _tally(rows, "movie_id", checks).join(catalogue, "movie_id", "left")
         is_unknown = movie_id.isNotNull() & F.col("known").isNull()
         return tallies.withColumn("unknown_movie", F.when(is_unknown, F.col("n_rows"))).drop("movie_id", "known")
 

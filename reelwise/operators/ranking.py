@@ -44,7 +44,7 @@ def in_rank_order(value: Column | str, rank: str = "rank") -> Column:
 def running_offset(
     rows: DataFrame, keys: Sequence[str], order: Order, size: Column, offset: str = "offset", total: str | None = None
 ) -> DataFrame:
-    """Add ``offset``, the summed ``size`` of the rows before this one in its group, and optionally the group's ``total``.
+    """Add ``offset``, the summed ``size`` of the earlier rows of the same group, and optionally the group's ``total``.
 
     A plain window would sort each group in one task. Here the rows are cut into ranges of the sort order,
     so a large group spans many tasks, and only one subtotal per range and group meets in a window. With no

@@ -37,7 +37,8 @@ class SideFitter:
         placed_by = F.when(F.col("id").isin(self._spread_ids), F.col("other_id")).otherwise(F.col("id"))
         blocked = self._by_block(rows.withColumn("block", F.pmod(F.hash(placed_by), F.lit(self._n_blocks))))
         self._blocks = materialize(blocked.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("ratings")))
-        self._needs = materialize(self._blocks.select("block", F.array_distinct("ratings.other_id")).toDF("block", "ids"))
+        needs = self._blocks.select("block", F.array_distinct("ratings.other_id"))
+        self._needs = materialize(needs.toDF("block", "ids"))
 
     def _by_block(self, rows: DataFrame):
         return rows.repartitionById(self._n_blocks, "block").groupBy("block")
@@ -58,7 +59,8 @@ class SideFitter:
         if not spread_ids:
             return solved
         shares = fitted.where(F.col("equations").isNotNull()).groupBy("id")
-        return solved.unionByName(materialize(shares.applyInArrow(lambda rows: fit_shares(rows, reg_param), FACTORS_SCHEMA)))
+        combined = shares.applyInArrow(lambda rows: fit_shares(rows, reg_param), FACTORS_SCHEMA)
+        return solved.unionByName(materialize(combined))
 
 
 def fit_users(ratings: DataFrame, movies: DataFrame, reg_param: float) -> DataFrame:

@@ -32,7 +32,7 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
     longest = F.array_max(F.transform("literals", lambda piece: F.length(piece))).alias("longest")
     is_literal = (F.size("literals") == 1).alias("is_literal")
     pieces = patterns.select("*", longest, is_literal).withColumn("piece", F.explode("literals"))
-    grams = F.coalesce(*(F.when(F.col("longest") >= length, character_grams("piece", length)) for length in GRAM_LENGTHS))
+    grams = F.coalesce(*(F.when(F.col("longest") >= n, character_grams("piece", n)) for n in GRAM_LENGTHS))
     return pieces.select("pattern", "is_literal", F.explode(grams).alias("gram"))
 
 
@@ -94,7 +94,9 @@ def search_with_titles(requests: DataFrame, movies: DataFrame, field: str, k: in
     return with_titles(search(requests, movies, field, k), movies).select("request_id", "rank", "movie_id", "title")
 
 
-def cold_start(requests: DataFrame, movies: DataFrame, neighbours: DataFrame, k: int = N_COLD_START, pick: int = 1) -> DataFrame:
+def cold_start(
+    requests: DataFrame, movies: DataFrame, neighbours: DataFrame, k: int = N_COLD_START, pick: int = 1
+) -> DataFrame:
     """Recommend from a title search alone: the ``k`` nearest neighbours of each request's ``pick``-th hit."""
     picks = search(requests, movies, "title", pick).where(F.col("rank") == pick).drop("rank")
     return picks.join(as_lookup(similar_movies(neighbours, movies, k)), "movie_id").select(

@@ -82,7 +82,9 @@ def pair_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     packed = materialize(_packed(vectors))
     left = packed.select(F.col("id").alias("movie_id"), "terms", "weights")
     right = packed.select(
-        F.col("id").alias("similar_movie_id"), F.col("terms").alias("other_terms"), F.col("weights").alias("other_weights")
+        F.col("id").alias("similar_movie_id"),
+        F.col("terms").alias("other_terms"),
+        F.col("weights").alias("other_weights"),
     )
 
     def add_product(total: Column, term: Column) -> Column:

@@ -127,7 +127,8 @@ def _probe_champions(queries: DataFrame, targets: DataFrame, k: int, measure: Me
     build_index = partial(SparseBlock, measure=measure, k=k)
     matches = tiles.score_routed(queries.withColumn("block", F.explode(shards)), sharded, build_index)
     # A query has at most k matches per probed term, so all of them may meet in one task.
-    once = matches.repartition("id").groupBy("id", "other_id").agg(F.max("dot").alias("dot"), F.max("score").alias("score"))
+    pairs = matches.repartition("id").groupBy("id", "other_id")
+    once = pairs.agg(F.max("dot").alias("dot"), F.max("score").alias("score"))
     return _best(once, k)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that train the factor model and use it. Each saves the model it used as ``model``."""
+"""Jobs that train the factor model and use it. Each saves the model that it trains."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.dates import day_of_timestamp
 from reelwise.functions.ratings import is_held_out
-from reelwise.operators import activity, baselines, evaluation, ratings, refit, training
+from reelwise.operators import activity, baselines, cold_movies, evaluation, ratings, refit, training
 from reelwise.operators.factor_model import N_CANDIDATES, AlsParams, FactorModel
 from reelwise.operators.frames import in_catalogue
 from reelwise.operators.hybrid import LIST_LENGTH
 from reelwise.operators.similarity import MIN_RECALL, N_NEIGHBOURS
 from reelwise.operators.training import FACTOR_COUNTS, N_FOLDS, REG_PARAMS, Trainer
 from reelwise.plans.context import Job
+from reelwise.session import side_by_side
 from reelwise.sources.scratch import materialize
 
 
@@ -24,7 +25,9 @@ def train_model(job: Job, train: DataFrame, params: AlsParams) -> FactorModel:
     return Trainer(train).fit(params).save(job.path("model"))
 
 
-def tune_model(job: Job, split: DataFrame, candidates: Sequence[AlsParams], n_folds: int) -> tuple[FactorModel, DataFrame]:
+def tune_model(
+    job: Job, split: DataFrame, candidates: Sequence[AlsParams], n_folds: int
+) -> tuple[FactorModel, DataFrame]:
     """Cross-validate on a materialized split's training side, refit the winner and test it.
 
     Publishes the model, ``tuning_report`` and ``model_report``, and returns the first and the last.
@@ -115,7 +118,8 @@ def als_fold_in_users(
     model = FactorModel.load(spark, model_path) if model_path else _standard_model(job, AlsParams())
     trained = model.users.select(F.col("id").alias("user_id"))
     first_ratings = materialize(ratings.current(job.read("rating_feed")).join(trained, "user_id", "left_anti"))
-    newcomers = job.table("newcomer_factors").replace(refit.fit_users(first_ratings, model.movies, model.params.reg_param))
+    fitted = refit.fit_users(first_ratings, model.movies, model.params.reg_param)
+    newcomers = job.table("newcomer_factors").replace(fitted)
     lists = model.with_users(newcomers).recommend_unseen(first_ratings, k)
     counted = lists.join(newcomers.select(F.col("id").alias("user_id"), "n_ratings"), "user_id")
     return counted.select("user_id", "rank", "n_ratings", "movie_id", "als_score")
@@ -188,7 +192,11 @@ def cold_movie_predictions(
 ) -> DataFrame:
     """Predict the ratings of held-out movies from their genres and tags alone, as if nobody had rated them."""
     job = Job(spark, data_dir, output_dir)
-    rated = materialize(in_catalogue(job.current_ratings(), job.read("movies")).select(*ratings.KEY, "rating"))
-    is_cold = is_held_out("movie_id")
-    model = Trainer(rated.where(~is_cold)).fit(params).save(job.path("cold_movie_model"))
-    return baselines.predict_cold(model, rated.where(is_cold), job.vectors())
+    rated = materialize(in_catalogue(job.current_ratings().drop("rated_at"), job.read("movies")))
+    learning, held_out = rated.where(~is_held_out("movie_id")), rated.where(is_held_out("movie_id"))
+    model, vectors = side_by_side(
+        spark,
+        lambda: Trainer(learning).fit(params).save(job.path("cold_movie_model")),
+        lambda: materialize(job.vectors()),
+    )
+    return cold_movies.predict(held_out, model, learning, job.read("movies"), vectors)

@@ -43,7 +43,8 @@ def reblend_recommendations(
 def exclude_seen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from the stored lists whatever a user has rated, validly or not, and close the gaps."""
     job = Job(spark, data_dir)
-    return hybrid.rerank(hybrid.exclude_seen(job.stored_recommendations(), job.read("ratings"))).select(*KEY, "rank", *SCORES)
+    unseen = hybrid.exclude_seen(job.stored_recommendations(), job.read("ratings"))
+    return hybrid.rerank(unseen).select(*KEY, "rank", *SCORES)
 
 
 def refresh_active_users(
@@ -67,7 +68,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_short_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every known user a full list, topping up short or missing ones with the best-liked movies."""
     job = Job(spark, data_dir)
-    return popularity.backfill(job.read("stored_recommendations"), materialize(job.current_ratings()), job.read("movies"), k)
+    rated = materialize(job.current_ratings())
+    return popularity.backfill(job.read("stored_recommendations"), rated, job.read("movies"), k)
 
 
 def cold_movie_audience(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

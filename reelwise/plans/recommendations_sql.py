@@ -23,7 +23,8 @@ interests AS (
     FROM (SELECT user_id FROM user_preferences UNION SELECT user_id FROM ratings WHERE user_id IS NOT NULL)
     LEFT JOIN user_preferences USING (user_id)),
 asked AS (SELECT user_id, unnest(wanted) AS keyword FROM interests),
-found AS (SELECT keyword, movie_id FROM (SELECT DISTINCT keyword FROM asked) JOIN docs ON contains(text_features, keyword)),
+found AS (
+    SELECT keyword, movie_id FROM (SELECT DISTINCT keyword FROM asked) JOIN docs ON contains(text_features, keyword)),
 suited AS (SELECT DISTINCT user_id, movie_id FROM asked JOIN found USING (keyword))"""
 
 CONTENT_SCORES = f"WITH {_CONTENT} SELECT * FROM content"

@@ -4,7 +4,8 @@ from reelwise.plans.context_sql import CURRENT, IN_CATALOGUE, SERVED, rank
 
 _GENRES = """
 genres_of AS (
-    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre <> '')"""
+    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+    WHERE genre <> '')"""
 
 _INT32 = "BETWEEN -2147483648 AND 2147483647"
 _UNKNOWN_MOVIE = f"movie_id IS NOT NULL AND movie_id NOT {IN_CATALOGUE}"
@@ -81,7 +82,8 @@ FROM cutoffs LEFT JOIN slots USING (cutoff) GROUP BY cutoff"""
 
 GENRE_SPECIALISATION = f"""
 WITH {SERVED}, {CURRENT}, {_GENRES},
-liked AS (SELECT DISTINCT user_id, genre, true AS is_liked FROM rated JOIN genres_of USING (movie_id) WHERE rating >= 3.5)
+liked AS (
+    SELECT DISTINCT user_id, genre, true AS is_liked FROM rated JOIN genres_of USING (movie_id) WHERE rating >= 3.5)
 SELECT user_id, count(DISTINCT movie_id) AS n_movies, count(DISTINCT genre) AS n_genres,
        count(DISTINCT genre) FILTER (is_liked IS NULL) AS n_new_genres,
        count(DISTINCT movie_id) FILTER (is_liked) / n_movies AS familiar_share

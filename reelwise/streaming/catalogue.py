@@ -12,17 +12,16 @@ from reelwise.sources.schemas import DELIVERIES
 from reelwise.sources.scratch import materialize
 from reelwise.streaming.context import StreamJob
 
+QUARANTINE_SCHEMA = "dataset string, line_id bigint, file_name string, line_no int, line_text string, status string"
+LEDGER_SCHEMA = "dataset string, file_name string, n_ok bigint, n_invalid bigint, n_malformed bigint, n_skipped bigint"
+DOCUMENTS_SCHEMA = "movie_id bigint, n_tags bigint, last_tagged_at bigint, text_features string"
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route delivered lines to three typed tables or a quarantine as they arrive, and keep a ledger per file."""
     job = StreamJob("csv_ingest", spark, data_dir, output_dir)
     typed = {layout: job.append_table(name, layout.schema) for name, layout in DELIVERIES.items()}
-    quarantine = job.append_table(
-        "quarantine", "dataset string, line_id bigint, file_name string, line_no int, line_text string, status string"
-    )
-    ledger = job.append_table(
-        "ledger", "dataset string, file_name string, n_ok bigint, n_invalid bigint, n_malformed bigint, n_skipped bigint"
-    )
+    quarantine, ledger = job.append_table("quarantine", QUARANTINE_SCHEMA), job.append_table("ledger", LEDGER_SCHEMA)
 
     def apply_batch(lines: DataFrame, version: int) -> None:
         lines = materialize(lines)
@@ -44,10 +43,11 @@ def stream_movie_documents(spark: SparkSession, data_dir: str, output_dir: str |
     job = StreamJob("movie_documents", spark, data_dir, output_dir)
     movies = job.read("movies")
     counts = job.append_table("tag_counts", "movie_id bigint, tag string, copies bigint, tagged_at bigint")
-    table = job.upsert_table("documents", "movie_id bigint, n_tags bigint, last_tagged_at bigint, text_features string", ["movie_id"])
+    table = job.upsert_table("documents", DOCUMENTS_SCHEMA, ["movie_id"])
 
     def tally(tags: DataFrame) -> DataFrame:
-        return tags.groupBy("movie_id", "tag").agg(F.sum("copies").alias("copies"), F.max("tagged_at").alias("tagged_at"))
+        totals = F.sum("copies").alias("copies"), F.max("tagged_at").alias("tagged_at")
+        return tags.groupBy("movie_id", "tag").agg(*totals)
 
     def apply_batch(tags: DataFrame, version: int) -> None:
         counts.append(tally(tags.withColumn("copies", F.lit(1))), version)

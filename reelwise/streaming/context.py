@@ -63,7 +63,7 @@ class StreamJob(Job):
             folder = self._replay_folder(name)
         n_files = len(self.spark.read.schema(schemas.TABLES[name]).parquet(folder).inputFiles())
         per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(n_files / CATCH_UP_BATCHES)))
-        return self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
+        return self.spark.readStream.schema(schemas.TABLES[name]).load(folder, "parquet", maxFilesPerTrigger=per_batch)
 
     def _replay_folder(self, name: str) -> str:
         copies = Releases(self.spark, self.path(f"replay/{name}"))

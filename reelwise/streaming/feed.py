@@ -60,7 +60,8 @@ def stream_like_recommendations(
     A list is stored as one row, so a withdrawn like can shorten or empty it in a single upsert.
     """
     job = StreamJob("like_recommendations", spark, data_dir, output_dir)
-    table = job.upsert_table("lists", "user_id bigint, list array<struct<movie_id: bigint, content_score: double>>", ["user_id"])
+    schema = "user_id bigint, list array<struct<movie_id: bigint, content_score: double>>"
+    table = job.upsert_table("lists", schema, ["user_id"])
     neighbours = job.read("stored_similarities")
 
     def lists_of(rated: DataFrame) -> DataFrame:

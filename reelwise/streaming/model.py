@@ -58,7 +58,8 @@ class LiveModel:
 
     @staticmethod
     def _stamped(fitted: DataFrame, version: int) -> DataFrame:
-        return fitted.withColumns({"fitted_version": F.lit(version).cast("bigint"), "n_pending": F.lit(0).cast("bigint")})
+        stamps = {"fitted_version": version, "n_pending": 0}
+        return fitted.withColumns({name: F.lit(value).cast("bigint") for name, value in stamps.items()})
 
     def _changes(
         self, side: str, events: DataFrame, version: int, own: DataFrame, fixed: DataFrame, fit: Callable

@@ -48,8 +48,9 @@ def stream_lookup_responses(spark: SparkSession, data_dir: str, output_dir: str
             neighbours_of(picks, search.N_COLD_START),
             hits.groupBy("request_id").agg(in_rank_order("movie_id").alias("movie_ids")),
         ]
-        answered = requests.join(union_all(rows.select("request_id", "movie_ids") for rows in answers), "request_id", "left")
-        responses.append(answered.select("request_id", "kind", F.coalesce("movie_ids", F.array()).alias("movie_ids")), version)
+        found = union_all(rows.select("request_id", "movie_ids") for rows in answers)
+        answered = requests.select("request_id", "kind").join(found, "request_id", "left")
+        responses.append(answered.withColumn("movie_ids", F.coalesce("movie_ids", F.array())), version)
 
     job.run(job.stream("lookup_requests"), apply_batch)
     return responses.read()
@@ -71,7 +72,8 @@ def stream_recommendation_hits(
         lambda: job.stream("rating_feed"),
     )
     if max_delay:
-        requests, events = requests.withWatermark("requested_at", max_delay), events.withWatermark("received_at", max_delay)
+        requests = requests.withWatermark("requested_at", max_delay)
+        events = events.withWatermark("received_at", max_delay)
     hits = activity.recommendation_hits(requests, events, shown)
     table = job.append_table("hits", hits.schema.toDDL())
     job.run(hits, table.append)

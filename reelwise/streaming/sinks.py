@@ -84,7 +84,9 @@ class UpsertTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._key, [*self._precedence, F.desc("_version")])
 
-    def read(self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The table as of ``version``, by default the latest. ``narrow`` may drop keys before they are resolved."""
         stored = self._stored(self.latest_version() if version is None else version)
         return self._winners(narrow(stored)).drop("_version")

@@ -38,7 +38,7 @@ def _catalogue(draw):
         2: ["\ttabbed", " ", "  ", ""],
         3: [""],
         5: ["", ""],
-        7: ["no break", "wide　space", "next\x85line", "form\ffeed\v"],
+        7: ["no\u00a0break", "wide\u3000space", "next\x85line", "form\ffeed\v"],
         9: [" x"],
         10: ["word " * 900 + "needle in the far end"],
         GONE_MOVIE: ["orphan"],
@@ -94,8 +94,9 @@ def _served(draw, movie_ids):
 
 
 def _requests():
-    texts = ["", "%", "_", "__%__", "RED", "red", "r_d", "red%(20", "100%", "\\", "b\\r", "a.*b", ".*", "[draft]", "$1^"]
-    texts += ["éclair", "eclair", "r _ н", "😀", "two_lines", "two%return", "(2010) ", "copy", "e", "no such thing", None]
+    texts = ["", "%", "_", "__%__", "RED", "red", "r_d", "red%(20", "100%", "\\", "b\\r", "a.*b", ".*", "[draft]"]
+    texts += ["$1^", "éclair", "eclair", "r _ н", "😀", "two_lines", "two%return", "(2010) ", "copy", "e"]
+    texts += ["no such thing", None]
     texts += ["needle in the far end", "word%needle", "drama word", "y drama", "c%o%d%a", "\\E"]
     asked = [(kind, None, None, text) for kind in ("title", "keyword") for text in texts]
     asked += [("profile", user, None, None) for user in (1, 1, 3, 44, 44, 61, 777, None)]

@@ -29,9 +29,11 @@ def test_help_lists_every_job(capsys):
 
 def test_the_whole_job_runs_from_csv_files(spark, sample_dir, tmp_path, monkeypatch):
     for name, layout in DELIVERIES.items():
-        csv_files.write_folder(spark.read.parquet(f"{sample_dir}/{name}.parquet"), layout, f"{tmp_path}/{layout.name}.csv")
+        rows = spark.read.parquet(f"{sample_dir}/{name}.parquet")
+        csv_files.write_folder(rows, layout, f"{tmp_path}/{layout.name}.csv")
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     settings = ["factor_counts=[4]", "reg_params=[0.1]", "n_folds=2", "list_length=3"]
-    cli.main(["hybrid_recommender_job", f"--input={tmp_path}", f"--output={tmp_path}/out", *(f"--set={s}" for s in settings)])
+    places = [f"--input={tmp_path}", f"--output={tmp_path}/out"]
+    cli.main(["hybrid_recommender_job", *places, *(f"--set={setting}" for setting in settings)])
     lengths = Table(spark, f"{tmp_path}/out/results/hybrid_recommender_job").read().groupBy("user_id").count()
     assert [row[0] for row in lengths.select("count").distinct().collect()] == [3]

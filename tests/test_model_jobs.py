@@ -27,7 +27,8 @@ scores AS (
     FROM user_factors u, movie_factors m)"""
 CANDIDATES = f"""{SCORES},
 candidates AS (
-    SELECT user_id, {rank("user_id", "als_score DESC, movie_id")}, movie_id, als_score FROM scores QUALIFY rank <= 50)"""
+    SELECT user_id, {rank("user_id", "als_score DESC, movie_id")}, movie_id, als_score
+    FROM scores QUALIFY rank <= 50)"""
 
 
 def blended(source: str) -> str:
@@ -38,7 +39,8 @@ content AS (
 merged AS (
     SELECT user_id, movie_id, coalesce(als_score, 0) AS a, coalesce(content_score, 0) AS c, 0.6 * a + 0.4 * c AS h
     FROM candidates FULL JOIN content USING (user_id, movie_id)),
-blended AS (SELECT user_id, {rank("user_id", "h DESC, movie_id")}, movie_id, a, c, h FROM {source} QUALIFY rank <= 20)"""
+blended AS (
+    SELECT user_id, {rank("user_id", "h DESC, movie_id")}, movie_id, a, c, h FROM {source} QUALIFY rank <= 20)"""
 
 
 @dataclass
@@ -59,7 +61,7 @@ class Run:
 
     def sql(self, query: str, **tables: pa.Table) -> pa.Table:
         if "_factors" in query:
-            tables = {"user_factors": self.saved("model", "users"), "movie_factors": self.saved("model", "movies")} | tables
+            tables = {f"{side}_factors": self.saved("model", f"{side}s") for side in ("user", "movie")} | tables
         return run_sql(self.data_dir, query, result=self.result, **tables)
 
     def one(self, query: str) -> tuple:

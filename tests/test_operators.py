@@ -38,7 +38,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, max_leftover_links)
     chain = random.Random(8).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (-5, -5)]
     labels = graph.components(frame(spark, links, "a bigint, b bigint"), max_leftover_links)
-    assert rows_of(labels.groupBy("label").agg(F.min("node"), F.count("*")).drop("label")) == [(-5, 1), (0, 300), (1000, 100)]
+    found = labels.groupBy("label").agg(F.min("node"), F.count("*")).drop("label")
+    assert rows_of(found) == [(-5, 1), (0, 300), (1000, 100)]
 
 
 @pytest.mark.parametrize("wildcards", [False, True])

@@ -63,7 +63,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, setting):
 
 def test_a_folder_of_files_is_ingested_with_a_quarantine(spark, tmp_path):
     # The last two lines are broken on purpose, and made up for the test.
-    (tmp_path / "ratings.csv").write_text(f"﻿{RATINGS_CSV.header}\n1,2,3.5,4\n1,2,9,4\n1,x,3,4\n")
+    (tmp_path / "ratings.csv").write_text(f"\ufeff{RATINGS_CSV.header}\n1,2,3.5,4\n1,2,9,4\n1,x,3,4\n")
     deliveries.ingest_ratings_csv(spark, str(tmp_path), f"{tmp_path}/out", csv_path=str(tmp_path))
     assert rows_of(Table(spark, f"{tmp_path}/out/ratings").read()) == [(1, 2, 3.5, 4)]
     assert rows_of(Table(spark, f"{tmp_path}/out/quarantine/ratings_lines").read()) == [
@@ -75,7 +75,8 @@ def test_a_folder_of_files_is_ingested_with_a_quarantine(spark, tmp_path):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_text_survives_an_export_for_any_reader(spark, tmp_path, single_file):
-    texts = [" padded ", 'say "hi", then', "back\\", '\\"', '"', '""', "a\nb", "a\r\nb", "a\rb", "#1", "\t", "é😀", "null"]
+    texts = [" padded ", 'say "hi", then', "back\\", '\\"', '"', '""', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["#1", "\t", "é😀", "null"]
     rows = [(n, text, text + ",") for n, text in enumerate(texts)] + [(-1, None, "x" * 100_000)]
     tables = {MOVIES_EXPORT: frame(spark, rows, MOVIES_EXPORT.schema).repartition(3)}
     folder = Path(csv_files.publish_export(spark, str(tmp_path), tables, single_file), MOVIES_EXPORT.name)

@@ -42,7 +42,8 @@ def planted(spark):
         for user in range(120)
         for movie in {0, *draw.choice(40, 15)}
     ]
-    return ratings.sides(materialize(ratings.hash_split(frame(spark, rows, "user_id bigint, movie_id bigint, rating double"))))
+    rated = frame(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    return ratings.sides(materialize(ratings.hash_split(rated)))
 
 
 @pytest.mark.parametrize("max_block_ratings", [10_000, 50], ids=["spark_ml", "own_sweeps"])

@@ -21,7 +21,9 @@ def best(scores, k, side=lambda a, b: 0):
     lists = {}
     for (a, b), score in scores.items():
         lists.setdefault((a, side(a, b)), []).append((-score, b))
-    return [(a, rank, b, -score) for (a, _), found in lists.items() for rank, (score, b) in enumerate(sorted(found)[:k], 1)]
+    return [
+        (a, rank, b, -score) for (a, _), found in lists.items() for rank, (score, b) in enumerate(sorted(found)[:k], 1)
+    ]
 
 
 @pytest.fixture(scope="module")
