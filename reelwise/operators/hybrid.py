@@ -139,9 +139,10 @@ def blend_shortlists(
     nearby = as_lists(neighbours, "movie_id", "nearby", "similar_movie_id", "similarity")
     floor = F.coalesce(weights.als_weight * F.get("scores", k - 1), F.lit(0.0))
     place = F.array_position("ids", F.col("movie_id")).cast("int")
+    # Spark estimates a search's output by its input, and so would broadcast lists far larger than it thinks.
     content = (
         likes.join(nearby, "movie_id")
-        .join(listed, "user_id", "left")
+        .join(listed.hint("merge"), "user_id", "left")
         .select("user_id", "ids", "scores", F.inline("nearby").alias("movie_id", "content_score"))
         .where((place > 0) | (weights.content_weight * F.col("content_score") >= floor))
         .select(*KEY, F.get("scores", place - 1).alias("als_score"), "content_score")

@@ -55,6 +55,7 @@ def running_offset(
         .repartitionByRange(*keys, *order)
         .withColumn("_range", F.spark_partition_id())
     )
+    # Without keys there is one subtotal per task; the constant key spares them Spark's warning about global windows.
     group = Window.partitionBy(*(keys or [F.col("_range") * 0]))
     subtotals = ranged.groupBy("_range", *keys).agg(F.sum("_size").alias("_subtotal"))
     starts = subtotals.select(

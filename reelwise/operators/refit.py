@@ -68,11 +68,6 @@ def fit_users(ratings: DataFrame, movies: DataFrame, reg_param: float) -> DataFr
     return SideFitter(ratings, "user_id", "movie_id").fit(movies, reg_param)
 
 
-def fit_movies(ratings: DataFrame, users: DataFrame, reg_param: float) -> DataFrame:
-    """Factors for the movies in ``ratings`` from fixed user factors. Ratings by other users are ignored."""
-    return SideFitter(ratings, "movie_id", "user_id").fit(users, reg_param)
-
-
 def _seeded_users(ratings: DataFrame, params: AlsParams) -> DataFrame:
     """A random vector of about unit length per user, which depends only on the seed and the id."""
     scale = (3 / params.n_factors) ** 0.5 / 2**32

@@ -127,7 +127,7 @@ class Trainer:
         return FactorModel(params, *(side.select("id", "n_ratings", "factors") for side in (users, movies)))
 
     def cross_validate(
-        self, candidates: Sequence[AlsParams], n_folds: int = N_FOLDS, seed: int = SEED, fits_at_once: int = 8
+        self, candidates: Sequence[AlsParams], n_folds: int = N_FOLDS, seed: int = SEED, fits_at_once: int = 12
     ) -> list[Trial]:
         """Validate every candidate on the same random folds, skipping users and movies a fit hasn't seen."""
         fold = F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(n_folds))

@@ -1,41 +1,31 @@
-"""Merging deliveries into keyed tables."""
+"""Merging deliveries into keyed tables. Nothing is deleted, and each row tells its ``outcome``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators import ratings
+from reelwise.functions.ratings import is_valid_rating
 from reelwise.operators.ranking import first_per_key
+from reelwise.operators.ratings import KEY
 
 
-def upsert(
-    target: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    values: Sequence[str],
-    replaces: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """The target after the changes, each row with its ``outcome``: inserted, updated or kept.
-
-    Both sides hold one row per key. ``replaces(new, old)`` gets the two rows' ``values`` as structs and
-    says whether the change takes effect. Nothing is deleted.
-    """
-    old, new = F.col("old"), F.col("new")
-    both = target.select(*key, F.struct(*values).alias("old")).join(
-        changes.select(*key, F.struct(*values).alias("new")), list(key), "full"
-    )
-    outcome = F.when(old.isNull(), "inserted").when(replaces(new, old), "updated").otherwise("kept")
-    winner = F.when(F.col("outcome") == "kept", old).otherwise(new)
-    return both.withColumn("outcome", outcome).select(*key, *(winner[name].alias(name) for name in values), "outcome")
+def _outcome() -> Column:
+    """Compares the structs ``before`` and ``after``, in which null equals null."""
+    before, after = F.col("before"), F.col("after")
+    return F.when(before.isNull(), "inserted").when(after != before, "updated").otherwise("kept").alias("outcome")
 
 
 def merge_ratings(history: DataFrame, events: DataFrame) -> DataFrame:
     """Merge raw rating events into the keyed history. A late or stale event never replaces a newer rating."""
-    merged = upsert(history, ratings.current(events), ratings.KEY, ["rated_at", "rating"], lambda new, old: new > old)
-    return merged.select(*ratings.COLUMNS, "outcome")
+    version = F.struct("rated_at", "rating")
+    offered = history.select(*KEY, version.alias("after"), version.alias("before")).unionByName(
+        events.where(is_valid_rating()).select(*KEY, version.alias("after")), allowMissingColumns=True
+    )
+    merged = offered.groupBy(KEY).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return merged.select(*KEY, "after.rating", "after.rated_at", _outcome())
 
 
 def last_delivered(records: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,5 +35,7 @@ def last_delivered(records: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def merge_movies(catalogue: DataFrame, delivered: DataFrame) -> DataFrame:
     """Merge delivered movie records into the catalogue. A record replaces title and genres as a whole."""
-    changes = last_delivered(delivered, ["movie_id"])
-    return upsert(catalogue, changes, ["movie_id"], ["title", "genres"], lambda new, old: new != old)
+    version = F.struct("title", "genres")
+    changes = last_delivered(delivered, ["movie_id"]).select("movie_id", version.alias("after"))
+    merged = catalogue.select("movie_id", version.alias("before")).join(changes, "movie_id", "full")
+    return merged.withColumn("after", F.coalesce("after", "before")).select("movie_id", "after.*", _outcome())

@@ -42,7 +42,11 @@ class Job(Warehouse):
         return self.read("movies"), self.read("movie_tags")
 
     def documents(self) -> DataFrame:
-        """Every movie's title and document."""
+        """Every movie's title and document. A catalogue that was loaded from an export brings its own."""
+        if loaded := self.published("movies"):
+            movies = self.spark.read.parquet(loaded)
+            if "text_features" in movies.columns:
+                return movies
         return documents.movie_documents(*self.catalogue())
 
     def vectors(self) -> DataFrame:

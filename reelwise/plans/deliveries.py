@@ -1,6 +1,7 @@
 """Jobs that take in delivered CSV files.
 
 Lines come from the ``source_lines`` table or, where ``csv_path`` is given, from that file or folder.
+Accepted records are published as ``delivered_ratings``, ``delivered_movies`` or ``delivered_tags``.
 """
 
 from __future__ import annotations
@@ -10,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators import ingest, upserts
 from reelwise.plans.context import Job
 from reelwise.sources import csv_files
-from reelwise.sources.schemas import DELIVERIES, MOVIES_CSV
+from reelwise.sources.schemas import MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
 from reelwise.sources.scratch import materialize
 
 
-def _ingest(job: Job, table: str, csv_path: str | None) -> DataFrame:
-    layout = DELIVERIES[table]
+def _ingest(job: Job, layout: CsvLayout, csv_path: str | None) -> DataFrame:
     if csv_path is None:
         records = job.delivery(layout)
     else:
         records = ingest.parse_records(csv_files.read_lines(job.spark, csv_path), layout, ingest.is_usable(layout))
     records = materialize(records)
     job.quarantine(f"{layout.name}_lines").replace(ingest.rejected(records))
-    job.table(table).replace(ingest.accepted(records).select(layout.columns))
+    job.table(f"delivered_{layout.name}").replace(ingest.accepted(records).select(layout.columns))
     return records.select("line_id", "status", *layout.columns)
 
 
@@ -30,21 +30,21 @@ def ingest_ratings_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Publish delivered ratings as a typed table, quarantine bad lines and return every line's verdict."""
-    return _ingest(Job(spark, data_dir, output_dir), "ratings", csv_path)
+    return _ingest(Job(spark, data_dir, output_dir), RATINGS_CSV, csv_path)
 
 
 def ingest_movies_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Publish delivered movies as a typed table, quarantine bad lines and return every line's verdict."""
-    return _ingest(Job(spark, data_dir, output_dir), "movies", csv_path)
+    return _ingest(Job(spark, data_dir, output_dir), MOVIES_CSV, csv_path)
 
 
 def ingest_tags_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Publish delivered tags as a typed table, quarantine bad lines and return every line's verdict."""
-    return _ingest(Job(spark, data_dir, output_dir), "movie_tags", csv_path)
+    return _ingest(Job(spark, data_dir, output_dir), TAGS_CSV, csv_path)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:

@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.functions.ratings import LIKE_THRESHOLD, SEED, TRAIN_PERCENT
 from reelwise.operators import ratings, upserts
 from reelwise.plans.context import Job
+from reelwise.session import side_by_side
 
 
 def current_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one valid rating per user and movie, and quarantine the invalid rows."""
     job = Job(spark, data_dir, output_dir)
-    job.quarantine("ratings").replace(ratings.invalid(job.read("ratings")))
-    return job.table("ratings").replace(job.current_ratings())
+    raw = job.read("ratings")
+    conformed, _ = side_by_side(
+        spark,
+        lambda: job.table("ratings").replace(ratings.current(raw)),
+        lambda: job.quarantine("ratings").replace(ratings.invalid(raw)),
+    )
+    return conformed
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

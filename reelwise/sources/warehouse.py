@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.operators import ingest
+from reelwise.operators import ingest, upserts
 from reelwise.operators.frames import no_rows
 from reelwise.session import prepare
 from reelwise.sources import csv_files, files, schemas
@@ -23,13 +21,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = prepare(spark)
         self.data_dir = data_dir.rstrip("/")
-        self._output_dir = output_dir
+        self.output_dir = (output_dir or new_folder(spark, "results")).rstrip("/")
         self._inputs: dict[str, DataFrame] = {}
 
-    @cached_property
-    def output_dir(self) -> str:
-        return (self._output_dir or new_folder(self.spark, "results")).rstrip("/")
-
     def path(self, name: str) -> str:
         """The location of the result called ``name``."""
         return f"{self.output_dir}/{name}"
@@ -45,20 +39,22 @@ class Warehouse:
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         """An input table with its declared schema.
 
-        It is looked for as ``<name>.parquet``, then as a table that another job published under
-        ``<name>``, then as delivered CSV (``ratings.csv``, ``movies.csv`` or ``tags.csv``, each a file or a
-        folder). With ``missing_ok``, a table that is nowhere reads as empty.
+        It is looked for as a table that another job published under ``<name>``, then as ``<name>.parquet``,
+        then as delivered CSV (``ratings.csv``, ``movies.csv`` or ``tags.csv``, each a file or a folder). With
+        ``missing_ok``, a table that is nowhere reads as empty.
         """
         if name not in self._inputs:
             self._inputs[name] = self._open(name, missing_ok)
         return self._inputs[name]
 
+    def published(self, name: str) -> str | None:
+        """The current release of an input table that another job published, if there is one."""
+        return Table(self.spark, f"{self.data_dir}/{name}").latest()[1]
+
     def _open(self, name: str, missing_ok: bool) -> DataFrame:
-        reader = self.spark.read.schema(schemas.TABLES[name])
-        if files.exists(self.spark, parquet := f"{self.data_dir}/{name}.parquet"):
-            return reader.parquet(parquet)
-        if release := Table(self.spark, f"{self.data_dir}/{name}").latest()[1]:
-            return reader.parquet(release)
+        parquet = self.published(name) or f"{self.data_dir}/{name}.parquet"
+        if files.exists(self.spark, parquet):
+            return self.spark.read.schema(schemas.TABLES[name]).parquet(parquet)
         layout = schemas.DELIVERIES.get(name)
         if layout and files.exists(self.spark, delivery := f"{self.data_dir}/{layout.name}.csv"):
             return self._read_delivery(delivery, layout)
@@ -67,7 +63,13 @@ class Warehouse:
         raise FileNotFoundError(f"No table {name!r} under {self.data_dir}")
 
     def _read_delivery(self, path: str, layout: schemas.CsvLayout) -> DataFrame:
-        """Parse CSV input. Malformed lines are quarantined; judging the values is left to the job."""
-        records = materialize(ingest.parse_records(csv_files.read_lines(self.spark, path), layout))
+        """Parse CSV input and quarantine its malformed lines.
+
+        Jobs judge ratings and tags themselves, but take the catalogue to hold each movie once.
+        """
+        is_catalogue = layout == schemas.MOVIES_CSV
+        lines = csv_files.read_lines(self.spark, path)
+        records = materialize(ingest.parse_records(lines, layout, ingest.has_key(layout) if is_catalogue else None))
         self.quarantine(f"{layout.name}_lines").replace(ingest.rejected(records))
-        return ingest.accepted(records).select(layout.columns)
+        accepted = ingest.accepted(records)
+        return (upserts.last_delivered(accepted, layout.key) if is_catalogue else accepted).select(layout.columns)

@@ -1,5 +1,6 @@
 """The continuous jobs.
 
 Each works through whatever has arrived, in micro-batches, and returns the table it maintains. Run again with
-the same ``output_dir``, it resumes where it stopped, without losing or doubling a row.
+the same ``output_dir``, it resumes where it stopped, without losing or doubling a row. With the Spark setting
+``spark.reelwise.streamInterval`` (such as ``1 minute``) it keeps running instead.
 """

@@ -14,6 +14,7 @@ from reelwise.streaming.context import StreamJob
 
 QUARANTINE_SCHEMA = "dataset string, line_id bigint, file_name string, line_no int, line_text string, status string"
 LEDGER_SCHEMA = "dataset string, file_name string, n_ok bigint, n_invalid bigint, n_malformed bigint, n_skipped bigint"
+TAG_COUNTS_SCHEMA = "movie_id bigint, tag string, copies bigint, tagged_at bigint"
 DOCUMENTS_SCHEMA = "movie_id bigint, n_tags bigint, last_tagged_at bigint, text_features string"
 
 
@@ -42,17 +43,19 @@ def stream_movie_documents(spark: SparkSession, data_dir: str, output_dir: str |
     """Rebuild the documents of the movies that receive tags, so that search sees them without a full run."""
     job = StreamJob("movie_documents", spark, data_dir, output_dir)
     movies = job.read("movies")
-    counts = job.append_table("tag_counts", "movie_id bigint, tag string, copies bigint, tagged_at bigint")
+    counts = job.upsert_table("tag_counts", TAG_COUNTS_SCHEMA, ["movie_id", "tag"])
     table = job.upsert_table("documents", DOCUMENTS_SCHEMA, ["movie_id"])
 
-    def tally(tags: DataFrame) -> DataFrame:
-        totals = F.sum("copies").alias("copies"), F.max("tagged_at").alias("tagged_at")
-        return tags.groupBy("movie_id", "tag").agg(*totals)
-
     def apply_batch(tags: DataFrame, version: int) -> None:
-        counts.append(tally(tags.withColumn("copies", F.lit(1))), version)
-        changed = restrict(counts.read(), tags, "movie_id")
-        merged = tally(changed).groupBy("movie_id").agg(
+        earlier = counts.read(version - 1, lambda rows: restrict(rows, tags, "movie_id"))
+        totals = materialize(
+            tags.withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
+            .unionByName(earlier, allowMissingColumns=True)
+            .groupBy("movie_id", "tag")
+            .agg(F.sum("copies").alias("copies"), *(F.max(name).alias(name) for name in ("tagged_at", "is_new")))
+        )
+        counts.upsert(totals.where("is_new").drop("is_new"), version)
+        merged = totals.groupBy("movie_id").agg(
             F.sum("copies").alias("n_tags"),
             F.max("tagged_at").alias("last_tagged_at"),
             documents.tag_text().alias("tag_text"),

@@ -16,6 +16,7 @@ from reelwise.sources import files, schemas
 from reelwise.sources.releases import Releases
 from reelwise.streaming.sinks import AppendTable, UpsertTable
 
+INTERVAL_SETTING = "spark.reelwise.streamInterval"
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +41,7 @@ class StreamJob(Job):
     def __init__(self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self.name = name
+        self.interval = spark.conf.get(INTERVAL_SETTING, None)
 
     def path(self, name: str) -> str:
         return super().path(f"{self.name}/{name}")
@@ -61,8 +63,10 @@ class StreamJob(Job):
         folder = f"{self.data_dir}/{name}.parquet"
         if not files.is_folder(self.spark, folder):
             folder = self._replay_folder(name)
-        n_files = len(self.spark.read.schema(schemas.TABLES[name]).parquet(folder).inputFiles())
-        per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(n_files / CATCH_UP_BATCHES)))
+        per_batch = MAX_FILES_PER_BATCH
+        if not self.interval:
+            n_files = len(self.spark.read.schema(schemas.TABLES[name]).parquet(folder).inputFiles())
+            per_batch = min(per_batch, max(1, math.ceil(n_files / CATCH_UP_BATCHES)))
         return self.spark.readStream.schema(schemas.TABLES[name]).load(folder, "parquet", maxFilesPerTrigger=per_batch)
 
     def _replay_folder(self, name: str) -> str:
@@ -75,15 +79,16 @@ class StreamJob(Job):
         return copies.current()
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-        """Hand each micro-batch and its version, counting from 1, to ``apply_batch`` until the stream has caught up.
+        """Hand each micro-batch and its version, counting from 1, to ``apply_batch``.
 
+        Returns once the stream has caught up or, if an ``interval`` is set, once it is stopped.
         State is kept in RocksDB, off the heap, unless the session names another store.
         """
         writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id + 1))
-            .trigger(availableNow=True)
+            .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
         )
         state_settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

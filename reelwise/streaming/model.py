@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import is_valid_rating, newest_first
-from reelwise.operators import ratings, refit
+from reelwise.operators import ratings
 from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
+from reelwise.operators.frames import restrict
+from reelwise.operators.refit import SideFitter
 from reelwise.operators.training import Trainer
 from reelwise.sources import schemas
 from reelwise.sources.scratch import materialize
@@ -49,30 +49,37 @@ class LiveModel:
     def apply_batch(self, events: DataFrame, version: int) -> None:
         """Refit the stale users, then the stale movies, and publish the changed rows as one version."""
         self.ratings.upsert(events, version)
-        before = materialize(self.factors.read(version - 1))
-        users, movies = (before.where(F.col("side") == side) for side in ("user", "movie"))
-        changed_users = self._changes("user", events, version, users, movies, refit.fit_users)
-        users = users.join(changed_users, "id", "left_anti").unionByName(changed_users)
-        changed_movies = self._changes("movie", events, version, movies, users, refit.fit_movies)
-        self.factors.upsert(changed_users.unionByName(changed_movies), version)
+        users = self._changes("user", "movie", events, version)
+        movies = self._changes("movie", "user", events, version, other_changes=users)
+        self.factors.upsert(users.unionByName(movies), version)
 
     @staticmethod
     def _stamped(fitted: DataFrame, version: int) -> DataFrame:
         stamps = {"fitted_version": version, "n_pending": 0}
         return fitted.withColumns({name: F.lit(value).cast("bigint") for name, value in stamps.items()})
 
+    def _factors_for(self, side: str, rows: DataFrame, version: int) -> DataFrame:
+        """One side's stored factors, for just the ids that ``rows`` name."""
+        ids = rows.select(F.col(f"{side}_id").alias("id"))
+        return self.factors.read(version, lambda stored: restrict(stored.where(F.col("side") == side), ids, "id"))
+
     def _changes(
-        self, side: str, events: DataFrame, version: int, own: DataFrame, fixed: DataFrame, fit: Callable
+        self, side: str, other: str, events: DataFrame, version: int, other_changes: DataFrame | None = None
     ) -> DataFrame:
+        """The new rows of one side: fresh factors for its stale ids, a higher ``n_pending`` for the rest."""
         key = f"{side}_id"
-        touched = events.groupBy(F.col(key).alias("id")).count().join(own, "id", "left")
+        counted = events.groupBy(F.col(key).alias("id")).count()
+        touched = counted.join(self._factors_for(side, events, version - 1), "id", "left")
         pending = F.coalesce("n_pending", F.lit(0)) + F.col("count")
         touched = materialize(touched.withColumn("n_pending", pending).drop("count"))
         is_stale = F.col("n_pending") >= self.stale_share * F.coalesce("n_ratings", F.lit(0))
         stale = touched.where(is_stale).select(F.col("id").alias(key))
         evidence = materialize(self.ratings.read(version, lambda rows: rows.join(stale, key, "left_semi")))
-        refitted = self._stamped(fit(evidence, fixed, self.params.reg_param).withColumn("side", F.lit(side)), version)
-        return materialize(refitted.unionByName(touched.where(~is_stale)))
+        fixed = self._factors_for(other, evidence, version - 1)
+        if other_changes is not None:
+            fixed = fixed.join(other_changes, "id", "left_anti").unionByName(other_changes)
+        fitted = SideFitter(evidence, key, f"{other}_id").fit(fixed, self.params.reg_param)
+        return self._stamped(fitted.withColumn("side", F.lit(side)), version).unionByName(touched.where(~is_stale))
 
 
 def stream_model_updates(

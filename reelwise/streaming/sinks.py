@@ -75,6 +75,12 @@ class UpsertTable:
             with self._snapshots.publish(version) as path:
                 self._winners(self._stored(version)).write.parquet(path)
 
+    def superseded(self) -> list[str]:
+        """What a retention policy may drop, at the price of reading versions before the latest snapshot."""
+        folded = self._snapshots.latest()[0]
+        changes = [path for number, path in self._changes.releases.published().items() if number < folded]
+        return [*self._snapshots.superseded(), *changes]
+
     def _stored(self, version: int) -> DataFrame:
         usable = {number: path for number, path in self._snapshots.published().items() if number <= version}
         folded = max(usable, default=-1)

@@ -65,7 +65,7 @@ def test_a_folder_of_files_is_ingested_with_a_quarantine(spark, tmp_path):
     # The last two lines are broken on purpose, and made up for the test.
     (tmp_path / "ratings.csv").write_text(f"\ufeff{RATINGS_CSV.header}\n1,2,3.5,4\n1,2,9,4\n1,x,3,4\n")
     deliveries.ingest_ratings_csv(spark, str(tmp_path), f"{tmp_path}/out", csv_path=str(tmp_path))
-    assert rows_of(Table(spark, f"{tmp_path}/out/ratings").read()) == [(1, 2, 3.5, 4)]
+    assert rows_of(Table(spark, f"{tmp_path}/out/delivered_ratings").read()) == [(1, 2, 3.5, 4)]
     assert rows_of(Table(spark, f"{tmp_path}/out/quarantine/ratings_lines").read()) == [
         (3, "ratings.csv", 3, "1,2,9,4", "invalid"),
         (4, "ratings.csv", 4, "1,x,3,4", "malformed"),
@@ -73,6 +73,11 @@ def test_a_folder_of_files_is_ingested_with_a_quarantine(spark, tmp_path):
     assert rows_of(Warehouse(spark, str(tmp_path)).read("ratings")) == [(1, 2, 3.5, 4), (1, 2, 9.0, 4)]
 
 
+def test_a_catalogue_read_from_csv_holds_each_movie_once(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\n1,Draft,Drama\n,No id,Drama\n1,Final,\n")
+    assert rows_of(Warehouse(spark, str(tmp_path)).read("movies")) == [(1, "Final", None)]
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_text_survives_an_export_for_any_reader(spark, tmp_path, single_file):
     texts = [" padded ", 'say "hi", then', "back\\", '\\"', '"', '""', "a\nb", "a\r\nb", "a\rb"]
@@ -94,7 +99,8 @@ def test_lookups_give_the_same_answers_after_export_and_load(spark, sample_dir,
     exchange.export_serving_csv(spark, sample_dir, served)
     report = exchange.load_serving_tables(spark, served, served, csv_paths=f"{served}/exports", strict=True)
     assert report.agg(F.sum("n_malformed")).first()[0] == 0
-    for lookup in (lookups.user_recommendations, lookups.similar_movies, lookups.recommended_users):
+    (tmp_path / "lookup_requests.parquet").symlink_to(f"{sample_dir}/lookup_requests.parquet")
+    for lookup in (lookups.user_recommendations, lookups.similar_movies, lookups.movies_by_keyword):
         assert_same_rows(lookup(spark, served), lookup(spark, sample_dir), tolerance=0)
     first_user = lookups.recommended_users(spark, served).where("row_no = 1").first().user_id
     assert lookups.user_history(spark, served, k=5, user_ids=[first_user]).count() == 5

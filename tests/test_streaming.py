@@ -1,6 +1,7 @@
 """The continuous jobs give the same tables whatever the arrival order, and across stops."""
 
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from reelwise.jobs import all_jobs
 from reelwise.operators.factor_model import AlsParams
 from reelwise.sources import files
-from reelwise.streaming.context import StreamJob
+from reelwise.streaming.context import INTERVAL_SETTING, StreamJob
+from reelwise.streaming.feed import stream_rating_upserts
 from reelwise.streaming.model import LiveModel, stream_model_updates
 from reelwise.streaming.requests import stream_recommendation_hits
 from reelwise.streaming.sinks import AppendTable, UpsertTable
@@ -93,6 +95,27 @@ def test_live_model_resumes_and_keeps_its_earlier_versions(spark, stops, awkward
     assert_same_rows(live.at().users.select("id").subtract(live.at(0).users.select("id")), [(44,), (50,), (51,), (52,)])
 
 
+def test_with_an_interval_a_job_follows_its_folder_until_stopped(spark, background, setting, awkward_dir, tmp_path):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 300
+        while not (tmp_path / f"out/rating_upserts/checkpoint/commits/{number}").exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    setting(INTERVAL_SETTING, "1 second")
+    deliver(tmp_path, ["rating_feed"], [0, 1])
+    deliver(tmp_path / "later", ["rating_feed"], [2])
+    running = background.submit(stream_rating_upserts, spark, str(tmp_path), f"{tmp_path}/out")
+    try:
+        wait_for_batch(0)
+        (tmp_path / "rating_feed.parquet/2.parquet").hardlink_to(tmp_path / "later/rating_feed.parquet/2.parquet")
+        wait_for_batch(1)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    assert_matches_sql(running.result(), awkward_dir, sql_of(stream_rating_upserts))
+
+
 def test_a_generous_delay_bound_loses_no_hit(spark, awkward_dir):
     hits = stream_recommendation_hits(spark, awkward_dir, max_delay="3 days")
     assert_matches_sql(hits, awkward_dir, sql_of(stream_recommendation_hits))
@@ -113,4 +136,6 @@ def test_compaction_keeps_the_winners_and_shortens_reads(spark, tmp_path):
         table.upsert(frame(spark, [row], schema), version)
     assert rows_of(table.read()) == [(1, 5, "kept"), (2, 1, "new")]
     assert rows_of(table.read(1)) == [(1, 5, "kept"), (2, 1, "old")]
-    assert len(table.read().inputFiles()) == 2
+    in_use = table.read().inputFiles()
+    assert len(in_use) == len(table.superseded()) == 2
+    assert not any(path in file for path in table.superseded() for file in in_use)
