@@ -10,6 +10,7 @@ import pyarrow as pa
 
 MATCH_SCHEMA = "id bigint, other_id bigint, dot double, score double, rank int"
 SCORES_AT_ONCE = 1 << 18
+_BATCH_BYTES = 4 << 20
 
 
 def match_batch(ids, other_ids, dots, scores, ranks) -> pa.RecordBatch:
@@ -60,12 +61,13 @@ def run_tiles(batches: Iterable[pa.RecordBatch], build_index: Callable) -> Itera
 
 
 def _coalesced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n_held = [], 0
+    """Many small batches as few of a few megabytes, which cross to the JVM much faster."""
+    held, n_bytes = [], 0
     for batch in batches:
         held.append(batch)
-        n_held += len(batch)
-        if n_held >= SCORES_AT_ONCE:
+        n_bytes += batch.get_total_buffer_size()
+        if n_bytes >= _BATCH_BYTES:
             yield pa.concat_batches(held)
-            held, n_held = [], 0
-    if n_held:
+            held, n_bytes = [], 0
+    if held:
         yield pa.concat_batches(held)

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from reelwise.kernels.batches import SCORES_AT_ONCE, best_per_group, match_batch, round_half_up, to_matrix
+from reelwise.kernels.batches import SCORES_AT_ONCE, best_per_group, round_half_up, to_matrix
 
+LIST_SCHEMA = "id bigint, other_ids array<bigint>, scores array<double>"
 # Bounds are loosened by this much, so that floating-point error never rules out a true match.
 BOUND_SLACK = 1e-9
 _N_PILOTS = 512
@@ -59,8 +60,10 @@ class DenseBlock:
             rows, columns = np.divmod(np.flatnonzero(products >= floors[:, None]), width)
             dots = products[rows, columns]
             scores = dots if self.decimals is None else round_half_up(dots, self.decimals)
-            best, ranks = best_per_group(rows, scores, self.ids[columns], self.k)
-            yield match_batch(ids[group[rows[best]]], self.ids[columns[best]], dots[best], scores[best], ranks)
+            best, _ = best_per_group(rows, scores, self.ids[columns], self.k)
+            offsets = np.searchsorted(rows[best], np.arange(len(group) + 1)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(offsets, values[best]) for values in (self.ids[columns], scores))
+            yield pa.record_batch([ids[group], *lists], ["id", "other_ids", "scores"])
 
 
 def nearest_pivot(vectors: pa.ListArray, pivots: np.ndarray) -> pa.Array:

@@ -1,8 +1,8 @@
 """Top-k search over dense vectors, given as rows of id and vector.
 
-Searches return id, other_id, dot, score and rank. Beyond one block of targets they take two passes: the
-first meets each query's most promising targets and learns the score to beat, and the second visits only
-the blocks that a geometric bound can't rule out.
+A query's matches travel as one *list*: a row of id, other_ids and scores, best first. Beyond one block of
+targets a search takes two passes. The first meets each query's most promising targets and learns the score to
+beat, and the second visits only the blocks that a geometric bound can't rule out.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import dot, unit_vector
-from reelwise.kernels.dense import BOUND_SLACK, DenseBlock, cells_in_reach, nearest_pivot
+from reelwise.kernels.dense import BOUND_SLACK, LIST_SCHEMA, DenseBlock, cells_in_reach, nearest_pivot
 from reelwise.operators import tiles
 from reelwise.operators.frames import as_lookup, hash_sample
-from reelwise.operators.ranking import number_rows, top_k
+from reelwise.operators.ranking import in_rank_order, number_rows, top_k
 from reelwise.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # One summary row per cell is collected and shipped with the tasks, so the number of cells is fixed.
@@ -35,8 +35,19 @@ def _norm() -> Column:
     return F.sqrt(dot("vector", "vector"))
 
 
-def _merge(matches: DataFrame, k: int) -> DataFrame:
-    return top_k(matches, ["id"], [F.desc("score"), "other_id"], k)
+def unpack(lists: DataFrame) -> DataFrame:
+    """Lists as one row per match: id, rank, other_id, score."""
+    entries = lists.select("id", "scores", F.posexplode("other_ids").alias("place", "other_id"))
+    return entries.select("id", (F.col("place") + 1).alias("rank"), "other_id", F.get("scores", "place").alias("score"))
+
+
+def _merge(first: DataFrame, later: DataFrame, k: int) -> DataFrame:
+    """One list per query from its lists of both passes. Most have just one, which is passed on untouched."""
+    lists = first.unionByName(materialize(later))
+    several = materialize(lists.groupBy("id").count().where(F.col("count") > 1))
+    best = top_k(unpack(lists.join(several, "id", "left_semi")), ["id"], [F.desc("score"), "other_id"], k)
+    merged = best.groupBy("id").agg(in_rank_order("other_id"), in_rank_order("score"))
+    return lists.join(several, "id", "left_anti").union(merged)
 
 
 def _with_barred(queries: DataFrame, targets: DataFrame, barred: DataFrame | None, *block: str) -> DataFrame:
@@ -57,19 +68,19 @@ def _score_cells(
     routed = queries.join(cells, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     blocked = targets.join(cells, "cell").withColumn("part", F.pmod(F.xxhash64("id", "cell"), F.col("n_parts")))
     routed, blocked = routed.select("id", "vector", block), blocked.select("id", "vector", block)
-    return tiles.score_routed(_with_barred(routed, blocked, barred, "block"), blocked, build_index)
+    return tiles.score_routed(_with_barred(routed, blocked, barred, "block"), blocked, build_index, LIST_SCHEMA)
 
 
-def _with_floor(queries: DataFrame, matches: DataFrame, k: int, default: float) -> DataFrame:
+def _with_floor(queries: DataFrame, lists: DataFrame, k: int, default: float) -> DataFrame:
     """Add ``floor``: a score that each query's k-th best match is known to reach."""
-    floors = matches.where(F.col("rank") == k).groupBy("id").agg(F.max("score").alias("floor"))
+    floors = lists.groupBy("id").agg(F.max(F.get("scores", k - 1)).alias("floor"))
     return queries.join(floors, "id", "left").withColumn("floor", F.greatest("floor", F.lit(default)))
 
 
 def top_products(
     queries: DataFrame, targets: DataFrame, k: int, barred: DataFrame | None = None, block_rows: int = tiles.BLOCK_ROWS
 ) -> DataFrame:
-    """Each query's ``k`` targets with the highest dot product, leaving out the ``barred`` (id, other_id) pairs.
+    """Lists of each query's ``k`` highest dot products, leaving out the ``barred`` (id, other_id) pairs.
 
     Of identical targets only the lowest ids can be listed, so the others are set aside. The rest are banded by
     length. A product never exceeds that of the two lengths, so after the longest band a query goes on only
@@ -79,7 +90,8 @@ def top_products(
     most_barred = 0 if barred is None else barred.groupBy("id").count().agg(F.max("count")).first()[0] or 0
     targets, n_targets = materialize_counted(top_k(targets, ["vector"], ["id"], k + most_barred).drop("rank"))
     if n_targets <= block_rows:
-        return tiles.score_evenly(_with_barred(queries, targets, barred), targets, build_index, queries.count())
+        asking = _with_barred(queries, targets, barred)
+        return tiles.score_evenly(asking, targets, build_index, queries.count(), LIST_SCHEMA)
     band_rows = max(block_rows, math.ceil(n_targets / MAX_CELLS))
     by_length = number_rows(targets.withColumn("norm", _norm()), [], [F.desc("norm"), "id"], "place")
     banded = materialize(by_length.withColumn("cell", F.floor((F.col("place") - 1) / band_rows)))
@@ -92,21 +104,21 @@ def top_products(
         .where(F.col("n_bands") > 1)
         .select("id", "vector", F.explode(F.sequence(F.lit(1), F.col("n_bands") - 1)).alias("cell"))
     )
-    return _merge(first.unionByName(_score_cells(onward, banded, build_index, block_rows, barred)), k)
+    return _merge(first, _score_cells(onward, banded, build_index, block_rows, barred), k)
 
 
 def approximate_top_products(
     queries: DataFrame, targets: DataFrame, k: int, min_recall: float, n_probes: int = N_PROBES
 ) -> DataFrame:
-    """Nearly each query's ``k`` best targets, with true scores, by scoring a shortlist only.
+    """Nearly ``top_products``, with true scores, by scoring only a pool of likely targets.
 
     Few targets are ever in a top list. Probe queries are answered exactly, and whatever they return is the
-    shortlist. The share of their places held by a target that only one probe wanted estimates what other
+    pool. The share of their places held by a target that only one probe wanted estimates what other
     queries will miss (Good, 1953); probes are added until that leaves ``min_recall``.
     """
     n_queries = queries.count()
     while n_probes < n_queries:
-        probed = top_products(hash_sample(queries, "id", n_probes / n_queries), targets, k)
+        probed = unpack(top_products(hash_sample(queries, "id", n_probes / n_queries), targets, k))
         wanted, measured = materialize_measured(
             probed.groupBy(F.col("other_id").alias("id")).count(),
             missed=F.coalesce(F.count_if(F.col("count") == 1) / F.sum("count"), F.lit(1.0)),
@@ -121,7 +133,7 @@ def approximate_top_products(
 def top_cosines(
     queries: DataFrame, targets: DataFrame, k: int, decimals: int, above: float, block_rows: int = tiles.BLOCK_ROWS
 ) -> DataFrame:
-    """Each unit query's ``k`` closest unit targets with a rounded cosine over ``above``, exactly.
+    """Each unit query's ``k`` closest unit targets with a rounded cosine over ``above``, one row each.
 
     Targets are grouped around sampled pivots. After its own cell, a query visits only the cells that come
     closer than its k-th neighbour so far (Lu et al., 2012). Both sides are read more than once.
@@ -129,7 +141,8 @@ def top_cosines(
     build_index = partial(DenseBlock, k=k, decimals=decimals)
     n_targets = targets.count()
     if n_targets <= block_rows:
-        return tiles.score_evenly(queries, targets, build_index, queries.count()).where(F.col("score") > above)
+        lists = tiles.score_evenly(queries, targets, build_index, queries.count(), LIST_SCHEMA)
+        return unpack(lists).where(F.col("score") > above)
     n_cells = min(MAX_CELLS, 2 * math.ceil(n_targets / block_rows))
     drawn = hash_sample(targets, "id", 2 * MAX_CELLS / n_targets).orderBy(F.hash("id"), "id").limit(n_cells)
     pivots = np.array([row.vector for row in drawn.collect()])
@@ -149,8 +162,8 @@ def top_cosines(
         .withColumn("cell", F.explode(nearby_cells("vector", F.col("floor") - 10.0**-decimals)))
         .where(F.col("cell") != F.col("visited"))
     )
-    matches = first.unionByName(_score_cells(onward, targets, build_index, block_rows))
-    return _merge(matches.where(F.col("score") > above), k)
+    lists = _merge(first, _score_cells(onward, targets, build_index, block_rows), k)
+    return unpack(lists).where(F.col("score") > above)
 
 
 def cosine_neighbours(

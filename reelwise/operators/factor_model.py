@@ -16,6 +16,7 @@ from reelwise.sources import files
 from reelwise.sources.releases import Releases
 
 N_CANDIDATES = 50
+SHORTLIST_COLUMNS = ["user_id", "movie_ids", "als_scores"]
 FACTORS_SCHEMA = "id bigint, n_ratings bigint, factors array<float>"
 
 
@@ -33,15 +34,15 @@ class AlsParams:
             raise ValueError(f"n_factors, reg_param and n_sweeps must be positive: {self}")
 
 
-def as_vectors(side: DataFrame) -> DataFrame:
+def _vectors(side: DataFrame) -> DataFrame:
     """One side's factors in the form that the dense searches take."""
     return side.select("id", F.col("factors").alias("vector"))
 
 
-def _as_candidates(matches: DataFrame) -> DataFrame:
-    return matches.select(
-        F.col("id").alias("user_id"), "rank", F.col("other_id").alias("movie_id"), F.col("score").alias("als_score")
-    )
+def candidate_rows(shortlists: DataFrame) -> DataFrame:
+    """Users' shortlists as one row per candidate: user_id, rank, movie_id, als_score."""
+    lists = shortlists.select(SHORTLIST_COLUMNS).toDF("id", "other_ids", "scores")
+    return dense_search.unpack(lists).toDF("user_id", "rank", "movie_id", "als_score")
 
 
 @dataclass(frozen=True)
@@ -67,24 +68,23 @@ class FactorModel:
         both = pairs.join(movies, "movie_id", how).join(users, "user_id", how)
         return both.select(*pairs.columns, prediction.alias("prediction"))
 
-    def recommend(self, k: int = N_CANDIDATES) -> DataFrame:
-        """Every user's ``k`` best-scoring movies, rated ones included: user_id, rank, movie_id, als_score."""
-        return _as_candidates(dense_search.top_products(as_vectors(self.users), as_vectors(self.movies), k))
+    def shortlists(self, k: int = N_CANDIDATES, seen: DataFrame | None = None) -> DataFrame:
+        """Every user's ``k`` best-scoring movies, best first: user_id, movie_ids, als_scores.
 
-    def recommend_approximately(self, k: int = N_CANDIDATES, min_recall: float = similarity.MIN_RECALL) -> DataFrame:
-        """Nearly ``recommend``, scoring users against a shortlist of movies. The scores are true ones."""
-        users, movies = as_vectors(self.users), as_vectors(self.movies)
-        return _as_candidates(dense_search.approximate_top_products(users, movies, k, min_recall))
+        Rated movies stay unless they are among the ``seen`` pairs, however many those are.
+        """
+        barred = None if seen is None else seen.select("user_id", "movie_id").toDF("id", "other_id")
+        lists = dense_search.top_products(_vectors(self.users), _vectors(self.movies), k, barred)
+        return lists.toDF(*SHORTLIST_COLUMNS)
 
-    def recommend_unseen(self, seen: DataFrame, k: int) -> DataFrame:
-        """Every user's ``k`` best-scoring movies outside the ``seen`` pairs, however many those are."""
-        barred = seen.select(F.col("user_id").alias("id"), F.col("movie_id").alias("other_id"))
-        users, movies = as_vectors(self.users), as_vectors(self.movies)
-        return _as_candidates(dense_search.top_products(users, movies, k, barred=barred))
+    def approximate_shortlists(self, k: int = N_CANDIDATES, min_recall: float = similarity.MIN_RECALL) -> DataFrame:
+        """Nearly ``shortlists``, scoring users against likely movies only. The scores are true ones."""
+        lists = dense_search.approximate_top_products(_vectors(self.users), _vectors(self.movies), k, min_recall)
+        return lists.toDF(*SHORTLIST_COLUMNS)
 
     def similar_movies(self, k: int = similarity.N_NEIGHBOURS) -> DataFrame:
         """Each movie's ``k`` nearest others by the cosine of their factors."""
-        matches = dense_search.cosine_neighbours(as_vectors(self.movies), k, similarity.COSINE_DECIMALS)
+        matches = dense_search.cosine_neighbours(_vectors(self.movies), k, similarity.COSINE_DECIMALS)
         return similarity.neighbour_table(matches)
 
     def save(self, root: str) -> FactorModel:

@@ -35,7 +35,7 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
 
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``. The key may be hot on either side."""
-    return rows.join(as_lookup(wanted.select(key).distinct()), key, "left_semi")
+    return rows.join(as_lookup(wanted.select(key).distinct()), key, "left_semi").select(rows.columns)
 
 
 def hash_sample(rows: DataFrame, key: str, fraction: float) -> DataFrame:
@@ -45,7 +45,7 @@ def hash_sample(rows: DataFrame, key: str, fraction: float) -> DataFrame:
 
 def in_catalogue(rows: DataFrame, movies: DataFrame, key: str = "movie_id") -> DataFrame:
     """The rows whose ``key`` names one of ``movies``."""
-    return rows.join(movies.select(F.col("movie_id").alias(key)), key, "left_semi")
+    return rows.join(movies.select(F.col("movie_id").alias(key)), key, "left_semi").select(rows.columns)
 
 
 def report_of(rows: DataFrame, label: str, lines: Mapping[str, Mapping[str, Column]]) -> DataFrame:

@@ -114,6 +114,11 @@ def blend(
     return best_per_user(candidates.withColumn("hybrid_score", weights.score()), compared, k)
 
 
+def _with_shortlist(rows: DataFrame, shortlists: DataFrame) -> DataFrame:
+    # Spark estimates a search's output by its input, and so would broadcast lists far larger than it thinks.
+    return rows.join(shortlists.hint("merge"), "user_id", "left")
+
+
 def blend_shortlists(
     shortlists: DataFrame,
     likes: DataFrame,
@@ -122,33 +127,29 @@ def blend_shortlists(
     k: int = LIST_LENGTH,
     seen: DataFrame | None = None,
 ) -> DataFrame:
-    """``blend`` for collaborative candidates and neighbours that have both been cut to top lists.
+    """``blend`` for a model's materialized ``shortlists`` and ``neighbours`` that have been cut to top lists.
 
     Likes times neighbours is the largest table of the whole job, and here it is never shuffled. A user's
     k-th collaborative score is a floor under their final list. So beyond their first ``k``, the only movies
     that matter are those proposed by both sides, and those whose content score alone reaches that floor.
     """
-
-    def as_lists(rows: DataFrame, key: str, name: str, *fields: str) -> DataFrame:
-        return as_lookup(rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias(name)))
-
-    shortlists = shortlists if seen is None else exclude_seen(shortlists, seen)
-    listed = as_lists(shortlists, "user_id", "listed", "als_score", "movie_id")
-    ids, scores = F.col("listed.movie_id").alias("ids"), F.col("listed.als_score").alias("scores")
-    listed = materialize(listed.select("user_id", ids, scores))
-    nearby = as_lists(neighbours, "movie_id", "nearby", "similar_movie_id", "similarity")
-    floor = F.coalesce(weights.als_weight * F.get("scores", k - 1), F.lit(0.0))
-    place = F.array_position("ids", F.col("movie_id")).cast("int")
-    # Spark estimates a search's output by its input, and so would broadcast lists far larger than it thinks.
+    listed = shortlists.withColumn("n_seen", F.lit(0))
+    if seen is not None:
+        on_list = _with_shortlist(seen, shortlists).where(F.array_contains("movie_ids", F.col("movie_id")))
+        listed = shortlists.join(on_list.groupBy("user_id").agg(F.count("*").alias("n_seen")), "user_id", "left")
+    last_needed = F.get("als_scores", (F.coalesce("n_seen", F.lit(0)) + k - 1).cast("int"))
+    floor = F.coalesce(weights.als_weight * last_needed, F.lit(0.0))
+    neighbour = F.struct("similar_movie_id", "similarity")
+    nearby = neighbours.groupBy("movie_id").agg(F.collect_list(neighbour).alias("near"))
+    place = F.array_position("movie_ids", F.col("movie_id")).cast("int")
     content = (
-        likes.join(nearby, "movie_id")
-        .join(listed.hint("merge"), "user_id", "left")
-        .select("user_id", "ids", "scores", F.inline("nearby").alias("movie_id", "content_score"))
+        _with_shortlist(likes.join(as_lookup(nearby), "movie_id"), listed)
+        .select(*listed.columns, F.inline("near").alias("movie_id", "content_score"))
         .where((place > 0) | (weights.content_weight * F.col("content_score") >= floor))
-        .select(*KEY, F.get("scores", place - 1).alias("als_score"), "content_score")
+        .select(*KEY, F.get("als_scores", place - 1).alias("als_score"), "content_score")
     )
-    entries = listed.select("user_id", "scores", F.inline(F.arrays_zip("ids", "scores")).alias("movie_id", "als_score"))
-    leaders = entries.where(weights.als_weight * F.col("als_score") >= floor).drop("scores")
+    entries = listed.select("*", F.inline(F.arrays_zip("movie_ids", "als_scores")).alias("movie_id", "als_score"))
+    leaders = entries.where(weights.als_weight * F.col("als_score") >= floor).select(*KEY, "als_score")
     return blend(leaders, content, weights, k, seen)
 
 

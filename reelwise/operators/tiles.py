@@ -24,7 +24,7 @@ BLOCK_ROWS = 32_768
 MAX_QUERIES_PER_TILE = 65_536
 MIN_QUERIES_PER_TILE = 256
 
-# Finds each query's best k targets, given queries, targets and k, in the columns of MATCH_SCHEMA.
+# Finds each query's best k targets, given queries, targets and k, as rows with id, other_id and rank.
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
@@ -52,7 +52,9 @@ def score_evenly(
     return _score(queries.withColumns(placed), targets.withColumns(placed), build_index, n_shares, schema)
 
 
-def score_routed(queries: DataFrame, targets: DataFrame, build_index: Callable) -> DataFrame:
+def score_routed(
+    queries: DataFrame, targets: DataFrame, build_index: Callable, schema: str = MATCH_SCHEMA
+) -> DataFrame:
     """Score queries against the targets with the same ``block``.
 
     Each block is copied once per share of its queries, so a block that a third of them ask for gets a third
@@ -62,7 +64,7 @@ def score_routed(queries: DataFrame, targets: DataFrame, build_index: Callable)
     n_tasks = task_count(queries.sparkSession, n_routed, MIN_QUERIES_PER_TILE, MAX_QUERIES_PER_TILE)
     n_shares = F.greatest(F.rint(F.count("*") / max(n_routed, 1) * n_tasks).cast("int"), F.lit(1))
     demand = as_lookup(queries.groupBy("block").agg(n_shares.alias("n_shares")))
-    return _score(queries.join(demand, "block"), targets.join(demand, "block"), build_index, n_tasks, MATCH_SCHEMA)
+    return _score(queries.join(demand, "block"), targets.join(demand, "block"), build_index, n_tasks, schema)
 
 
 def _with_group(vectors: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def neighbours_via_copies(vectors: DataFrame, k: int, search: Search, among: Dat
     else:
         speakers = materialize(first_per_key(members, ["group"], ["id"]))
     found = search(speakers.select(vectors.columns), targets.select(vectors.columns), k + 1)
-    lists = found.groupBy("id").agg(in_rank_order(F.struct("other_id", "dot", "score")).alias("matches"))
+    lists = found.groupBy("id").agg(in_rank_order(F.struct(found.drop("id", "rank").columns)).alias("matches"))
     shared_lists = lists.join(speakers.select("id", "group"), "id").drop("id")
     without_self = F.slice(F.filter("matches", lambda match: match["other_id"] != F.col("id")), 1, k)
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.dates import day_of_timestamp
 from reelwise.functions.ratings import is_held_out
 from reelwise.operators import activity, baselines, cold_movies, evaluation, ratings, refit, training
-from reelwise.operators.factor_model import N_CANDIDATES, AlsParams, FactorModel
+from reelwise.operators.factor_model import N_CANDIDATES, AlsParams, FactorModel, candidate_rows
 from reelwise.operators.frames import in_catalogue
 from reelwise.operators.hybrid import LIST_LENGTH
 from reelwise.operators.similarity import MIN_RECALL, N_NEIGHBOURS
@@ -77,7 +77,7 @@ def als_top_candidates(
     k: int = N_CANDIDATES,
 ) -> DataFrame:
     """List every trained user's best-scoring movies under the factor model."""
-    return _standard_model(Job(spark, data_dir, output_dir), params).recommend(k)
+    return candidate_rows(_standard_model(Job(spark, data_dir, output_dir), params).shortlists(k))
 
 
 def approx_als_candidates(
@@ -89,7 +89,8 @@ def approx_als_candidates(
     min_recall: float = MIN_RECALL,
 ) -> DataFrame:
     """Retrieve nearly every user's best movies without scoring each user against each movie."""
-    return _standard_model(Job(spark, data_dir, output_dir), params).recommend_approximately(k, min_recall)
+    model = _standard_model(Job(spark, data_dir, output_dir), params)
+    return candidate_rows(model.approximate_shortlists(k, min_recall))
 
 
 def als_similar_movies(
@@ -120,8 +121,8 @@ def als_fold_in_users(
     first_ratings = materialize(ratings.current(job.read("rating_feed")).join(trained, "user_id", "left_anti"))
     fitted = refit.fit_users(first_ratings, model.movies, model.params.reg_param)
     newcomers = job.table("newcomer_factors").replace(fitted)
-    lists = model.with_users(newcomers).recommend_unseen(first_ratings, k)
-    counted = lists.join(newcomers.select(F.col("id").alias("user_id"), "n_ratings"), "user_id")
+    lists = model.with_users(newcomers).shortlists(k, seen=first_ratings)
+    counted = candidate_rows(lists).join(newcomers.select(F.col("id").alias("user_id"), "n_ratings"), "user_id")
     return counted.select("user_id", "rank", "n_ratings", "movie_id", "als_score")
 
 

@@ -249,7 +249,7 @@ def test_cold_movies_are_predicted_better_than_by_the_user_mean(run):
         SELECT count(*), count(prediction), avg((prediction - rating) ** 2), avg((mean - rating) ** 2)
         FROM marked JOIN means USING (user_id) LEFT JOIN result USING (user_id, movie_id, rating) WHERE is_cold""")
     assert n_wanted == n_found == len(run.result) and run.rows.prediction.between(0.5, 5).all()
-    assert error < baseline
+    assert run.result.column_names == ["user_id", "movie_id", "rating", "prediction"] and error < baseline
 
 
 @of_job("stream_model_updates")

@@ -103,9 +103,9 @@ def test_top_products_survive_pruning_by_length(spark, block_rows):
     scores = {(a, b): float(score) for (a, b), score in np.ndenumerate(queries @ targets.T)}
     barred = [(a, b) for a, _, b, _ in best(scores, 3)] + [(0, b) for b in range(2, n_targets)]
     search = partial(dense_search.top_products, dense(spark, queries), dense(spark, targets), 6, block_rows=block_rows)
-    assert_same_rows(search().select(RANKED), best(scores, 6))
+    assert_same_rows(dense_search.unpack(search()), best(scores, 6))
     allowed = {pair: scores[pair] for pair in scores.keys() - barred}
-    assert_same_rows(search(frame(spark, barred, "id bigint, other_id bigint")).select(RANKED), best(allowed, 6))
+    assert_same_rows(dense_search.unpack(search(frame(spark, barred, "id bigint, other_id bigint"))), best(allowed, 6))
 
 
 @pytest.mark.parametrize("block_rows, above", [(15, -math.inf), (15, 0.9), (1000, -math.inf)])
@@ -118,12 +118,12 @@ def test_cosine_neighbours_survive_pruning_by_cell(spark, block_rows, above):
     assert_same_rows(found.select(RANKED), best({pair: s for pair, s in scores.items() if s > above}, 5))
 
 
-def test_shortlist_grows_until_it_reaches_the_recall(spark):
+def test_pool_of_targets_grows_until_it_reaches_the_recall(spark):
     draw = np.random.default_rng(5)
     queries, targets = draw.exponential(size=(1500, 6)), draw.exponential(size=(3000, 6))
     products = queries @ targets.T
     found = dense_search.approximate_top_products(dense(spark, queries), dense(spark, targets), 10, 0.97, n_probes=2)
-    rows, tenth = rows_of(found.select(RANKED)), np.sort(products)[:, -10]
+    rows, tenth = rows_of(dense_search.unpack(found)), np.sort(products)[:, -10]
     assert len(rows) == 15_000
     assert all(math.isclose(score, products[a, b]) for a, _, b, score in rows)
     assert np.mean([score >= tenth[a] - 1e-9 for a, _, _, score in rows]) >= 0.9

@@ -24,7 +24,7 @@ MOVIES = [
 ]
 TAGS = [(1, "space"), (1, "Space"), (4, "deep space")]
 TRAIN = [(1, 1, 5.0), (1, 3, 3.5), (1, 5, 2.0), (2, 2, 4.0), (2, 4, 4.0), (3, 5, 3.0)]
-CANDIDATES = [(1, 1, 2, 4.5), (1, 2, 5, 1.0), (2, 1, 3, 3.0), (3, 1, 1, 2.0)]
+SHORTLISTS = [(1, [2, 5], [4.5, 1.0]), (2, [3], [3.0]), (3, [1], [2.0])]
 BLENDED = [
     (1, 1, 2, 4.5, 0.359561, 2.843824),
     (1, 2, 5, 1.0, 0.0, 0.6),
@@ -46,8 +46,8 @@ def vectors(spark):
 @pytest.fixture(scope="module")
 def recommend(spark, vectors):
     train = frame(spark, TRAIN, "user_id bigint, movie_id bigint, rating double")
-    candidates = frame(spark, CANDIDATES, "user_id bigint, rank int, movie_id bigint, als_score double")
-    return lambda recipe: recipe.recommend(candidates, train, recipe.neighbours(vectors))
+    shortlists = frame(spark, SHORTLISTS, "user_id bigint, movie_ids array<bigint>, als_scores array<double>")
+    return lambda recipe: recipe.recommend(shortlists, train, recipe.neighbours(vectors))
 
 
 def test_pairs_above_the_threshold(vectors):
