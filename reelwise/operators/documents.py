@@ -1,6 +1,6 @@
 """Movie documents: a movie's genres followed by its tags, and the tokens in them.
 
-Only ``movie_documents`` puts a movie's whole text in one row. Everything that needs tokens works from
+Only ``movie_documents`` puts a movie's whole text in one row. Tokens, labels and passages come from
 ``document_parts``, where a heavily tagged movie stays spread over many rows.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.text import terms, trim_end, words
 from reelwise.operators.frames import as_lookup, in_catalogue
-from reelwise.operators.ranking import running_offset
+from reelwise.operators.ranking import in_rank_order, running_offset
 
 N_GENRE_LABELS = 3
 _COPIES_PER_PAGE = 10_000
@@ -62,6 +62,28 @@ def document_parts(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return genres.union(known_tags.select("movie_id", F.lit(True), "tag"))
 
 
+def _counted(parts: DataFrame) -> DataFrame:
+    return parts.dropna().groupBy("movie_id", "is_tag", "text").agg(F.count("*").alias("copies"))
+
+
+def passages(parts: DataFrame, stride: int, reach: int) -> DataFrame:
+    """Tagged movies' documents in overlapping pieces, for patterns up to ``reach`` long: movie_id, start, text.
+
+    A passage begins every ``stride`` characters and runs ``reach`` characters into the next. Repeats of a tag
+    beyond what such a pattern could tell apart are left out.
+    """
+    run = F.repeat(F.concat("text", F.lit(" ")), F.least("copies", F.lit(reach + 2)).cast("int"))
+    runs = _counted(parts).withColumn("run", run)
+    placed = running_offset(runs, ["movie_id"], ["is_tag", "text"], F.length("run"), total="total")
+    begins, ends, start = F.col("offset"), F.col("offset") + F.length("run"), F.col("start")
+    first_start = F.greatest(F.floor((begins - reach) / stride), F.lit(0)) * stride
+    shared = placed.withColumn("start", F.explode(F.sequence(first_start, ends - 1, F.lit(stride))))
+    # No space follows the last tag of a document.
+    low, high = F.greatest(begins, start), F.least(ends, start + stride + reach, F.col("total") - 1)
+    piece = F.substr("run", (low - begins + 1).cast("int"), (high - low).cast("int"))
+    return shared.groupBy("movie_id", "start").agg(F.array_join(in_rank_order(piece, "offset"), "").alias("text"))
+
+
 def _empty_token_counts(parts: DataFrame) -> DataFrame:
     """The empty tokens that count in each document: those before its last word, or the one of an empty text."""
     position = F.struct("is_tag", "text")
@@ -110,8 +132,7 @@ def labels(movies: DataFrame, tags: DataFrame, n_genre_labels: int = N_GENRE_LAB
 
     The first ``n_genre_labels`` words are shown as ``genre`` and the others as ``tag``.
     """
-    alike = document_parts(movies, tags).dropna().groupBy("movie_id", "is_tag", "text")
-    parts = alike.agg(F.count("*").alias("copies")).withColumn("words", words("text"))
+    parts = _counted(document_parts(movies, tags)).withColumn("words", words("text"))
     n_words = F.size("words")
     placed = running_offset(parts, ["movie_id"], ["is_tag", "text"], n_words * F.col("copies"))
     # A tag given very often is unrolled in pages, which the shuffle spreads over tasks.

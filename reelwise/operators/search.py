@@ -1,104 +1,42 @@
-"""Matching many search texts against many movies without trying every pair.
-
-Patterns that fit one task are compiled into an automaton, and every text is scanned once. Any more are
-joined to the texts: a text can only contain a pattern if it contains each run of characters (*gram*) in it,
-so a pattern is checked against just the movies that have its rarest gram.
-"""
+"""Answering visitors' searches of titles, genres and tags."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.text import character_grams, fold_case, wildcard_regex, windows
-from reelwise.kernels.patterns import FOUND_SCHEMA, PatternBlock
-from reelwise.operators import tiles
-from reelwise.operators.frames import as_lookup, restrict
+from reelwise.functions.text import fold_case
+from reelwise.operators.frames import as_lookup
 from reelwise.operators.lookups import similar_movies, with_titles
-from reelwise.operators.ranking import first_per_key, top_k
-from reelwise.sources.scratch import materialize, materialize_measured
+from reelwise.operators.matching import Corpus
+from reelwise.operators.ranking import top_k
 
 N_TITLE_HITS = 10
 N_KEYWORD_HITS = 20
 N_COLD_START = 7
 
-AUTOMATON_CHARACTERS = 4_000_000
-GRAM_LENGTHS = (8, 4, 3, 2, 1, 0)
-WINDOW_CHARACTERS = 2048
-
-
-def _pattern_grams(patterns: DataFrame) -> DataFrame:
-    """Each pattern's grams, at the greatest length that one of its literal pieces reaches."""
-    longest = F.array_max(F.transform("literals", lambda piece: F.length(piece))).alias("longest")
-    is_literal = (F.size("literals") == 1).alias("is_literal")
-    pieces = patterns.select("*", longest, is_literal).withColumn("piece", F.explode("literals"))
-    grams = F.coalesce(*(F.when(F.col("longest") >= n, character_grams("piece", n)) for n in GRAM_LENGTHS))
-    return pieces.select("pattern", "is_literal", F.explode(grams).alias("gram"))
-
-
-def _scan(patterns: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
-    by_length = F.transform("literals", lambda piece: F.struct(F.length(piece), piece.alias("piece")))
-    regex = F.when(F.size("literals") > 1, wildcard_regex("pattern"))
-    block = patterns.select("pattern", F.array_max(by_length)["piece"].alias("literal"), regex.alias("regex"))
-    found = tiles.score_evenly(texts.toDF("id", "text"), block, PatternBlock, n_texts, FOUND_SCHEMA)
-    return found.toDF("pattern", "movie_id")
-
-
-def _join_on_grams(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    pattern, text = F.col("pattern"), F.col("text")
-    wanted, measured = materialize_measured(_pattern_grams(patterns), lengths=F.collect_set(F.length("gram")))
-    pieces = texts.select("movie_id", F.explode(windows(text, WINDOW_CHARACTERS, max(GRAM_LENGTHS))).alias("piece"))
-    grams = F.concat(*(character_grams("piece", length) for length in measured["lengths"]))
-    postings = materialize(
-        pieces.repartition("movie_id", "piece")
-        .select("movie_id", F.explode(grams).alias("gram"))
-        .transform(restrict, wanted, "gram")
-    )
-    counted = wanted.join(as_lookup(postings.groupBy("gram").count()), "gram", "left")
-    anchors = first_per_key(counted, ["pattern"], [F.asc_nulls_first("count"), "gram"])
-    candidates = anchors.join(postings, "gram").select("pattern", "is_literal", "movie_id").distinct()
-    is_match = F.when(F.col("is_literal"), text.contains(pattern)).otherwise(F.rlike(text, wildcard_regex(pattern)))
-    return candidates.join(texts, "movie_id").where(is_match).select("pattern", "movie_id")
-
-
-def containing(
-    patterns: DataFrame, texts: DataFrame, wildcards: bool = False, automaton_characters: int = AUTOMATON_CHARACTERS
-) -> DataFrame:
-    """All (pattern, movie_id) for which the movie's ``text`` contains the ``pattern``. Null matches nothing.
-
-    With ``wildcards``, ``%`` in a pattern stands for any run of characters and ``_`` for one.
-    """
-    different, measured = materialize_measured(
-        patterns.select("pattern").dropna().distinct(), n_characters=F.sum(F.length("pattern"))
-    )
-    different = different.withColumn("literals", F.split("pattern", "[%_]") if wildcards else F.array("pattern"))
-    searched = texts.select("movie_id", "text").dropna()
-    if (measured["n_characters"] or 0) <= automaton_characters:
-        return _scan(different, searched, texts.count())
-    return _join_on_grams(different, materialize(searched))
-
 
-def search(requests: DataFrame, movies: DataFrame, field: str, k: int) -> DataFrame:
-    """For each request, the ``k`` lowest movie ids whose ``field`` contains its ``search_text``.
+def search(requests: DataFrame, corpus: Corpus, k: int) -> DataFrame:
+    """For each request, the ``k`` lowest movie ids whose text contains its ``search_text``.
 
-    Case is ignored and wildcards apply. Equal texts are searched once. Returns request_id, rank and movie_id.
+    Case is ignored, ``%`` stands for any run of characters and ``_`` for one. Equal texts are searched once.
+    Returns request_id, rank and movie_id.
     """
     asked = requests.select("request_id", fold_case("search_text").alias("pattern"))
-    matches = containing(asked, movies.select("movie_id", fold_case(field).alias("text")), wildcards=True)
-    hits = top_k(matches, ["pattern"], ["movie_id"], k)
+    hits = top_k(corpus.containing(asked, loosely=True), ["pattern"], ["movie_id"], k)
     return asked.join(as_lookup(hits), "pattern").select("request_id", "rank", "movie_id")
 
 
-def search_with_titles(requests: DataFrame, movies: DataFrame, field: str, k: int) -> DataFrame:
+def search_with_titles(requests: DataFrame, corpus: Corpus, movies: DataFrame, k: int) -> DataFrame:
     """``search``, with each hit's title."""
-    return with_titles(search(requests, movies, field, k), movies).select("request_id", "rank", "movie_id", "title")
+    return with_titles(search(requests, corpus, k), movies).select("request_id", "rank", "movie_id", "title")
 
 
 def cold_start(
     requests: DataFrame, movies: DataFrame, neighbours: DataFrame, k: int = N_COLD_START, pick: int = 1
 ) -> DataFrame:
     """Recommend from a title search alone: the ``k`` nearest neighbours of each request's ``pick``-th hit."""
-    picks = search(requests, movies, "title", pick).where(F.col("rank") == pick).drop("rank")
+    picks = search(requests, Corpus.of_field(movies, "title"), pick).where(F.col("rank") == pick).drop("rank")
     return picks.join(as_lookup(similar_movies(neighbours, movies, k)), "movie_id").select(
         "request_id", "rank", F.col("movie_id").alias("picked_movie_id"), "similar_movie_id", "title", "similarity"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import documents, ingest, ratings, tfidf
+from reelwise.operators.matching import Corpus
 from reelwise.sources.schemas import CsvLayout
 from reelwise.sources.warehouse import Warehouse
 
@@ -42,12 +43,16 @@ class Job(Warehouse):
         return self.read("movies"), self.read("movie_tags")
 
     def documents(self) -> DataFrame:
-        """Every movie's title and document. A catalogue that was loaded from an export brings its own."""
+        """Every movie's title and document."""
+        return documents.movie_documents(*self.catalogue())
+
+    def corpus(self) -> Corpus:
+        """The documents, ready for searching. A catalogue that was loaded from an export brings its own."""
         if loaded := self.published("movies"):
             movies = self.spark.read.parquet(loaded)
             if "text_features" in movies.columns:
-                return movies
-        return documents.movie_documents(*self.catalogue())
+                return Corpus.of_field(movies, "text_features")
+        return Corpus.of_documents(*self.catalogue())
 
     def vectors(self) -> DataFrame:
         """Every movie's unit TF-IDF vector."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import lookups, search
+from reelwise.operators.matching import Corpus
 from reelwise.plans.context import Job
 
 Ids = Sequence[int] | None
@@ -61,13 +62,14 @@ def user_dashboard_profiles(spark: SparkSession, data_dir: str, output_dir: str
 def search_titles(spark: SparkSession, data_dir: str, k: int = search.N_TITLE_HITS) -> DataFrame:
     """Answer all title searches in one batch."""
     job = Job(spark, data_dir)
-    return search.search_with_titles(job.requests("title"), job.read("movies"), "title", k)
+    movies = job.read("movies")
+    return search.search_with_titles(job.requests("title"), Corpus.of_field(movies, "title"), movies, k)
 
 
 def movies_by_keyword(spark: SparkSession, data_dir: str, k: int = search.N_KEYWORD_HITS) -> DataFrame:
     """Answer all searches of genres and tags in one batch."""
     job = Job(spark, data_dir)
-    return search.search_with_titles(job.requests("keyword"), job.documents(), "text_features", k)
+    return search.search_with_titles(job.requests("keyword"), job.corpus(), job.read("movies"), k)
 
 
 def cold_start_recommendations(

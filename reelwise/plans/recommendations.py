@@ -88,10 +88,11 @@ def _interests(job: Job) -> DataFrame:
 def preference_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies that suit each user's preferred keywords."""
     job = Job(spark, data_dir)
-    return preferences.match_counts(_interests(job), job.documents())
+    return preferences.match_counts(_interests(job), job.corpus(), job.read("movies"))
 
 
 def preference_recommendations(spark: SparkSession, data_dir: str, k: int = preferences.LIST_LENGTH) -> DataFrame:
     """Recommend from stated interests alone: the best-liked unrated movies that match a keyword."""
     job = Job(spark, data_dir)
-    return preferences.recommend(_interests(job), job.documents(), materialize(job.current_ratings()), k)
+    rated = materialize(job.current_ratings())
+    return preferences.recommend(_interests(job), job.corpus(), job.read("movies"), rated, k)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import activity, lookups, search
 from reelwise.operators.frames import union_all
+from reelwise.operators.matching import Corpus
 from reelwise.operators.ranking import in_rank_order
-from reelwise.session import concurrently, side_by_side
+from reelwise.session import side_by_side
 from reelwise.sources.scratch import materialize
 from reelwise.streaming.context import StreamJob
 
@@ -18,16 +19,13 @@ def stream_lookup_responses(spark: SparkSession, data_dir: str, output_dir: str
     job = StreamJob("lookup_responses", spark, data_dir, output_dir)
     responses = job.append_table("responses", "request_id bigint, kind string, movie_ids array<bigint>")
     movies = job.read("movies")
-    shelves = lookups.user_recommendations(job.stored_recommendations(), movies).groupBy("user_id")
-    nearest = lookups.similar_movies(job.stored_neighbours(), movies, max(search.N_COLD_START, lookups.N_SIMILAR_SHOWN))
-    shelves, nearest, documents = concurrently(
+    shown = lookups.user_recommendations(job.stored_recommendations(), movies)
+    similar = lookups.similar_movies(job.stored_neighbours(), movies, max(search.N_COLD_START, lookups.N_SIMILAR_SHOWN))
+    shelves, nearest, documents = side_by_side(
         spark,
-        materialize,
-        [
-            shelves.agg(in_rank_order("movie_id").alias("movie_ids")),
-            nearest.groupBy("movie_id").agg(in_rank_order("similar_movie_id").alias("movie_ids")),
-            job.documents(),
-        ],
+        lambda: materialize(shown.groupBy("user_id").agg(in_rank_order("movie_id").alias("movie_ids"))),
+        lambda: materialize(similar.groupBy("movie_id").agg(in_rank_order("similar_movie_id").alias("movie_ids"))),
+        lambda: job.corpus().materialized(),
     )
 
     def neighbours_of(asked: DataFrame, k: int) -> DataFrame:
@@ -39,8 +37,8 @@ def stream_lookup_responses(spark: SparkSession, data_dir: str, output_dir: str
 
         picks, hits = side_by_side(
             spark,
-            lambda: search.search(of_kind("title"), documents, "title", 1),
-            lambda: search.search(of_kind("keyword"), documents, "text_features", search.N_KEYWORD_HITS),
+            lambda: search.search(of_kind("title"), Corpus.of_field(movies, "title"), 1),
+            lambda: search.search(of_kind("keyword"), documents, search.N_KEYWORD_HITS),
         )
         answers = [
             of_kind("profile").join(shelves, "user_id"),

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import documents, graph, ranking, search
+from reelwise.operators import documents, graph, matching, ranking, search
 from reelwise.sources.schemas import TABLES
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -42,34 +42,53 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, max_leftover_links)
     assert rows_of(found) == [(-5, 1), (0, 300), (1000, 100)]
 
 
+def every_match(patterns, texts, wildcards):
+    special = {"%": ".*", "_": "."} if wildcards else {}
+    return [
+        (pattern, movie_id)
+        for pattern in patterns
+        for movie_id, text in texts.items()
+        if re.search("".join(special.get(char, re.escape(char)) for char in pattern), text, re.DOTALL)
+    ]
+
+
 @pytest.mark.parametrize("wildcards", [False, True])
 @pytest.mark.parametrize("automaton_characters", [0, 10_000], ids=["gram_join", "automaton"])
 def test_containing_equals_trying_every_pair(spark, monkeypatch, wildcards, automaton_characters):
-    monkeypatch.setattr(search, "WINDOW_CHARACTERS", 5)
+    monkeypatch.setattr(matching, "WINDOW_CHARACTERS", 5)
     draw = random.Random(9)
     texts = ["".join(draw.choices("aab😀\n\\.%_(", k=draw.randrange(30))) for _ in range(60)]
     patterns = {"".join(draw.choices("aab😀\n\\.%_(", k=draw.randrange(6))) for _ in range(150)}
     patterns |= {text[3:14] for text in texts}
-    special = {"%": ".*", "_": "."} if wildcards else {}
-    expected = [
-        (pattern, n)
-        for pattern in patterns
-        for n, text in enumerate(texts)
-        if re.search("".join(special.get(char, re.escape(char)) for char in pattern), text, re.DOTALL)
-    ]
-    found = search.containing(
+    found = matching.containing(
         frame(spark, [(pattern,) for pattern in [*patterns, None]], "pattern string"),
         frame(spark, list(enumerate([*texts, None])), "movie_id bigint, text string"),
         wildcards,
         automaton_characters,
     )
-    assert_same_rows(found, expected)
+    assert_same_rows(found, every_match(patterns, dict(enumerate(texts)), wildcards))
+
+
+@pytest.mark.parametrize("wildcards", [False, True])
+def test_documents_cut_into_passages_match_like_whole_ones(spark, wildcards):
+    draw = random.Random(10)
+    tags = [(n % 4, "".join(draw.choices("abc😀 ", k=draw.randrange(5)))) for n in range(80)] + [(0, "b")] * 90
+    tags = frame(spark, [*tags, (4, "ab"), (1, "cab" * 30), (9, "a" * 50)], "movie_id bigint, tag string")
+    movies = frame(spark, [(n, "T", ["x|y", None][n % 2]) for n in range(6)], TABLES["movies"])
+    texts = {row[0]: row[2] for row in rows_of(documents.movie_documents(movies, tags))}
+    excerpts = [text[at : at + draw.randrange(9)] for text in texts.values() for at in range(0, len(text), 3)]
+    patterns = {*excerpts, "%", "x_y%%_", *(text[-6:] + " " for text in texts.values())}
+    patterns |= {"%".join(draw.sample(excerpts, n)) for n in (2, 3) for _ in range(150)}
+    corpus = matching.Corpus.of_documents(movies, tags, passage_characters=16)
+    found = corpus.containing(frame(spark, [(pattern,) for pattern in patterns], "pattern string"), wildcards)
+    assert corpus.texts.count() == 2
+    assert_same_rows(found, every_match(patterns, texts, wildcards))
 
 
 def test_search_folds_case_by_character_and_never_backtracks(spark):
     movies = frame(spark, [(1, "ΟΔΟΣΤΡΩΤΗΡΑΣ"), (2, "İZMİR"), (3, "b" + "a" * 5000)], "movie_id bigint, title string")
     asked = frame(spark, [(1, "οδος"), (2, "_zm_r"), (3, "a%" * 40 + "b")], "request_id int, search_text string")
-    assert rows_of(search.search(asked, movies, "title", 5)) == [(1, 1, 1), (2, 1, 2)]
+    assert rows_of(search.search(asked, matching.Corpus.of_field(movies, "title"), 5)) == [(1, 1, 1), (2, 1, 2)]
 
 
 def test_labels_of_a_tag_given_very_often_are_numbered_without_gaps(spark):
