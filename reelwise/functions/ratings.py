@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The rating scale, and the lowest rating that counts as a like.
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 LIKE_THRESHOLD = 3.5
+
+# The seed of every random choice, and the share of ratings used for training.
 SEED = 42
 TRAIN_PERCENT = 80
 

@@ -94,15 +94,15 @@ def _empty_token_counts(parts: DataFrame) -> DataFrame:
     )
     gaps = parts.withColumn("n_empty", F.size(terms("text")) - F.size(F.array_remove(terms("text"), "")))
     n_trailing = F.length("last.text") - F.length(trim_end("last.text"))
-    documents = as_lookup(ends.withColumn("n_trailing", n_trailing))
-    inner = (
-        gaps.where(F.col("n_empty") > 0)
-        .join(documents, "movie_id")
-        .where(position <= F.col("last"))
+    n_counted = F.when(F.bool_or("is_empty"), 1).otherwise(F.sum("n_empty") - F.max(n_trailing))
+    return (
+        gaps.where((F.col("n_empty") > 0) | F.col("text").isNull())
+        .join(as_lookup(ends), "movie_id")
+        .where((position <= F.col("last")) | F.col("is_empty"))
         .groupBy("movie_id")
-        .agg((F.sum("n_empty") - F.max("n_trailing")).alias("n_occurrences"))
+        .agg(n_counted.alias("n_occurrences"))
+        .where(F.col("n_occurrences") > 0)
     )
-    return inner.where(F.col("n_occurrences") > 0).union(ends.where("is_empty").select("movie_id", F.lit(1)))
 
 
 def term_occurrences(movies: DataFrame, tags: DataFrame) -> DataFrame:

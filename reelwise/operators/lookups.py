@@ -13,6 +13,7 @@ from reelwise.operators.frames import in_catalogue, restrict, union_all
 from reelwise.operators.hybrid import SCORES, best_per_user
 from reelwise.operators.ranking import in_rank_order, number_rows, top_k
 
+# How many rows the pages show, and how many of a user's highest ratings their profile covers.
 N_SHOWN = 10
 N_SIMILAR_SHOWN = 5
 PROFILE_RATINGS = 100

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import column
-from reelwise.session import task_slots
 from reelwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -75,14 +74,3 @@ def running_offset(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, number: str, total: str | None = None) -> DataFrame:
     """Number all rows of each group from 1, without gaps and without bringing any group into one task."""
     return running_offset(rows, keys, order, F.lit(1), number, total).withColumn(number, F.col(number) + 1)
-
-
-def with_compact_index(rows: DataFrame, key: Sequence[str], index: str = "index") -> DataFrame:
-    """Give rows with a unique ``key`` different numbers from 0 that leave few gaps, in one shuffle.
-
-    Each hash partition counts through its own rows in key order and takes every n-th number.
-    """
-    n_partitions = task_slots(rows.sparkSession)
-    place_in_partition = F.monotonically_increasing_id() % (1 << 33)
-    ordered = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
-    return ordered.withColumn(index, place_in_partition * n_partitions + F.spark_partition_id())

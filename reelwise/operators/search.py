@@ -11,6 +11,7 @@ from reelwise.operators.lookups import similar_movies, with_titles
 from reelwise.operators.matching import Corpus
 from reelwise.operators.ranking import top_k
 
+# How many movies each kind of search returns.
 N_TITLE_HITS = 10
 N_KEYWORD_HITS = 20
 N_COLD_START = 7

@@ -12,6 +12,7 @@ from reelwise.kernels.sparse import cosine_above, jaccard_above, set_cosine_abov
 from reelwise.operators import dense_search, sparse_search, tiles
 from reelwise.sources.scratch import materialize
 
+# The length of a neighbour list, and the threshold and precision of each kind of similarity.
 N_NEIGHBOURS = 20
 COSINE_THRESHOLD = 0.1
 COSINE_DECIMALS = 6

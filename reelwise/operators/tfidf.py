@@ -10,6 +10,7 @@ from reelwise.operators import documents
 from reelwise.operators.frames import as_lookup
 from reelwise.sources.scratch import materialize
 
+# The number of hashed term buckets, which is the width of a vector.
 N_BUCKETS = 2000
 
 
@@ -54,7 +55,7 @@ def unit_vectors(frequencies: DataFrame, idf: DataFrame) -> DataFrame:
 
 def catalogue_frequencies(movies: DataFrame, tags: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
     """The materialized term frequencies of the given movies' documents."""
-    return materialize(term_frequencies(documents.term_counts(movies, tags), n_buckets))
+    return materialize(term_frequencies(documents.term_occurrences(movies, tags), n_buckets))
 
 
 def catalogue_vectors(movies: DataFrame, tags: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:

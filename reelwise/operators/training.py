@@ -20,14 +20,16 @@ from reelwise.functions.ratings import SEED
 from reelwise.operators import refit
 from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
 from reelwise.operators.frames import no_rows, report_rows, union_all
-from reelwise.operators.ranking import in_rank_order, with_compact_index
+from reelwise.operators.ranking import in_rank_order, number_rows
 from reelwise.session import concurrently, task_slots
 from reelwise.sources.scratch import materialize, materialize_measured
 
+# The grid of model sizes and penalties that tuning tries, and its number of folds.
 FACTOR_COUNTS = (8, 12, 16)
 REG_PARAMS = (0.05, 0.1, 0.15)
 N_FOLDS = 3
 
+# How many ratings one ALS block should hold.
 MAX_BLOCK_RATINGS = 10_000_000
 MIN_BLOCK_RATINGS = 100_000
 _MAX_INDEX = 2**31 - 1
@@ -75,31 +77,31 @@ class Trainer:
     def __init__(self, ratings: DataFrame, max_block_ratings: int = MAX_BLOCK_RATINGS):
         self._spark = ratings.sparkSession
         ids = ratings.unpivot([], ["user_id", "movie_id"], "side", "id")
+        counts = ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
         self._ids, measured = materialize_measured(
-            with_compact_index(ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings")), ["side", "id"]),
-            n_mentions=F.coalesce(F.sum("n_ratings"), F.lit(0)),
+            number_rows(counts, ["side"], ["id"], "index"),
+            n_mentions=F.sum("n_ratings"),
             heaviest=F.max("n_ratings"),
             last_index=F.max("index"),
         )
-        self.n_ratings = measured["n_mentions"] // 2
-        heaviest, last_index = measured["heaviest"] or 0, measured["last_index"] or 0
+        n_mentions, heaviest, last_index = (measured[name] or 0 for name in ("n_mentions", "heaviest", "last_index"))
+        self.n_ratings = n_mentions // 2
         self._suits_spark_ml = heaviest <= max_block_ratings and last_index <= _MAX_INDEX
-        indexed = ratings.withColumn("draw", F.xxhash64("user_id", "movie_id"))
+        self._indexed = ratings.withColumn("draw", F.xxhash64("user_id", "movie_id"))
         for side in ("user_id", "movie_id"):
             index = self._side(side).select(F.col("id").alias(side), "index")
-            indexed = indexed.join(index, side).withColumn(side, F.col("index")).drop("index")
-        self._ratings = materialize(indexed.select("user_id", "movie_id", "rating", "draw"))
+            self._indexed = self._indexed.join(index, side).withColumn(side, F.col("index")).drop("index")
 
     def _side(self, side: str) -> DataFrame:
         return self._ids.where(F.col("side") == side)
 
-    def _fit_indexed(self, ratings: DataFrame, params: AlsParams, slots: int) -> FactorModel:
-        if ratings.isEmpty():
+    def _fit_indexed(self, ratings: DataFrame, n_ratings: int, params: AlsParams, slots: int) -> FactorModel:
+        if n_ratings == 0:
             return FactorModel(params, no_rows(self._spark, FACTORS_SCHEMA), no_rows(self._spark, FACTORS_SCHEMA))
         if not self._suits_spark_ml:
-            return deque(refit.sweeps(ratings, params), maxlen=1).pop()
-        busy = min(slots, math.ceil(self.n_ratings / MIN_BLOCK_RATINGS))
-        n_blocks = max(1, busy, math.ceil(self.n_ratings / MAX_BLOCK_RATINGS))
+            return deque(refit.sweeps(materialize(ratings), params), maxlen=1).pop()
+        busy = min(slots, math.ceil(n_ratings / MIN_BLOCK_RATINGS))
+        n_blocks = max(busy, math.ceil(n_ratings / MAX_BLOCK_RATINGS))
         fitted = ALS(
             rank=params.n_factors,
             regParam=params.reg_param,
@@ -119,7 +121,7 @@ class Trainer:
 
     def fit(self, params: AlsParams = AlsParams()) -> FactorModel:
         """Fit one model to all the ratings, under their original ids."""
-        fitted = self._fit_indexed(self._ratings, params, task_slots(self._spark))
+        fitted = self._fit_indexed(self._indexed, self.n_ratings, params, task_slots(self._spark))
         users, movies = (
             self._side(side).join(factors.select(F.col("id").alias("index"), "factors"), "index")
             for side, factors in (("user_id", fitted.users), ("movie_id", fitted.movies))
@@ -131,12 +133,14 @@ class Trainer:
     ) -> list[Trial]:
         """Validate every candidate on the same random folds, skipping users and movies a fit hasn't seen."""
         fold = F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(n_folds))
+        sizes_without = {f"fold_{number}": F.count_if(fold != number) for number in range(n_folds)}
+        ratings, sizes = materialize_measured(self._indexed, **sizes_without)
         slots = task_slots(self._spark) // fits_at_once
 
         def validate(run: tuple[AlsParams, int]) -> float | None:
             params, held_out = run
-            model = self._fit_indexed(self._ratings.where(fold != held_out), params, slots)
-            error = model.predict(self._ratings.where(fold == held_out)).agg(rmse("prediction")).first()[0]
+            model = self._fit_indexed(ratings.where(fold != held_out), sizes[f"fold_{held_out}"], params, slots)
+            error = model.predict(ratings.where(fold == held_out)).agg(rmse("prediction")).first()[0]
             log.info("%s, fold %d: RMSE %s", params, held_out, error)
             return error
 

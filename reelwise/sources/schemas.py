@@ -59,6 +59,7 @@ _USER = CsvField("userId", "user_id", "bigint")
 _MOVIE = CsvField("movieId", "movie_id", "bigint")
 _TITLE = CsvField("title", "title", "string")
 
+# The three kinds of delivered file, with their headers.
 RATINGS_CSV = CsvLayout(
     "ratings",
     (_USER, _MOVIE, CsvField("rating", "rating", "double"), CsvField("timestamp", "rated_at", "bigint")),
@@ -70,6 +71,7 @@ TAGS_CSV = CsvLayout(
 )
 DELIVERIES = {"ratings": RATINGS_CSV, "movies": MOVIES_CSV, "movie_tags": TAGS_CSV}
 
+# The four export folders, with their headers.
 RECOMMENDATIONS_EXPORT = CsvLayout(
     "recommendations",
     (_USER, _MOVIE, *(CsvField(score, score, "double") for score in ("als_score", "content_score", "hybrid_score"))),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import Order
 from reelwise.plans.context import Job
-from reelwise.session import task_slots
+from reelwise.session import is_local, task_slots
 from reelwise.sources import files, schemas
 from reelwise.sources.releases import Releases
 from reelwise.streaming.sinks import AppendTable, UpsertTable
@@ -93,8 +93,9 @@ class StreamJob(Job):
         state_settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(task_slots(self.spark)),
         }
+        if is_local(self.spark):
+            state_settings["spark.sql.shuffle.partitions"] = str(task_slots(self.spark))
         with _defaults(self.spark, state_settings):
             query = writer.start()
         try:

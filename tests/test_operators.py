@@ -27,10 +27,10 @@ def test_offsets_carry_across_the_ranges_of_a_hot_group(spark, setting):
     assert rows_of(overall) == [(*row, number) for number, row in enumerate(sorted(rows), 1)]
 
 
-def test_compact_indexes_are_distinct_dense_and_repeatable(spark):
-    first, second = (rows_of(ranking.with_compact_index(spark.range(0, 5000, 1, n), ["id"])) for n in (1, 7))
-    assert first == second
-    assert len({index for _, index in first}) == 5000 and max(index for _, index in first) < 10_000
+@pytest.mark.parametrize("k", [3, 1500])
+def test_short_and_long_top_lists(spark, k):
+    ranked = ranking.top_k(spark.range(4000).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], k)
+    assert rows_of(ranked) == [(n, n % 2, 2000 - n // 2) for n in range(4000 - 2 * k, 4000)]
 
 
 @pytest.mark.parametrize("max_leftover_links", [0, 10_000])

@@ -44,9 +44,17 @@ def vectors(spark):
 
 
 @pytest.fixture(scope="module")
-def recommend(spark, vectors):
-    train = frame(spark, TRAIN, "user_id bigint, movie_id bigint, rating double")
-    shortlists = frame(spark, SHORTLISTS, "user_id bigint, movie_ids array<bigint>, als_scores array<double>")
+def train(spark):
+    return frame(spark, TRAIN, "user_id bigint, movie_id bigint, rating double")
+
+
+@pytest.fixture(scope="module")
+def shortlists(spark):
+    return frame(spark, SHORTLISTS, "user_id bigint, movie_ids array<bigint>, als_scores array<double>")
+
+
+@pytest.fixture(scope="module")
+def recommend(shortlists, train, vectors):
     return lambda recipe: recipe.recommend(shortlists, train, recipe.neighbours(vectors))
 
 
@@ -70,6 +78,12 @@ def test_excluding_seen_movies_closes_the_gap(recommend):
     assert rows_of(first_user.select("rank", "movie_id")) == [(1, 2), (2, 4), (3, 6)]
 
 
+def test_the_baseline_excludes_seen_movies_whenever_the_blend_does(shortlists, train):
+    assert Recipe().collaborative_only(shortlists, train).count() == 4
+    unseen = Recipe(exclude_seen=True).collaborative_only(shortlists, train)
+    assert rows_of(unseen) == [(1, 1, 2, 4.5), (2, 1, 3, 3.0), (3, 1, 1, 2.0)]
+
+
 def test_weighted_content_averages_by_rating(recommend):
     score = recommend(Recipe(weighted_content=True)).where("user_id = 1 AND movie_id = 4").first().content_score
     assert score == pytest.approx((5 * 0.483020 + 3.5 * 0.479807) / 8.5)
