@@ -9,7 +9,7 @@ from reelwise.functions.ratings import MAX_RATING, MIN_RATING
 from reelwise.operators import similarity
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.frames import as_lookup, in_catalogue
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 # A movie's factors are half trusted at this many ratings.
 HALF_TRUST_RATINGS = 5

@@ -22,7 +22,7 @@ from reelwise.kernels.dense import BOUND_SLACK, LIST_SCHEMA, DenseBlock, cells_i
 from reelwise.operators import tiles
 from reelwise.operators.frames import as_lookup, hash_sample
 from reelwise.operators.ranking import in_rank_order, number_rows, top_k
-from reelwise.sources.scratch import materialize, materialize_counted, materialize_measured
+from reelwise.scratch import materialize, materialize_counted, materialize_measured
 
 # One summary row per cell is collected and shipped with the tasks, so the number of cells is fixed.
 MAX_CELLS = 2047

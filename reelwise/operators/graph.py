@@ -10,7 +10,7 @@ from reelwise.kernels.graph import label_links
 from reelwise.operators.frames import as_lookup, in_catalogue
 from reelwise.operators.ranking import top_k
 from reelwise.operators.similarity import COSINE_THRESHOLD, N_NEIGHBOURS
-from reelwise.sources.scratch import materialize, materialize_counted
+from reelwise.scratch import materialize, materialize_counted
 
 FAMILY_SIMILARITY = 0.8
 MAX_LEFTOVER_LINKS = 500_000

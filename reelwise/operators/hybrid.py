@@ -13,7 +13,7 @@ from reelwise.operators.frames import as_lookup, in_catalogue, restrict
 from reelwise.operators.ranking import number_rows, top_k
 from reelwise.operators.ratings import KEY
 from reelwise.operators.similarity import COSINE_DECIMALS
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 LIST_LENGTH = 20
 SCORE_DECIMALS = 9

@@ -17,7 +17,7 @@ from reelwise.kernels.patterns import FOUND_SCHEMA, PatternBlock
 from reelwise.operators import documents, tiles
 from reelwise.operators.frames import as_lookup, in_catalogue, restrict, union_all
 from reelwise.operators.ranking import first_per_key
-from reelwise.sources.scratch import materialize, materialize_counted, materialize_measured
+from reelwise.scratch import materialize, materialize_counted, materialize_measured
 
 AUTOMATON_CHARACTERS = 4_000_000
 GRAM_LENGTHS = (8, 4, 3, 2, 1, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import column
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 Order = Sequence[Column | str]
 

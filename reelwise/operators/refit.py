@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from reelwise.kernels.least_squares import fit_block, fit_shares
 from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
+from reelwise.scratch import materialize
 from reelwise.session import task_count
-from reelwise.sources.scratch import materialize
 
 MIN_BLOCK_RATINGS = 20_000
 MAX_BLOCK_RATINGS = 500_000

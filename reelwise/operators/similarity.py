@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numeric import quantize
 from reelwise.kernels.sparse import cosine_above, jaccard_above, set_cosine_above
 from reelwise.operators import dense_search, sparse_search, tiles
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 # The length of a neighbour list, and the threshold and precision of each kind of similarity.
 N_NEIGHBOURS = 20

@@ -22,12 +22,15 @@ from reelwise.kernels.sparse import COMPARED_DECIMALS, HIGHER_IDS, OTHER_IDS, Me
 from reelwise.operators import tiles
 from reelwise.operators.frames import as_lookup, hash_sample
 from reelwise.operators.ranking import top_k
-from reelwise.sources.scratch import materialize, materialize_counted, materialize_measured
+from reelwise.scratch import materialize, materialize_counted, materialize_measured
 
+# What one task, and one row, may have to hold.
 BLOCK_ENTRIES = 4_000_000
 MAX_PACKED_TERMS = 500_000
 ROW_MEMBERS = 1024
 
+# The approximate search: targets per shard of term lists, the longest query that it answers itself, how many
+# queries it checks against exact answers, and the deepest lists that it starts with.
 SHARD_ROWS = 1024
 MAX_PROBED_TERMS = 128
 N_AUDITED = 1000

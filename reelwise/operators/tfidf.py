@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import documents
 from reelwise.operators.frames import as_lookup
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 # The number of hashed term buckets, which is the width of a vector.
 N_BUCKETS = 2000

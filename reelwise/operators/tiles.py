@@ -17,8 +17,8 @@ from reelwise.functions.text import fingerprint
 from reelwise.kernels.batches import MATCH_SCHEMA, run_tiles
 from reelwise.operators.frames import as_lookup
 from reelwise.operators.ranking import first_per_key, in_rank_order, top_k
+from reelwise.scratch import materialize, materialize_counted
 from reelwise.session import task_count
-from reelwise.sources.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 32_768
 MAX_QUERIES_PER_TILE = 65_536

@@ -21,8 +21,8 @@ from reelwise.operators import refit
 from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
 from reelwise.operators.frames import no_rows, report_rows, union_all
 from reelwise.operators.ranking import in_rank_order, number_rows
+from reelwise.scratch import materialize, materialize_measured
 from reelwise.session import concurrently, task_slots
-from reelwise.sources.scratch import materialize, materialize_measured
 
 # The grid of model sizes and penalties that tuning tries, and its number of folds.
 FACTOR_COUNTS = (8, 12, 16)
@@ -50,11 +50,9 @@ class Trial:
         return fmean(known) if known else None
 
 
-def grid(
-    factor_counts: Sequence[int] = FACTOR_COUNTS, reg_params: Sequence[float] = REG_PARAMS, **fixed: int
-) -> list[AlsParams]:
+def grid(factor_counts: Sequence[int] = FACTOR_COUNTS, reg_params: Sequence[float] = REG_PARAMS) -> list[AlsParams]:
     """Every combination of the given sizes and penalties."""
-    return [AlsParams(size, float(penalty), **fixed) for size, penalty in product(factor_counts, reg_params)]
+    return [AlsParams(size, float(penalty)) for size, penalty in product(factor_counts, reg_params)]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -67,7 +65,7 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 class Trainer:
-    """Fits models to one set of ratings, which is counted and indexed once however many fits follow.
+    """Fits models to one set of materialized ratings, which is counted and indexed once however many fits follow.
 
     Fits use Spark ML's ALS on compact 32-bit indexes, since real ids may be wider. That solver keeps all
     ratings of a user or movie in one task; if one of them has more than ``max_block_ratings``, or the

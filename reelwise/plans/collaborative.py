@@ -16,8 +16,8 @@ from reelwise.operators.hybrid import LIST_LENGTH
 from reelwise.operators.similarity import MIN_RECALL, N_NEIGHBOURS
 from reelwise.operators.training import FACTOR_COUNTS, N_FOLDS, REG_PARAMS, Trainer
 from reelwise.plans.context import Job
+from reelwise.scratch import materialize
 from reelwise.session import side_by_side
-from reelwise.sources.scratch import materialize
 
 
 def train_model(job: Job, train: DataFrame, params: AlsParams) -> FactorModel:
@@ -63,7 +63,10 @@ def als_factors(
 def als_test_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = AlsParams()
 ) -> DataFrame:
-    """Predict the test ratings whose user and movie the model has seen."""
+    """Predict the test ratings whose user and movie the model has seen.
+
+    Predictions are not clipped to the rating scale.
+    """
     job = Job(spark, data_dir, output_dir)
     train, test = ratings.sides(materialize(job.split()))
     return train_model(job, train, params).predict(test)
@@ -76,7 +79,10 @@ def als_top_candidates(
     params: AlsParams = AlsParams(),
     k: int = N_CANDIDATES,
 ) -> DataFrame:
-    """List every trained user's best-scoring movies under the factor model."""
+    """List every trained user's best-scoring movies under the factor model.
+
+    Movies that the user has rated stay in. The first twenty are the purely collaborative recommendations.
+    """
     return candidate_rows(_standard_model(Job(spark, data_dir, output_dir), params).shortlists(k))
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import ingest, upserts
 from reelwise.plans.context import Job
+from reelwise.scratch import materialize
 from reelwise.sources import csv_files
 from reelwise.sources.schemas import MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
-from reelwise.sources.scratch import materialize
 
 
 def _ingest(job: Job, layout: CsvLayout, csv_path: str | None) -> DataFrame:
@@ -29,21 +29,30 @@ def _ingest(job: Job, layout: CsvLayout, csv_path: str | None) -> DataFrame:
 def ingest_ratings_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
-    """Publish delivered ratings as a typed table, quarantine bad lines and return every line's verdict."""
+    """Publish delivered ratings as a typed table, quarantine bad lines and return every line's verdict.
+
+    A line is malformed if it can't be parsed, and invalid if it lacks an id or a rating on the scale.
+    """
     return _ingest(Job(spark, data_dir, output_dir), RATINGS_CSV, csv_path)
 
 
 def ingest_movies_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
-    """Publish delivered movies as a typed table, quarantine bad lines and return every line's verdict."""
+    """Publish delivered movies as a typed table, quarantine bad lines and return every line's verdict.
+
+    A line is malformed if it can't be parsed, and invalid if it lacks the id. Text is kept exactly.
+    """
     return _ingest(Job(spark, data_dir, output_dir), MOVIES_CSV, csv_path)
 
 
 def ingest_tags_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
-    """Publish delivered tags as a typed table, quarantine bad lines and return every line's verdict."""
+    """Publish delivered tags as a typed table, quarantine bad lines and return every line's verdict.
+
+    A line is malformed if it can't be parsed, and invalid if it lacks the movie or the tag.
+    """
     return _ingest(Job(spark, data_dir, output_dir), TAGS_CSV, csv_path)
 
 
@@ -54,7 +63,10 @@ def infer_csv_schema(spark: SparkSession, data_dir: str, csv_path: str | None =
 
 
 def merge_movie_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert delivered new and corrected movies into the catalogue, and quarantine bad lines."""
+    """Upsert delivered new and corrected movies into the catalogue, and quarantine bad lines.
+
+    Of several lines for one movie the last wins. Each row is marked inserted, updated or kept.
+    """
     job = Job(spark, data_dir, output_dir)
     table, records = job.table("movies"), materialize(job.delivery(MOVIES_CSV))
     catalogue = table.read_or_create(job.read("movies"))

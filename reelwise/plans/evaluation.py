@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import baselines, evaluation, ratings
 from reelwise.plans.context import Job
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 
 def _stored_metrics(job: Job, test: DataFrame) -> DataFrame:
@@ -20,7 +20,10 @@ def evaluation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure average precision and NDCG@20 of both stored rankings for every user."""
+    """Measure average precision and NDCG@20 of both stored rankings for every user.
+
+    Only users with both a list and a test like are measured.
+    """
     job = Job(spark, data_dir)
     return _stored_metrics(job, job.test())
 
@@ -37,13 +40,19 @@ def metrics_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-rank the stored candidates under eleven weightings and measure the quality of each."""
+    """Re-rank the stored candidates under eleven weightings and measure the quality of each.
+
+    The weighting with the highest mean NDCG is marked best.
+    """
     job = Job(spark, data_dir)
     return evaluation.weight_sweep(job.stored_recommendations(), ratings.likes(job.test()))
 
 
 def learn_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the blend's weights from actual ratings, and compare their error with the stored blend's."""
+    """Learn the blend's weights from actual ratings, and compare their error with the stored blend's.
+
+    The fit is ordinary least squares on the training ratings; its figures are null if it isn't unique.
+    """
     job = Job(spark, data_dir)
     return evaluation.learn_blend(materialize(job.stored_recommendations().join(job.split(), ratings.KEY)))
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from reelwise.operators import ingest, quality, upserts
 from reelwise.operators.frames import no_rows, union_all
 from reelwise.plans.context import Job
+from reelwise.scratch import materialize
 from reelwise.session import concurrently
 from reelwise.sources import csv_files, schemas
 from reelwise.sources.schemas import EXPORTS, CsvLayout
-from reelwise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 def export_serving_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Replace the export with four headed CSV folders, and return control figures read back from the files."""
+    """Replace the export with four headed CSV folders, and return control figures read back from the files.
+
+    Rows go out unchanged, repeats and bad values included. ``single_file`` writes one file per folder.
+    """
     job = Job(spark, data_dir, output_dir)
     tables = {
         schemas.RECOMMENDATIONS_EXPORT: job.read("stored_recommendations"),

@@ -19,7 +19,10 @@ def _only(rows: DataFrame, key: str, ids: Ids) -> DataFrame:
 
 
 def user_history(spark: SparkSession, data_dir: str, k: int = lookups.N_SHOWN, user_ids: Ids = None) -> DataFrame:
-    """List each user's best-rated movies with their titles."""
+    """List each user's best-rated movies with their titles.
+
+    Movies that have left the catalogue take no place.
+    """
     job = Job(spark, data_dir)
     return lookups.user_history(_only(job.current_ratings(), "user_id", user_ids), job.read("movies"), k)
 
@@ -60,14 +63,20 @@ def user_dashboard_profiles(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def search_titles(spark: SparkSession, data_dir: str, k: int = search.N_TITLE_HITS) -> DataFrame:
-    """Answer all title searches in one batch."""
+    """Answer all title searches in one batch.
+
+    Case is ignored, ``%`` stands for any run of characters and ``_`` for one. The lowest ids come first.
+    """
     job = Job(spark, data_dir)
     movies = job.read("movies")
     return search.search_with_titles(job.requests("title"), Corpus.of_field(movies, "title"), movies, k)
 
 
 def movies_by_keyword(spark: SparkSession, data_dir: str, k: int = search.N_KEYWORD_HITS) -> DataFrame:
-    """Answer all searches of genres and tags in one batch."""
+    """Answer all searches of genres and tags in one batch.
+
+    Matching is as in ``search_titles``, but against each movie's whole document.
+    """
     job = Job(spark, data_dir)
     return search.search_with_titles(job.requests("keyword"), job.corpus(), job.read("movies"), k)
 
@@ -75,6 +84,9 @@ def movies_by_keyword(spark: SparkSession, data_dir: str, k: int = search.N_KEYW
 def cold_start_recommendations(
     spark: SparkSession, data_dir: str, k: int = search.N_COLD_START, pick: int = 1
 ) -> DataFrame:
-    """Recommend without any history: resolve each title search to a movie and list its neighbours."""
+    """Recommend without any history: resolve each title search to a movie and list its neighbours.
+
+    ``pick`` says which of the search's hits is taken. A search without that many gives no rows.
+    """
     job = Job(spark, data_dir)
     return search.cold_start(job.requests("title"), job.read("movies"), job.stored_neighbours(), k, pick)

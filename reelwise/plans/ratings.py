@@ -11,7 +11,10 @@ from reelwise.session import side_by_side
 
 
 def current_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one valid rating per user and movie, and quarantine the invalid rows."""
+    """Publish one valid rating per user and movie, and quarantine the invalid rows.
+
+    The latest rating wins; one without a time is oldest, and at equal times the highest wins.
+    """
     job = Job(spark, data_dir, output_dir)
     raw = job.read("ratings")
     conformed, _ = side_by_side(
@@ -23,7 +26,10 @@ def current_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert received ratings into the keyed history, which is built from the raw one on the first run."""
+    """Upsert received ratings into the keyed history, which is built from the raw one on the first run.
+
+    A late or stale event never replaces a newer rating. Each row is marked inserted, updated or kept.
+    """
     job = Job(spark, data_dir, output_dir)
     table, feed = job.table("ratings"), job.read("rating_feed")
     history = table.read_or_create(job.current_ratings())
@@ -39,7 +45,10 @@ def train_test_split(
 
 
 def temporal_split(spark: SparkSession, data_dir: str, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Hold out each user's latest ratings, so that no model trains on a user's future."""
+    """Hold out each user's latest ratings, so that no model trains on a user's future.
+
+    The share is rounded down, so a user with very few ratings keeps them all for training.
+    """
     return ratings.temporal_split(Job(spark, data_dir).current_ratings(), train_percent)
 
 

@@ -11,11 +11,14 @@ from reelwise.operators.frames import in_catalogue
 from reelwise.operators.hybrid import LIST_LENGTH, SCORE_DECIMALS, SCORES, Blend
 from reelwise.operators.ratings import KEY
 from reelwise.plans.context import Job
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 
 def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every movie that neighbours something a user liked in training."""
+    """Score every movie that neighbours something a user liked in training.
+
+    ``content_score`` is the greatest similarity to a liked movie, ``weighted_score`` the mean weighted by rating.
+    """
     job = Job(spark, data_dir)
     return hybrid.content_scores(ratings.likes(job.train()), job.stored_neighbours())
 
@@ -33,7 +36,10 @@ def content_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LE
 def reblend_recommendations(
     spark: SparkSession, data_dir: str, weights: Blend = Blend(), k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Rebuild all lists from the stored collaborative scores and content scores from today's ratings."""
+    """Rebuild all lists from the stored collaborative scores and content scores from today's ratings.
+
+    A movie proposed by one side only scores 0 on the other. Rated movies stay in.
+    """
     job = Job(spark, data_dir)
     collaborative = job.read("stored_recommendations").where(F.col("als_score") > 0).select(*KEY, "als_score")
     content = hybrid.content_proposals(ratings.likes(job.train()), job.read("stored_similarities"))
@@ -50,7 +56,10 @@ def exclude_seen_recommendations(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_active_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, weights: Blend = Blend()
 ) -> DataFrame:
-    """Between full runs, replace the served lists of just those users who sent new ratings."""
+    """Between full runs, replace the served lists of just those users who sent new ratings.
+
+    Their stored movies compete with the neighbours of their new likes, and what they just rated drops out.
+    """
     job = Job(spark, data_dir, output_dir)
     table = job.table("stored_recommendations")
     served = table.read_or_create(job.stored_recommendations())
@@ -59,7 +68,10 @@ def refresh_active_users(
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach a "because you liked" reason to every stored recommendation."""
+    """Attach a "because you liked" reason to every stored recommendation.
+
+    The reason is the most similar liked movie that leads to it; without one, the reason is null.
+    """
     job = Job(spark, data_dir)
     likes = ratings.likes(job.current_ratings())
     return hybrid.explain(job.stored_recommendations(), likes, job.stored_neighbours(), job.read("movies"))
@@ -73,7 +85,10 @@ def backfill_short_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGT
 
 
 def cold_movie_audience(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Find the users most likely to enjoy each movie that nobody has rated yet."""
+    """Find the users most likely to enjoy each movie that nobody has rated yet.
+
+    A user scores the summed similarity of the movie's content neighbours that they like.
+    """
     job = Job(spark, data_dir)
     rated, vectors = materialize(job.current_ratings()), materialize(job.vectors())
     unrated = vectors.join(rated.select("movie_id").distinct(), "movie_id", "left_anti")
@@ -86,7 +101,10 @@ def _interests(job: Job) -> DataFrame:
 
 
 def preference_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the movies that suit each user's preferred keywords."""
+    """Count the movies that suit each user's preferred keywords.
+
+    A movie suits if any keyword occurs in its document, case and all. Users who stated none get a default set.
+    """
     job = Job(spark, data_dir)
     return preferences.match_counts(_interests(job), job.corpus(), job.read("movies"))
 

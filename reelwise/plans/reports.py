@@ -45,7 +45,10 @@ def serving_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of the catalogue the stored lists reach and how concentrated they are."""
+    """Measure how much of the catalogue the stored lists reach and how concentrated they are.
+
+    ``gini`` is 0 if all movies are shown equally often, and nears 1 as a few take every slot.
+    """
     job = Job(spark, data_dir)
     return monitoring.exposure(job.stored_recommendations(), job.read("movies"))
 

@@ -24,7 +24,10 @@ def document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_tokens(spark: SparkSession, data_dir: str, n_genre_labels: int = documents.N_GENRE_LABELS) -> DataFrame:
-    """Split each document into the genre and tag labels shown beside its movie."""
+    """Split each document into the genre and tag labels shown beside its movie.
+
+    The first words are shown as genres and the rest as tags, however many genres the movie has.
+    """
     return documents.labels(*Job(spark, data_dir).catalogue(), n_genre_labels)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import running_offset
+from reelwise.scratch import materialize
 from reelwise.session import concurrently
 from reelwise.sources import files
 from reelwise.sources.releases import Releases
 from reelwise.sources.schemas import EXPORTS, CsvLayout
-from reelwise.sources.scratch import materialize
 
 # Inner quotes are doubled, backslashes are ordinary characters and nothing is trimmed.
 DIALECT = {

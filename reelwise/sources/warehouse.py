@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import ingest, upserts
 from reelwise.operators.frames import no_rows
+from reelwise.scratch import materialize, new_folder
 from reelwise.session import prepare
 from reelwise.sources import csv_files, files, schemas
 from reelwise.sources.releases import Table
-from reelwise.sources.scratch import materialize, new_folder
 
 
 class Warehouse:

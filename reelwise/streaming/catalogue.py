@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import documents, ingest
 from reelwise.operators.frames import restrict
+from reelwise.scratch import materialize
 from reelwise.session import concurrently
 from reelwise.sources.schemas import DELIVERIES
-from reelwise.sources.scratch import materialize
 from reelwise.streaming.context import StreamJob
 
 QUARANTINE_SCHEMA = "dataset string, line_id bigint, file_name string, line_no int, line_text string, status string"

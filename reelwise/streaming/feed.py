@@ -11,8 +11,8 @@ from reelwise.functions.ratings import is_valid_rating, newest_first
 from reelwise.operators import activity, hybrid, ratings
 from reelwise.operators.frames import restrict
 from reelwise.operators.ranking import first_per_key, in_rank_order
+from reelwise.scratch import materialize
 from reelwise.sources import schemas
-from reelwise.sources.scratch import materialize
 from reelwise.streaming.context import StreamJob
 from reelwise.streaming.sinks import UpsertTable
 

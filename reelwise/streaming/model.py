@@ -11,8 +11,8 @@ from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorMod
 from reelwise.operators.frames import restrict
 from reelwise.operators.refit import SideFitter
 from reelwise.operators.training import Trainer
+from reelwise.scratch import materialize
 from reelwise.sources import schemas
-from reelwise.sources.scratch import materialize
 from reelwise.streaming.context import StreamJob
 
 STALE_SHARE = 0.02

@@ -9,8 +9,8 @@ from reelwise.operators import activity, lookups, search
 from reelwise.operators.frames import union_all
 from reelwise.operators.matching import Corpus
 from reelwise.operators.ranking import in_rank_order
+from reelwise.scratch import materialize
 from reelwise.session import side_by_side
-from reelwise.sources.scratch import materialize
 from reelwise.streaming.context import StreamJob
 
 

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from reelwise import cli
@@ -27,6 +30,11 @@ def test_help_lists_every_job(capsys):
     assert all_jobs().keys() <= set(capsys.readouterr().out.split())
 
 
+def test_the_guide_explains_every_job():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert re.findall("(?m)^### (.*)", guide) == list(all_jobs())
+
+
 def test_the_whole_job_runs_from_csv_files(spark, sample_dir, tmp_path, monkeypatch):
     for name, layout in DELIVERIES.items():
         rows = spark.read.parquet(f"{sample_dir}/{name}.parquet")

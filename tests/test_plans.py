@@ -10,8 +10,8 @@ from reelwise.operators import baselines, lookups
 from reelwise.operators.frames import as_lookup, no_rows
 from reelwise.plans import lookups as lookup_jobs
 from reelwise.plans import neighbours, recommendations
+from reelwise.scratch import shared_folder
 from reelwise.sources.schemas import TABLES
-from reelwise.sources.scratch import shared_folder
 
 
 def plan_of(frame) -> str:

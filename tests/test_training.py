@@ -15,7 +15,7 @@ from reelwise.operators import ratings, refit
 from reelwise.operators.factor_model import AlsParams
 from reelwise.operators.training import Trainer, Trial, best_trial
 from reelwise.plans.collaborative import als_factors, cold_movie_predictions
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 

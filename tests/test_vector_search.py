@@ -10,7 +10,7 @@ import pytest
 
 from reelwise.kernels.sparse import cosine_above, jaccard_above
 from reelwise.operators import dense_search, sparse_search, tiles
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 RANKED = ["id", "rank", "other_id", "score"]

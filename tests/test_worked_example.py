@@ -10,8 +10,8 @@ from reelwise.operators import evaluation, similarity, tfidf
 from reelwise.plans import evaluation as evaluation_jobs
 from reelwise.plans import text
 from reelwise.plans.hybrid import Recipe
+from reelwise.scratch import materialize
 from reelwise.sources.schemas import TABLES
-from reelwise.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 MOVIES = [
