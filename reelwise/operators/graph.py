@@ -17,7 +17,7 @@ MAX_LEFTOVER_LINKS = 500_000
 STRENGTH_DECIMALS = 12
 
 
-def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _shrink(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every node into a randomly chosen one of itself and its neighbours: the merges and what links remain."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     a_draw, b_draw = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
@@ -36,7 +36,7 @@ def components(links: DataFrame, max_leftover_links: int = MAX_LEFTOVER_LINKS) -
     """
     links, n_links, history = materialize(links), None, []
     while n_links is None or n_links > max_leftover_links:
-        merges, remaining = _contract(links, seed=len(history))
+        merges, remaining = _shrink(links, seed=len(history))
         history.append(merges)
         links, n_links = materialize_counted(remaining)
     labels = links.repartition(1).mapInArrow(label_links, "node bigint, label bigint")

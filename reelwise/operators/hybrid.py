@@ -136,7 +136,8 @@ def blend_shortlists(
     listed = shortlists.withColumn("n_seen", F.lit(0))
     if seen is not None:
         on_list = _with_shortlist(seen, shortlists).where(F.array_contains("movie_ids", F.col("movie_id")))
-        listed = shortlists.join(on_list.groupBy("user_id").agg(F.count("*").alias("n_seen")), "user_id", "left")
+        n_seen = on_list.groupBy("user_id").agg(F.count("*").alias("n_seen"))
+        listed = materialize(shortlists.join(n_seen, "user_id", "left"))
     last_needed = F.get("als_scores", (F.coalesce("n_seen", F.lit(0)) + k - 1).cast("int"))
     floor = F.coalesce(weights.als_weight * last_needed, F.lit(0.0))
     neighbour = F.struct("similar_movie_id", "similarity")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.text import character_grams, fold_case, wildcard_regex, windows
 from reelwise.kernels.patterns import FOUND_SCHEMA, PatternBlock
 from reelwise.operators import documents, tiles
-from reelwise.operators.frames import as_lookup, in_catalogue, restrict, union_all
+from reelwise.operators.frames import as_lookup, restrict, union_all
 from reelwise.operators.ranking import first_per_key
 from reelwise.scratch import materialize, materialize_counted, materialize_measured
 
@@ -93,10 +93,10 @@ class Corpus:
     def of_documents(cls, movies: DataFrame, tags: DataFrame, passage_characters: int = PASSAGE_CHARACTERS) -> Corpus:
         """The movies' documents. That of a very heavily tagged movie is never put together."""
         volumes = tags.groupBy("movie_id").agg(F.sum(F.length("tag") + 1).alias("volume"))
-        long, n_long = materialize_counted(volumes.where(F.col("volume") > passage_characters))
+        long, n_long = materialize_counted(movies.join(volumes.where(F.col("volume") > passage_characters), "movie_id"))
         long_parts = None
         if n_long:
-            long_parts = documents.document_parts(in_catalogue(movies, long), tags)
+            long_parts = documents.document_parts(long, tags)
             movies, tags = (rows.join(long, "movie_id", "left_anti") for rows in (movies, tags))
         whole = cls.of_field(documents.movie_documents(movies, tags), "text_features")
         return cls(whole.texts, long_parts, passage_characters)

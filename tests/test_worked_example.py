@@ -55,7 +55,8 @@ def shortlists(spark):
 
 @pytest.fixture(scope="module")
 def recommend(shortlists, train, vectors):
-    return lambda recipe: recipe.recommend(shortlists, train, recipe.neighbours(vectors))
+    neighbours = {sided: materialize(Recipe(directional=sided).neighbours(vectors)) for sided in (False, True)}
+    return lambda recipe: recipe.recommend(shortlists, train, neighbours[recipe.directional])
 
 
 def test_pairs_above_the_threshold(vectors):
