@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelwise.plans import deliveries, exchange, lookups, ratings, recommendations, reports
 from reelwise.sources import csv_files
 from reelwise.sources.releases import Table
-from reelwise.sources.schemas import MOVIES_EXPORT, RATINGS_CSV
+from reelwise.sources.schemas import MOVIES_EXPORT, RATINGS_CSV, RATINGS_EXPORT
 from reelwise.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -94,6 +94,25 @@ def test_text_survives_an_export_for_any_reader(spark, tmp_path, single_file):
     assert_same_rows(records, rows)
 
 
+def test_export_folders_are_replaced_together_or_not_at_all(spark, tmp_path):
+    def export(title, rating):
+        row = spark.range(1).selectExpr("id AS user_id", "id AS movie_id", "id AS rated_at", "'text' AS text_features")
+        row = row.withColumns({"title": F.lit(title), "rating": rating.cast("double")})
+        csv_files.publish_export(spark, str(tmp_path), {MOVIES_EXPORT: row, RATINGS_EXPORT: row})
+
+    def exported():
+        folders = csv_files.export_folders(spark, str(tmp_path))
+        tables = (csv_files.read_folder(spark, kind, folders[kind.name]) for kind in (MOVIES_EXPORT, RATINGS_EXPORT))
+        return [row for table in tables for row in rows_of(table)]
+
+    export("First", F.lit(1))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        export("Second", F.raise_error("stopped on purpose").isNull())
+    assert exported() == [(0, "First", "text"), (0, 0, 1.0, 0)]
+    export("Third", F.lit(3))
+    assert exported() == [(0, "Third", "text"), (0, 0, 3.0, 0)]
+
+
 def test_lookups_give_the_same_answers_after_export_and_load(spark, sample_dir, tmp_path):
     served = str(tmp_path)
     exchange.export_serving_csv(spark, sample_dir, served)
