@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.session import is_local
+from reelwise.session import is_local, releasing_shuffles
+from reelwise.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,3 +48,24 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``frame`` and count its rows in the same pass."""
     stored, measured = materialize_measured(frame, n_rows=F.count("*"))
     return stored, measured["n_rows"]
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, which is removed when the application ends.
+
+    Unlike a checkpoint, the table is compressed, can be read column by column and has a size that the planner
+    trusts. The shuffle files that went into it are released at once.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    with releasing_shuffles(spark):
+        frame.write.parquet(folder, compression="zstd")
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def store_measured(frame: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``frame`` and take the named aggregates in the same pass."""
+    observation = Observation()
+    stored = store(frame.observe(observation, *(value.alias(name) for name, value in measures.items())), purpose)
+    return stored, observation.get

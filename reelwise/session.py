@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,8 @@ JOB_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` points."""
@@ -36,14 +39,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, defaults: Mapping[str, str] = JOB_DEFAULTS) -> SparkSession:
     """Give the session the SQL settings that the jobs count on, unless its owner has chosen others."""
-    for name, value in JOB_DEFAULTS.items():
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let writes in this block free their shuffle files as they finish, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -54,6 +70,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
     """Enough tasks that none gets over ``most_rows``, and more to fill idle slots down to ``fewest_rows`` each."""
     busy = min(task_slots(spark), math.ceil(n_rows / fewest_rows))

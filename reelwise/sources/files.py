@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same on every machine."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
     system, located = _locate(spark, path)
@@ -44,3 +50,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     with closing(system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    system, located = _locate(spark, folder)
+    system.deleteOnExit(located)
