@@ -14,12 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from reelwise.llm.corpus import configure
+from reelwise.llm.corpus import configure, unkeyed
 from reelwise.llm.kernels import bpe as kernel
 from reelwise.llm.kernels.bpe import Codec
 
@@ -103,3 +104,22 @@ def decode(rows: DataFrame, tokenizer: Codec, token_ids: str = "token_ids", outp
         return kernel.decode(shared.value, ids)
 
     return rows.withColumn(output, bpe_decode(token_ids))
+
+
+def encode_checked(documents: DataFrame, tokenizer: Codec) -> DataFrame:
+    """Add token_ids as ``encode`` does, n_tokens, and round_trips: whether the ids decode to the text again.
+
+    Both directions share one Python worker, and the decoded text never leaves it.
+    """
+    shared = configure(documents.sparkSession).sparkContext.broadcast(tokenizer)
+
+    @F.arrow_udf("struct<ids: array<int>, is_same: boolean>")
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        is_same = pc.equal(kernel.decode(shared.value.spellings, ids), texts.fill_null(""))
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays([ids, is_same], ["ids", "is_same"])
+
+    rows = documents.select(F.struct("*").alias("row"), bpe_round_trip.asNondeterministic()("text").alias("result"))
+    ids = F.col("result.ids")
+    return unkeyed(rows, token_ids=ids, n_tokens=F.size(ids).cast("bigint"), round_trips=F.col("result.is_same"))

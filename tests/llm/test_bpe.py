@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from reelwise.llm import bpe, queries
 from reelwise.llm.kernels import bpe as kernel
 from reelwise.llm.kernels.arrays import bytes_of
-from tests.llm.support import ODD_TEXTS, corpus, keeps_clashes, prose, records, table_rows, with_clashes
+from tests.llm.support import ODD_TEXTS, corpus, keeps_clashes, prose, table_rows, with_clashes
 from tests.support import rows_of
 
 
@@ -104,3 +104,7 @@ def test_odd_rows_make_the_round_trip(spark, codec, rows):
     result = bpe.decode(bpe.encode(with_clashes(corpus(spark, rows), "token_ids", "decoded"), codec), codec)
     assert keeps_clashes(result)
     assert rows_of(result.select("doc_id", "decoded")) == rows_of([(doc_id, text or "") for doc_id, text in rows])
+    checked = bpe.encode_checked(result, codec)
+    assert rows_of(checked.select("token_ids", "round_trips")) == [
+        (ids, True) for (ids,) in rows_of(result.select("token_ids"))
+    ]
