@@ -41,10 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token_ids, n_tokens and round_trips, which says that the ids decode to the text again."""
-    tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output="round_trips")
-    round_trips = F.col("round_trips") == F.coalesce("text", F.lit(""))
-    return decoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": round_trips})
+    return bpe.encode_checked(docs, default_tokenizer())
 
 
 STAGES = [
