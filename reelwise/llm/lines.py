@@ -90,8 +90,9 @@ def remove_repeated_lines(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
+    # The lists take twenty times their stored size in memory, so that size is no ground for broadcasting them.
     return unkeyed(
-        rows.join(deletions, KEY, "left"),
+        rows.join(deletions.hint("merge"), KEY, "left"),
         text=F.when(F.isnull("deleted"), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining)),
         n_lines_removed=F.coalesce(F.array_size("deleted"), F.lit(0)).cast("bigint"),
         removed_runs=F.coalesce("runs", F.array()),
