@@ -107,7 +107,9 @@ def remove_repeated_passages(
     found = _occurrences(excerpts, _confirmed_phrases(excerpts, window), sharding)
     spans = store(found.groupBy(KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
     clean = F.arrow_udf(kernel.without_spans, _CLEANED)
-    cleaned = rows.join(spans, KEY, "left").select("row", clean("text", "spans.start", "spans.stop").alias("cleaned"))
+    # The stored size of these lists says little about their size in memory, so they are never broadcast.
+    marked = rows.join(spans.hint("merge"), KEY, "left")
+    cleaned = marked.select("row", clean("text", "spans.start", "spans.stop").alias("cleaned"))
     result = F.col("cleaned")
     return unkeyed(
         cleaned, text=result.text, n_words=result.n_words, n_removed=result.n_removed, removed_spans=result.spans
