@@ -18,13 +18,13 @@ _N_PILOTS = 512
 class DenseBlock:
     """One block of target vectors, given as rows of id and vector, held longest first."""
 
-    def __init__(self, targets: pa.RecordBatch, k: int, decimals: int | None = None):
+    def __init__(self, targets: pa.RecordBatch, k: int, decimals: int | None = None, max_cosine: float = 1.0):
         vectors = to_matrix(targets["vector"])
         norms = np.linalg.norm(vectors, axis=1)
         longest_first = np.argsort(-norms)
         self.ids, self.norms = targets["id"].to_numpy()[longest_first], norms[longest_first]
         self.vectors, self.by_id = vectors[longest_first], np.argsort(self.ids)
-        self.k, self.decimals = min(k, len(targets)), decimals
+        self.k, self.decimals, self.max_cosine = min(k, len(targets)), decimals, max_cosine
 
     def _floors(self, dots: np.ndarray) -> np.ndarray:
         """The dot product that a target must reach to tie with each row's k-th best."""
@@ -41,10 +41,11 @@ class DenseBlock:
         return products
 
     def _reach(self, vectors: np.ndarray, barred: pa.ListArray | None) -> np.ndarray:
-        """How many of the longest targets each query has to meet, as a product never exceeds both lengths'."""
+        """How many of the longest targets each query has to meet, if no cosine exceeds ``max_cosine``."""
         floors = self._floors(self._products(vectors, max(_N_PILOTS, self.k), barred))
         norms = np.maximum(np.linalg.norm(vectors, axis=1), BOUND_SLACK)
-        return np.searchsorted(-self.norms * (1 + BOUND_SLACK), -floors / norms, side="right")
+        reach = np.searchsorted(-self.norms * (self.max_cosine + BOUND_SLACK), -floors / norms, side="right")
+        return np.maximum(reach, self.k)
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query's ``k`` targets with the highest dot product, apart from those it lists as ``barred``."""

@@ -22,7 +22,7 @@ from reelwise.kernels.dense import BOUND_SLACK, LIST_SCHEMA, DenseBlock, cells_i
 from reelwise.operators import tiles
 from reelwise.operators.frames import as_lookup, hash_sample
 from reelwise.operators.ranking import in_rank_order, number_rows, top_k
-from reelwise.scratch import materialize, materialize_counted, materialize_measured
+from reelwise.scratch import materialize, materialize_counted
 
 # One summary row per cell is collected and shipped with the tasks, so the number of cells is fixed.
 MAX_CELLS = 2047
@@ -78,15 +78,21 @@ def _with_floor(queries: DataFrame, lists: DataFrame, k: int, default: float) ->
 
 
 def top_products(
-    queries: DataFrame, targets: DataFrame, k: int, barred: DataFrame | None = None, block_rows: int = tiles.BLOCK_ROWS
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    barred: DataFrame | None = None,
+    block_rows: int = tiles.BLOCK_ROWS,
+    max_cosine: float = 1.0,
 ) -> DataFrame:
     """Lists of each query's ``k`` highest dot products, leaving out the ``barred`` (id, other_id) pairs.
 
     Of identical targets only the lowest ids can be listed, so the others are set aside. The rest are banded by
     length. A product never exceeds that of the two lengths, so after the longest band a query goes on only
-    through the bands that could still beat its k-th score (Teflioudi et al., 2015).
+    through the bands that could still beat its k-th score (Teflioudi et al., 2015). A ``max_cosine`` below 1
+    makes it stop sooner, and may miss a short target that points just its way.
     """
-    build_index = partial(DenseBlock, k=k)
+    build_index = partial(DenseBlock, k=k, max_cosine=max_cosine)
     most_barred = 0 if barred is None else barred.groupBy("id").count().agg(F.max("count")).first()[0] or 0
     targets, n_targets = materialize_counted(top_k(targets, ["vector"], ["id"], k + most_barred).drop("rank"))
     if n_targets <= block_rows:
@@ -97,7 +103,8 @@ def top_products(
     banded = materialize(by_length.withColumn("cell", F.floor((F.col("place") - 1) / band_rows)))
     ceilings = F.lit([row[1] for row in sorted(banded.groupBy("cell").agg(F.max("norm")).collect())])
     first = materialize(_score_cells(queries.withColumn("cell", F.lit(0)), banded, build_index, block_rows, barred))
-    n_bands = F.size(F.filter(ceilings, lambda ceiling: ceiling * F.col("norm") * (1 + BOUND_SLACK) >= F.col("floor")))
+    reach = F.col("norm") * (max_cosine + BOUND_SLACK)
+    n_bands = F.size(F.filter(ceilings, lambda ceiling: ceiling * reach >= F.col("floor")))
     onward = (
         _with_floor(queries.withColumn("norm", _norm()), first, k, -math.inf)
         .withColumn("n_bands", n_bands)
@@ -110,24 +117,20 @@ def top_products(
 def approximate_top_products(
     queries: DataFrame, targets: DataFrame, k: int, min_recall: float, n_probes: int = N_PROBES
 ) -> DataFrame:
-    """Nearly ``top_products``, with true scores, by scoring only a pool of likely targets.
+    """Nearly ``top_products``, with true scores. Each query goes down the targets by length and stops early.
 
-    Few targets are ever in a top list. Probe queries are answered exactly, and whatever they return is the
-    pool. The share of their places held by a target that only one probe wanted estimates what other
-    queries will miss (Good, 1953); probes are added until that leaves ``min_recall``.
+    It stops where a target would need an unusually high cosine to make its list. That cosine is the only thing
+    learned from the about ``n_probes`` queries answered exactly: it keeps ``min_recall`` of their places. No
+    target is ruled out for all queries.
     """
-    n_queries = queries.count()
-    while n_probes < n_queries:
-        probed = unpack(top_products(hash_sample(queries, "id", n_probes / n_queries), targets, k))
-        wanted, measured = materialize_measured(
-            probed.groupBy(F.col("other_id").alias("id")).count(),
-            missed=F.coalesce(F.count_if(F.col("count") == 1) / F.sum("count"), F.lit(1.0)),
-        )
-        log.info("%d probes give an estimated recall of %.3f", n_probes, 1 - measured["missed"])
-        if 1 - measured["missed"] >= min_recall:
-            return top_products(queries, targets.join(wanted, "id", "left_semi"), k)
-        n_probes *= 4
-    return top_products(queries, targets, k)
+    probes = materialize(hash_sample(queries, "id", n_probes / max(queries.count(), 1)))
+    lists = top_products(probes, targets, k).join(probes.select("id", _norm().alias("norm")), "id")
+    places = lists.select("norm", F.array_min("scores").alias("floor"), F.explode("other_ids").alias("id"))
+    needed = F.try_divide("floor", F.col("norm") * _norm())
+    learned = places.join(targets, "id").agg(F.percentile(needed, F.lit(min_recall))).first()[0]
+    max_cosine = learned if learned and learned > 0 else 1.0
+    log.info("Queries stop where a target would need a cosine above %.3f", max_cosine)
+    return top_products(queries, targets, k, max_cosine=max_cosine)
 
 
 def top_cosines(

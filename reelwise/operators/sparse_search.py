@@ -21,7 +21,7 @@ from reelwise.functions.text import fingerprint
 from reelwise.kernels.sparse import COMPARED_DECIMALS, HIGHER_IDS, OTHER_IDS, Measure, SidedBlock, SparseBlock
 from reelwise.operators import tiles
 from reelwise.operators.frames import as_lookup, hash_sample
-from reelwise.operators.ranking import top_k
+from reelwise.operators.ranking import first_per_key, running_offset, top_k
 from reelwise.scratch import materialize, materialize_counted, materialize_measured
 
 # What one task, and one row, may have to hold.
@@ -29,13 +29,16 @@ BLOCK_ENTRIES = 4_000_000
 MAX_PACKED_TERMS = 500_000
 ROW_MEMBERS = 1024
 
-# The approximate search: targets per shard of term lists, the longest query that it answers itself, how many
+# The approximate search: targets per shard of term lists, how many of its terms a query probes, how many
 # queries it checks against exact answers, and the deepest lists that it starts with.
 SHARD_ROWS = 1024
 MAX_PROBED_TERMS = 128
 N_AUDITED = 1000
 MAX_FIRST_DEPTH = 1000
 
+# Bounds are loosened by this much, which covers floating-point error and the rounding of scores.
+_SLACK = 1e-4
+
 log = logging.getLogger(__name__)
 
 
@@ -57,42 +60,116 @@ def _entries() -> Column:
     return F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
 
 
+def _length() -> Column:
+    return F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
+
+
+def _heaviest_first() -> Column:
+    return F.sort_array(F.arrays_zip("weights", "terms"), asc=False)
+
+
+def _scored(measure: Measure, dot: Column | str, size: Column | str, other_size: Column | str) -> Column:
+    @F.arrow_udf("double")
+    def score(dots: pa.Array, sizes: pa.Array, other_sizes: pa.Array) -> pa.Array:
+        return pa.array(measure.score(dots.to_numpy(), sizes.to_numpy(), other_sizes.to_numpy()))
+
+    return score(dot, size, other_size)
+
+
+class _Blocks:
+    """Targets cut into blocks by length and heaviest term, with each block's greatest weight for each of its terms."""
+
+    def __init__(self, targets: DataFrame, block_rows: int):
+        order = ["band", "main_term", F.desc("main_weight"), "id"]
+        main = _heaviest_first()[0]
+        keys = {"band": F.round(F.log2(_length()) * 4), "main_term": main["terms"], "main_weight": main["weights"]}
+        # Every target takes up at least a row's share of a block, so blocks are bounded in both rows and entries.
+        room = F.greatest(F.col("size") * block_rows, F.lit(BLOCK_ENTRIES))
+        placed = running_offset(targets.withColumns(keys), [], order, room)
+        block = F.floor(F.col("offset") / (BLOCK_ENTRIES * block_rows)).alias("block")
+        self.targets = materialize(placed.select(*targets.columns, block))
+        entries = self.targets.select("block", "size", _length().alias("length"), _entries())
+        self._directory = materialize(
+            entries.groupBy("term", "block").agg(
+                F.max("weight").alias("top"), F.max("length").alias("longest"), F.min("size").alias("smallest")
+            )
+        )
+
+    def homes(self, queries: DataFrame) -> DataFrame:
+        """Each query with the block in which its heaviest term weighs most, if any block has that term."""
+        best = first_per_key(self._directory, ["term"], [F.desc("top"), "block"]).select("term", "block")
+        return queries.withColumn("term", _heaviest_first()[0]["terms"]).join(as_lookup(best), "term").drop("term")
+
+    def in_reach(self, queries: DataFrame, measure: Measure) -> DataFrame:
+        """Each query with every block but its ``home`` that could hold a match of at least its ``floor``.
+
+        A block is considered only if one of the query's terms weighs enough there. The dot product is then bounded
+        by the block's greatest weights and by the lengths, and the score by that and the block's smallest size.
+        """
+        total = F.aggregate("weights", F.lit(0.0), operator.add).alias("total")
+        entries = queries.select("id", "size", "floor", "home", total, _entries())
+        enough = F.col("top") * F.col("total") + _SLACK >= F.greatest("floor", F.lit(measure.hopeless_dot))
+        is_new = ~F.col("block").eqNullSafe(F.col("home"))
+        hopeful = entries.join(self._directory, "term").where(enough & is_new).select("id", "block").distinct()
+        weight = F.col("weight")
+        shared = entries.join(hopeful, "id").join(self._directory, ["term", "block"])
+        routed = shared.groupBy("id", "size", "floor", "block").agg(
+            F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"),
+            F.least(F.sum(weight * F.col("top")), F.sqrt(F.sum(weight * weight)) * F.max("longest")).alias("dot"),
+            F.min("smallest").alias("smallest"),
+        )
+        ceiling = _scored(measure, F.col("dot") + _SLACK, "size", F.greatest("smallest", "dot"))
+        routed = routed.where((ceiling > 0) & (ceiling >= F.col("floor")))
+        return routed.select(
+            "id", "size", "block", "entries.term", "entries.weight"
+        ).toDF("id", "size", "block", "terms", "weights")
+
+
 def _search_blocks(
     queries: DataFrame,
     targets: DataFrame,
     measure: Measure,
     block_type: Callable,
-    merge: Callable[[DataFrame], DataFrame],
     block_rows: int,
+    k: int | None = None,
+    sided: bool = False,
 ) -> DataFrame:
-    """Search all blocks of the targets, and ``merge`` their matches if there are several.
+    """Find all matches, or the best ``k`` per query or per query and side, skipping only blocks that can't hold one.
 
-    A query is sent only to the blocks that hold enough of its terms for a match, and only with those terms.
-    A common term thus costs one shuffled entry per block, not one per target.
+    A first pass over each query's most promising block learns the score to beat. The second goes to the blocks that
+    the bounds can't rule out, and takes along only the terms that they have.
     """
-    build_index = partial(block_type, measure=measure)
+    build_index = partial(block_type, measure=measure, k=k)
     n_targets, n_entries = targets.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    n_blocks = math.ceil(max(n_targets / block_rows, n_entries / BLOCK_ENTRIES))
-    if n_blocks <= 1:
+    if n_targets <= block_rows and n_entries <= BLOCK_ENTRIES:
         return tiles.score_evenly(queries, targets, build_index, n_targets if queries is targets else queries.count())
-    blocked = targets.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    directory = blocked.select(F.explode("terms").alias("term"), "block").distinct()
-    routed = _packed_by(queries.select("id", "size", _entries()).join(directory, "term"), "id", "size", "block")
-    best_dot = F.aggregate("weights", F.lit(0.0), operator.add)
-    return merge(tiles.score_routed(routed.where(best_dot > measure.hopeless_dot), blocked, build_index))
+    blocks = _Blocks(targets, block_rows)
+    if k is None:
+        unbounded = queries.withColumns({"floor": F.lit(0.0), "home": F.lit(None).cast("bigint")})
+        return tiles.score_routed(blocks.in_reach(unbounded, measure), blocks.targets, build_index)
+    homes = materialize(blocks.homes(queries))
+    first = materialize(tiles.score_routed(homes, blocks.targets, build_index))
+    floor = F.when(F.count("*") == 1 + sided, F.min("score")).alias("floor")
+    bounded = (
+        queries.join(first.where(F.col("rank") == k).groupBy("id").agg(floor), "id", "left")
+        .join(homes.select("id", F.col("block").alias("home")), "id", "left")
+        .fillna({"floor": 0.0})
+    )
+    matches = first.unionByName(tiles.score_routed(blocks.in_reach(bounded, measure), blocks.targets, build_index))
+    return _best(matches.withColumn("side", F.lit(sided) & (F.col("other_id") > F.col("id"))), k, "side").drop("side")
 
 
 def nearest(
     queries: DataFrame, targets: DataFrame, k: int, measure: Measure, block_rows: int = tiles.BLOCK_ROWS
 ) -> DataFrame:
     """Each query's best ``k`` targets, exactly. Both sides are read more than once."""
-    return _search_blocks(queries, targets, measure, partial(SparseBlock, k=k), partial(_best, k=k), block_rows)
+    return _search_blocks(queries, targets, measure, SparseBlock, block_rows, k)
 
 
 def all_pairs(vectors: DataFrame, measure: Measure, both_ways: bool, block_rows: int = tiles.BLOCK_ROWS) -> DataFrame:
     """Every pair of different materialized vectors that the measure admits: both ways, or lower id first."""
-    block_type = partial(SparseBlock, k=None, among=OTHER_IDS if both_ways else HIGHER_IDS)
-    return _search_blocks(vectors, vectors, measure, block_type, lambda matches: matches, block_rows)
+    block_type = partial(SparseBlock, among=OTHER_IDS if both_ways else HIGHER_IDS)
+    return _search_blocks(vectors, vectors, measure, block_type, block_rows)
 
 
 def nearest_on_each_side(
@@ -111,22 +188,18 @@ def nearest_on_each_side(
         .agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("members"))
         .drop("row")
     )
-
-    def merge(matches: DataFrame) -> DataFrame:
-        return _best(matches.withColumn("side", F.col("other_id") > F.col("id")), k, "side").drop("side")
-
-    return _search_blocks(keyed.drop("group"), targets, measure, partial(SidedBlock, k=k), merge, block_rows)
+    return _search_blocks(keyed.drop("group"), targets, measure, SidedBlock, block_rows, k, sided=True)
 
 
 def _probe_champions(queries: DataFrame, targets: DataFrame, k: int, measure: Measure, depth: int) -> DataFrame:
-    """Score each query against the ``depth`` targets in which each of its terms weighs most."""
-    length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
-    entries = targets.withColumn("length", length).select("id", "length", _entries())
+    """Score each query against the ``depth`` targets in which each of its heaviest terms weighs most."""
+    entries = targets.withColumn("length", _length()).select("id", "length", _entries())
     strongest = [(F.col("weight") / F.col("length")).desc(), F.asc("id")]
     champions, n_champions = materialize_counted(top_k(entries, ["term"], strongest, depth).select("id", "term"))
     n_shards = F.lit(max(1, math.ceil(n_champions / max(SHARD_ROWS, depth))))
     sharded = champions.select("id", F.pmod(F.xxhash64("term"), n_shards).alias("block")).distinct().join(targets, "id")
-    shards = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.xxhash64(term), n_shards)))
+    probed = F.slice(_heaviest_first()["terms"], 1, MAX_PROBED_TERMS)
+    shards = F.array_distinct(F.transform(probed, lambda term: F.pmod(F.xxhash64(term), n_shards)))
     build_index = partial(SparseBlock, measure=measure, k=k)
     matches = tiles.score_routed(queries.withColumn("block", F.explode(shards)), sharded, build_index)
     # A query has at most k matches per probed term, so all of them may meet in one task.
@@ -148,33 +221,27 @@ def approximate(
 ) -> DataFrame:
     """Nearly each query's best ``k`` targets, with true scores, in work that grows far slower than the pairs.
 
-    Each term keeps a list of its ``depth`` strongest targets, and a query meets only the lists of its own
-    terms. Some queries are also answered exactly, and the lists are deepened until these show ``min_recall``;
-    if no depth does, the whole search is exact. Queries with very many terms are always answered exactly.
+    Each term keeps a list of its ``depth`` strongest targets, and a query meets only the lists of its heaviest
+    terms. The lists are deepened until a sample of queries shows ``min_recall`` against exact answers. If lists
+    of a whole block don't get there, a warning says so; the search never turns into the exact one.
     """
     n_targets = targets.count()
     depth = depth or min(max(4 * k, 2 * math.isqrt(n_targets)), MAX_FIRST_DEPTH)
-    is_long = F.col("size") > MAX_PROBED_TERMS
-    short, long = queries.where(~is_long), queries.where(is_long)
-    audited = hash_sample(short, "id", N_AUDITED / max(short.count(), 1))
-    answered = materialize(nearest(audited.unionByName(long), targets, k, measure))
-    while depth <= tiles.BLOCK_ROWS:
-        found = materialize(_probe_champions(short, targets, k, measure, depth))
-        measured = recall(found, answered.join(long, "id", "left_anti"))
+    truth = materialize(nearest(hash_sample(queries, "id", N_AUDITED / max(queries.count(), 1)), targets, k, measure))
+    while True:
+        found = materialize(_probe_champions(queries, targets, k, measure, depth))
+        measured = recall(found, truth)
         log.info("Lists of %d targets per term give a recall of %.3f", depth, measured)
-        if measured >= min_recall or depth >= n_targets:
-            return found.unionByName(answered.join(long, "id", "left_semi"))
-        depth *= 4
-    return nearest(queries, targets, k, measure)
+        if measured >= min_recall:
+            return found
+        if depth >= min(n_targets, tiles.BLOCK_ROWS):
+            log.warning("The deepest lists give a recall of only %.3f; consider the exact search", measured)
+            return found
+        depth = min(4 * depth, tiles.BLOCK_ROWS)
 
 
 def _oversized_matches(members: DataFrame, sizes: DataFrame, measure: Measure, max_terms: int) -> DataFrame:
     """All admitted pairs, both ways, that involve a set too large for one row, counted by an ordinary join."""
-
-    @F.arrow_udf("double")
-    def score(shared: pa.Array, size: pa.Array, other_size: pa.Array) -> pa.Array:
-        return pa.array(measure.score(shared.to_numpy(), size.to_numpy(), other_size.to_numpy()))
-
     other_sizes = sizes.select(F.col("id").alias("other_id"), F.col("size").alias("other_size"))
     pairs = materialize(
         members.join(sizes.where(F.col("size") > max_terms), "id")
@@ -183,7 +250,7 @@ def _oversized_matches(members: DataFrame, sizes: DataFrame, measure: Measure, m
         .groupBy("id", "size", "other_id")
         .agg(F.count("*").cast("double").alias("dot"))
         .join(other_sizes, "other_id")
-        .withColumn("score", score("dot", "size", "other_size"))
+        .withColumn("score", _scored(measure, "dot", "size", "other_size"))
     ).where(F.col("score") > 0)
     mirrored = pairs.where(F.col("other_size") <= max_terms).select(
         F.col("other_id").alias("id"), F.col("id").alias("other_id"), "dot", "score"

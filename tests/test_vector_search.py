@@ -68,6 +68,36 @@ def test_all_pairs_are_found_once_across_blocks(packed, cosines):
     assert_same_rows(found.select("id", "other_id", "score"), [(a, b, s) for (a, b), s in cosines.items() if a < b])
 
 
+def test_most_blocks_are_skipped_although_all_share_a_term(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    matrix = np.zeros((400, 21))
+    matrix[:, 20], matrix[range(400), np.arange(400) % 20] = draw.uniform(0.4, 0.8, 400), 1
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    entries = [(n, term, float(weight)) for (n, term), weight in np.ndenumerate(matrix) if weight]
+    vectors = materialize(sparse_search.pack(frame(spark, entries, "id bigint, term int, weight double")))
+    routed, score_routed = [], tiles.score_routed
+    monkeypatch.setattr(
+        tiles, "score_routed", lambda asked, *rest: routed.append(asked.count()) or score_routed(asked, *rest)
+    )
+    found = sparse_search.nearest(vectors, vectors, 5, cosine_above(0.1, 6), block_rows=30)
+    scores = {pair: round(float(score), 6) for pair, score in np.ndenumerate(matrix @ matrix.T)}
+    assert min(scores.values()) > 0.1 and sum(routed) < 0.2 * 400 * 14
+    assert_same_rows(found.select(RANKED), best(scores, 5))
+
+
+def test_size_bounds_lose_no_set_across_blocks(spark):
+    draw = random.Random(6)
+    sets = {n: set(draw.sample(range(40), draw.choice([1, 2, 3, 8, 20]))) for n in range(80)}
+    overlaps = {(a, b): len(x & y) / len(x | y) for a, x in sets.items() for b, y in sets.items()}
+    entries = [(n, term, 1.0) for n, terms in sets.items() for term in terms]
+    vectors = materialize(sparse_search.pack(frame(spark, entries, "id bigint, term int, weight double")))
+    found = sparse_search.nearest(vectors, vectors, 4, jaccard_above(0.15, 4), block_rows=9)
+    assert_same_rows(
+        found.select(RANKED),
+        best({pair: math.floor(s * 1e4 + 0.5) / 1e4 for pair, s in overlaps.items() if s > 0.15}, 4),
+    )
+
+
 def test_approximate_search_deepens_until_it_reaches_the_recall(packed):
     measure = cosine_above(0.1, 6)
     found = sparse_search.approximate(packed, packed, 5, measure, min_recall=0.99, depth=1)
@@ -118,11 +148,11 @@ def test_cosine_neighbours_survive_pruning_by_cell(spark, block_rows, above):
     assert_same_rows(found.select(RANKED), best({pair: s for pair, s in scores.items() if s > above}, 5))
 
 
-def test_pool_of_targets_grows_until_it_reaches_the_recall(spark):
+def test_stopping_early_keeps_the_recall(spark):
     draw = np.random.default_rng(5)
     queries, targets = draw.exponential(size=(1500, 6)), draw.exponential(size=(3000, 6))
     products = queries @ targets.T
-    found = dense_search.approximate_top_products(dense(spark, queries), dense(spark, targets), 10, 0.97, n_probes=2)
+    found = dense_search.approximate_top_products(dense(spark, queries), dense(spark, targets), 10, 0.97, n_probes=50)
     rows, tenth = rows_of(dense_search.unpack(found)), np.sort(products)[:, -10]
     assert len(rows) == 15_000
     assert all(math.isclose(score, products[a, b]) for a, _, b, score in rows)
