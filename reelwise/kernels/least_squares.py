@@ -53,7 +53,7 @@ def _normal_equations(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -
     return sums
 
 
-def fit_block(block: pa.Table, fixed: pa.Table, reg_param: float, spread_ids: list[int]) -> pa.Table:
+def fit_block(block: pa.Table, fixed: pa.Table, reg_param: float) -> pa.Table:
     """Fit the ids of one block of ratings: id, n_ratings, factors, equations.
 
     An id whose ratings are spread over several blocks gets its share of the equations instead of factors.
@@ -74,7 +74,7 @@ def fit_block(block: pa.Table, fixed: pa.Table, reg_param: float, spread_ids: li
         ratings, vectors = ratings.filter(places.is_valid()), to_matrix(fixed["factors"].combine_chunks())
         rows = np.column_stack([vectors[places.drop_null().to_numpy()], ratings.field("rating").to_numpy()])
         ids, starts, sizes = np.unique(ratings.field("id").to_numpy(), return_index=True, return_counts=True)
-        is_spread = np.isin(ids, spread_ids)
+        is_spread = np.isin(ids, pc.list_flatten(block["spread"]).to_numpy())
         for chunk in np.array_split(np.flatnonzero(~is_spread), math.ceil(len(ids) / _SOLVED_AT_ONCE)):
             factors = solve_non_negative(_normal_equations(rows, starts[chunk], sizes[chunk]), reg_param * sizes[chunk])
             results.append(pa.table({"id": ids[chunk], "n_ratings": sizes[chunk], "factors": to_lists(factors)}))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelwise.kernels.least_squares import fit_block, fit_shares
 from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
-from reelwise.scratch import materialize
+from reelwise.scratch import materialize, materialize_counted
 from reelwise.session import task_count
 
 MIN_BLOCK_RATINGS = 20_000
@@ -32,11 +32,15 @@ class SideFitter:
         rows = ratings.select(F.col(own).alias("id"), F.col(other).alias("other_id"), "rating")
         n_ratings = rows.count()
         self._n_blocks = task_count(rows.sparkSession, n_ratings, MIN_BLOCK_RATINGS, max_block_ratings)
-        heavy = rows.groupBy("id").count().where(F.col("count") > n_ratings / self._n_blocks)
-        self._spread_ids = [row.id for row in heavy.collect()] if self._n_blocks > 1 else []
-        placed_by = F.when(F.col("id").isin(self._spread_ids), F.col("other_id")).otherwise(F.col("id"))
-        blocked = self._by_block(rows.withColumn("block", F.pmod(F.hash(placed_by), F.lit(self._n_blocks))))
-        self._blocks = materialize(blocked.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("ratings")))
+        marked, self._n_spread = rows.withColumn("spread_id", F.lit(None).cast("bigint")), 0
+        if self._n_blocks > 1:
+            heavy = rows.groupBy("id").count().where(F.col("count") > n_ratings / self._n_blocks)
+            heavy, self._n_spread = materialize_counted(heavy.select("id", F.col("id").alias("spread_id")))
+            marked = rows.join(heavy, "id", "left") if self._n_spread else marked
+        placed_by = F.when(F.isnotnull("spread_id"), F.col("other_id")).otherwise(F.col("id"))
+        blocked = self._by_block(marked.withColumn("block", F.pmod(F.hash(placed_by), F.lit(self._n_blocks))))
+        in_order = F.sort_array(F.collect_list(F.struct(*rows.columns)))
+        self._blocks = materialize(blocked.agg(in_order.alias("ratings"), F.collect_set("spread_id").alias("spread")))
         needs = self._blocks.select("block", F.array_distinct("ratings.other_id"))
         self._needs = materialize(needs.toDF("block", "ids"))
 
@@ -45,18 +49,17 @@ class SideFitter:
 
     def fit(self, fixed: DataFrame, reg_param: float) -> DataFrame:
         """The best non-negative factors, materialized. Ratings whose other id has none in ``fixed`` are ignored."""
-        spread_ids = self._spread_ids
         needed = self._needs.select("block", F.explode("ids").alias("id")).join(fixed.select("id", "factors"), "id")
         fitted = materialize(
             self._by_block(self._blocks)
             .cogroup(self._by_block(needed))
             .applyInArrow(
-                lambda block, factors: fit_block(block, factors, reg_param, spread_ids),
+                lambda block, factors: fit_block(block, factors, reg_param),
                 f"{FACTORS_SCHEMA}, equations array<double>",
             )
         )
         solved = fitted.where(F.col("equations").isNull()).drop("equations")
-        if not spread_ids:
+        if not self._n_spread:
             return solved
         shares = fitted.where(F.col("equations").isNotNull()).groupBy("id")
         combined = shares.applyInArrow(lambda rows: fit_shares(rows, reg_param), FACTORS_SCHEMA)
@@ -68,19 +71,19 @@ def fit_users(ratings: DataFrame, movies: DataFrame, reg_param: float) -> DataFr
     return SideFitter(ratings, "user_id", "movie_id").fit(movies, reg_param)
 
 
-def _seeded_users(ratings: DataFrame, params: AlsParams) -> DataFrame:
-    """A random vector of about unit length per user, which depends only on the seed and the id."""
+def seeded(ratings: DataFrame, key: str, params: AlsParams) -> DataFrame:
+    """A random vector of about unit length per ``key`` of the ratings, which depends only on the seed and the id."""
     scale = (3 / params.n_factors) ** 0.5 / 2**32
     draws = (F.hash("id", F.lit(params.seed), F.lit(place)).cast("double") + 2**31 for place in range(params.n_factors))
-    users = ratings.select(F.col("user_id").alias("id")).distinct()
-    return users.withColumn("factors", F.array(*(draw * scale for draw in draws)))
+    ids = ratings.select(F.col(key).alias("id")).distinct()
+    return ids.withColumn("factors", F.array(*(draw * scale for draw in draws)))
 
 
 def sweeps(ratings: DataFrame, params: AlsParams, max_block_ratings: int = MAX_BLOCK_RATINGS) -> Iterator[FactorModel]:
     """The model after each sweep of alternating least squares: all movies are refitted, then all users."""
     movie_fitter = SideFitter(ratings, "movie_id", "user_id", max_block_ratings)
     user_fitter = SideFitter(ratings, "user_id", "movie_id", max_block_ratings)
-    users = _seeded_users(ratings, params)
+    users = seeded(ratings, "user_id", params)
     for _ in range(params.n_sweeps):
         movies = movie_fitter.fit(users, params.reg_param)
         users = user_fitter.fit(movies, params.reg_param)

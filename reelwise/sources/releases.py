@@ -27,21 +27,29 @@ class Releases:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[tuple[int, str], bool] | None = None
+
+    def claim(self) -> None:
+        """Act as the only writer from now on: list the folder once, and keep track of it in memory."""
+        if self._known is None:
+            self._known = {attempt: self._is_published(*attempt) for attempt in self._attempts()}
 
     def _attempts(self) -> list[tuple[int, str]]:
+        if self._known is not None:
+            return sorted(self._known)
         names = (_RELEASE_NAME.fullmatch(name) for name in files.names_in(self.spark, self.root))
         return sorted((int(name[1]), f"{self.root}/{name[0]}") for name in names if name)
 
-    def _is_published(self, path: str) -> bool:
-        return files.exists(self.spark, f"{path}/{MARKER}")
+    def _is_published(self, number: int, path: str) -> bool:
+        return files.exists(self.spark, f"{path}/{MARKER}") if self._known is None else self._known[number, path]
 
     def published(self, after: int = -1) -> dict[int, str]:
         """The paths of the finished releases numbered above ``after``, oldest first."""
-        return {number: path for number, path in self._attempts() if number > after and self._is_published(path)}
+        return dict(attempt for attempt in self._attempts() if attempt[0] > after and self._is_published(*attempt))
 
     def latest(self) -> tuple[int, str | None]:
         """Number and path of the newest finished release, or ``(-1, None)``."""
-        finished = (attempt for attempt in reversed(self._attempts()) if self._is_published(attempt[1]))
+        finished = (attempt for attempt in reversed(self._attempts()) if self._is_published(*attempt))
         return next(finished, (-1, None))
 
     def current(self) -> str:
@@ -63,6 +71,8 @@ class Releases:
         path = f"{self.root}/release-{number:08d}-{uuid.uuid4().hex[:12]}"
         yield path
         files.write_text(self.spark, f"{path}/{MARKER}")
+        if self._known is not None:
+            self._known[number, path] = True
 
 
 class Table(Releases):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import documents, ingest
-from reelwise.operators.frames import restrict
 from reelwise.scratch import materialize
 from reelwise.session import concurrently
 from reelwise.sources.schemas import DELIVERIES
@@ -47,7 +46,7 @@ def stream_movie_documents(spark: SparkSession, data_dir: str, output_dir: str |
     table = job.upsert_table("documents", DOCUMENTS_SCHEMA, ["movie_id"])
 
     def apply_batch(tags: DataFrame, version: int) -> None:
-        earlier = counts.read(version - 1, lambda rows: restrict(rows, tags, "movie_id"))
+        earlier = counts.look_up(tags, version - 1)
         totals = materialize(
             tags.withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
             .unionByName(earlier, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import Order
 from reelwise.plans.context import Job
+from reelwise.scratch import materialize_counted
 from reelwise.session import is_local, task_slots
 from reelwise.sources import files, schemas
-from reelwise.sources.releases import Releases
 from reelwise.streaming.sinks import AppendTable, UpsertTable
 
 INTERVAL_SETTING = "spark.reelwise.streamInterval"
@@ -58,7 +59,8 @@ class StreamJob(Job):
         """An input table as a stream that takes several batches to catch up.
 
         A folder ``<name>.parquet`` is followed as files land in it. Any other table is replayed from a copy
-        that is cut into files once, so that a restart finds the same ones.
+        that is cut into files, so that a restart finds the same ones. Each run first adds to that copy the rows
+        that the table has gained. As with any stream, rows that it has lost are not taken back.
         """
         folder = f"{self.data_dir}/{name}.parquet"
         if not files.is_folder(self.spark, folder):
@@ -70,13 +72,14 @@ class StreamJob(Job):
         return self.spark.readStream.schema(schemas.TABLES[name]).load(folder, "parquet", maxFilesPerTrigger=per_batch)
 
     def _replay_folder(self, name: str) -> str:
-        copies = Releases(self.spark, self.path(f"replay/{name}"))
-        if copies.latest()[1] is None:
-            rows = self.read(name)
-            with copies.publish() as path:
-                n_files = CATCH_UP_BATCHES * max(1, len(rows.inputFiles()))
-                rows.repartition(n_files, F.xxhash64(*rows.columns)).write.parquet(path)
-        return copies.current()
+        folder, rows = self.path(f"replay/{name}"), self.read(name)
+        n_files, is_needed = CATCH_UP_BATCHES * max(1, len(rows.inputFiles())), True
+        if files.names_in(self.spark, folder):
+            copied = self.spark.read.schema(rows.schema).parquet(f"{folder}/*")
+            rows, is_needed = materialize_counted(rows.exceptAll(copied))
+        if is_needed:
+            rows.repartition(n_files, F.xxhash64(*rows.columns)).write.parquet(f"{folder}/{uuid.uuid4().hex}")
+        return f"{folder}/*"
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each micro-batch and its version, counting from 1, to ``apply_batch``.

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import is_valid_rating, newest_first
 from reelwise.operators import activity, hybrid, ratings
-from reelwise.operators.frames import restrict
 from reelwise.operators.ranking import first_per_key, in_rank_order
 from reelwise.scratch import materialize
 from reelwise.sources import schemas
@@ -39,7 +38,7 @@ def _maintain_per_user(job: StreamJob, table: UpsertTable, derive: Callable[[Dat
 
     def apply_batch(events: DataFrame, version: int) -> None:
         rated.upsert(events, version)
-        table.upsert(derive(rated.read(version, lambda rows: restrict(rows, events, "user_id"))), version)
+        table.upsert(derive(rated.look_up(events, version)), version)
 
     job.run(job.stream("rating_feed").where(is_valid_rating()).select(ratings.COLUMNS), apply_batch)
     return table.read()

@@ -8,29 +8,32 @@ from pyspark.sql import functions as F
 from reelwise.functions.ratings import is_valid_rating, newest_first
 from reelwise.operators import ratings
 from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
-from reelwise.operators.frames import restrict
-from reelwise.operators.refit import SideFitter
+from reelwise.operators.refit import SideFitter, seeded
 from reelwise.operators.training import Trainer
 from reelwise.scratch import materialize
 from reelwise.sources import schemas
 from reelwise.streaming.context import StreamJob
 
-STALE_SHARE = 0.02
+_OTHER_SIDE = {"user": "movie", "movie": "user"}
 
 
 class LiveModel:
     """A versioned factor model and the ratings behind it. Version 0 is a full training; each batch adds one.
 
-    A user or movie is refitted, from all its ratings, once the events since its last fit reach
-    ``stale_share`` of them. New and small ones thus follow every event, while a blockbuster isn't refitted
-    for each one, and the work per event stays bounded.
+    Every user and movie that a batch names is refitted from all its ratings. These are kept once by user and once
+    by movie, so that either side can look up its own.
     """
 
-    def __init__(self, job: StreamJob, params: AlsParams, stale_share: float = STALE_SHARE):
-        self.params, self.stale_share = params, stale_share
-        self.ratings = job.upsert_table("ratings", schemas.TABLES["ratings"], ratings.KEY, newest_first())
+    def __init__(self, job: StreamJob, params: AlsParams):
+        self.params = params
+        self.ratings = {
+            side: job.upsert_table(
+                f"ratings_by_{side}", schemas.TABLES["ratings"], [f"{side}_id", f"{other}_id"], newest_first()
+            )
+            for side, other in _OTHER_SIDE.items()
+        }
         self.factors = job.upsert_table(
-            "factors", f"side string, {FACTORS_SCHEMA}, fitted_version bigint, n_pending bigint", ["side", "id"]
+            "factors", f"side string, {FACTORS_SCHEMA}, fitted_version bigint", ["id", "side"]
         )
 
     def at(self, version: int | None = None) -> FactorModel:
@@ -43,58 +46,45 @@ class LiveModel:
         """Train version 0 on the current ratings, unless that has been done."""
         if self.factors.latest_version() < 0:
             history = materialize(history)
-            self.ratings.upsert(history, 0)
+            self._record(history, 0)
             self.factors.upsert(self._stamped(Trainer(history).fit(self.params).factor_table(), 0), 0)
 
     def apply_batch(self, events: DataFrame, version: int) -> None:
-        """Refit the stale users, then the stale movies, and publish the changed rows as one version."""
-        self.ratings.upsert(events, version)
-        users = self._changes("user", "movie", events, version)
-        movies = self._changes("movie", "user", events, version, other_changes=users)
-        self.factors.upsert(users.unionByName(movies), version)
+        """Refit the batch's users, then its movies, and publish the changed rows as one version."""
+        self._record(events, version)
+        users = self._refit("user", events, version)
+        movies = self._refit("movie", events, version, other_changes=users)
+        self.factors.upsert(self._stamped(FactorModel(self.params, users, movies).factor_table(), version), version)
+
+    def _record(self, events: DataFrame, version: int) -> None:
+        for table in self.ratings.values():
+            table.upsert(events, version)
 
     @staticmethod
     def _stamped(fitted: DataFrame, version: int) -> DataFrame:
-        stamps = {"fitted_version": version, "n_pending": 0}
-        return fitted.withColumns({name: F.lit(value).cast("bigint") for name, value in stamps.items()})
-
-    def _factors_for(self, side: str, rows: DataFrame, version: int) -> DataFrame:
-        """One side's stored factors, for just the ids that ``rows`` name."""
-        ids = rows.select(F.col(f"{side}_id").alias("id"))
-        return self.factors.read(version, lambda stored: restrict(stored.where(F.col("side") == side), ids, "id"))
-
-    def _changes(
-        self, side: str, other: str, events: DataFrame, version: int, other_changes: DataFrame | None = None
-    ) -> DataFrame:
-        """The new rows of one side: fresh factors for its stale ids, a higher ``n_pending`` for the rest."""
-        key = f"{side}_id"
-        counted = events.groupBy(F.col(key).alias("id")).count()
-        touched = counted.join(self._factors_for(side, events, version - 1), "id", "left")
-        pending = F.coalesce("n_pending", F.lit(0)) + F.col("count")
-        touched = materialize(touched.withColumn("n_pending", pending).drop("count"))
-        is_stale = F.col("n_pending") >= self.stale_share * F.coalesce("n_ratings", F.lit(0))
-        stale = touched.where(is_stale).select(F.col("id").alias(key))
-        evidence = materialize(self.ratings.read(version, lambda rows: rows.join(stale, key, "left_semi")))
-        fixed = self._factors_for(other, evidence, version - 1)
+        return fitted.withColumn("fitted_version", F.lit(version).cast("bigint"))
+
+    def _refit(self, side: str, events: DataFrame, version: int, other_changes: DataFrame | None = None) -> DataFrame:
+        """Fresh factors for one side's ids in ``events``. An id of the other side that has none yet is seeded."""
+        other = _OTHER_SIDE[side]
+        evidence = materialize(self.ratings[side].look_up(events, version))
+        starts = seeded(evidence, f"{other}_id", self.params).withColumnRenamed("factors", "start")
+        known = self.factors.look_up(starts, version - 1).where(F.col("side") == other).select("id", "factors")
         if other_changes is not None:
-            fixed = fixed.join(other_changes, "id", "left_anti").unionByName(other_changes)
-        fitted = SideFitter(evidence, key, f"{other}_id").fit(fixed, self.params.reg_param)
-        return self._stamped(fitted.withColumn("side", F.lit(side)), version).unionByName(touched.where(~is_stale))
+            known = known.join(other_changes, "id", "left_anti").unionByName(other_changes.select("id", "factors"))
+        fixed = starts.join(known, "id", "left").select("id", F.coalesce("factors", "start").alias("factors"))
+        return SideFitter(evidence, f"{side}_id", f"{other}_id").fit(fixed, self.params.reg_param)
 
 
 def stream_model_updates(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    params: AlsParams = AlsParams(),
-    stale_share: float = STALE_SHARE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = AlsParams()
 ) -> DataFrame:
     """Follow the feed with user and movie factors, publishing a model version per batch.
 
-    Returns the latest factors, each with the version that fitted it and the events it has had since.
+    Returns the latest factors, each with the version that fitted it. Every valid event is taken into account.
     """
     job = StreamJob("model_updates", spark, data_dir, output_dir)
-    model = LiveModel(job, params, stale_share)
+    model = LiveModel(job, params)
     model.start(job.current_ratings())
     job.run(job.stream("rating_feed").where(is_valid_rating()).select(ratings.COLUMNS), model.apply_batch)
     return model.factors.read()

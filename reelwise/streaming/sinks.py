@@ -6,16 +6,17 @@ release is either there already or was never visible.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import no_rows
+from reelwise.operators.frames import no_rows, restrict
 from reelwise.operators.ranking import Order, first_per_key
 from reelwise.sources.releases import Releases
 
 COMPACT_EVERY = 32
+N_BUCKETS = 4096
 
 
 class AppendTable:
@@ -27,6 +28,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, unless this version has been added before."""
+        self.releases.claim()
         if self.releases.latest()[0] >= version:
             # A stateful stream commits its state only when the batch is computed, repeated or not.
             rows.write.format("noop").mode("append").save()
@@ -49,6 +51,7 @@ class UpsertTable:
 
     A batch thus writes what it changed and not the whole table. The changes are folded into a snapshot
     every ``compact_every`` versions. The winner is the first by ``precedence``, then the latest written.
+    Files are sorted by a bucket of the first key column, so a lookup skips the pages of all other buckets.
     """
 
     def __init__(
@@ -61,19 +64,25 @@ class UpsertTable:
         compact_every: int = COMPACT_EVERY,
     ):
         self._key, self._precedence, self._compact_every = key, precedence, compact_every
-        self._changes = AppendTable(spark, f"{root}/changes", f"{schema}, _version bigint")
+        self._changes = AppendTable(spark, f"{root}/changes", f"{schema}, _version bigint, _bucket int")
         self._snapshots = Releases(spark, f"{root}/snapshots")
 
     def latest_version(self) -> int:
         """The number of the last version written; -1 if there is none."""
         return self._changes.releases.latest()[0]
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._key[0]), F.lit(N_BUCKETS))
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or update ``rows``, unless this version has been written before."""
-        self._changes.append(rows.withColumn("_version", F.lit(version).cast("bigint")), version)
+        stamped = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_bucket": self._bucket()})
+        self._changes.append(stamped.sortWithinPartitions("_bucket"), version)
+        self._snapshots.claim()
         if version - self._snapshots.latest()[0] >= self._compact_every:
             with self._snapshots.publish(version) as path:
-                self._winners(self._stored(version)).write.parquet(path)
+                clustered = self._winners(self._stored(version)).hint("rebalance", "_bucket")
+                clustered.sortWithinPartitions("_bucket").write.parquet(path)
 
     def superseded(self) -> list[str]:
         """What a retention policy may drop, at the price of reading versions before the latest snapshot."""
@@ -90,9 +99,15 @@ class UpsertTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._key, [*self._precedence, F.desc("_version")])
 
-    def read(
-        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The table as of ``version``, by default the latest. ``narrow`` may drop keys before they are resolved."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest."""
         stored = self._stored(self.latest_version() if version is None else version)
-        return self._winners(narrow(stored)).drop("_version")
+        return self._winners(stored).drop("_version", "_bucket")
+
+    def look_up(self, wanted: DataFrame, version: int) -> DataFrame:
+        """The rows, as of ``version``, whose first key column has one of the values that it has in ``wanted``."""
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        # Versions written before there were buckets have none, and are always read.
+        touched = f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets or [-1]))})"
+        stored = restrict(self._stored(version).where(touched), wanted, self._key[0])
+        return self._winners(stored).drop("_version", "_bucket")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.jobs import all_jobs
 from reelwise.operators.factor_model import AlsParams
 from reelwise.sources import files
+from reelwise.sources.releases import Table
 from reelwise.streaming.context import INTERVAL_SETTING, StreamJob
 from reelwise.streaming.feed import stream_rating_upserts
 from reelwise.streaming.model import LiveModel, stream_model_updates
@@ -139,3 +140,33 @@ def test_compaction_keeps_the_winners_and_shortens_reads(spark, tmp_path):
     in_use = table.read().inputFiles()
     assert len(in_use) == len(table.superseded()) == 2
     assert not any(path in file for path in table.superseded() for file in in_use)
+
+
+def test_a_rerun_takes_in_what_a_republished_table_has_gained(spark, awkward_dir, tmp_path):
+    feed = spark.read.parquet(f"{awkward_dir}/rating_feed.parquet")
+    for published in (feed.where("event_id % 2 = 0"), feed):
+        Table(spark, f"{tmp_path}/rating_feed").replace(published)
+        result = stream_rating_upserts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(result, awkward_dir, sql_of(stream_rating_upserts))
+
+
+def test_a_new_user_of_a_new_movie_and_a_much_rated_movie_are_all_refitted(spark, tmp_path):
+    history = [(user, 1, 4.0, 0) for user in range(100)]
+    feed = [(1, 500, 600, 5.0, 1, None), (2, 0, 1, 1.0, 1, None)]
+    data_dir = write_tables(tmp_path, {"ratings": history})
+    write_table(tmp_path / "rating_feed.parquet/0.parquet", "rating_feed", feed)
+    fresh = stream_model_updates(spark, data_dir, params=AlsParams(n_factors=3, n_sweeps=1)).where("fitted_version = 1")
+    factors = {(side, key): vector for side, key, vector in rows_of(fresh.select("side", "id", "factors"))}
+    assert list(factors) == [("movie", 1), ("movie", 600), ("user", 0), ("user", 500)]
+    assert sum(a * b for a, b in zip(factors["user", 500], factors["movie", 600])) == pytest.approx(5, abs=0.3)
+
+
+def test_a_batch_reads_only_its_buckets_and_lists_no_folder(spark, tmp_path, monkeypatch, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(1000), 0)
+    monkeypatch.delattr(files, "names_in")
+    table.upsert(spark.range(7, 8), 1)
+    found = table.look_up(spark.range(7, 8), 1)
+    assert "EqualTo(_bucket," in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found) == [(7,)]
