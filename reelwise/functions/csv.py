@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import column
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^",]++(?:"[^",]*+"[^",]*+)*+)?+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -19,7 +19,7 @@ _NOTATION = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 
 
 def raw_fields(line: Column | str) -> Column:
-    """A line's fields, still in their quotes; null if a quote is unclosed or stands inside a bare field."""
+    """A line's fields, still in their quotes; null if a quote is unclosed. Paired quotes in a bare field are text."""
     line = column(line)
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_RECORD), fields)

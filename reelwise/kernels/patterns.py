@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -16,12 +16,13 @@ class PatternBlock:
     """An Aho-Corasick automaton over rows of pattern, literal (text that any match contains) and regex.
 
     A pattern with a regex is checked with it wherever its literal occurs. Without one, the literal suffices.
+    With a ``limit``, a pattern is retired after that many texts have matched it, and costs nothing from then on.
     """
 
-    def __init__(self, patterns: pa.RecordBatch):
-        self.by_literal = defaultdict(list)
+    def __init__(self, patterns: pa.RecordBatch, limit: int | None = None):
+        self.by_literal, self.limit, self.n_hits = defaultdict(dict), limit, Counter()
         for row in patterns.select(["pattern", "literal", "regex"]).to_pylist():
-            self.by_literal[row["literal"]].append((row["pattern"], row["regex"] and re.compile(row["regex"])))
+            self.by_literal[row["literal"]][row["pattern"]] = row["regex"] and re.compile(row["regex"])
         self.automaton = ahocorasick.Automaton()
         for literal in filter(None, self.by_literal):
             self.automaton.add_word(literal, literal)
@@ -29,8 +30,15 @@ class PatternBlock:
 
     def _patterns_in(self, text: str) -> list[str]:
         literals = {literal for _, literal in self.automaton.iter(text)} if len(self.automaton) else set()
-        candidates = (candidate for literal in literals | {""} for candidate in self.by_literal[literal])
-        return [pattern for pattern, regex in candidates if not regex or regex.match(text)]
+        found = []
+        for literal in literals | {""}:
+            waiting = self.by_literal[literal]
+            for pattern in [pattern for pattern, regex in waiting.items() if not regex or regex.match(text)]:
+                found.append(pattern)
+                self.n_hits[pattern] += 1
+                if self.n_hits[pattern] == self.limit:
+                    del waiting[pattern]
+        return found
 
     def search(self, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The patterns that each ``text`` contains, in one pass over it."""

@@ -144,7 +144,16 @@ def labels(movies: DataFrame, tags: DataFrame, n_genre_labels: int = N_GENRE_LAB
         (F.col("offset") + F.col("copy") * n_words).alias("start"),
         F.posexplode("words").alias("place", "token"),
     )
-    token_no = F.col("start") + F.col("place")
+    return _labelled(tokens, F.col("start") + F.col("place"), n_genre_labels)
+
+
+def served_labels(served_movies: DataFrame, n_genre_labels: int = N_GENRE_LABELS) -> DataFrame:
+    """``labels`` for a catalogue that holds finished documents as ``text_features``."""
+    tokens = served_movies.select("movie_id", F.posexplode(words("text_features")).alias("place", "token"))
+    return _labelled(tokens, F.col("place"), n_genre_labels)
+
+
+def _labelled(tokens: DataFrame, token_no: Column, n_genre_labels: int) -> DataFrame:
     return tokens.select(
         "movie_id",
         token_no.cast("int").alias("token_no"),

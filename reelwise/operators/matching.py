@@ -8,6 +8,7 @@ so a pattern is checked against just the movies that have its rarest gram.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,13 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
     return pieces.select("pattern", "is_literal", F.explode(grams).alias("gram"))
 
 
-def _scan(patterns: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
+def _scan(patterns: DataFrame, texts: DataFrame, n_texts: int, limit: int | None) -> DataFrame:
     by_length = F.transform("literals", lambda piece: F.struct(F.length(piece), piece.alias("piece")))
     regex = F.when(F.size("literals") > 1, wildcard_regex("pattern"))
     block = patterns.select("pattern", F.array_max(by_length)["piece"].alias("literal"), regex.alias("regex"))
-    found = tiles.score_evenly(texts.toDF("id", "text"), block, PatternBlock, n_texts, FOUND_SCHEMA)
+    found = tiles.score_evenly(
+        texts.toDF("id", "text"), block, partial(PatternBlock, limit=limit), n_texts, FOUND_SCHEMA
+    )
     return found.toDF("pattern", "movie_id")
 
 
@@ -60,11 +63,16 @@ def _join_on_grams(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def containing(
-    patterns: DataFrame, texts: DataFrame, wildcards: bool = False, automaton_characters: int = AUTOMATON_CHARACTERS
+    patterns: DataFrame,
+    texts: DataFrame,
+    wildcards: bool = False,
+    automaton_characters: int = AUTOMATON_CHARACTERS,
+    limit: int | None = None,
 ) -> DataFrame:
     """All (pattern, movie_id) for which the movie's ``text`` contains the ``pattern``. Null matches nothing.
 
-    With ``wildcards``, ``%`` in a pattern stands for any run of characters and ``_`` for one.
+    With ``wildcards``, ``%`` in a pattern stands for any run of characters and ``_`` for one. With a ``limit``,
+    each scanning task returns only that many lowest ids per pattern, which include the lowest overall.
     """
     different, measured = materialize_measured(
         patterns.select("pattern").dropna().distinct(), n_characters=F.sum(F.length("pattern"))
@@ -72,7 +80,7 @@ def containing(
     different = different.withColumn("literals", F.split("pattern", "[%_]") if wildcards else F.array("pattern"))
     searched = texts.select("movie_id", "text").dropna()
     if (measured["n_characters"] or 0) <= automaton_characters:
-        return _scan(different, searched, texts.count())
+        return _scan(different, searched, texts.count(), limit)
     return _join_on_grams(different, materialize(searched))
 
 
@@ -105,10 +113,10 @@ class Corpus:
         """The same corpus, built once for many searches."""
         return replace(self, texts=materialize(self.texts))
 
-    def containing(self, patterns: DataFrame, loosely: bool = False) -> DataFrame:
+    def containing(self, patterns: DataFrame, loosely: bool = False, limit: int | None = None) -> DataFrame:
         """All (pattern, movie_id) that match. ``loosely`` folds the texts' case and lets wildcards apply."""
         text = fold_case("text") if loosely else F.col("text")
-        found = containing(patterns, self.texts.withColumn("text", text), loosely)
+        found = containing(patterns, self.texts.withColumn("text", text), loosely, limit=limit)
         if self.long_parts is None:
             return found
         patterns, measured = materialize_measured(

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.text import fold_case
-from reelwise.operators.frames import as_lookup
+from reelwise.functions.text import fold_case, words
+from reelwise.operators.documents import N_GENRE_LABELS
+from reelwise.operators.frames import as_lookup, restrict, union_all
 from reelwise.operators.lookups import similar_movies, with_titles
 from reelwise.operators.matching import Corpus
-from reelwise.operators.ranking import top_k
+from reelwise.operators.ranking import in_rank_order, top_k
+from reelwise.scratch import materialize
 
 # How many movies each kind of search returns.
 N_TITLE_HITS = 10
+N_TITLE_CHOICES = 5
 N_KEYWORD_HITS = 20
 N_COLD_START = 7
 
@@ -24,7 +27,7 @@ def search(requests: DataFrame, corpus: Corpus, k: int) -> DataFrame:
     Returns request_id, rank and movie_id.
     """
     asked = requests.select("request_id", fold_case("search_text").alias("pattern"))
-    hits = top_k(corpus.containing(asked, loosely=True), ["pattern"], ["movie_id"], k)
+    hits = top_k(corpus.containing(asked, loosely=True, limit=k), ["pattern"], ["movie_id"], k)
     return asked.join(as_lookup(hits), "pattern").select("request_id", "rank", "movie_id")
 
 
@@ -41,3 +44,31 @@ def cold_start(
     return picks.join(as_lookup(similar_movies(neighbours, movies, k)), "movie_id").select(
         "request_id", "rank", F.col("movie_id").alias("picked_movie_id"), "similar_movie_id", "title", "similarity"
     )
+
+
+def result_pages(searches: DataFrame, served_movies: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each distinct kind and search_text with its hits, their labels and their nearest movies."""
+
+    def hits_of(kind: str, field: str, k: int) -> DataFrame:
+        asked = searches.where(F.col("kind") == kind).select(
+            F.struct("kind", "search_text").alias("request_id"), "search_text"
+        )
+        return search(asked.distinct(), Corpus.of_field(served_movies, field), k)
+
+    hits = materialize(
+        union_all([hits_of("title", "title", N_TITLE_CHOICES), hits_of("keyword", "text_features", N_KEYWORD_HITS)])
+    )
+    lists = {"similar_ids": "similar_movie_id", "similar_titles": "title", "similarities": "similarity"}
+    nearest = similar_movies(restrict(neighbours, hits, "movie_id"), served_movies, N_COLD_START)
+    nearest = nearest.groupBy("movie_id").agg(*(in_rank_order(value).alias(name) for name, value in lists.items()))
+    labels = words(F.coalesce("text_features", F.lit("")))
+    pages = hits.join(served_movies, "movie_id").join(as_lookup(nearest), "movie_id", "left")
+    return pages.select(
+        "request_id.*",
+        "rank",
+        "movie_id",
+        "title",
+        F.slice(labels, 1, N_GENRE_LABELS).alias("genre_labels"),
+        F.slice(labels, N_GENRE_LABELS + 1, F.size(labels)).alias("tag_labels"),
+        *(F.coalesce(name, F.array()).alias(name) for name in lists),
+    )

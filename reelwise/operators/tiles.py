@@ -2,7 +2,7 @@
 
 Target vectors are cut into *blocks* of bounded size, and each query vector is routed to the blocks that may
 hold a match. A *tile* is one block with a share of its queries. A task holds the block in memory, streams
-the queries past it and emits only the matches that are kept, so candidate pairs are never rows of a shuffle.
+the queries past it in order of id and emits only the matches that are kept, so candidate pairs are never shuffled.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def _score(queries: DataFrame, targets: DataFrame, build_index: Callable, n_task
         copied.unionByName(asking, allowMissingColumns=True)
         .repartitionById(n_tasks, task.cast("int"))
         .drop("block", "share", "n_shares")
-        .sortWithinPartitions("step")
+        .sortWithinPartitions("step", "id")
         .mapInArrow(partial(run_tiles, build_index=build_index), schema)
     )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,20 +49,28 @@ class Job(Warehouse):
         """Every movie's title and document."""
         return documents.movie_documents(*self.catalogue())
 
+    def served_documents(self) -> DataFrame | None:
+        """The catalogue with its finished documents, if it was loaded from an export."""
+        loaded = self.published("movies")
+        movies = self.spark.read.parquet(loaded) if loaded else None
+        return movies if loaded and "text_features" in movies.columns else None
+
     def corpus(self) -> Corpus:
-        """The documents, ready for searching. A catalogue that was loaded from an export brings its own."""
-        if loaded := self.published("movies"):
-            movies = self.spark.read.parquet(loaded)
-            if "text_features" in movies.columns:
-                return Corpus.of_field(movies, "text_features")
+        """The documents, ready for searching."""
+        if (served := self.served_documents()) is not None:
+            return Corpus.of_field(served, "text_features")
         return Corpus.of_documents(*self.catalogue())
 
     def vectors(self) -> DataFrame:
         """Every movie's unit TF-IDF vector."""
         return tfidf.catalogue_vectors(*self.catalogue())
 
-    def requests(self, kind: str) -> DataFrame:
-        """The lookup requests of one kind."""
+    def requests(self, kind: str, texts: Sequence[str] | None = None) -> DataFrame:
+        """The lookup requests of one kind, or else a request for each of the given ``texts``, numbered from 0."""
+        if texts is not None:
+            given = pa.array([texts] if isinstance(texts, str) else texts, pa.string())
+            numbered = pa.table({"request_id": pa.array(range(len(given)), pa.int64()), "search_text": given})
+            return self.spark.createDataFrame(numbered).withColumn("kind", F.lit(kind))
         return self.read("lookup_requests").where(F.col("kind") == kind)
 
     def delivery(self, layout: CsvLayout) -> DataFrame:

@@ -3,7 +3,7 @@
 from reelwise.plans.context_sql import VALID_RATING
 from reelwise.sources.schemas import MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
 
-_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+_FIELD = '("(?:[^"]|"")*"|(?:[^",]+(?:"[^",]*"[^",]*)*)?)'
 _INTEGER = "[+-]?[0-9]+"
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def _export_lines(job: Job, layout: CsvLayout, paths: Mapping[str, str] | None)
     if paths is None:
         return job.read("export_lines").where((F.col("folder") == layout.name) & F.col("file_name").endswith(".csv"))
     if layout.name in paths and csv_files.holds_csv(job.spark, paths[layout.name]):
-        return csv_files.read_lines(job.spark, paths[layout.name])
+        return csv_files.read_lines(job.spark, paths[layout.name], layout)
     return no_rows(job.spark, schemas.TABLES["export_lines"])
 
 
@@ -75,6 +75,19 @@ def _load(job: Job, layout: CsvLayout, lines: DataFrame) -> tuple[int, DataFrame
     )
 
 
+def load_folders(
+    job: Job, layouts: Sequence[CsvLayout], paths: Mapping[str, str] | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace the serving table of each given export folder, and return a line of figures for each."""
+    loads = concurrently(job.spark, lambda layout: _load(job, layout, _export_lines(job, layout, paths)), layouts)
+    if missing := [layout.name for layout, (n_files, _) in zip(layouts, loads) if not n_files]:
+        problem = f"No CSV files for {', '.join(missing)}; the tables being served were kept"
+        log.error(problem)
+        if strict:
+            raise FileNotFoundError(problem)
+    return union_all(report for _, report in loads)
+
+
 def load_serving_tables(
     spark: SparkSession,
     data_dir: str,
@@ -88,12 +101,5 @@ def load_serving_tables(
     of its four folder names to a CSV file or folder. A folder without CSV files keeps its old table and is
     logged as an error; with ``strict`` the job also fails, after loading the others.
     """
-    job = Job(spark, data_dir, output_dir)
     paths = csv_files.export_folders(spark, csv_paths) if isinstance(csv_paths, str) else csv_paths
-    loads = concurrently(spark, lambda layout: _load(job, layout, _export_lines(job, layout, paths)), EXPORTS)
-    if missing := [layout.name for layout, (n_files, _) in zip(EXPORTS, loads) if not n_files]:
-        problem = f"No CSV files for {', '.join(missing)}; the tables being served were kept"
-        log.error(problem)
-        if strict:
-            raise FileNotFoundError(problem)
-    return union_all(report for _, report in loads)
+    return load_folders(Job(spark, data_dir, output_dir), EXPORTS, paths, strict)

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import lookups, search
+from reelwise.operators.frames import no_rows
 from reelwise.operators.matching import Corpus
 from reelwise.plans.context import Job
+from reelwise.plans.exchange import load_folders
+from reelwise.sources.schemas import MOVIES_EXPORT, SIMILARITIES_EXPORT
 
 Ids = Sequence[int] | None
+Texts = Sequence[str] | None
 
 
 def _only(rows: DataFrame, key: str, ids: Ids) -> DataFrame:
@@ -62,31 +66,61 @@ def user_dashboard_profiles(spark: SparkSession, data_dir: str, output_dir: str
     return job.table("user_pages").replace(pages)
 
 
-def search_titles(spark: SparkSession, data_dir: str, k: int = search.N_TITLE_HITS) -> DataFrame:
-    """Answer all title searches in one batch.
+def search_titles(spark: SparkSession, data_dir: str, k: int = search.N_TITLE_HITS, texts: Texts = None) -> DataFrame:
+    """Answer all title searches in one batch, or just the given ``texts``.
 
     Case is ignored, ``%`` stands for any run of characters and ``_`` for one. The lowest ids come first.
     """
     job = Job(spark, data_dir)
     movies = job.read("movies")
-    return search.search_with_titles(job.requests("title"), Corpus.of_field(movies, "title"), movies, k)
+    return search.search_with_titles(job.requests("title", texts), Corpus.of_field(movies, "title"), movies, k)
 
 
-def movies_by_keyword(spark: SparkSession, data_dir: str, k: int = search.N_KEYWORD_HITS) -> DataFrame:
-    """Answer all searches of genres and tags in one batch.
+def movies_by_keyword(
+    spark: SparkSession, data_dir: str, k: int = search.N_KEYWORD_HITS, texts: Texts = None
+) -> DataFrame:
+    """Answer all searches of genres and tags in one batch, or just the given ``texts``.
 
     Matching is as in ``search_titles``, but against each movie's whole document.
     """
     job = Job(spark, data_dir)
-    return search.search_with_titles(job.requests("keyword"), job.corpus(), job.read("movies"), k)
+    return search.search_with_titles(job.requests("keyword", texts), job.corpus(), job.read("movies"), k)
 
 
 def cold_start_recommendations(
-    spark: SparkSession, data_dir: str, k: int = search.N_COLD_START, pick: int = 1
+    spark: SparkSession, data_dir: str, k: int = search.N_COLD_START, pick: int = 1, texts: Texts = None
 ) -> DataFrame:
     """Recommend without any history: resolve each title search to a movie and list its neighbours.
 
     ``pick`` says which of the search's hits is taken. A search without that many gives no rows.
     """
     job = Job(spark, data_dir)
-    return search.cold_start(job.requests("title"), job.read("movies"), job.stored_neighbours(), k, pick)
+    return search.cold_start(job.requests("title", texts), job.read("movies"), job.stored_neighbours(), k, pick)
+
+
+def served_search_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    served_dir: str | None = None,
+    titles: Texts = None,
+    keywords: Texts = None,
+) -> DataFrame:
+    """Answer searches from the serving tables alone: the hits, their labels and their nearest movies.
+
+    The tables are loaded from the export first, unless ``served_dir`` names the output of an earlier load. Given
+    ``titles`` or ``keywords`` are searched instead of the requests.
+    """
+    job = Job(spark, data_dir, output_dir)
+    if served_dir is None:
+        load_folders(job, [MOVIES_EXPORT, SIMILARITIES_EXPORT])
+    served = Job(spark, served_dir or job.output_dir)
+    if (movies := served.served_documents()) is None:
+        if served_dir:
+            raise FileNotFoundError(f"No catalogue has been loaded into {served_dir}")
+        movies = no_rows(spark, MOVIES_EXPORT.schema)
+    if titles is None and keywords is None:
+        searches = job.read("lookup_requests")
+    else:
+        searches = job.requests("title", titles or []).unionByName(job.requests("keyword", keywords or []))
+    return search.result_pages(searches, movies, served.read("stored_similarities", missing_ok=True))

@@ -1,6 +1,8 @@
 """The lookup jobs' results in DuckDB SQL."""
 
 from reelwise.plans.context_sql import CURRENT, DOCUMENTS, LINKS, SERVED, rank
+from reelwise.plans.deliveries_sql import parsed
+from reelwise.sources.schemas import MOVIES_EXPORT, SIMILARITIES_EXPORT, CsvLayout
 
 _HISTORY = f"""{CURRENT},
 history AS (
@@ -20,6 +22,13 @@ def _hits(kind: str, table: str, field: str, k: int) -> str:
     WHERE kind = '{kind}' QUALIFY rank <= {k}"""
 
 
+def _loaded(layout: CsvLayout) -> str:
+    lines = f"FROM export_lines WHERE folder = '{layout.name}' AND file_name LIKE '%.csv'"
+    return f"""
+    FROM ({parsed(lines, layout, " AND ".join(f"{name} IS NOT NULL" for name in layout.key))}) WHERE status = 'ok'
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY {", ".join(layout.key)})"""
+
+
 USER_HISTORY = f"WITH {_HISTORY} SELECT * FROM history WHERE rank <= 10"
 
 USER_RECOMMENDATIONS = f"""
@@ -63,3 +72,23 @@ COLD_START_RECOMMENDATIONS = f"""
 WITH {_NEAREST}, picks AS ({_hits("title", "movies", "title", 1)})
 SELECT request_id, near.rank, movie_id AS picked_movie_id, similar_movie_id, near.title, similarity
 FROM picks JOIN near USING (movie_id) WHERE near.rank <= 7"""
+
+SERVED_SEARCH_JOB = rf"""
+WITH catalogue AS ({_loaded(MOVIES_EXPORT)}), links AS ({_loaded(SIMILARITIES_EXPORT)}),
+hits AS (
+    SELECT kind, search_text, {rank("kind, search_text", "movie_id")}, movie_id, title,
+           regexp_extract_all(coalesce(text_features, ''), '[^\t-\r\x85\pZ]+') AS labels
+    FROM (SELECT DISTINCT kind, search_text FROM lookup_requests WHERE kind IN ('title', 'keyword'))
+    JOIN catalogue ON lower(if(kind = 'title', title, text_features)) LIKE '%' || lower(search_text) || '%'
+    QUALIFY rank <= if(kind = 'title', 5, 20)),
+near AS (
+    SELECT l.movie_id, {rank("l.movie_id", "similarity DESC NULLS LAST, similar_movie_id")},
+           similar_movie_id, title, similarity
+    FROM links l JOIN catalogue m ON m.movie_id = l.similar_movie_id QUALIFY rank <= 7),
+lists AS (
+    SELECT movie_id, list(similar_movie_id ORDER BY rank) AS ids, list(title ORDER BY rank) AS titles,
+           list(similarity ORDER BY rank) AS scores
+    FROM near GROUP BY movie_id)
+SELECT kind, search_text, rank, movie_id, title, labels[:3] AS genre_labels, labels[4:] AS tag_labels,
+       coalesce(ids, []) AS similar_ids, coalesce(titles, []) AS similar_titles, coalesce(scores, []) AS similarities
+FROM hits LEFT JOIN lists USING (movie_id)"""

@@ -28,7 +28,10 @@ def label_tokens(spark: SparkSession, data_dir: str, n_genre_labels: int = docum
 
     The first words are shown as genres and the rest as tags, however many genres the movie has.
     """
-    return documents.labels(*Job(spark, data_dir).catalogue(), n_genre_labels)
+    job = Job(spark, data_dir)
+    if (served := job.served_documents()) is not None:
+        return documents.served_labels(served, n_genre_labels)
+    return documents.labels(*job.catalogue(), n_genre_labels)
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, n_buckets: int = tfidf.N_BUCKETS) -> DataFrame:

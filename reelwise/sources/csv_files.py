@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import running_offset
@@ -25,6 +25,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Marks a folder that write_folder made, in which a quoted line break is text.
+EXPORT_MARKER = "_EXPORTED"
+
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a CSV file or a folder with at least one."""
@@ -33,20 +36,38 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(".csv") and files.exists(spark, path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _exported_records(spark: SparkSession, layout: CsvLayout, path: str) -> tuple[DataFrame, Column]:
+    """The records of exported files, and each as one line in which line breaks are text."""
+    schema = ", ".join(f"{name} string" for name in layout.columns)
+    reader = spark.read.schema(schema).options(**DIALECT).options(header=False, multiLine=True, mode="FAILFAST")
+
+    def field(name: str) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(F.col(name).rlike('[",]'), quoted).otherwise(F.coalesce(name, F.lit("")))
+
+    return reader.csv(path, pathGlobFilter="*.csv"), F.concat_ws(",", *map(field, layout.columns))
+
+
+def read_lines(spark: SparkSession, path: str, layout: CsvLayout | None = None) -> DataFrame:
     """The lines of a CSV file, or of all ``*.csv`` files in a folder: line_id, file_name, line_no, line_text.
 
     ``line_id`` follows file name, then position. Large files are read in parallel splits, and a line's
-    number comes from the sizes of the splits before it, so the text itself is never sorted.
+    number comes from the sizes of the splits before it, so the text itself is never sorted. Given the
+    ``layout`` of files that ``write_folder`` made, a line break inside quotes ends no line.
     """
     if not holds_csv(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}")
+    folder = path if files.is_folder(spark, path) else path.rpartition("/")[0]
+    if layout and layout.has_text and files.exists(spark, f"{folder}/{EXPORT_MARKER}"):
+        source, line = _exported_records(spark, layout, path)
+    else:
+        source, line = spark.read.text(path, pathGlobFilter="*.csv"), F.col("value")
     lines = materialize(
-        spark.read.text(path, pathGlobFilter="*.csv").select(
+        source.select(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+            line.alias("line_text"),
         )
     )
     splits = lines.groupBy("file_name", "split_start").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
@@ -65,12 +86,12 @@ def write_folder(rows: DataFrame, layout: CsvLayout, path: str, single_file: boo
     """Write ``rows`` as headed CSV files. ``single_file`` uses one task, so it suits small tables only."""
     headed = rows.select(*(F.col(field.column).alias(field.header) for field in layout.fields))
     (headed.repartition(1) if single_file else headed).write.options(**DIALECT).csv(path)
+    files.write_text(rows.sparkSession, f"{path}/{EXPORT_MARKER}")
 
 
 def read_folder(spark: SparkSession, layout: CsvLayout, path: str) -> DataFrame:
     """Read back what ``write_folder`` wrote, line breaks inside values included. A bad record is an error."""
-    has_text = any(field.data_type == "string" for field in layout.fields)
-    return spark.read.schema(layout.schema).options(**DIALECT, multiLine=has_text, mode="FAILFAST").csv(path)
+    return spark.read.schema(layout.schema).options(**DIALECT, multiLine=layout.has_text, mode="FAILFAST").csv(path)
 
 
 def publish_export(

@@ -50,6 +50,10 @@ class CsvLayout:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def has_text(self) -> bool:
+        return any(field.data_type == "string" for field in self.fields)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.column} {field.data_type}" for field in self.fields)

@@ -41,7 +41,8 @@ class Warehouse:
 
         It is looked for as a table that another job published under ``<name>``, then as ``<name>.parquet``,
         then as delivered CSV (``ratings.csv``, ``movies.csv`` or ``tags.csv``, each a file or a folder). With
-        ``missing_ok``, a table that is nowhere reads as empty.
+        ``missing_ok``, a table that is nowhere reads as empty. A column that a published table lacks is left out,
+        so a job that needs it fails instead of reading nulls.
         """
         if name not in self._inputs:
             self._inputs[name] = self._open(name, missing_ok)
@@ -52,8 +53,11 @@ class Warehouse:
         return Table(self.spark, f"{self.data_dir}/{name}").latest()[1]
 
     def _open(self, name: str, missing_ok: bool) -> DataFrame:
-        parquet = self.published(name) or f"{self.data_dir}/{name}.parquet"
-        if files.exists(self.spark, parquet):
+        if release := self.published(name):
+            declared = self.spark.read.schema(schemas.TABLES[name]).parquet(release)
+            stored = self.spark.read.parquet(release).columns
+            return declared.select(*(column for column in declared.columns if column in stored))
+        if files.exists(self.spark, parquet := f"{self.data_dir}/{name}.parquet"):
             return self.spark.read.schema(schemas.TABLES[name]).parquet(parquet)
         layout = schemas.DELIVERIES.get(name)
         if layout and files.exists(self.spark, delivery := f"{self.data_dir}/{layout.name}.csv"):

@@ -95,3 +95,9 @@ def test_labels_of_a_tag_given_very_often_are_numbered_without_gaps(spark):
     tags = spark.range(25_000).select(F.lit(1).alias("movie_id"), F.lit("so good").alias("tag"))
     labels = rows_of(documents.labels(frame(spark, [(1, "T", "Drama")], TABLES["movies"]), tags))
     assert [row[1:3] for row in labels] == list(enumerate(["Drama", *["so", "good"] * 25_000]))
+
+
+def test_a_search_for_everything_lets_few_rows_leave_a_task(spark):
+    texts = frame(spark, [(n, "any text") for n in reversed(range(200))], "movie_id bigint, text string")
+    found = matching.containing(frame(spark, [("%",), ("any",)], "pattern string"), texts, wildcards=True, limit=3)
+    assert rows_of(found) == [(pattern, n) for pattern in ("%", "any") for n in range(3)]

@@ -4,9 +4,11 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelwise.plans import deliveries, exchange, lookups, ratings, recommendations, reports
+from reelwise.plans.text import label_tokens
 from reelwise.sources import csv_files
 from reelwise.sources.releases import Table
 from reelwise.sources.schemas import MOVIES_EXPORT, RATINGS_CSV, RATINGS_EXPORT
@@ -132,3 +134,25 @@ def test_a_folder_without_csv_files_keeps_its_table(spark, awkward_dir, tmp_path
         exchange.load_serving_tables(spark, awkward_dir, str(tmp_path), strict=True)
     assert rows_of(table.read()) == [(0,)]
     assert not Table(spark, f"{tmp_path}/movies").read().isEmpty()
+
+
+def test_paired_quotes_in_a_bare_field_are_text(spark, tmp_path):
+    # The last line is broken on purpose, and made up for the test.
+    (tmp_path / "movies.csv").write_text('movieId,title,genres\n1,The "Big" One,Drama\n2,Un"closed,Drama\n')
+    assert rows_of(Warehouse(spark, str(tmp_path)).read("movies")) == [(1, 'The "Big" One', "Drama")]
+
+
+def test_a_loaded_catalogue_keeps_line_breaks_and_serves_without_raw_tables(spark, tmp_path):
+    served, rows = str(tmp_path), [(1, 'Two\nLines, "Quoted"', "A B\r\nC d"), (2, None, "E")]
+    csv_files.publish_export(spark, f"{served}/exports", {MOVIES_EXPORT: frame(spark, rows, MOVIES_EXPORT.schema)})
+    exchange.load_serving_tables(spark, served, served, csv_paths=f"{served}/exports")
+    assert rows_of(Table(spark, f"{served}/movies").read()) == rows
+    assert [
+        row[2:] for row in rows_of(label_tokens(spark, served))
+    ][2:] == [("C", "genre"), ("d", "tag"), ("E", "genre")]
+    assert rows_of(lookups.search_titles(spark, served, texts=["none", "o_l"])) == [(1, 1, 1, rows[0][1])]
+    pages = lookups.served_search_job(spark, served, served_dir=served, keywords=["e"])
+    assert rows_of(pages) == [("keyword", "e", 1, 2, None, ["E"], [], [], [], [])]
+    Table(spark, f"{served}/ratings").replace(frame(spark, [(1, 1, 5.0, 0)], RATINGS_EXPORT.schema))
+    with pytest.raises(AnalysisException, match="genres"):
+        reports.approx_genre_audience(spark, served)
