@@ -18,20 +18,30 @@ from reelwise.sources.releases import Releases
 N_CANDIDATES = 50
 SHORTLIST_COLUMNS = ["user_id", "movie_ids", "als_scores"]
 FACTORS_SCHEMA = "id bigint, n_ratings bigint, factors array<float>"
+SPARK_ML, SPREAD = "spark_ml", "spread"
 
 
 @dataclass(frozen=True)
 class AlsParams:
-    """How a model is fitted. Each vector's penalty is ``reg_param`` times its number of ratings."""
+    """Everything that decides a model besides its ratings; neither their number nor the cluster has a say.
+
+    Each vector's penalty is ``reg_param`` times its number of ratings. The solver ``spark_ml`` deals each side's ids
+    into ``n_blocks`` tasks and seeds per block; allow a block for every ten million ratings. It keeps all ratings of
+    one id together. ``spread`` splits a hot movie or user over tasks, and gives the same model however it is split.
+    """
 
     n_factors: int = 12
     reg_param: float = 0.1
     n_sweeps: int = 10
     seed: int = SEED
+    solver: str = SPARK_ML
+    n_blocks: int = 4
 
     def __post_init__(self):
-        if self.n_factors < 1 or self.n_sweeps < 1 or self.reg_param <= 0:
-            raise ValueError(f"n_factors, reg_param and n_sweeps must be positive: {self}")
+        if min(self.n_factors, self.n_sweeps, self.n_blocks) < 1 or self.reg_param <= 0:
+            raise ValueError(f"n_factors, reg_param, n_sweeps and n_blocks must be positive: {self}")
+        if self.solver not in (SPARK_ML, SPREAD):
+            raise ValueError(f"solver must be {SPARK_ML} or {SPREAD}: {self}")
 
 
 def _vectors(side: DataFrame) -> DataFrame:
@@ -78,7 +88,7 @@ class FactorModel:
         return lists.toDF(*SHORTLIST_COLUMNS)
 
     def approximate_shortlists(self, k: int = N_CANDIDATES, min_recall: float = similarity.MIN_RECALL) -> DataFrame:
-        """Nearly ``shortlists``, scoring users against likely movies only. The scores are true ones."""
+        """Nearly ``shortlists``, with each user stopping early among the shorter vectors. The scores are true ones."""
         lists = dense_search.approximate_top_products(_vectors(self.users), _vectors(self.movies), k, min_recall)
         return lists.toDF(*SHORTLIST_COLUMNS)
 

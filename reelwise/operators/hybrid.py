@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import quantize
 from reelwise.operators import ratings
-from reelwise.operators.frames import as_lookup, in_catalogue, restrict
-from reelwise.operators.ranking import number_rows, top_k
+from reelwise.operators.frames import as_lookup, in_catalogue, restrict, union_all
+from reelwise.operators.ranking import first_per_key, number_rows, top_k
 from reelwise.operators.ratings import KEY
 from reelwise.operators.similarity import COSINE_DECIMALS
-from reelwise.scratch import materialize
+from reelwise.scratch import materialize, store
 
 LIST_LENGTH = 20
 SCORE_DECIMALS = 9
@@ -129,9 +129,10 @@ def blend_shortlists(
 ) -> DataFrame:
     """``blend`` for a model's materialized ``shortlists`` and ``neighbours`` that have been cut to top lists.
 
-    Likes times neighbours is the largest table of the whole job, and here it is never shuffled. A user's
-    k-th collaborative score is a floor under their final list. So beyond their first ``k``, the only movies
-    that matter are those proposed by both sides, and those whose content score alone reaches that floor.
+    A user's k-th collaborative score is a floor under their final list. So beyond their first ``k``, the only
+    movies that matter are those proposed by both sides, and those whose content score alone reaches that floor.
+    Each like is shuffled once, to its user, with its neighbours packed in one row. Only the movies that matter
+    go on from there as rows of their own.
     """
     listed = shortlists.withColumn("n_seen", F.lit(0))
     if seen is not None:
@@ -222,3 +223,29 @@ def audiences(neighbours: DataFrame, likes: DataFrame, k: int = LIST_LENGTH) ->
     )
     ranked = top_k(scored, ["movie_id"], [F.desc("score"), "user_id"], k)
     return ranked.select("movie_id", "rank", "user_id", "n_liked", "score")
+
+
+def diversify(candidates: DataFrame, neighbours: DataFrame, k: int, penalty: float) -> DataFrame:
+    """Pick ``k`` movies per user in turn, each time the best by hybrid_score less ``penalty`` times its redundancy.
+
+    That is its greatest similarity, in either direction, to an earlier pick (Carbonell and Goldstein, 1998). All
+    users make each pick together, so no list is gathered in a task.
+    """
+    pair = ["movie_id", "similar_movie_id"]
+    both_ways = union_all(
+        neighbours.select(*ends, "similarity").toDF("picked", "movie_id", "similarity") for ends in (pair, pair[::-1])
+    )
+    links = materialize(both_ways.groupBy("picked", "movie_id").agg(F.max("similarity").alias("similarity")))
+    adjusted = F.col("hybrid_score") - penalty * F.col("redundancy")
+    left, picks = candidates.select(*KEY, "hybrid_score", F.lit(0.0).alias("redundancy")), []
+    for rank in range(1, k + 1):
+        left = store(left, "unpicked")
+        best = first_per_key(left, ["user_id"], [quantize(adjusted, SCORE_DECIMALS).desc(), "movie_id"])
+        picks.append(best.select("user_id", F.lit(rank).alias("rank"), *best.columns[1:]))
+        left = (
+            left.join(as_lookup(best.select("user_id", F.col("movie_id").alias("picked"))), "user_id")
+            .where(F.col("movie_id") != F.col("picked"))
+            .join(links, ["picked", "movie_id"], "left")
+            .select(*KEY, "hybrid_score", F.greatest("redundancy", "similarity").alias("redundancy"))
+        )
+    return union_all(picks).withColumn("adjusted_score", adjusted)

@@ -18,20 +18,19 @@ from pyspark.sql import functions as F
 from reelwise.functions.numeric import dot, rmse
 from reelwise.functions.ratings import SEED
 from reelwise.operators import refit
-from reelwise.operators.factor_model import FACTORS_SCHEMA, AlsParams, FactorModel
+from reelwise.operators.factor_model import FACTORS_SCHEMA, SPREAD, AlsParams, FactorModel
 from reelwise.operators.frames import no_rows, report_rows, union_all
 from reelwise.operators.ranking import in_rank_order, number_rows
 from reelwise.scratch import materialize, materialize_measured
-from reelwise.session import concurrently, task_slots
+from reelwise.session import concurrently
 
 # The grid of model sizes and penalties that tuning tries, and its number of folds.
 FACTOR_COUNTS = (8, 12, 16)
 REG_PARAMS = (0.05, 0.1, 0.15)
 N_FOLDS = 3
 
-# How many ratings one ALS block should hold.
+# How many ratings a block of Spark ML's ALS can hold in comfort.
 MAX_BLOCK_RATINGS = 10_000_000
-MIN_BLOCK_RATINGS = 100_000
 _MAX_INDEX = 2**31 - 1
 
 log = logging.getLogger(__name__)
@@ -50,9 +49,21 @@ class Trial:
         return fmean(known) if known else None
 
 
-def grid(factor_counts: Sequence[int] = FACTOR_COUNTS, reg_params: Sequence[float] = REG_PARAMS) -> list[AlsParams]:
-    """Every combination of the given sizes and penalties."""
-    return [AlsParams(size, float(penalty)) for size, penalty in product(factor_counts, reg_params)]
+@dataclass(frozen=True)
+class Tuning:
+    """The grid that cross-validation tries. Each of the ``fits_at_once`` caches its own copy of the ratings."""
+
+    factor_counts: Sequence[int] = FACTOR_COUNTS
+    reg_params: Sequence[float] = REG_PARAMS
+    n_folds: int = N_FOLDS
+    solver: str = AlsParams.solver
+    n_blocks: int = AlsParams.n_blocks
+    fits_at_once: int = 8
+
+    def candidates(self) -> list[AlsParams]:
+        """Every combination of size and penalty."""
+        pairs = product(self.factor_counts, self.reg_params)
+        return [AlsParams(size, float(penalty), solver=self.solver, n_blocks=self.n_blocks) for size, penalty in pairs]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -67,12 +78,10 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 class Trainer:
     """Fits models to one set of materialized ratings, which is counted and indexed once however many fits follow.
 
-    Fits use Spark ML's ALS on compact 32-bit indexes, since real ids may be wider. That solver keeps all
-    ratings of a user or movie in one task; if one of them has more than ``max_block_ratings``, or the
-    indexes run out, training switches to the sweeps of ``refit``, which minimise the same objective.
+    Spark ML's ALS is given compact 32-bit indexes, since real ids may be wider.
     """
 
-    def __init__(self, ratings: DataFrame, max_block_ratings: int = MAX_BLOCK_RATINGS):
+    def __init__(self, ratings: DataFrame):
         self._spark = ratings.sparkSession
         ids = ratings.unpivot([], ["user_id", "movie_id"], "side", "id")
         counts = ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
@@ -82,9 +91,8 @@ class Trainer:
             heaviest=F.max("n_ratings"),
             last_index=F.max("index"),
         )
-        n_mentions, heaviest, last_index = (measured[name] or 0 for name in ("n_mentions", "heaviest", "last_index"))
-        self.n_ratings = n_mentions // 2
-        self._suits_spark_ml = heaviest <= max_block_ratings and last_index <= _MAX_INDEX
+        self.n_ratings = (measured["n_mentions"] or 0) // 2
+        self._heaviest, self._last_index = measured["heaviest"] or 0, measured["last_index"] or 0
         self._indexed = ratings.withColumn("draw", F.xxhash64("user_id", "movie_id"))
         for side in ("user_id", "movie_id"):
             index = self._side(side).select(F.col("id").alias(side), "index")
@@ -93,21 +101,23 @@ class Trainer:
     def _side(self, side: str) -> DataFrame:
         return self._ids.where(F.col("side") == side)
 
-    def _fit_indexed(self, ratings: DataFrame, n_ratings: int, params: AlsParams, slots: int) -> FactorModel:
+    def _fit_indexed(self, ratings: DataFrame, n_ratings: int, params: AlsParams) -> FactorModel:
         if n_ratings == 0:
             return FactorModel(params, no_rows(self._spark, FACTORS_SCHEMA), no_rows(self._spark, FACTORS_SCHEMA))
-        if not self._suits_spark_ml:
+        if params.solver == SPREAD:
             return deque(refit.sweeps(materialize(ratings), params), maxlen=1).pop()
-        busy = min(slots, math.ceil(n_ratings / MIN_BLOCK_RATINGS))
-        n_blocks = max(busy, math.ceil(n_ratings / MAX_BLOCK_RATINGS))
+        if self._last_index > _MAX_INDEX:
+            raise ValueError(f"Spark ML takes at most {_MAX_INDEX} users or movies; use the solver {SPREAD}")
+        if (load := max(self._heaviest, n_ratings // params.n_blocks)) > MAX_BLOCK_RATINGS:
+            log.warning("One task will hold %d ratings; raise n_blocks or use the solver %s", load, SPREAD)
         fitted = ALS(
             rank=params.n_factors,
             regParam=params.reg_param,
             maxIter=params.n_sweeps,
             seed=params.seed,
             nonnegative=True,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=params.n_blocks,
+            numItemBlocks=params.n_blocks,
             userCol="user_id",
             itemCol="movie_id",
         ).fit(ratings)
@@ -119,31 +129,29 @@ class Trainer:
 
     def fit(self, params: AlsParams = AlsParams()) -> FactorModel:
         """Fit one model to all the ratings, under their original ids."""
-        fitted = self._fit_indexed(self._indexed, self.n_ratings, params, task_slots(self._spark))
+        fitted = self._fit_indexed(self._indexed, self.n_ratings, params)
         users, movies = (
             self._side(side).join(factors.select(F.col("id").alias("index"), "factors"), "index")
             for side, factors in (("user_id", fitted.users), ("movie_id", fitted.movies))
         )
         return FactorModel(params, *(side.select("id", "n_ratings", "factors") for side in (users, movies)))
 
-    def cross_validate(
-        self, candidates: Sequence[AlsParams], n_folds: int = N_FOLDS, seed: int = SEED, fits_at_once: int = 12
-    ) -> list[Trial]:
+    def cross_validate(self, tuning: Tuning = Tuning(), seed: int = SEED) -> list[Trial]:
         """Validate every candidate on the same random folds, skipping users and movies a fit hasn't seen."""
+        candidates, n_folds = tuning.candidates(), tuning.n_folds
         fold = F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(n_folds))
         sizes_without = {f"fold_{number}": F.count_if(fold != number) for number in range(n_folds)}
         ratings, sizes = materialize_measured(self._indexed, **sizes_without)
-        slots = task_slots(self._spark) // fits_at_once
 
         def validate(run: tuple[AlsParams, int]) -> float | None:
             params, held_out = run
-            model = self._fit_indexed(ratings.where(fold != held_out), sizes[f"fold_{held_out}"], params, slots)
+            model = self._fit_indexed(ratings.where(fold != held_out), sizes[f"fold_{held_out}"], params)
             error = model.predict(ratings.where(fold == held_out)).agg(rmse("prediction")).first()[0]
             log.info("%s, fold %d: RMSE %s", params, held_out, error)
             return error
 
         runs = list(product(sorted(candidates, key=lambda params: -params.n_factors), range(n_folds)))
-        errors = dict(zip(runs, concurrently(self._spark, validate, runs, fits_at_once)))
+        errors = dict(zip(runs, concurrently(self._spark, validate, runs, tuning.fits_at_once)))
         return [Trial(params, [errors[params, held_out] for held_out in range(n_folds)]) for params in candidates]
 
 

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import day_of_timestamp
 from reelwise.functions.ratings import is_held_out
-from reelwise.operators import activity, baselines, cold_movies, evaluation, ratings, refit, training
+from reelwise.operators import activity, baselines, cold_movies, evaluation, hybrid, ratings, refit, training
 from reelwise.operators.factor_model import N_CANDIDATES, AlsParams, FactorModel, candidate_rows
 from reelwise.operators.frames import in_catalogue
-from reelwise.operators.hybrid import LIST_LENGTH
+from reelwise.operators.hybrid import LIST_LENGTH, SCORES, Blend
 from reelwise.operators.similarity import MIN_RECALL, N_NEIGHBOURS
-from reelwise.operators.training import FACTOR_COUNTS, N_FOLDS, REG_PARAMS, Trainer
+from reelwise.operators.training import Trainer, Tuning
 from reelwise.plans.context import Job
 from reelwise.scratch import materialize
 from reelwise.session import side_by_side
@@ -25,16 +23,14 @@ def train_model(job: Job, train: DataFrame, params: AlsParams) -> FactorModel:
     return Trainer(train).fit(params).save(job.path("model"))
 
 
-def tune_model(
-    job: Job, split: DataFrame, candidates: Sequence[AlsParams], n_folds: int
-) -> tuple[FactorModel, DataFrame]:
+def tune_model(job: Job, split: DataFrame, tuning: Tuning) -> tuple[FactorModel, DataFrame]:
     """Cross-validate on a materialized split's training side, refit the winner and test it.
 
     Publishes the model, ``tuning_report`` and ``model_report``, and returns the first and the last.
     """
     train, test = ratings.sides(split)
     trainer = Trainer(train)
-    trials = trainer.cross_validate(candidates, n_folds)
+    trials = trainer.cross_validate(tuning)
     best = training.best_trial(trials)
     model = trainer.fit(best.params).save(job.path("model"))
     job.table("tuning_report").replace(training.tuning_report(job.spark, trials, trainer.n_ratings))
@@ -49,19 +45,24 @@ def tune_model(
     return model, job.table("model_report").replace(report)
 
 
-def _standard_model(job: Job, params: AlsParams) -> FactorModel:
-    return train_model(job, materialize(job.train()), params)
+def standard_model(job: Job, params: AlsParams, model_path: str | None = None) -> FactorModel:
+    """The model saved at ``model_path``, or else one that is now fitted to the training ratings and saved."""
+    return FactorModel.load(job.spark, model_path) if model_path else train_model(job, materialize(job.train()), params)
 
 
 def als_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = AlsParams()
 ) -> DataFrame:
     """Train the non-negative factor model and publish its user and movie factors."""
-    return _standard_model(Job(spark, data_dir, output_dir), params).factor_table()
+    return standard_model(Job(spark, data_dir, output_dir), params).factor_table()
 
 
 def als_test_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = AlsParams()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: AlsParams = AlsParams(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Predict the test ratings whose user and movie the model has seen.
 
@@ -69,7 +70,7 @@ def als_test_predictions(
     """
     job = Job(spark, data_dir, output_dir)
     train, test = ratings.sides(materialize(job.split()))
-    return train_model(job, train, params).predict(test)
+    return (FactorModel.load(spark, model_path) if model_path else train_model(job, train, params)).predict(test)
 
 
 def als_top_candidates(
@@ -78,12 +79,13 @@ def als_top_candidates(
     output_dir: str | None = None,
     params: AlsParams = AlsParams(),
     k: int = N_CANDIDATES,
+    model_path: str | None = None,
 ) -> DataFrame:
     """List every trained user's best-scoring movies under the factor model.
 
     Movies that the user has rated stay in. The first twenty are the purely collaborative recommendations.
     """
-    return candidate_rows(_standard_model(Job(spark, data_dir, output_dir), params).shortlists(k))
+    return candidate_rows(standard_model(Job(spark, data_dir, output_dir), params, model_path).shortlists(k))
 
 
 def approx_als_candidates(
@@ -93,9 +95,10 @@ def approx_als_candidates(
     params: AlsParams = AlsParams(),
     k: int = N_CANDIDATES,
     min_recall: float = MIN_RECALL,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Retrieve nearly every user's best movies without scoring each user against each movie."""
-    model = _standard_model(Job(spark, data_dir, output_dir), params)
+    model = standard_model(Job(spark, data_dir, output_dir), params, model_path)
     return candidate_rows(model.approximate_shortlists(k, min_recall))
 
 
@@ -105,9 +108,10 @@ def als_similar_movies(
     output_dir: str | None = None,
     params: AlsParams = AlsParams(),
     k: int = N_NEIGHBOURS,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Find each movie's nearest movies in the learned taste space."""
-    return _standard_model(Job(spark, data_dir, output_dir), params).similar_movies(k)
+    return standard_model(Job(spark, data_dir, output_dir), params, model_path).similar_movies(k)
 
 
 def als_fold_in_users(
@@ -122,7 +126,7 @@ def als_fold_in_users(
     Uses the model saved at ``model_path``, or trains one. The newcomers' factors are published too.
     """
     job = Job(spark, data_dir, output_dir)
-    model = FactorModel.load(spark, model_path) if model_path else _standard_model(job, AlsParams())
+    model = standard_model(job, AlsParams(), model_path)
     trained = model.users.select(F.col("id").alias("user_id"))
     first_ratings = materialize(ratings.current(job.read("rating_feed")).join(trained, "user_id", "left_anti"))
     fitted = refit.fit_users(first_ratings, model.movies, model.params.reg_param)
@@ -161,30 +165,19 @@ def als_convergence(
     return training.convergence(models, split)
 
 
-def als_tuning_report(
-    spark: SparkSession,
-    data_dir: str,
-    factor_counts: Sequence[int] = FACTOR_COUNTS,
-    reg_params: Sequence[float] = REG_PARAMS,
-    n_folds: int = N_FOLDS,
-) -> DataFrame:
+def als_tuning_report(spark: SparkSession, data_dir: str, tuning: Tuning = Tuning()) -> DataFrame:
     """Report the cross-validated error of every pair of model size and penalty, with the best marked."""
     trainer = Trainer(materialize(Job(spark, data_dir).train()))
-    trials = trainer.cross_validate(training.grid(factor_counts, reg_params), n_folds)
+    trials = trainer.cross_validate(tuning)
     return training.tuning_report(spark, trials, trainer.n_ratings)
 
 
 def collaborative_model_job(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    factor_counts: Sequence[int] = FACTOR_COUNTS,
-    reg_params: Sequence[float] = REG_PARAMS,
-    n_folds: int = N_FOLDS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning: Tuning = Tuning()
 ) -> DataFrame:
     """Choose the model's parameters by cross-validation, refit and save it, and report its test error."""
     job = Job(spark, data_dir, output_dir)
-    return tune_model(job, materialize(job.split()), training.grid(factor_counts, reg_params), n_folds)[1]
+    return tune_model(job, materialize(job.split()), tuning)[1]
 
 
 def bias_model_fit(
@@ -207,3 +200,28 @@ def cold_movie_predictions(
         lambda: materialize(job.vectors()),
     )
     return cold_movies.predict(held_out, model, learning, job.read("movies"), vectors)
+
+
+def saved_model_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    weights: Blend = Blend(),
+    all_outputs: bool = False,
+) -> DataFrame:
+    """Rescore and re-rank every served list with the model saved at ``model_path``, or with a newly trained one.
+
+    A pair that the model doesn't know scores 0. With ``all_outputs``, the same model's test predictions, top
+    candidates and similar movies are published too.
+    """
+    job = Job(spark, data_dir, output_dir)
+    model = standard_model(job, AlsParams(), model_path)
+    if all_outputs:
+        job.table("test_predictions").replace(model.predict(job.test()))
+        job.table("top_candidates").replace(candidate_rows(model.shortlists()))
+        job.table("similar_movies").replace(model.similar_movies())
+    predicted = model.predict(job.stored_recommendations(), keep_unknown=True)
+    scored = predicted.withColumns({"scored": F.isnotnull("prediction"), "als_score": F.zeroifnull("prediction")})
+    ranked = hybrid.rerank(scored.withColumn("hybrid_score", weights.score()))
+    return job.table("rescored_recommendations").replace(ranked.select(*ratings.KEY, "rank", "scored", *SCORES))

@@ -114,3 +114,12 @@ def preference_recommendations(spark: SparkSession, data_dir: str, k: int = pref
     job = Job(spark, data_dir)
     rated = materialize(job.current_ratings())
     return preferences.recommend(_interests(job), job.corpus(), job.read("movies"), rated, k)
+
+
+def diversify_recommendations(
+    spark: SparkSession, data_dir: str, k: int = lookups.N_SHOWN, penalty: float = 1.0
+) -> DataFrame:
+    """Choose each user's shown movies so that they score well without resembling each other."""
+    job = Job(spark, data_dir)
+    candidates = in_catalogue(job.stored_recommendations(), job.read("movies"))
+    return hybrid.diversify(candidates, job.read("stored_similarities"), k, penalty)

@@ -14,8 +14,10 @@ from reelwise.sources.schemas import DELIVERIES
 
 
 def test_settings_reach_plain_arguments_and_parameter_objects():
-    arguments = cli.arguments_for(hybrid_recommender_job, ["als_weight=0.7", "exclude_seen=true", "reg_params=[0.1]"])
-    assert arguments["recipe"] == Recipe(als_weight=0.7, exclude_seen=True) and arguments["reg_params"] == [0.1]
+    settings = ["als_weight=0.7", "exclude_seen=true", "reg_params=[0.1]", "single_file=true"]
+    arguments = cli.arguments_for(hybrid_recommender_job, settings)
+    assert arguments["recipe"] == Recipe(als_weight=0.7, exclude_seen=True)
+    assert arguments["tuning"].reg_params == [0.1] and arguments["single_file"] is True
 
 
 def test_an_unknown_setting_is_refused(capsys):

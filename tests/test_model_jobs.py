@@ -11,7 +11,7 @@ import pytest
 
 from reelwise.jobs import all_jobs
 from reelwise.operators.factor_model import AlsParams, FactorModel
-from reelwise.plans.context_sql import CURRENT, FEED, SPLIT, VALID_RATING, rank
+from reelwise.plans.context_sql import CURRENT, FEED, SPLIT, VALID_RATING, latest_valid, rank
 from reelwise.plans.evaluation_sql import model_comparison
 from reelwise.plans.neighbours_sql import CONTENT_SIMILARITY_JOB
 from reelwise.sources import csv_files
@@ -262,7 +262,77 @@ def test_live_model_takes_in_new_users_and_fits_the_feed(run):
             LEFT JOIN result u ON u.side = 'user' AND u.id = user_id
             LEFT JOIN result m ON m.side = 'movie' AND m.id = movie_id)
         SELECT count(guess) / count(*), sqrt(avg((guess - rating) ** 2)), stddev_pop(rating) FROM guesses""")
-    assert coverage > 0.99 and error < 0.8 * spread
+    assert coverage == 1 and error < 0.8 * spread
+
+
+@of_job("saved_model_scoring_job", tables=["awkward_dir"])
+def test_served_lists_are_rescored_from_the_saved_model_alone(spark, run, tmp_path):
+    rescored = f"""
+        WITH {SCORES}, merged AS (
+            SELECT user_id, movie_id, s.als_score IS NOT NULL AS scored, coalesce(s.als_score, 0) AS a,
+                   content_score AS c, 0.6 * a + 0.4 * c AS h
+            FROM (SELECT DISTINCT * FROM stored_recommendations) LEFT JOIN scores s USING (user_id, movie_id))
+        SELECT user_id, movie_id, {rank("user_id", "h DESC, movie_id")}, scored, a, c, h FROM merged"""
+    assert_same_rows(run.result, run.sql(rescored))
+    (tmp_path / "stored_recommendations.parquet").symlink_to(f"{run.data_dir}/stored_recommendations.parquet")
+    saved = {"model_path": f"{run.output_dir}/model"}
+    assert_same_rows(JOBS["saved_model_scoring_job"](spark, str(tmp_path), **saved), run.result)
+    assert_same_rows(
+        JOBS["als_top_candidates"](spark, str(tmp_path), **saved), run.sql(f"WITH {CANDIDATES} FROM candidates")
+    )
+
+
+@of_job("diversify_recommendations", tables=["awkward_dir"])
+def test_diverse_lists_equal_picking_user_by_user(run):
+    both_ways = """
+        FROM stored_similarities UNION ALL SELECT similar_movie_id, movie_id, similarity FROM stored_similarities"""
+    alike = {(a, b): similarity for a, b, similarity in rows_of(run.sql(both_ways))}
+    stored = run.sql("SELECT DISTINCT * FROM stored_recommendations SEMI JOIN movies USING (movie_id)").to_pandas()
+    expected = []
+    for user_id, own in stored.groupby("user_id"):
+        scores = dict(zip(own.movie_id, own.hybrid_score))
+        left = dict.fromkeys(scores, 0.0)
+        for place in range(1, min(10, len(scores)) + 1):
+            pick = min(left, key=lambda movie: (-round(scores[movie] - left[movie], 9), movie))
+            expected.append((user_id, place, pick, scores[pick], left[pick], scores[pick] - left[pick]))
+            left = {
+                movie: max(so_far, alike.get((pick, movie), 0.0)) for movie, so_far in left.items() if movie != pick
+            }
+    assert any(row[4] for row in expected)
+    assert_same_rows(run.result, expected)
+
+
+@of_job("weekly_backtest_job")
+def test_each_week_is_scored_from_what_was_known_before_it(run):
+    weeks = run.sql(f"""
+        SELECT *, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week
+        FROM rating_feed WHERE {VALID_RATING}""")
+    assert set(run.rows.week_start) == set(weeks["week"].to_pylist())
+    for week, report in run.rows.groupby("week_start"):
+        before = f"""
+            (FROM ratings UNION ALL SELECT user_id, movie_id, rating, rated_at FROM events WHERE week < '{week}')"""
+        views = f"""
+            WITH known AS ({latest_valid(before)}),
+            relevant AS (
+                FROM ({latest_valid(f"(FROM events WHERE week = '{week}')")})
+                ANTI JOIN known USING (user_id, movie_id) WHERE rating >= 3.5),
+            users AS (SELECT user_id, count(*) AS n FROM relevant SEMI JOIN known USING (user_id) GROUP BY 1)"""
+        tables = {"events": weeks, "lists": run.saved(f"backtest/{week}/ranked_lists")}
+        figures = f"""{views},
+            hits AS (
+                SELECT model, row_number() OVER (PARTITION BY model, user_id ORDER BY rank) / rank / n AS gain
+                FROM lists JOIN relevant USING (user_id, movie_id) JOIN users USING (user_id))
+            SELECT model, (SELECT count(*) FROM known), n_users,
+                   (SELECT count(DISTINCT user_id) FROM relevant) - n_users, coalesce(sum(gain), 0) / nullif(n_users, 0)
+            FROM (SELECT unnest(['als', 'content', 'hybrid', 'popular']) AS model, count(*) AS n_users FROM users)
+            LEFT JOIN hits USING (model) GROUP BY model, n_users"""
+        assert_same_rows(pa.Table.from_pandas(report.iloc[:, 1:6], preserve_index=False), run.sql(figures, **tables))
+        popular = f"""{views},
+            chart AS (SELECT movie_id, count(*) FILTER (rating >= 3.5) AS n_likes FROM known GROUP BY 1)
+            SELECT 'popular', user_id, {rank("user_id", "n_likes DESC, movie_id")}, movie_id
+            FROM (FROM users, chart) ANTI JOIN known USING (user_id, movie_id) QUALIFY rank <= 20"""
+        assert_same_rows(run.sql("FROM lists WHERE model = 'popular'", **tables), run.sql(popular, **tables))
+        assert not len(run.sql(f"{views} FROM lists SEMI JOIN known USING (user_id, movie_id)", **tables))
 
 
 @of_job(*JOBS, tables=["empty_dir"])

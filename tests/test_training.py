@@ -12,7 +12,7 @@ from reelwise.functions.numeric import rmse
 from reelwise.functions.ratings import is_held_out, is_valid_rating
 from reelwise.kernels.least_squares import solve_non_negative
 from reelwise.operators import ratings, refit
-from reelwise.operators.factor_model import AlsParams
+from reelwise.operators.factor_model import SPARK_ML, SPREAD, AlsParams
 from reelwise.operators.training import Trainer, Trial, best_trial
 from reelwise.plans.collaborative import als_factors, cold_movie_predictions
 from reelwise.scratch import materialize
@@ -46,10 +46,16 @@ def planted(spark):
     return ratings.sides(materialize(ratings.hash_split(rated)))
 
 
-@pytest.mark.parametrize("max_block_ratings", [10_000, 50], ids=["spark_ml", "own_sweeps"])
-def test_both_training_paths_learn_planted_tastes(planted, max_block_ratings):
+@pytest.mark.parametrize("solver", [SPARK_ML, SPREAD])
+def test_both_solvers_learn_planted_tastes_alike_on_any_cluster(spark, planted, monkeypatch, solver):
     train, test = planted
-    model = Trainer(train, max_block_ratings).fit(AlsParams(n_factors=4, reg_param=0.05, n_sweeps=5))
+    monkeypatch.setattr(refit, "MIN_BLOCK_RATINGS", 100)
+    factors = []
+    for slots in (1, 3):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", slots)
+        model = Trainer(materialize(train.repartition(slots))).fit(AlsParams(4, 0.05, n_sweeps=5, solver=solver))
+        factors.append([row[-1] for row in rows_of(model.factor_table())])
+    assert np.allclose(*factors, atol=1e-4)
     assert model.predict(test).agg(rmse("prediction")).first()[0] < 0.5
 
 
