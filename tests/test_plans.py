@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import baselines, lookups
+from reelwise.operators import baselines, lookups, popularity
 from reelwise.operators.frames import as_lookup, no_rows
 from reelwise.plans import lookups as lookup_jobs
 from reelwise.plans import neighbours, recommendations
@@ -77,6 +77,12 @@ def test_a_hot_movie_is_split_in_histories_and_error_reports(spark, hot_ratings)
     assert "skew=true" in final_plan_of(baselines.error_report(hot_ratings, hot_ratings, nothing_stored))
 
 
+def test_the_first_page_of_a_chart_is_split_among_its_readers(spark, hot_ratings):
+    chart = spark.range(1, 200).selectExpr("id AS movie_id", "1 AS n_likes", "id AS place")
+    readers = hot_ratings.select("user_id", (F.col("user_id") % 2 + 1).alias("depth"))
+    assert "skew=true" in final_plan_of(popularity.read_down(readers, chart, "user_id"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
