@@ -19,7 +19,6 @@ from reelwise.kernels.batches import to_lists
 from reelwise.llm.corpus import configure, unkeyed
 from reelwise.llm.kernels import ngrams
 from reelwise.llm.kernels.ngrams import N_BUCKETS, CodeModel
-from reelwise.operators.ranking import top_k
 from reelwise.scratch import store
 
 UNDETERMINED = "und"
@@ -43,15 +42,14 @@ def codewords(n_languages: int) -> np.ndarray:
 
 
 def _sample(documents: DataFrame, max_texts: int) -> DataFrame:
-    """At most ``max_texts`` distinct texts per language, the same under any partitioning."""
+    """At most ``max_texts`` distinct texts per language: one from each of that many lots, by hash."""
     labelled = documents.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    labelled = labelled.select("lang", "text", F.xxhash64("lang", "text").alias("draw"))
-    drawn = top_k(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_texts)
-    highest = dict(drawn.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1))
-    if len(highest) > MAX_LANGUAGES:
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
+    lots = labelled.groupBy("lang", F.pmod("draw", F.lit(max_texts)).alias("lot"))
+    drawn = store(lots.agg(F.min("draw").alias("draw")), "language-draws")
+    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages")
-    limits = F.map_from_arrays(F.lit(list(highest)).cast("array<string>"), F.lit(list(highest.values())))
-    chosen = labelled.where(F.col("draw") <= F.try_element_at(limits, "lang"))
+    chosen = labelled.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
     return store(chosen.select("lang", "text").distinct(), "language-sample")
 
 
