@@ -49,9 +49,13 @@ class AppendTable:
 class UpsertTable:
     """A keyed table that stores each version's changed rows and picks the winner per key when read.
 
-    A batch thus writes what it changed and not the whole table. The changes are folded into a snapshot
-    every ``compact_every`` versions. The winner is the first by ``precedence``, then the latest written.
-    Files are sorted by a bucket of the first key column, so a lookup skips the pages of all other buckets.
+    The winner is the first by ``precedence``, then the latest written. Files are sorted by a bucket of the first key
+    column, so a lookup skips the pages of all other buckets.
+
+    No batch rewrites the table. Every ``compact_every`` versions the latest changes are merged into a *fold*, and
+    every second, fourth, eighth... fold takes in the smaller ones before it. So both the number of folds that a
+    reader opens and the number of times that a row is rewritten grow only with the logarithm of the versions.
+    Version 0, which is for an initial load, is part of no fold.
     """
 
     def __init__(
@@ -65,6 +69,7 @@ class UpsertTable:
     ):
         self._key, self._precedence, self._compact_every = key, precedence, compact_every
         self._changes = AppendTable(spark, f"{root}/changes", f"{schema}, _version bigint, _bucket int")
+        self._folds = Releases(spark, f"{root}/folds-of-{compact_every}")
         self._snapshots = Releases(spark, f"{root}/snapshots")
 
     def latest_version(self) -> int:
@@ -78,23 +83,48 @@ class UpsertTable:
         """Insert or update ``rows``, unless this version has been written before."""
         stamped = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_bucket": self._bucket()})
         self._changes.append(stamped.sortWithinPartitions("_bucket"), version)
+        self._folds.claim()
         self._snapshots.claim()
-        if version - self._snapshots.latest()[0] >= self._compact_every:
-            with self._snapshots.publish(version) as path:
-                clustered = self._winners(self._stored(version)).hint("rebalance", "_bucket")
-                clustered.sortWithinPartitions("_bucket").write.parquet(path)
+        if version % self._compact_every == 0 and version > max(self._folds.latest()[0], 0):
+            self._merge(self._folds, version, after=self._before_fold(version))
+
+    def snapshot(self) -> None:
+        """Rewrite the whole table as one copy that supersedes all else. For maintenance, while no stream writes."""
+        if (version := self.latest_version()) > self._snapshots.latest()[0]:
+            self._merge(self._snapshots, version)
 
     def superseded(self) -> list[str]:
-        """What a retention policy may drop, at the price of reading versions before the latest snapshot."""
-        folded = self._snapshots.latest()[0]
-        changes = [path for number, path in self._changes.releases.published().items() if number < folded]
-        return [*self._snapshots.superseded(), *changes]
-
-    def _stored(self, version: int) -> DataFrame:
-        usable = {number: path for number, path in self._snapshots.published().items() if number <= version}
-        folded = max(usable, default=-1)
-        changes = [path for number, path in self._changes.releases.published(folded).items() if number <= version]
-        return self._changes.read_paths([usable[folded], *changes] if usable else changes)
+        """What a retention policy may drop, at the price of reading earlier versions."""
+        folds = {*self._folds.superseded(), *self._folds.published().values()}
+        older = {*self._snapshots.superseded(), *self._changes.releases.superseded()}
+        return sorted((folds | older) - set(self._paths(self.latest_version())))
+
+    def _before_fold(self, version: int) -> int:
+        """The last version that the fold ending at ``version`` leaves out."""
+        number = version // self._compact_every
+        return version - (number & -number) * self._compact_every
+
+    def _merge(self, into: Releases, version: int, after: int = -1) -> None:
+        clustered = self._winners(self._stored(version, after)).hint("rebalance", "_bucket")
+        with into.publish(version) as path:
+            clustered.sortWithinPartitions("_bucket").write.parquet(path)
+
+    def _paths(self, version: int, after: int = -1) -> list[str]:
+        """The fewest releases that hold the versions above ``after`` up to ``version``."""
+        snapshots, folds = self._snapshots.published(after), self._folds.published(after)
+        changes, paths = self._changes.releases.published(after), []
+        base = max((number for number in snapshots if number <= version), default=after)
+        while version > base:
+            if version in folds:
+                paths.append(folds[version])
+                version = self._before_fold(version)
+            else:
+                paths.append(changes.get(version))
+                version -= 1
+        return [path for path in (*paths, snapshots.get(base)) if path]
+
+    def _stored(self, version: int, after: int = -1) -> DataFrame:
+        return self._changes.read_paths(self._paths(version, after)).where(F.col("_version") > after)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._key, [*self._precedence, F.desc("_version")])

@@ -1,6 +1,7 @@
 """The continuous jobs give the same tables whatever the arrival order, and across stops."""
 
 import random
+import shutil
 import time
 
 import pytest
@@ -170,3 +171,32 @@ def test_a_batch_reads_only_its_buckets_and_lists_no_folder(spark, tmp_path, mon
     found = table.look_up(spark.range(7, 8), 1)
     assert "EqualTo(_bucket," in found._jdf.queryExecution().executedPlan().toString()
     assert rows_of(found) == [(7,)]
+
+
+def test_folding_never_rewrites_the_initial_load(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, note int", ["id"], compact_every=2)
+    table.upsert(spark.range(0, 1000, 1, 1).withColumn("note", F.lit(0)), 0)
+    versions = [1, 2, 3, 4, 5, 7, 8, 8, 9, 10, 11]
+    for version in versions:
+        table.upsert(frame(spark, [(version % 3, version)], "id bigint, note int"), version)
+    folds = spark.read.parquet(f"{tmp_path}/folds-of-2/*")
+    assert folds.agg(F.count("*"), F.min("_version")).first() == (2 + 3 + 3 + 2, 1)
+    assert len(table.read().inputFiles()) == 4
+    for last in (3, 6, 8, 11):
+        notes = dict.fromkeys(range(1000), 0) | {version % 3: version for version in versions if version <= last}
+        assert rows_of(table.read(last)) == list(notes.items())
+
+
+def test_a_snapshot_supersedes_everything_and_stays_out_of_later_folds(spark, tmp_path):
+    schema = "id bigint, note int"
+    table = UpsertTable(spark, str(tmp_path), schema, ["id"], compact_every=2)
+    for version, key in enumerate([0, 1, 2, 1]):
+        table.upsert(frame(spark, [(key, version)], schema), version)
+    table.snapshot()
+    assert len(table.read().inputFiles()) == 1
+    for path in table.superseded():
+        shutil.rmtree(path)
+    reopened = UpsertTable(spark, str(tmp_path), schema, ["id"], compact_every=2)
+    reopened.upsert(frame(spark, [(3, 4)], schema), 4)
+    assert rows_of(reopened.read()) == [(0, 0), (1, 3), (2, 2), (3, 4)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/folds-of-2/*").select("id")) == [(1,), (2,), (3,)]
