@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -13,16 +14,17 @@ FOUND_SCHEMA = "pattern string, id bigint"
 
 
 class PatternBlock:
-    """An Aho-Corasick automaton over rows of pattern, literal (text that any match contains) and regex.
+    """An Aho-Corasick automaton over rows of pattern, literal (text that any match contains), regex and limit.
 
     A pattern with a regex is checked with it wherever its literal occurs. Without one, the literal suffices.
-    With a ``limit``, a pattern is retired after that many texts have matched it, and costs nothing from then on.
+    A pattern with a limit is retired after that many texts have matched it, and costs nothing from then on.
     """
 
-    def __init__(self, patterns: pa.RecordBatch, limit: int | None = None):
-        self.by_literal, self.limit, self.n_hits = defaultdict(dict), limit, Counter()
-        for row in patterns.select(["pattern", "literal", "regex"]).to_pylist():
+    def __init__(self, patterns: pa.RecordBatch):
+        self.by_literal, self.n_wanted = defaultdict(dict), {}
+        for row in patterns.select(["pattern", "literal", "regex", "limit"]).to_pylist():
             self.by_literal[row["literal"]][row["pattern"]] = row["regex"] and re.compile(row["regex"])
+            self.n_wanted[row["pattern"]] = math.inf if row["limit"] is None else row["limit"]
         self.automaton = ahocorasick.Automaton()
         for literal in filter(None, self.by_literal):
             self.automaton.add_word(literal, literal)
@@ -35,8 +37,8 @@ class PatternBlock:
             waiting = self.by_literal[literal]
             for pattern in [pattern for pattern, regex in waiting.items() if not regex or regex.match(text)]:
                 found.append(pattern)
-                self.n_hits[pattern] += 1
-                if self.n_hits[pattern] == self.limit:
+                self.n_wanted[pattern] -= 1
+                if self.n_wanted[pattern] <= 0:
                     del waiting[pattern]
         return found
 

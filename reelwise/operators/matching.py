@@ -8,9 +8,8 @@ so a pattern is checked against just the movies that have its rarest gram.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.text import character_grams, fold_case, wildcard_regex, windows
@@ -35,13 +34,11 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
     return pieces.select("pattern", "is_literal", F.explode(grams).alias("gram"))
 
 
-def _scan(patterns: DataFrame, texts: DataFrame, n_texts: int, limit: int | None) -> DataFrame:
+def _scan(patterns: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
     by_length = F.transform("literals", lambda piece: F.struct(F.length(piece), piece.alias("piece")))
     regex = F.when(F.size("literals") > 1, wildcard_regex("pattern"))
-    block = patterns.select("pattern", F.array_max(by_length)["piece"].alias("literal"), regex.alias("regex"))
-    found = tiles.score_evenly(
-        texts.toDF("id", "text"), block, partial(PatternBlock, limit=limit), n_texts, FOUND_SCHEMA
-    )
+    block = patterns.select("pattern", F.array_max(by_length)["piece"].alias("literal"), regex.alias("regex"), "limit")
+    found = tiles.score_evenly(texts.toDF("id", "text"), block, PatternBlock, n_texts, FOUND_SCHEMA)
     return found.toDF("pattern", "movie_id")
 
 
@@ -67,20 +64,20 @@ def containing(
     texts: DataFrame,
     wildcards: bool = False,
     automaton_characters: int = AUTOMATON_CHARACTERS,
-    limit: int | None = None,
+    limit: Column | int | None = None,
 ) -> DataFrame:
     """All (pattern, movie_id) for which the movie's ``text`` contains the ``pattern``. Null matches nothing.
 
     With ``wildcards``, ``%`` in a pattern stands for any run of characters and ``_`` for one. With a ``limit``,
-    each scanning task returns only that many lowest ids per pattern, which include the lowest overall.
+    each scanning task returns only that many lowest ids per pattern, which include the lowest overall. It may be a
+    column of ``patterns``; a repeated pattern then has the greatest of its limits.
     """
-    different, measured = materialize_measured(
-        patterns.select("pattern").dropna().distinct(), n_characters=F.sum(F.length("pattern"))
-    )
+    limits = patterns.dropna(subset="pattern").groupBy("pattern").agg(F.max(F.lit(limit).cast("bigint")).alias("limit"))
+    different, measured = materialize_measured(limits, n_characters=F.sum(F.length("pattern")))
     different = different.withColumn("literals", F.split("pattern", "[%_]") if wildcards else F.array("pattern"))
     searched = texts.select("movie_id", "text").dropna()
     if (measured["n_characters"] or 0) <= automaton_characters:
-        return _scan(different, searched, texts.count(), limit)
+        return _scan(different, searched, texts.count())
     return _join_on_grams(different, materialize(searched))
 
 
@@ -113,7 +110,17 @@ class Corpus:
         """The same corpus, built once for many searches."""
         return replace(self, texts=materialize(self.texts))
 
-    def containing(self, patterns: DataFrame, loosely: bool = False, limit: int | None = None) -> DataFrame:
+    def renumbered(self, numbers: DataFrame, number: str) -> Corpus:
+        """The same corpus with each movie_id replaced by its ``number``, the order in which a limit then cuts."""
+
+        def renumber(rows: DataFrame) -> DataFrame:
+            joined = rows.join(numbers.select("movie_id", F.col(number).alias("_number")), "movie_id")
+            return joined.withColumn("movie_id", F.col("_number")).select(rows.columns)
+
+        long_parts = None if self.long_parts is None else renumber(self.long_parts)
+        return replace(self, texts=renumber(self.texts), long_parts=long_parts)
+
+    def containing(self, patterns: DataFrame, loosely: bool = False, limit: Column | int | None = None) -> DataFrame:
         """All (pattern, movie_id) that match. ``loosely`` folds the texts' case and lets wildcards apply."""
         text = fold_case("text") if loosely else F.col("text")
         found = containing(patterns, self.texts.withColumn("text", text), loosely, limit=limit)

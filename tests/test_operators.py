@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import documents, graph, matching, ranking, search
+from reelwise.operators import documents, graph, matching, preferences, ranking, search
 from reelwise.sources.schemas import TABLES
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -101,3 +101,14 @@ def test_a_search_for_everything_lets_few_rows_leave_a_task(spark):
     texts = frame(spark, [(n, "any text") for n in reversed(range(200))], "movie_id bigint, text string")
     found = matching.containing(frame(spark, [("%",), ("any",)], "pattern string"), texts, wildcards=True, limit=3)
     assert rows_of(found) == [(pattern, n) for pattern in ("%", "any") for n in range(3)]
+
+
+def test_a_common_keyword_is_matched_only_as_far_down_the_chart_as_it_is_read(spark):
+    movies = frame(spark, [(n, "T", "Drama|War" if n % 2 else "Drama") for n in range(200)], TABLES["movies"])
+    tags = frame(spark, [(4, "War " * 20)], "movie_id bigint, tag string")
+    chart = frame(spark, [(n, n, 200 - n) for n in range(200)], "movie_id bigint, n_likes bigint, place bigint")
+    keywords = frame(spark, [("Drama", 1), ("Drama", 3), ("War", 2)], "pattern string, depth bigint")
+    corpus = matching.Corpus.of_documents(movies, tags, passage_characters=32)
+    found = preferences.best_liked_matches(keywords, corpus, chart).select("pattern", "movie_id")
+    # Movie 4 is long enough to be searched in passages, which no limit applies to.
+    assert rows_of(found) == [*(("Drama", n) for n in (4, 197, 198, 199)), *(("War", n) for n in (4, 197, 199))]
