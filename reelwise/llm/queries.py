@@ -3,25 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm import bpe, decontamination, language, lines, simhash, substrings, urls
+from reelwise.llm import bpe, decontamination, language, lines, simhash, substrings
 from reelwise.llm.corpus import read_table
-from reelwise.llm.urls import ALLOW, BLOCK, Rule
-from reelwise.operators.frames import as_lookup
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-URL_RULES = (
-    Rule(BLOCK, "net", "/"),
-    Rule(ALLOW, "example.net", "/en/"),
-    Rule(BLOCK, "example.com", "/de/"),
-    Rule(ALLOW, "org", "/fr/"),
-)
-_OPENING_CHARS = 40
 
 
 def default_tokenizer(tokenizer_dir: str | None = None) -> bpe.Codec:
@@ -42,29 +32,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "removed_spans")
 
 
-def _opening(text: Column) -> Column:
-    return F.substring_index(F.substring(text, 1, _OPENING_CHARS), "\n", 1).alias("opening")
-
-
-def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The url of each page that shows a labelled document, and whether that ``is_bad``: toxic or of low quality.
-
-    Labels belong to documents, and a page names none. It is taken to show the documents that open with its title,
-    and it has an outcome if their labels agree.
-    """
-    is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labelled = documents.select("doc_id", _opening(F.col("text"))).join(labels, "doc_id").where(F.col("opening") != "")
-    verdicts = labelled.groupBy("opening").agg(F.when(F.min(is_bad) == F.max(is_bad), F.max(is_bad)).alias("is_bad"))
-    titled = pages.select("url", _opening(F.regexp_extract("html", "<title>([^<]*)", 1)))
-    return titled.join(as_lookup(verdicts), "opening").select("url", "is_bad")
-
-
-def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
-    """Whether each page is allowed or blocked: by the longest fitting rule, or else by its host's reputation."""
-    pages, documents, labels = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
-    return urls.judge_urls(pages.select("page_id", "url"), page_outcomes(pages, documents, labels), rules).drop("url")
-
-
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the third of them that is ``held_out``."""
     documents = read_table(spark, data_dir, "documents")

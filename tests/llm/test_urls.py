@@ -6,11 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.llm import queries, urls
-from tests.llm.support import keeps_clashes, records, table_rows, with_clashes
+from reelwise.llm import urls
+from reelwise.llm.urls import ALLOW, BLOCK, Rule
+from tests.llm.support import keeps_clashes, records, with_clashes
 from tests.support import frame, rows_of
 
 OUTCOMES = "url string, is_bad boolean"
+RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def labelled(host, n_bad, n_good):
@@ -35,7 +42,7 @@ def test_rules_and_odd_urls(spark):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashes(frame(spark, [case[:1] for case in cases], "url string"), "host", "verdict", "rules", "n")
-    judged = urls.judge_urls(pages, frame(spark, [], OUTCOMES), queries.URL_RULES)
+    judged = urls.judge_urls(pages, frame(spark, [], OUTCOMES), RULES)
     assert keeps_clashes(judged)
     assert rows_of(judged.select("url", "host", "path", "rule", "verdict")) == rows_of(cases)
 
@@ -81,16 +88,5 @@ def test_the_bound_is_the_beta_quantile(spark):
         assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(alpha, beta, 200_000), 0.05), abs=0.015)
 
 
-def test_query_judges_every_page(spark, sample_dir):
-    judged = records(queries.url_verdicts(spark, sample_dir))
-    assert sorted(row["page_id"] for row in judged) == sorted(row["page_id"] for row in table_rows(sample_dir, "pages"))
-    for row in judged:
-        rules = (rule for rule in queries.URL_RULES if f".{row['host']}".endswith(f".{rule.host}"))
-        fitting = {rule.host + rule.path: rule.verdict for rule in rules if row["path"].startswith(rule.path)}
-        assert row["rule"] == max(fitting, key=len, default=None)
-        assert row["verdict"] == fitting.get(row["rule"], "block" if row["bad_rate_bound"] > 0.5 else "allow")
-    assert len({row["bad_rate"] for row in judged}) > 5
-
-
 def test_empty_table(spark):
     assert records(urls.judge_urls(frame(spark, [], "url string"), frame(spark, [], OUTCOMES))) == []
