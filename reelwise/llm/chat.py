@@ -36,12 +36,12 @@ def _validate(template: Template) -> None:
 
 
 def _in_parts(turns: DataFrame, max_part_bytes: int) -> DataFrame:
-    """Add ``part``. Only conversations above the limit are sorted for it, range by range across many tasks."""
+    """Add ``part``, null for conversations within the limit. Only the others are sorted, by range in many tasks."""
     size = F.octet_length("role") + F.octet_length("text").cast("bigint") + _TURN_OVERHEAD
     sizes = turns.groupBy(F.col("conv_id").alias("large_id")).agg(F.sum(size).alias("size"))
     large = sizes.where(F.col("size") > max_part_bytes).select("large_id")
     large, measured = store_measured(large, "large-conversations", n=F.count("*"))
-    whole = turns.withColumn("part", F.lit(0).cast("bigint"))
+    whole = turns.withColumn("part", F.lit(None).cast("bigint"))
     if not measured["n"]:
         return whole
     is_large = F.col("conv_id").eqNullSafe(F.col("large_id"))
@@ -49,7 +49,8 @@ def _in_parts(turns: DataFrame, max_part_bytes: int) -> DataFrame:
     placed = running_offset(
         turns.join(large, is_large, "left_semi").withColumn("id", F.struct("conv_id")), ["id"], order, size
     )
-    cut = placed.select(*turns.columns, F.floor(F.col("offset") / max_part_bytes).alias("part"))
+    # The default never applies. It tells the optimiser that a filter for whole conversations can skip this branch.
+    cut = placed.select(*turns.columns, F.coalesce(F.floor(F.col("offset") / max_part_bytes), F.lit(0)).alias("part"))
     return whole.join(large, is_large, "left_anti").unionByName(cut)
 
 
@@ -60,16 +61,18 @@ def format_conversations(
     train_on_closer: bool = False,
     max_part_bytes: int = MAX_PART_BYTES,
 ) -> DataFrame:
-    """Turn rows of conv_id, turn, role and text into rows of conv_id, part, n_turns, formatted and loss_spans.
+    """Turn rows of conv_id, turn, role and text into conv_id, part, n_turns, formatted, loss_spans and is_whole.
 
     ``loss_spans`` are half-open ranges of code points over the texts of the ``trained_roles``, and with
     ``train_on_closer`` over their closers too. Control strings in roles and texts are escaped reversibly.
 
-    A conversation is one row with part 0. One above ``max_part_bytes`` is cut between turns into rows of about that
-    size, which in order of ``part`` add up to the whole, so no task ever holds an unbounded conversation. No text
-    is cut. Turns go by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated turns. A null role
-    or text is empty, and rows without a conv_id form one conversation. Other columns are ignored, and an empty table
-    gives no rows.
+    A conversation is one row with part 0, marked ``is_whole``. One above ``max_part_bytes`` is cut between turns
+    into unmarked rows of about that size, which in order of ``part`` add up to the whole, so no task ever holds an
+    unbounded conversation. A filter on ``is_whole`` spares all work on the other kind. No text is cut.
+
+    Turns go by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated turns. A null role or text
+    is empty, and rows without a conv_id form one conversation. Other columns are ignored, and an empty table gives
+    no rows.
     """
     _validate(template)
     configure(turns.sparkSession)
@@ -82,10 +85,13 @@ def format_conversations(
     filled = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")))
     parts = _in_parts(filled, max_part_bytes).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    parts = parts.select(
-        "conv_id", "part", F.size("turns").cast("bigint").alias("n_turns"), assemble("turns").alias("out")
+    return parts.withColumn("out", assemble("turns")).select(
+        "conv_id",
+        F.coalesce("part", F.lit(0)).alias("part"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        "out.*",
+        F.isnull(parts["part"]).alias("is_whole"),
     )
-    return parts.select("conv_id", "part", "n_turns", "out.*")
 
 
 def parsed_turns(formatted: Column | str, template: Template = ROLE_TAGS) -> Column:

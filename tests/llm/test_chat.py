@@ -65,7 +65,9 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark):
     rows = [(conv_id, n // 3, ("user", "assistant")[n % 2], f"turn {n}") for n in range(900) for conv_id in (7, None)]
     turns = frame(spark, [*rows, (8, 0, "user", "short")], TURNS)
     whole = {row["conv_id"]: row["formatted"] for row in records(chat.format_conversations(turns))}
-    parts = rows_of(chat.format_conversations(turns, max_part_bytes=2000).select("conv_id", "part", "formatted"))
+    formatted = chat.format_conversations(turns, max_part_bytes=2000)
+    assert rows_of(formatted.where("is_whole").select("conv_id", "part")) == [(8, 0)]
+    parts = rows_of(formatted.select("conv_id", "part", "formatted"))
     assert len(parts) > 30 and max(len(text) for _, _, text in parts) < 2100
     assert {one: "".join(text for conv_id, _, text in parts if conv_id == one) for one in whole} == whole
 
