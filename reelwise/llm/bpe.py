@@ -106,6 +106,21 @@ def decode(rows: DataFrame, tokenizer: Codec, token_ids: str = "token_ids", outp
     return rows.withColumn(output, bpe_decode(token_ids))
 
 
+def encode_and_decode(documents: DataFrame, tokenizer: Codec) -> DataFrame:
+    """Add token_ids as ``encode`` does and decoded as ``decode`` does, with one Python worker per task, not two."""
+    shared = configure(documents.sparkSession).sparkContext.broadcast(tokenizer)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def bpe_both_ways(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        decoded = kernel.decode(shared.value.spellings, ids)
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    rows = documents.select(F.struct("*").alias("row"), bpe_both_ways.asNondeterministic()("text").alias("result"))
+    return unkeyed(rows, token_ids=F.col("result.ids"), decoded=F.col("result.decoded"))
+
+
 def encode_checked(documents: DataFrame, tokenizer: Codec) -> DataFrame:
     """Add token_ids as ``encode`` does, n_tokens, and round_trips: whether the ids decode to the text again.
 

@@ -47,9 +47,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the text that they decode to."""
-    tokenizer = default_tokenizer(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", "token_ids")
-    return bpe.decode(encoded, tokenizer).select(
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(documents, default_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

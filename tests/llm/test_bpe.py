@@ -104,6 +104,8 @@ def test_odd_rows_make_the_round_trip(spark, codec, rows):
     result = bpe.decode(bpe.encode(with_clashes(corpus(spark, rows), "token_ids", "decoded"), codec), codec)
     assert keeps_clashes(result)
     assert rows_of(result.select("doc_id", "decoded")) == rows_of([(doc_id, text or "") for doc_id, text in rows])
+    at_once, columns = bpe.encode_and_decode(result, codec), ["doc_id", "token_ids", "decoded"]
+    assert keeps_clashes(at_once) and rows_of(at_once.select(columns)) == rows_of(result.select(columns))
     checked = bpe.encode_checked(result, codec)
     assert rows_of(checked.select("token_ids", "round_trips")) == [
         (ids, True) for (ids,) in rows_of(result.select("token_ids"))
