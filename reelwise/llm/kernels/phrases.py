@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched, chain, groupby
+from itertools import accumulate, batched, chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from reelwise.llm.kernels.arrays import byte_strings, offsets_of, portions, ranges
+from reelwise.llm.kernels.arrays import offsets_of, portions, ranges
+from reelwise.llm.kernels.words import Words, mixed
 
-_BYTES_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = 1 << 18
 _ROWS_AT_ONCE = 8192
-_WORD_AND_GAP = re.compile(rb"\S+\s*")
-_PLACE = [("_doc", pa.int64()), ("_variant", pa.int64()), ("start", pa.int32())]
+_DOCUMENT = ("_doc", "_variant")
+_PLACE = [*((name, pa.int64()) for name in _DOCUMENT), ("start", pa.int32())]
 _EXCERPT = pa.schema([*_PLACE, ("key", pa.int64()), ("lane", pa.int32()), ("text", pa.binary())])
 _PHRASE = pa.schema([("key", pa.int64()), ("lanes", pa.list_(pa.int32())), ("text", pa.binary())])
 _SPAN = pa.schema([*_PLACE, ("stop", pa.int32())])
@@ -33,8 +34,11 @@ def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in names))
 
 
-def _mixed(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    return (earlier ^ (earlier >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + later
+def _in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of whole documents with so little text that their arrays stay in the processor's cache."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from (batch.slice(start, stop - start) for start, stop in portions(lengths, _BYTES_AT_ONCE))
 
 
 def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -47,11 +51,9 @@ def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
     return values
 
 
-def _stretches(texts: list[bytes], window: int, gram: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    words = [text.split() for text in texts]
-    n_words = np.array([len(one) for one in words])
-    firsts, n_windows = offsets_of(n_words)[:-1], np.maximum(n_words - window + 1, 0)
-    grams = _sliding(np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64), gram, _mixed)
+def _stretches(words: Words, window: int, gram: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    firsts, n_windows = words.firsts, np.maximum(words.counts - window + 1, 0)
+    grams = _sliding(words.hashes(), gram, mixed)
     places = ranges(firsts, n_windows)
     anchors = _sliding(grams, window - gram + 1, np.minimum)[places]
     opens = np.ones(len(places), bool)
@@ -76,30 +78,34 @@ def anchored_stretches(batches: Iterable[pa.RecordBatch], window: int, gram: int
     A window's anchor is the least hash of ``gram`` consecutive words in it, so equal windows have equal anchors.
     ``wording`` is a rough hash of the whole stretch, used only to estimate how varied an anchor's stretches are.
     """
-    for batch in batches:
-        texts = byte_strings(batch["text"])
-        for start, stop in portions(np.array([len(text) for text in texts]), _BYTES_AT_ONCE):
-            owners, columns = _stretches(texts[start:stop], window, gram)
-            yield pa.record_batch({name: batch[name].take(owners + start) for name in ("_doc", "_variant")} | columns)
+    for rows in _in_portions(batches):
+        owners, columns = _stretches(Words(rows["text"]), window, gram)
+        yield pa.record_batch({name: rows[name].take(owners) for name in _DOCUMENT} | columns)
+
+
+def _excerpts(rows: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    words = Words(rows["text"])
+    spaced, edges = words.single_spaced()
+    start, length, anchor, lane, is_varied = (field.to_numpy(False) for field in rows["stretches"].flatten().flatten())
+    owner = np.repeat(np.arange(len(rows)), rows["stretches"].value_lengths().to_numpy())
+    n_words = np.where(is_varied, window, length)
+    n_excerpts = length - n_words + 1
+    all_stretches, all_starts = np.repeat(np.arange(len(start)), n_excerpts), ranges(start, n_excerpts)
+    cuts = range(_ROWS_AT_ONCE, len(all_starts), _ROWS_AT_ONCE)
+    for stretches, starts in zip(np.split(all_stretches, cuts), np.split(all_starts, cuts)):
+        firsts = words.firsts[owner[stretches]] + starts
+        bounds = zip(edges[firsts].tolist(), edges[firsts + n_words[stretches]].tolist())
+        texts = [spaced[low : high - 1] for low, high in bounds]
+        keys, varied = anchor[stretches], np.flatnonzero(is_varied[stretches])
+        keys[varied] = [xxh3_64_intdigest(texts[row]) >> 1 for row in varied.tolist()]
+        documents = (rows[name].take(owner[stretches]) for name in _DOCUMENT)
+        yield pa.record_batch([*documents, starts.astype(np.int32), keys, lane[stretches], texts], schema=_EXCERPT)
 
 
 def cut_excerpts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The words of each document's ``stretches``, keyed by anchor. Varied ones go window by window, by own hash."""
-
-    def excerpts(batch: pa.RecordBatch) -> Iterator[tuple]:
-        stretches = zip(*(field.to_numpy(False).tolist() for field in batch["stretches"].flatten().flatten()))
-        sizes = batch["stretches"].value_lengths().to_pylist()
-        for document, text, size in zip(_rows(batch, "_doc", "_variant"), byte_strings(batch["text"]), sizes):
-            words = text.split()
-            for _, (start, length, anchor, lane, is_varied) in zip(range(size), stretches):
-                if not is_varied:
-                    yield *document, start, anchor, lane, b" ".join(words[start : start + length])
-                    continue
-                for first in range(start, start + length - window + 1):
-                    excerpt = b" ".join(words[first : first + window])
-                    yield *document, first, xxh3_64_intdigest(excerpt) >> 1, lane, excerpt
-
-    return _in_batches(chain.from_iterable(map(excerpts, batches)), _EXCERPT)
+    for rows in _in_portions(batches):
+        yield from _excerpts(rows, window)
 
 
 def _confirmed(key: int, excerpts: list[tuple], window: int) -> Iterator[tuple]:
@@ -139,47 +145,61 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 
 class PhraseAutomaton:
-    """The Aho-Corasick automaton of one shard's phrases. Spaces around them keep matches to whole words."""
+    """The Aho-Corasick automaton of one shard's phrases.
+
+    Its letters are whole words, numbered by the shard's own vocabulary, so it has a state per word and not per byte.
+    All other words share one letter that is in no phrase.
+    """
 
     def __init__(self, phrases: pa.RecordBatch):
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for phrase in phrases["text"].to_pylist():
-            self.automaton.add_word(self._padded(phrase), phrase.count(b" ") + 1)
+        words = pc.split_pattern(phrases["text"].unique(), " ")
+        numbered = words.flatten().dictionary_encode()
+        self.vocabulary = numbered.dictionary
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+        for phrase in self._spelled(words, numbered.indices):
+            self.automaton.add_word(phrase)
         self.automaton.make_automaton()
 
     @staticmethod
-    def _padded(words: bytes) -> str:
-        return f" {words.decode('latin-1')} "
+    def _spelled(words: pa.ListArray, numbers: pa.Array) -> Iterator[tuple[int, ...]]:
+        letters = tuple(numbers.to_numpy().tolist())
+        return (letters[start:stop] for start, stop in pairwise(words.offsets.to_numpy().tolist()))
 
-    def _spans(self, excerpts: pa.RecordBatch) -> Iterator[tuple]:
-        for doc, variant, first, words in _rows(excerpts, "_doc", "_variant", "start", "text"):
-            text = self._padded(words)
-            ends = ((first + text.count(" ", 0, end), n_words) for end, n_words in self.automaton.iter(text))
-            for start, stop in merge_spans((stop - n_words, stop) for stop, n_words in ends):
-                yield doc, variant, start, stop
+    def _spans(self, texts: pa.Array) -> Iterator[list[list[int]]]:
+        words = pc.split_pattern(texts, " ")
+        numbers = pc.index_in(words.flatten(), self.vocabulary).fill_null(len(self.vocabulary))
+        for text in self._spelled(words, numbers):
+            yield merge_spans((last + 1 - n_words, last + 1) for last, n_words in self.automaton.iter(text))
 
     def search(self, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The spans of words, counted within their document, at which phrases occur in the excerpts."""
-        return _in_batches(self._spans(excerpts), _SPAN)
+        """The spans of words, counted within their document, at which phrases occur. Equal excerpts share one scan."""
+        texts = excerpts["text"].dictionary_encode()
+        found, text_of = list(self._spans(texts.dictionary)), texts.indices.to_numpy()
+        n_spans = np.array([len(spans) for spans in found])
+        spans = np.array(list(chain.from_iterable(found)), np.int32).reshape(-1, 2)
+        owners = np.repeat(np.arange(len(excerpts)), n_spans[text_of])
+        starts, stops = spans[ranges(offsets_of(n_spans)[text_of], n_spans[text_of])].T
+        first = excerpts["start"].to_numpy()[owners]
+        documents = (excerpts[name].take(owners) for name in _DOCUMENT)
+        yield pa.record_batch([*documents, first + starts, first + stops], schema=_SPAN)
 
 
 def without_spans(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     """Each text without the words in its spans, with its number of words, the number removed and the merged spans."""
-    kept, n_words, n_removed, all_spans = [], [], [], []
-    for text, *bounds in zip(texts.cast(pa.binary()).to_pylist(), starts.to_pylist(), stops.to_pylist()):
-        spans = merge_spans(zip(*bounds)) if bounds[0] else []
-        n_words.append(len(text.split()) if text else 0)
+    words, kept, n_removed, all_spans = Words(texts), texts.cast(pa.binary()).to_pylist(), [], []
+    bounds = zip(starts.flatten().to_numpy().tolist(), stops.flatten().to_numpy().tolist())
+    for row, n_spans in enumerate(starts.value_lengths().fill_null(0).to_pylist()):
+        spans = merge_spans(islice(bounds, n_spans))
         n_removed.append(sum(stop - start for start, stop in spans))
         all_spans.append([tuple(span) for span in spans])
         if spans:
-            words = _WORD_AND_GAP.findall(text)
-            gaps = batched([0, *chain.from_iterable(spans), len(words)], 2)
-            text = b"".join(chain.from_iterable(words[start:stop] for start, stop in gaps)).rstrip()
-        kept.append(text)
+            edges = np.append(words.starts[words.firsts[row] :][: words.counts[row]], words.offsets[row + 1])
+            gaps = batched(edges[[0, *chain.from_iterable(spans), -1]].tolist(), 2)
+            kept[row] = b"".join(words.data[start:stop] for start, stop in gaps).rstrip()
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
     columns = {
         "text": pa.array(kept, pa.binary()).view(pa.string()),
-        "n_words": pa.array(n_words, pa.int64()),
+        "n_words": pa.array(words.counts, pa.int64()),
         "n_removed": pa.array(n_removed, pa.int64()),
         "spans": pa.array(all_spans, span_type),
     }
