@@ -131,8 +131,8 @@ def blend_shortlists(
 
     A user's k-th collaborative score is a floor under their final list. So beyond their first ``k``, the only
     movies that matter are those proposed by both sides, and those whose content score alone reaches that floor.
-    Each like is shuffled once, to its user, with its neighbours packed in one row. Only the movies that matter
-    go on from there as rows of their own.
+    The latter are picked where a like, carrying its user's floor, meets its movie's neighbours. For the former only
+    the neighbours' ids are shuffled to the user, and the few that are on the list fetch their similarity afterwards.
     """
     listed = shortlists.withColumn("n_seen", F.lit(0))
     if seen is not None:
@@ -142,14 +142,25 @@ def blend_shortlists(
     last_needed = F.get("als_scores", (F.coalesce("n_seen", F.lit(0)) + k - 1).cast("int"))
     floor = F.coalesce(weights.als_weight * last_needed, F.lit(0.0))
     neighbour = F.struct("similar_movie_id", "similarity")
-    nearby = neighbours.groupBy("movie_id").agg(F.collect_list(neighbour).alias("near"))
-    place = F.array_position("movie_ids", F.col("movie_id")).cast("int")
-    content = (
-        _with_shortlist(likes.join(as_lookup(nearby), "movie_id"), listed)
-        .select(*listed.columns, F.inline("near").alias("movie_id", "content_score"))
-        .where((place > 0) | (weights.content_weight * F.col("content_score") >= floor))
-        .select(*KEY, F.get("als_scores", place - 1).alias("als_score"), "content_score")
+    nearby = as_lookup(neighbours.groupBy("movie_id").agg(F.collect_list(neighbour).alias("near")))
+    strong = (
+        _with_shortlist(likes, listed.select("user_id", floor.alias("floor")))
+        .join(nearby, "movie_id")
+        .select("user_id", "floor", F.inline("near").alias("movie_id", "content_score"))
+        .where(weights.content_weight * F.col("content_score") >= F.coalesce("floor", F.lit(0.0)))
+        .drop("floor")
     )
+    liked = likes.join(nearby.select("movie_id", F.col("near.similar_movie_id").alias("near_ids")), "movie_id")
+    place = F.array_position("movie_ids", F.col("similar_movie_id")).cast("int")
+    shared = (
+        _with_shortlist(liked, listed)
+        .withColumn("similar_movie_id", F.explode(F.array_intersect("near_ids", "movie_ids")))
+        .select(*KEY, "similar_movie_id", F.get("als_scores", place - 1).alias("als_score"))
+        .join(neighbours, ["movie_id", "similar_movie_id"])
+        .select("user_id", "similar_movie_id", "als_score", "similarity")
+        .toDF(*KEY, *SCORES[:2])
+    )
+    content = shared.unionByName(strong, allowMissingColumns=True)
     entries = listed.select("*", F.inline(F.arrays_zip("movie_ids", "als_scores")).alias("movie_id", "als_score"))
     leaders = entries.where(weights.als_weight * F.col("als_score") >= floor).select(*KEY, "als_score")
     return blend(leaders, content, weights, k, seen)
