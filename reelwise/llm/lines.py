@@ -16,32 +16,38 @@ from reelwise.scratch import store
 
 MIN_LINES = 2
 LONG_LINE = 50
+MIN_COPIES = 3
 _BLANKS = " \t\x0b\x0c\r"
 _IDENTITY = ["hash", "second_hash"]
 
 
-def _recurring_lines(rows: DataFrame, long_line: int | None) -> DataFrame:
-    """The lines that occur more than once: line_no, place among the non-blank lines, is_long and their ID as rank."""
+def _recurring_lines(rows: DataFrame, long_line: int | None, min_copies: int | None) -> DataFrame:
+    """The lines that recur: line_no, place among the non-blank lines, counts_alone and their ID as rank."""
 
     def describe(line: Column, line_no: Column) -> Column:
         is_long = F.lit(False) if long_line is None else F.length(line) >= long_line
+        kind = is_long.alias("is_long"), (~is_long & ~line.rlike(r"[\p{L}\p{N}]")).alias("is_trivial")
         identity = F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("second_hash")
-        return F.when(line != "", F.struct(line_no.alias("line_no"), is_long.alias("is_long"), *identity))
+        return F.when(line != "", F.struct(line_no.alias("line_no"), *kind, *identity))
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     described = rows.select(*KEY, F.array_compact(F.transform(trimmed, describe)).alias("lines"))
     lines = described.dropDuplicates(KEY).select(*KEY, F.posexplode("lines").alias("place", "line"))
     lines = store(lines.select(*KEY, "place", "line.*"), "lines")
-    recurring = lines.groupBy(_IDENTITY).count().where(F.col("count") > 1).drop("count")
-    return lines.join(ranked(recurring, _IDENTITY), _IDENTITY).drop(*_IDENTITY)
+    is_common = F.lit(False) if min_copies is None else F.col("count") >= min_copies
+    recurring = lines.groupBy(_IDENTITY).count().where(F.col("count") > 1)
+    recurring = ranked(recurring.select(*_IDENTITY, is_common.alias("is_common")), _IDENTITY)
+    counts_alone = F.col("is_long") | (F.col("is_common") & ~F.col("is_trivial"))
+    return lines.join(recurring, _IDENTITY).select(*KEY, "place", "line_no", counts_alone.alias("counts_alone"), "rank")
 
 
-def _later_copies(rows: DataFrame, min_lines: int, long_line: int | None) -> DataFrame:
+def _later_copies(rows: DataFrame, min_lines: int, long_line: int | None, min_copies: int | None) -> DataFrame:
     """Every recurring line, with ``n_lines`` and the ``source`` for each later copy of a run that starts there."""
-    array = SuffixArray.build(_recurring_lines(rows, long_line), KEY, through=min_lines)
+    array = SuffixArray.build(_recurring_lines(rows, long_line, min_copies), KEY, through=min_lines)
     suffixes, interval = array.suffixes(), ["is_single", "interval"]
     of_runs = F.struct(F.lit(False).alias("is_single"), array.interval(min_lines).alias("interval"))
-    of_lines = F.struct(F.lit(True).alias("is_single"), F.when(F.col("is_long"), array.interval(1)).alias("interval"))
+    alone = F.when(F.col("counts_alone"), array.interval(1))
+    of_lines = F.struct(F.lit(True).alias("is_single"), alone.alias("interval"))
     members = suffixes.select("*", F.inline(F.array(of_runs, of_lines))).where(F.isnotnull("interval"))
     suffix, position = F.struct("ranks", "remaining", *KEY, "place"), F.struct(*KEY, "line_no")
     ends = F.min(suffix).alias("low"), F.max(suffix).alias("high")
@@ -67,12 +73,16 @@ def _deletions(copies: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, long_line: int | None = LONG_LINE
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    long_line: int | None = LONG_LINE,
+    min_copies: int | None = MIN_COPIES,
 ) -> DataFrame:
     """Delete each run of lines that also starts earlier: in a document with a smaller doc_id, or higher up.
 
-    A run counts if it has ``min_lines`` lines, or is a single line of ``long_line`` characters (None: never). So
-    boilerplate goes, while a short line such as a closing brace goes only with its neighbours. Lines end at a line
+    A run counts if it has ``min_lines`` lines. A single line counts if it has ``long_line`` characters, or holds a
+    letter or digit and occurs ``min_copies`` times in the corpus (None turns either test off). So boilerplate goes
+    however short it is, while a closing brace or a rare short line goes only with its neighbours. Lines end at a line
     feed and are identified by 128 bits of hash of their trimmed text. Blank lines are skipped over and stay.
 
     Every row is returned with ``text`` rewritten and with n_lines_removed and removed_runs: the line_no (from 0),
@@ -84,7 +94,7 @@ def remove_repeated_lines(
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     rows = keyed(documents)
-    deletions = store(_deletions(_later_copies(rows, min_lines, long_line)), "deleted-lines")
+    deletions = store(_deletions(_later_copies(rows, min_lines, long_line, min_copies)), "deleted-lines")
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")

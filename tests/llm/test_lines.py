@@ -1,6 +1,7 @@
 """The suffix array sorts as plain comparison does, and line removal equals a sequential scan."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -12,14 +13,15 @@ from tests.llm.support import corpus, keeps_clashes, prose, records, runs_python
 from tests.support import frame, rows_of
 
 
-def brute_force(rows, min_lines, long_line):
-    seen = set()
+def brute_force(rows, min_lines, long_line, min_copies=3):
+    seen, copies = set(), Counter(line.strip(" \t\r") for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         split = text.split("\n")
         filled = [(line_no, line.strip(" \t\r")) for line_no, line in enumerate(split) if line.strip(" \t\r")]
         deleted = set()
         for place, (_, line) in enumerate(filled):
-            for width in {min_lines, 1 if long_line and len(line) >= long_line else min_lines}:
+            is_boilerplate = min_copies and copies[line] >= min_copies and any(map(str.isalnum, line))
+            for width in {min_lines, 1 if is_boilerplate or (long_line and len(line) >= long_line) else min_lines}:
                 line_nos, run = zip(*filled[place : place + width])
                 if len(run) == width:
                     deleted.update(line_nos if run in seen else ())
@@ -49,14 +51,26 @@ def test_suffixes_sort_lexicographically_and_know_their_common_prefixes(spark):
     assert all(pair["lcp"] == len(commonprefix([spelled(pair["low"]), spelled(pair["high"])])) for pair in measured)
 
 
+@pytest.mark.parametrize("min_copies", [None, lines.MIN_COPIES])
 @pytest.mark.parametrize("min_lines, long_line", [(2, 8), (5, 8), (1, None)])
-def test_equals_a_sequential_scan(spark, min_lines, long_line):
+def test_equals_a_sequential_scan(spark, min_lines, long_line, min_copies):
     rng = random.Random(min_lines)
     pool = ["a", "b", " b\r", "", "a long line", *(f"l{n}" for n in range(25 if min_lines < 5 else 0))]
     rows = [(n, "\n".join(rng.choices([*pool, f"own {n}"], k=rng.randint(1, 12)))) for n in range(80)]
-    result = lines.remove_repeated_lines(corpus(spark, rows), min_lines, long_line).drop("removed_runs")
+    result = lines.remove_repeated_lines(corpus(spark, rows), min_lines, long_line, min_copies).drop("removed_runs")
     assert not runs_python(result)
-    assert rows_of(result) == list(brute_force(rows, min_lines, long_line))
+    assert rows_of(result) == list(brute_force(rows, min_lines, long_line, min_copies))
+
+
+def test_short_boilerplate_goes_while_braces_and_rare_short_lines_stay(spark):
+    # These documents and their notice are made up for the test.
+    notice = "All rights reserved."
+    rows = [(1, f"Yes.\none\n}}\nuno\n{notice}"), (2, f"{notice}\ntwo\n}}\ndos\nYes."), (3, f"}}\nthree\n {notice}")]
+    assert rows_of(lines.remove_repeated_lines(corpus(spark, rows)).drop("removed_runs")) == [
+        (1, rows[0][1], 0),
+        (2, "two\n}\ndos\nYes.", 1),
+        (3, "}\nthree", 1),
+    ]
 
 
 def test_query_equals_a_sequential_scan(spark, sample_dir):

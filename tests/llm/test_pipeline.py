@@ -45,6 +45,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     )
 
 
+def test_a_short_footer_stays_only_in_its_first_document(spark, tmp_path):
+    texts = [f"{prose(n, 20)}\nBack to top" for n in range(4)]
+    docs = frame(spark, [(n, text, "xx", None, len(text)) for n, text in enumerate(texts)], TABLES["documents"])
+    kept = records(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).orderBy("doc_id"))
+    assert [row["text"] for row in kept] == [texts[0], prose(1, 20), prose(2, 20), prose(3, 20)]
+
+
 def test_empty_corpus(spark, tmp_path):
     write_benchmark(tmp_path, "a b c d e")
     frame(spark, [], TABLES["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
