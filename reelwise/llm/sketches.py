@@ -52,14 +52,30 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts. Equal sketches give 1, empty ones too."""
+    """The Jaccard similarity of two texts, estimated from their sketches; null if both are empty."""
 
     def over_union(shared: Column) -> Column:
-        return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))
+        return F.try_divide(shared, F.size(left) + F.size(right) - shared)
 
     return bind(F.size(F.array_intersect(left, right)), over_union)
 
 
+def text_resemblance(
+    left: Column | str,
+    right: Column | str,
+    left_sketch: Column | str,
+    right_sketch: Column | str,
+    width: int = SHINGLE_WORDS,
+) -> Column:
+    """The ``resemblance`` of two texts' sketches or, if both are empty, exactly that of all their shingles.
+
+    Two texts without a word give 1 if they are equal and 0 if not. Null counts as the empty text.
+    """
+    exact = resemblance(*(F.array_distinct(shingle_hashes(text, width)) for text in (left, right)))
+    is_equal = F.coalesce(left, F.lit("")) == F.coalesce(right, F.lit(""))
+    return F.coalesce(resemblance(left_sketch, right_sketch), exact, is_equal.cast("double"))
+
+
 def to_text(sketch: Column | str) -> Column:
     """A sketch as a string of 16 lower-case hex digits per hash."""
     return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))

@@ -35,15 +35,24 @@ def test_containment_between_unequal_texts(spark):
         [(1, inside, long), (2, f"{inside} {outside}", long), (3, outside, long), (4, None, "")],
         "n int, a string, b string",
     )
-    pairs = pairs.select("n", sketches.sketch_of("a").alias("a"), sketches.sketch_of("b").alias("b"))
+    pairs = pairs.withColumns({"of_a": sketches.sketch_of("a"), "of_b": sketches.sketch_of("b")})
     whole, half, none, empty = rows_of(
-        pairs.select("n", sketches.containment("a", "b"), sketches.resemblance("a", "b"))
+        pairs.select("n", sketches.containment("of_a", "of_b"), sketches.text_resemblance("a", "b", "of_a", "of_b"))
     )
     assert whole[1] == 1 and whole[2] < 0.03
     assert half[1] == pytest.approx(0.5, abs=0.12)
     assert none[1:] == (0, 0) and empty[1:] == (None, 1)
 
 
+def test_texts_with_empty_sketches_are_compared_exactly(spark):
+    texts = [("a b c d e f", "a b c d e g"), ("one", "two"), ("One!", "one"), ("!!", "??"), ("!!", "!!"), ("one", None)]
+    pairs = frame(spark, [(n, *pair) for n, pair in enumerate(texts)], "n int, a string, b string")
+    empty = [sketches.sketch_of(text, scale=2**40) for text in "ab"]
+    found = pairs.select("n", sketches.resemblance(*empty), sketches.text_resemblance("a", "b", *empty))
+    assert not runs_python(found)
+    assert rows_of(found) == [(n, None, exact) for n, exact in enumerate([1 / 3, 0, 1, 0, 1, 0])]
+
+
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     words = prose(4, 900).split()
     parts = frame(
