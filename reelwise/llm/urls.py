@@ -113,13 +113,16 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 def host_reputation(pages: DataFrame, outcomes: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For every host of either table: host, n_labelled, bad_rate (the posterior mean) and bad_rate_bound (from below).
 
-    ``outcomes`` has one labelled page per row: its ``url`` and whether it ``is_bad``. A null outcome is no label,
-    and repeated rows count again. A host without labels gets the prior of its nearest labelled ancestor.
+    ``outcomes`` has one labelled page per row: its ``url`` and whether it ``is_bad``, as a boolean or, where labels
+    disagree, a share from 0 to 1. A null outcome is no label, and repeated rows count again. A host without labels
+    gets the prior of its nearest labelled ancestor.
     """
     configure(pages.sparkSession)
-    seen = pages.select(host_of("url").alias("host"), F.lit(None).cast("boolean").alias("is_bad"))
-    seen = seen.unionByName(outcomes.select(host_of("url").alias("host"), "is_bad"))
-    hosts = seen.groupBy("host").agg(F.count("is_bad").alias("n"), F.count_if("is_bad").alias("bad"))
+    # Decimals add up to the same total in any order.
+    seen = outcomes.select(host_of("url").alias("host"), F.col("is_bad").cast("decimal(8, 7)"))
+    seen = seen.unionByName(pages.select(host_of("url").alias("host")), allowMissingColumns=True)
+    bad = F.coalesce(F.sum("is_bad").cast("double"), F.lit(0.0))
+    hosts = seen.groupBy("host").agg(F.count("is_bad").alias("n"), bad.alias("bad"))
     hosts = _with_ancestors(hosts, policy.public_suffixes)
     hosts, totals = store_measured(hosts, "hosts", n=F.sum("n"), bad=F.sum("bad"))
     estimates = None
