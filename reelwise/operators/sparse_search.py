@@ -29,10 +29,10 @@ BLOCK_ENTRIES = 4_000_000
 MAX_PACKED_TERMS = 500_000
 ROW_MEMBERS = 1024
 
-# The approximate search: targets per shard of term lists, how many of its terms a query probes, how many
+# The approximate search: targets per shard of term lists, how many of its terms a query probes at first, how many
 # queries it checks against exact answers, and the deepest lists that it starts with.
 SHARD_ROWS = 1024
-MAX_PROBED_TERMS = 128
+FIRST_PROBED_TERMS = 128
 N_AUDITED = 1000
 MAX_FIRST_DEPTH = 1000
 
@@ -191,18 +191,30 @@ def nearest_on_each_side(
     return _search_blocks(keyed.drop("group"), targets, measure, SidedBlock, block_rows, k, sided=True)
 
 
-def _probe_champions(queries: DataFrame, targets: DataFrame, k: int, measure: Measure, depth: int) -> DataFrame:
-    """Score each query against the ``depth`` targets in which each of its heaviest terms weighs most."""
+def _probe_champions(
+    queries: DataFrame, targets: DataFrame, k: int, measure: Measure, depth: int, n_probed: int
+) -> DataFrame:
+    """Score each query against the ``depth`` targets in which each of its ``n_probed`` heaviest terms weighs most.
+
+    A list that is too deep for one block goes on in further blocks of its shard.
+    """
     entries = targets.withColumn("length", _length()).select("id", "length", _entries())
     strongest = [(F.col("weight") / F.col("length")).desc(), F.asc("id")]
-    champions, n_champions = materialize_counted(top_k(entries, ["term"], strongest, depth).select("id", "term"))
-    n_shards = F.lit(max(1, math.ceil(n_champions / max(SHARD_ROWS, depth))))
-    sharded = champions.select("id", F.pmod(F.xxhash64("term"), n_shards).alias("block")).distinct().join(targets, "id")
-    probed = F.slice(_heaviest_first()["terms"], 1, MAX_PROBED_TERMS)
+    tier = F.floor((F.col("rank") - 1) / tiles.BLOCK_ROWS).alias("tier")
+    champions, n_champions = materialize_counted(top_k(entries, ["term"], strongest, depth).select("id", "term", tier))
+    n_shards = F.lit(max(1, math.ceil(n_champions / max(SHARD_ROWS, min(depth, tiles.BLOCK_ROWS)))))
+    shard = F.pmod(F.xxhash64("term"), n_shards)
+    placed = champions.select("id", shard.alias("shard"), (F.col("tier") * n_shards + shard).alias("block"))
+    sharded = placed.select("id", "block").distinct().join(targets, "id")
+    probed = F.slice(_heaviest_first()["terms"], 1, n_probed)
     shards = F.array_distinct(F.transform(probed, lambda term: F.pmod(F.xxhash64(term), n_shards)))
-    build_index = partial(SparseBlock, measure=measure, k=k)
-    matches = tiles.score_routed(queries.withColumn("block", F.explode(shards)), sharded, build_index)
-    # A query has at most k matches per probed term, so all of them may meet in one task.
+    routed = queries.withColumn("shard", F.explode(shards))
+    if depth > tiles.BLOCK_ROWS:
+        routed = routed.join(as_lookup(placed.select("shard", "block").distinct()), "shard").drop("shard")
+    else:
+        routed = routed.withColumnRenamed("shard", "block")
+    matches = tiles.score_routed(routed, sharded, partial(SparseBlock, measure=measure, k=k))
+    # A query has at most k matches per probed block, so all of them may meet in one task.
     pairs = matches.repartition("id").groupBy("id", "other_id")
     once = pairs.agg(F.max("dot").alias("dot"), F.max("score").alias("score"))
     return _best(once, k)
@@ -222,22 +234,23 @@ def approximate(
     """Nearly each query's best ``k`` targets, with true scores, in work that grows far slower than the pairs.
 
     Each term keeps a list of its ``depth`` strongest targets, and a query meets only the lists of its heaviest
-    terms. The lists are deepened until a sample of queries shows ``min_recall`` against exact answers. If lists
-    of a whole block don't get there, a warning says so; the search never turns into the exact one.
+    terms. The lists are deepened and more terms probed until a sample of queries shows ``min_recall`` against exact
+    answers. No result below that is returned: if even whole lists of all terms fall short, a ValueError is raised.
     """
     n_targets = targets.count()
+    n_queries, most_terms = queries.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
+    n_probed = FIRST_PROBED_TERMS
     depth = depth or min(max(4 * k, 2 * math.isqrt(n_targets)), MAX_FIRST_DEPTH)
-    truth = materialize(nearest(hash_sample(queries, "id", N_AUDITED / max(queries.count(), 1)), targets, k, measure))
+    truth = materialize(nearest(hash_sample(queries, "id", N_AUDITED / max(n_queries, 1)), targets, k, measure))
     while True:
-        found = materialize(_probe_champions(queries, targets, k, measure, depth))
+        found = materialize(_probe_champions(queries, targets, k, measure, depth, n_probed))
         measured = recall(found, truth)
-        log.info("Lists of %d targets per term give a recall of %.3f", depth, measured)
+        log.info("Lists of %d targets for up to %d terms give a recall of %.3f", depth, n_probed, measured)
         if measured >= min_recall:
             return found
-        if depth >= min(n_targets, tiles.BLOCK_ROWS):
-            log.warning("The deepest lists give a recall of only %.3f; consider the exact search", measured)
-            return found
-        depth = min(4 * depth, tiles.BLOCK_ROWS)
+        if depth >= n_targets and n_probed >= most_terms:
+            raise ValueError(f"Whole lists of all terms give a recall of {measured:.3f}, below min_recall={min_recall}")
+        depth, n_probed = min(4 * depth, max(depth, n_targets)), min(4 * n_probed, most_terms)
 
 
 def _oversized_matches(members: DataFrame, sizes: DataFrame, measure: Measure, max_terms: int) -> DataFrame:

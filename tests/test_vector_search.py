@@ -104,6 +104,32 @@ def test_approximate_search_deepens_until_it_reaches_the_recall(packed):
     assert sparse_search.recall(found, sparse_search.nearest(packed, packed, 5, measure)) >= 0.99
 
 
+def packed_sets(spark, sets):
+    entries = [(n, term, 1.0) for n, terms in sets.items() for term in terms]
+    return materialize(sparse_search.pack(frame(spark, entries, "id bigint, term int, weight double")))
+
+
+def test_approximate_search_follows_a_list_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 4)
+    vectors = packed_sets(spark, dict.fromkeys(range(14), [0]))
+    found = sparse_search.approximate(vectors, vectors, 10, jaccard_above(0.15, 4), min_recall=0.95, depth=4)
+    assert_same_rows(found.select(RANKED), [(a, b + 1, b, 1.0) for a in range(14) for b in range(10)])
+
+
+def test_approximate_search_probes_more_terms_until_it_reaches_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 1)
+    monkeypatch.setattr(sparse_search, "SHARD_ROWS", 1)
+    targets = packed_sets(spark, {n: [n] for n in range(500)})
+    queries = packed_sets(spark, {n: [n, *range(1000, 1199)] for n in range(10)})
+    found = sparse_search.approximate(queries, targets, 1, jaccard_above(0.001, 4), min_recall=0.95, depth=1)
+    assert_same_rows(found.select(RANKED), [(n, 1, n, 0.005) for n in range(10)])
+
+
+def test_approximate_search_returns_nothing_below_the_recall(packed):
+    with pytest.raises(ValueError, match="below min_recall"):
+        sparse_search.approximate(packed, packed, 5, cosine_above(0.1, 6), min_recall=1.01, depth=100)
+
+
 @pytest.mark.parametrize("k", [3, None])
 def test_sets_too_large_for_a_row_are_matched_exactly(spark, k):
     draw = random.Random(2)
