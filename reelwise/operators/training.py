@@ -21,8 +21,8 @@ from reelwise.operators import refit
 from reelwise.operators.factor_model import FACTORS_SCHEMA, SPREAD, AlsParams, FactorModel
 from reelwise.operators.frames import no_rows, report_rows, union_all
 from reelwise.operators.ranking import in_rank_order, number_rows
-from reelwise.scratch import materialize, materialize_measured
-from reelwise.session import concurrently
+from reelwise.scratch import compact, materialize, materialize_measured
+from reelwise.session import concurrently, freeing_disk
 
 # The grid of model sizes and penalties that tuning tries, and its number of folds.
 FACTOR_COUNTS = (8, 12, 16)
@@ -31,6 +31,10 @@ N_FOLDS = 3
 
 # How many ratings a block of Spark ML's ALS can hold in comfort.
 MAX_BLOCK_RATINGS = 10_000_000
+# How many ratings the fits that run side by side may have in all, which bounds their caches and shuffle files.
+RATINGS_AT_ONCE = 110_000_000
+# A fit of more ratings than this cuts its lineage every other sweep, so that older shuffle files can go.
+LARGE_FIT_RATINGS = 1_000_000
 _MAX_INDEX = 2**31 - 1
 
 log = logging.getLogger(__name__)
@@ -51,7 +55,7 @@ class Trial:
 
 @dataclass(frozen=True)
 class Tuning:
-    """The grid that cross-validation tries. Each of the ``fits_at_once`` caches its own copy of the ratings."""
+    """The grid that cross-validation tries. Up to ``fits_at_once`` run together; fewer if the ratings are many."""
 
     factor_counts: Sequence[int] = FACTOR_COUNTS
     reg_params: Sequence[float] = REG_PARAMS
@@ -75,6 +79,11 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return min(trials, key=merit)
 
 
+def fits_at_once(n_ratings: int, most: int) -> int:
+    """How many fits of ``n_ratings`` each may run side by side."""
+    return max(1, min(most, RATINGS_AT_ONCE // max(n_ratings, 1)))
+
+
 class Trainer:
     """Fits models to one set of materialized ratings, which is counted and indexed once however many fits follow.
 
@@ -110,7 +119,7 @@ class Trainer:
             raise ValueError(f"Spark ML takes at most {_MAX_INDEX} users or movies; use the solver {SPREAD}")
         if (load := max(self._heaviest, n_ratings // params.n_blocks)) > MAX_BLOCK_RATINGS:
             log.warning("One task will hold %d ratings; raise n_blocks or use the solver %s", load, SPREAD)
-        fitted = ALS(
+        als = ALS(
             rank=params.n_factors,
             regParam=params.reg_param,
             maxIter=params.n_sweeps,
@@ -120,7 +129,11 @@ class Trainer:
             numItemBlocks=params.n_blocks,
             userCol="user_id",
             itemCol="movie_id",
-        ).fit(ratings)
+        )
+        if n_ratings > LARGE_FIT_RATINGS:
+            als.setCheckpointInterval(2)
+        with freeing_disk(self._spark):
+            fitted = als.fit(ratings)
         users, movies = (
             side.select(F.col("id").cast("bigint"), F.col("features").alias("factors"))
             for side in (fitted.userFactors, fitted.itemFactors)
@@ -139,19 +152,20 @@ class Trainer:
     def cross_validate(self, tuning: Tuning = Tuning(), seed: int = SEED) -> list[Trial]:
         """Validate every candidate on the same random folds, skipping users and movies a fit hasn't seen."""
         candidates, n_folds = tuning.candidates(), tuning.n_folds
-        fold = F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(n_folds))
-        sizes_without = {f"fold_{number}": F.count_if(fold != number) for number in range(n_folds)}
-        ratings, sizes = materialize_measured(self._indexed, **sizes_without)
+        drawn = self._indexed.withColumn("fold", F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(n_folds)))
+        ratings, fold = compact(drawn.drop("draw"), "folds"), F.col("fold")
+        sizes = ratings.agg(*(F.count_if(fold != number) for number in range(n_folds))).first()
 
         def validate(run: tuple[AlsParams, int]) -> float | None:
             params, held_out = run
-            model = self._fit_indexed(ratings.where(fold != held_out), sizes[f"fold_{held_out}"], params)
+            model = self._fit_indexed(ratings.where(fold != held_out), sizes[held_out], params)
             error = model.predict(ratings.where(fold == held_out)).agg(rmse("prediction")).first()[0]
             log.info("%s, fold %d: RMSE %s", params, held_out, error)
             return error
 
         runs = list(product(sorted(candidates, key=lambda params: -params.n_factors), range(n_folds)))
-        errors = dict(zip(runs, concurrently(self._spark, validate, runs, tuning.fits_at_once)))
+        at_once = fits_at_once(max(sizes), tuning.fits_at_once)
+        errors = dict(zip(runs, concurrently(self._spark, validate, runs, at_once)))
         return [Trial(params, [errors[params, held_out] for held_out in range(n_folds)]) for params in candidates]
 
 

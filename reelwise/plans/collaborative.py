@@ -14,7 +14,7 @@ from reelwise.operators.hybrid import LIST_LENGTH, SCORES, Blend
 from reelwise.operators.similarity import MIN_RECALL, N_NEIGHBOURS
 from reelwise.operators.training import Trainer, Tuning
 from reelwise.plans.context import Job
-from reelwise.scratch import materialize
+from reelwise.scratch import compact, materialize
 from reelwise.session import side_by_side
 
 
@@ -167,7 +167,7 @@ def als_convergence(
 
 def als_tuning_report(spark: SparkSession, data_dir: str, tuning: Tuning = Tuning()) -> DataFrame:
     """Report the cross-validated error of every pair of model size and penalty, with the best marked."""
-    trainer = Trainer(materialize(Job(spark, data_dir).train()))
+    trainer = Trainer(compact(Job(spark, data_dir).train(), "train"))
     trials = trainer.cross_validate(tuning)
     return training.tuning_report(spark, trials, trainer.n_ratings)
 
