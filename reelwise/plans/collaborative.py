@@ -177,7 +177,7 @@ def collaborative_model_job(
 ) -> DataFrame:
     """Choose the model's parameters by cross-validation, refit and save it, and report its test error."""
     job = Job(spark, data_dir, output_dir)
-    return tune_model(job, materialize(job.split()), tuning)[1]
+    return tune_model(job, compact(job.split(), "split"), tuning)[1]
 
 
 def bias_model_fit(
