@@ -22,6 +22,25 @@ from reelwise.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 
+class Reached(Exception):
+    """Ends a job at the step that a test looks at."""
+
+
+def stop(*arguments):
+    raise Reached(*arguments)
+
+
+@pytest.mark.parametrize(
+    "module, job", [(training, collaborative.als_tuning_report), (hybrid_jobs, hybrid_jobs.weekly_backtest_job)]
+)
+def test_large_fits_run_one_after_the_other(spark, awkward_dir, monkeypatch, module, job):
+    monkeypatch.setattr(training, "RATINGS_AT_ONCE", 10)
+    monkeypatch.setattr(module, "concurrently", stop)
+    with pytest.raises(Reached) as reached:
+        job(spark, awkward_dir)
+    assert reached.value.args[-1] == 1
+
+
 def test_a_large_fit_gives_the_same_model_and_frees_its_shuffle_files(spark, monkeypatch):
     rated = materialize(spark.range(200).selectExpr("id % 23 AS user_id", "id % 11 AS movie_id", "id / 40 AS rating"))
     trainer, params = training.Trainer(rated), AlsParams(2, n_sweeps=4)
