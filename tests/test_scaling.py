@@ -22,6 +22,13 @@ from reelwise.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 
+def test_the_entries_of_a_vector_do_not_each_carry_it_whole(spark):
+    vector = materialize(sparse_search.pack(spark.range(9).selectExpr("1L AS id", "id AS term", "1D AS weight")))
+    entries = vector.select("id", sparse_search._entries(length=sparse_search._length()))
+    assert re.search(r"Generate .*, \[id#\d+L\], false", entries._jdf.queryExecution().executedPlan().toString())
+    assert_same_rows(entries, [(1, term, 1.0, 3.0) for term in range(9)])
+
+
 class Reached(Exception):
     """Ends a job at the step that a test looks at."""
 
