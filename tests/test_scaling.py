@@ -22,6 +22,10 @@ from reelwise.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 
+def searched(block, queries):
+    return rows_of(pa.Table.from_batches(list(block.search(queries))))
+
+
 def test_the_entries_of_a_vector_do_not_each_carry_it_whole(spark):
     vector = materialize(sparse_search.pack(spark.range(9).selectExpr("1L AS id", "id AS term", "1D AS weight")))
     entries = vector.select("id", sparse_search._entries(length=sparse_search._length()))
@@ -29,6 +33,16 @@ def test_the_entries_of_a_vector_do_not_each_carry_it_whole(spark):
     assert_same_rows(entries, [(1, term, 1.0, 3.0) for term in range(9)])
 
 
+@pytest.mark.parametrize("k", [1, 7, 2000])
+def test_clusters_lose_no_neighbour(monkeypatch, k):
+    monkeypatch.setattr(dense, "CLUSTER_ROWS", 16)
+    vectors = np.random.default_rng(2).normal(size=(700, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::9], vectors[[1, 32]] = vectors[0], 0
+    batch = pa.record_batch({"id": np.arange(700), "vector": to_lists(vectors)})
+    assert searched(dense.ClusteredBlock(batch, k, 6), batch) == searched(dense.DenseBlock(batch, k, 6), batch)
+
+
 class Reached(Exception):
     """Ends a job at the step that a test looks at."""
 
