@@ -43,6 +43,25 @@ def test_clusters_lose_no_neighbour(monkeypatch, k):
     assert searched(dense.ClusteredBlock(batch, k, 6), batch) == searched(dense.DenseBlock(batch, k, 6), batch)
 
 
+def test_unions_of_large_and_small_sets_count_each_member_once():
+    draw = random.Random(3)
+    sets = {str(n): draw.sample(range(5000), draw.choice([1, 3, 2000])) for n in range(30)}
+    asked = [draw.sample([*sets, "absent"], draw.randrange(5)) for _ in range(2000)]
+    block = pa.record_batch({"pattern": list(sets), "bits": list(sets.values()), "first": [*map(min, sets.values())]})
+    members = [set().union(*(sets.get(name, []) for name in names)) for names in asked]
+    found = searched(unions.UnionBlock(block), pa.record_batch({"id": range(len(asked)), "keywords": asked}))
+    assert found == [(n, len(union), min(union)) for n, union in enumerate(members) if union]
+
+
+def test_keyword_matches_add_up_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(preferences, "BLOCK_MOVIES", 4)
+    movies = frame(spark, [(n, ["a", "ab", "c"][n % 3]) for n in range(12)], "movie_id bigint, genres string")
+    stated = frame(spark, [(1, ["a", "b"]), (2, ["c", "b"]), (3, [])], "user_id bigint, keywords array<string>")
+    interests = preferences.interests(stated.select("user_id"), stated)
+    found = preferences.match_counts(interests, Corpus.of_field(movies, "genres"), movies)
+    assert_same_rows(found, [(1, False, 8, 0), (2, False, 8, 1), (3, False, 0, None)])
+
+
 class Reached(Exception):
     """Ends a job at the step that a test looks at."""
 
