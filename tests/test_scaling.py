@@ -26,6 +26,34 @@ def searched(block, queries):
     return rows_of(pa.Table.from_batches(list(block.search(queries))))
 
 
+def sparse_batch(of_sets, n_rows=5000):
+    """Vectors with a few common terms and many rare ones, some of them equal."""
+    draw = np.random.default_rng(1)
+    terms = [np.unique(draw.zipf(1.3, draw.integers(1, 12)) % 200) for _ in range(n_rows)]
+    raw = [np.log(own + 2.0) * draw.integers(1, 3, len(own)) for own in terms]
+    weights = [np.ones(len(own)) if of_sets else own / np.linalg.norm(own) for own in raw]
+    ids = np.arange(n_rows) - 5
+    return pa.record_batch(
+        {"id": ids, "size": list(map(len, terms)), "terms": terms, "weights": weights, "members": list(ids[:, None])}
+    )
+
+
+@pytest.mark.parametrize(
+    "measure", [sparse.cosine_above(0.1, 6), sparse.jaccard_above(0.15, 4), sparse.set_cosine_above(0.1, 2)]
+)
+@pytest.mark.parametrize(
+    "block_type", [sparse.SparseBlock, partial(sparse.SparseBlock, among=sparse.OTHER_IDS), sparse.SidedBlock]
+)
+def test_a_large_sparse_block_scores_fewer_pairs_and_loses_none(monkeypatch, measure, block_type):
+    vectors, scored = sparse_batch(measure.of_sets), []
+    counting = measure._replace(score=lambda dots, *sizes: scored.append(len(dots)) or measure.score(dots, *sizes))
+    queries = vectors.take([*range(0, len(vectors), 10), len(vectors) - 1])
+    found, n_pruned = searched(block_type(vectors, counting, 4), queries), sum(scored)
+    monkeypatch.setattr(sparse, "PRUNED_ROWS", len(vectors))
+    assert_same_rows(found, searched(block_type(vectors, counting, 4), queries))
+    assert n_pruned < (sum(scored) - n_pruned) / 2
+
+
 def test_the_entries_of_a_vector_do_not_each_carry_it_whole(spark):
     vector = materialize(sparse_search.pack(spark.range(9).selectExpr("1L AS id", "id AS term", "1D AS weight")))
     entries = vector.select("id", sparse_search._entries(length=sparse_search._length()))
