@@ -61,6 +61,15 @@ def test_the_entries_of_a_vector_do_not_each_carry_it_whole(spark):
     assert_same_rows(entries, [(1, term, 1.0, 3.0) for term in range(9)])
 
 
+def test_many_term_lists_are_pooled_and_keep_their_recall(spark, monkeypatch):
+    monkeypatch.setattr(sparse_search, "MAX_SHARDED_ENTRIES", 10)
+    monkeypatch.delattr(sparse_search.tiles, "score_routed")
+    sets = materialize(spark.createDataFrame(pa.table(sparse_batch(True, 100))).drop("members"))
+    measure = sparse.jaccard_above(0.15, 4)
+    found = sparse_search.approximate(sets, sets, 3, measure, min_recall=0.95)
+    assert sparse_search.recall(found, sparse_search.nearest(sets, sets, 3, measure)) >= 0.95
+
+
 @pytest.mark.parametrize("k", [1, 7, 2000])
 def test_clusters_lose_no_neighbour(monkeypatch, k):
     monkeypatch.setattr(dense, "CLUSTER_ROWS", 16)
