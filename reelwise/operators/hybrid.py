@@ -118,9 +118,9 @@ def content_scores(likes: DataFrame, neighbours: DataFrame, n_tasks: int | None
     )
 
 
-def content_proposals(likes: DataFrame, neighbours: DataFrame) -> DataFrame:
+def content_proposals(likes: DataFrame, neighbours: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """``content_candidates`` as proposals for ``merge_candidates``: user_id, movie_id, content_score."""
-    return content_candidates(likes, neighbours).select(*KEY, F.col("similarity").alias("content_score"))
+    return content_candidates(likes, neighbours, n_tasks).select(*KEY, F.col("similarity").alias("content_score"))
 
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame, n_tasks: int | None = None) -> DataFrame:
@@ -230,9 +230,11 @@ def refresh(served: DataFrame, neighbours: DataFrame, new_ratings: DataFrame, we
     """The served table with new lists for the users in ``new_ratings``, whose rows are marked ``refreshed``."""
     active = as_lookup(new_ratings.select("user_id").distinct())
     stored = served.select(*KEY, *SCORES)
-    proposals = content_proposals(ratings.likes(new_ratings), neighbours)
+    likes = ratings.likes(new_ratings)
+    n_tasks = candidate_tasks(likes, neighbours, stored, new_ratings)
+    proposals = content_proposals(likes, neighbours, n_tasks)
     outdated = stored.join(active, "user_id", "left_semi")
-    lists = blend(outdated, proposals, weights, seen=new_ratings, decimals=SCORE_DECIMALS)
+    lists = blend(outdated, proposals, weights, seen=new_ratings, decimals=SCORE_DECIMALS, n_tasks=n_tasks)
     untouched = stored.join(active, "user_id", "left_anti").withColumn("refreshed", F.lit(False))
     return untouched.unionByName(lists.drop("rank").withColumn("refreshed", F.lit(True)))
 

@@ -99,6 +99,17 @@ def test_keyword_matches_add_up_across_blocks(spark, monkeypatch):
     assert_same_rows(found, [(1, False, 8, 0), (2, False, 8, 1), (3, False, 0, None)])
 
 
+def test_a_refresh_takes_more_tasks_for_more_candidates(spark, monkeypatch):
+    monkeypatch.setattr(hybrid, "MAX_TASK_CANDIDATES", 1)
+    monkeypatch.setattr(hybrid, "ROW_NEIGHBOURS", 2)
+    scores = "als_score double, content_score double, hybrid_score double"
+    served = frame(spark, [(1, 5, 1.0, 0.0, 0.6)], f"user_id bigint, movie_id bigint, {scores}")
+    near = frame(spark, [(4, n, 0.5) for n in (4, 5, 6)], "movie_id bigint, similar_movie_id bigint, similarity double")
+    lists = hybrid.refresh(served, near, frame(spark, [(1, 4, 5.0)], "user_id bigint, movie_id bigint, rating double"))
+    assert re.search(r"hashpartitioning\(user_id#\d+L, 5\)", lists._jdf.queryExecution().executedPlan().toString())
+    assert_same_rows(lists, [(1, 5, 1.0, 0.5, 0.8, True), (1, 6, 0.0, 0.5, 0.2, True)])
+
+
 class Reached(Exception):
     """Ends a job at the step that a test looks at."""
 
