@@ -80,6 +80,12 @@ def test_clusters_lose_no_neighbour(monkeypatch, k):
     assert searched(dense.ClusteredBlock(batch, k, 6), batch) == searched(dense.DenseBlock(batch, k, 6), batch)
 
 
+def test_a_dense_block_returns_nothing_below_a_known_floor():
+    targets = pa.record_batch({"id": [1, 2, 3], "vector": [[1.0], [2.0], [3.0]]})
+    queries = pa.record_batch({"id": [7, 8, 9], "vector": [[1.0]] * 3, "floor": [2.0, 4.0, -np.inf]})
+    assert [row[1] for row in searched(dense.DenseBlock(targets, 3), queries)] == [[3, 2], [], [3, 2, 1]]
+
+
 def test_unions_of_large_and_small_sets_count_each_member_once():
     draw = random.Random(3)
     sets = {str(n): draw.sample(range(5000), draw.choice([1, 3, 2000])) for n in range(30)}
