@@ -149,3 +149,20 @@ def test_a_large_fit_gives_the_same_model_and_frees_its_shuffle_files(spark, mon
         while sum(map(tracker.containsShuffle, made)) > len(made) / 2:
             assert time.time() < deadline
             time.sleep(0.2)
+
+
+@pytest.mark.parametrize(
+    "module, step, job",
+    [
+        (collaborative, "tune_model", collaborative.collaborative_model_job),
+        (hybrid_jobs.Recipe, "recommend", hybrid_jobs.model_comparison_job),
+        (hybrid_jobs.Recipe, "recommend", hybrid_jobs.hybrid_unseen_recommendations),
+        (hybrid_jobs, "_evaluate", partial(hybrid_jobs.hybrid_recommender_job, tuning=training.Tuning([2], [0.1], 2))),
+    ],
+)
+def test_model_jobs_keep_their_largest_table_compressed(spark, awkward_dir, monkeypatch, module, step, job):
+    monkeypatch.setattr(module, step, stop)
+    with pytest.raises(Reached) as reached:
+        job(spark, awkward_dir)
+    kept = reached.value.args[1].inputFiles()
+    assert kept and all(name.endswith(".zstd.parquet") for name in kept)
