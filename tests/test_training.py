@@ -86,3 +86,10 @@ def test_held_out_ratings_have_no_influence(spark, background, awkward_dir, tmp_
         (tmp_path / name).symlink_to(f"{awkward_dir}/{name}")
     before, after = background.map(lambda folder: job(spark, folder).drop("rating"), [awkward_dir, str(tmp_path)])
     assert_same_rows(before, after, tolerance=1e-6)
+
+
+def test_a_sweep_knows_its_training_error_without_predicting(planted):
+    train, _ = planted
+    (model,) = refit.sweeps(train, AlsParams(3, n_sweeps=1))
+    predicted = model.predict(train).agg(F.sum(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0]
+    assert model.users.agg(F.sum("squared_error")).first()[0] == pytest.approx(predicted, rel=1e-9)
