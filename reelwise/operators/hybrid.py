@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import quantize
 from reelwise.operators import ratings
-from reelwise.operators.frames import union_all, as_lookup, in_catalogue, restrict
-from reelwise.operators.ranking import first_per_key, number_rows, top_k
+from reelwise.operators.frames import as_lookup, in_catalogue, restrict
+from reelwise.operators.ranking import number_rows, top_k
 from reelwise.operators.ratings import KEY
 from reelwise.operators.similarity import COSINE_DECIMALS
-from reelwise.scratch import store, compact, materialize
+from reelwise.scratch import compact, materialize
 from reelwise.session import task_count
 
 LIST_LENGTH = 20
@@ -292,27 +292,49 @@ def audiences(neighbours: DataFrame, likes: DataFrame, k: int = LIST_LENGTH) ->
     return ranked.select("movie_id", "rank", "user_id", "n_liked", "score")
 
 
+def _with_links(candidates: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each user's candidates with ``links``: the same user's candidates that have it as a neighbour, and how close."""
+    listed = compact(candidates.select(*KEY, "hybrid_score"), "candidates")
+    n_tasks = candidate_tasks(listed, neighbours, listed)
+    packed = by_user(listed.select(KEY).join(_packed_neighbours(neighbours), "movie_id"), n_tasks)
+    reached = packed.select(
+        "user_id", F.col("movie_id").alias("source"), F.inline(_near()).alias("movie_id", "similarity")
+    )
+    both = by_user(listed, n_tasks).unionByName(reached, allowMissingColumns=True)
+    is_listed = F.isnull("source")
+    so_far = Window.partitionBy("user_id").orderBy("movie_id", "source").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        both.withColumn("last_listed", F.max(F.when(is_listed, F.col("movie_id"))).over(so_far))
+        .where(is_listed | (F.col("movie_id") == F.col("last_listed")))
+        .groupBy(KEY)
+        .agg(
+            F.max("hybrid_score").alias("hybrid_score"),
+            F.collect_list(F.when(~is_listed, F.struct("source", "similarity"))).alias("links"),
+        )
+    )
+
+
+def _link_from(links: str, source: str) -> Column:
+    return F.array_max(F.filter(links, lambda link: link["source"] == F.col(source))["similarity"])
+
+
 def diversify(candidates: DataFrame, neighbours: DataFrame, k: int, penalty: float) -> DataFrame:
     """Pick ``k`` movies per user in turn, each time the best by hybrid_score less ``penalty`` times its redundancy.
 
-    That is its greatest similarity, in either direction, to an earlier pick (Carbonell and Goldstein, 1998). All
-    users make each pick together, so no list is gathered in a task.
+    That is its greatest similarity, in either direction, to an earlier pick (Carbonell and Goldstein, 1998). The
+    similarities within each list are looked up once. Every pick is then a window over rows that stay where they are.
     """
-    pair = ["movie_id", "similar_movie_id"]
-    both_ways = union_all(
-        neighbours.select(*ends, "similarity").toDF("picked", "movie_id", "similarity") for ends in (pair, pair[::-1])
-    )
-    links = materialize(both_ways.groupBy("picked", "movie_id").agg(F.max("similarity").alias("similarity")))
     adjusted = F.col("hybrid_score") - penalty * F.col("redundancy")
-    left, picks = candidates.select(*KEY, "hybrid_score", F.lit(0.0).alias("redundancy")), []
+    is_left = F.isnull("rank")
+    best_first = Window.partitionBy("user_id").orderBy(~is_left, quantize(adjusted, SCORE_DECIMALS).desc(), "movie_id")
+    pick = F.first(F.struct("movie_id", "links")).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+    is_pick = F.col("movie_id") == F.col("pick.movie_id")
+    closest = F.greatest("redundancy", _link_from("links", "pick.movie_id"), _link_from("pick.links", "movie_id"))
+    redundancy = F.when(is_left & ~is_pick, closest).otherwise(F.col("redundancy"))
+    rows = _with_links(candidates, neighbours).withColumns({"rank": F.lit(None).cast("int"), "redundancy": F.lit(0.0)})
     for rank in range(1, k + 1):
-        left = store(left, "unpicked")
-        best = first_per_key(left, ["user_id"], [quantize(adjusted, SCORE_DECIMALS).desc(), "movie_id"])
-        picks.append(best.select("user_id", F.lit(rank).alias("rank"), *best.columns[1:]))
-        left = (
-            left.join(as_lookup(best.select("user_id", F.col("movie_id").alias("picked"))), "user_id")
-            .where(F.col("movie_id") != F.col("picked"))
-            .join(links, ["picked", "movie_id"], "left")
-            .select(*KEY, "hybrid_score", F.greatest("redundancy", "similarity").alias("redundancy"))
-        )
-    return union_all(picks).withColumn("adjusted_score", adjusted)
+        changes = {"rank": F.coalesce("rank", F.when(is_pick, rank)), "redundancy": redundancy}
+        rows = rows.withColumn("pick", pick).withColumns(changes)
+    return rows.where(~is_left).select(
+        "user_id", "rank", "movie_id", "hybrid_score", "redundancy", adjusted.alias("adjusted_score")
+    )

@@ -105,6 +105,23 @@ def test_keyword_matches_add_up_across_blocks(spark, monkeypatch):
     assert_same_rows(found, [(1, False, 8, 0), (2, False, 8, 1), (3, False, 0, None)])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommendations.content_scores,
+        recommendations.content_recommendations,
+        recommendations.reblend_recommendations,
+        recommendations.backfill_short_lists,
+        recommendations.diversify_recommendations,
+    ],
+)
+def test_candidates_are_dealt_by_their_number_and_never_shuffled_one_by_one(spark, awkward_dir, monkeypatch, job):
+    for module in (hybrid, popularity):
+        monkeypatch.setattr(module, "task_count", lambda *_: 13)
+    plan = job(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, ([^)]*)\)", plan)) == {"13"}
+
+
 def test_a_refresh_takes_more_tasks_for_more_candidates(spark, monkeypatch):
     monkeypatch.setattr(hybrid, "MAX_TASK_CANDIDATES", 1)
     monkeypatch.setattr(hybrid, "ROW_NEIGHBOURS", 2)
