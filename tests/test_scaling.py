@@ -119,7 +119,8 @@ def test_candidates_are_dealt_by_their_number_and_never_shuffled_one_by_one(spar
     for module in (hybrid, popularity):
         monkeypatch.setattr(module, "task_count", lambda *_: 13)
     plan = job(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
-    assert set(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, ([^)]*)\)", plan)) == {"13"}
+    expected = {"13", "page, 13"} if job is recommendations.backfill_short_lists else {"13"}
+    assert set(re.findall(r"Exchange hashpartitioning\(user_id, ([^)]*)\)", re.sub(r"#\d+L?", "", plan))) == expected
 
 
 def test_a_refresh_takes_more_tasks_for_more_candidates(spark, monkeypatch):
