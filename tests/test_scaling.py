@@ -4,6 +4,7 @@ import random
 import re
 import time
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise import session
+from reelwise.functions import text
 from reelwise.kernels import dense, sparse, unions
 from reelwise.kernels.batches import to_lists
 from reelwise.operators import hybrid, popularity, preferences, sparse_search, training
@@ -54,6 +56,41 @@ def test_a_large_sparse_block_scores_fewer_pairs_and_loses_none(monkeypatch, mea
     assert n_pruned < (sum(scored) - n_pruned) / 2
 
 
+def test_a_large_sparse_block_scores_many_queries_at_once():
+    vectors, measure, calls = sparse_batch(False), sparse.cosine_above(0.1, 6), []
+    counting = measure._replace(score=lambda *pairs: calls.append(1) or measure.score(*pairs))
+    assert searched(sparse.SparseBlock(vectors, counting, 4), vectors.slice(0, 1000))
+    assert len(calls) < 100
+
+
+@pytest.mark.parametrize("measure", [sparse.cosine_above(0.1, 6), sparse.jaccard_above(0.15, 4)])
+def test_queries_that_take_turns_keep_all_matches_from_their_floor_up(monkeypatch, measure):
+    monkeypatch.setattr(sparse, "_POSTINGS_AT_ONCE", 500)
+    vectors = sparse_batch(measure.of_sets)
+    queries = vectors.slice(5, 300).append_column("floor", pa.array(np.arange(300) % 3 * 0.45))
+    found = searched(sparse.SparseBlock(vectors, measure, 4), queries)
+    monkeypatch.setattr(sparse, "PRUNED_ROWS", len(vectors))
+    expected = searched(sparse.SparseBlock(vectors, measure, 4), queries)
+    assert_same_rows(*([row for row in rows if row[3] >= row[0] % 3 * 0.45] for rows in (found, expected)))
+
+
+@pytest.mark.parametrize("size", [3050, 39_000])
+def test_rounded_bounds_lose_no_match_of_a_long_vector(monkeypatch, size):
+    terms = [np.arange(size) + shift for shift in (0, 1, size // 2, size)]
+    vectors = pa.record_batch({"id": range(4), "size": [size] * 4, "terms": terms, "weights": [np.ones(size)] * 4})
+    measure = sparse.set_cosine_above(0.1, 2)
+    expected = searched(sparse.SparseBlock(vectors, measure, 2), vectors)
+    monkeypatch.setattr(sparse, "PRUNED_ROWS", 0)
+    assert searched(sparse.SparseBlock(vectors, measure, 2), vectors) == expected
+
+
+def test_empty_terms_are_told_without_splitting(spark):
+    # Made up for the test: every short mix of a letter and several kinds of white space.
+    mixes = [("".join(mix),) for size in range(5) for mix in product("A \n\v\u00a0\u2028", repeat=size)]
+    told = frame(spark, mixes, "tag string").select(text.has_empty_term("tag"), F.array_contains(text.terms("tag"), ""))
+    assert set(rows_of(told)) == {(False, False), (True, True)}
+
+
 def test_the_entries_of_a_vector_do_not_each_carry_it_whole(spark):
     vector = materialize(sparse_search.pack(spark.range(9).selectExpr("1L AS id", "id AS term", "1D AS weight")))
     entries = vector.select("id", sparse_search._entries(length=sparse_search._length()))
