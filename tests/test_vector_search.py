@@ -85,6 +85,18 @@ def test_most_blocks_are_skipped_although_all_share_a_term(spark, monkeypatch):
     assert_same_rows(found.select(RANKED), best(scores, 5))
 
 
+@pytest.mark.parametrize("term_type", ["int", "string"])
+def test_queries_are_routed_without_joining_their_terms_to_the_blocks(packed, monkeypatch, term_type):
+    entries = packed.select("id", sparse_search._entries())
+    vectors = materialize(sparse_search.pack(entries.withColumn("term", entries["term"].cast(term_type))))
+    blocks, measure = sparse_search._Blocks(vectors, 10), cosine_above(0.1, 6)
+    queries = vectors.selectExpr("*", "pmod(id, 4) * 0.3D AS floor", "nullif(pmod(id, 3), 2) AS home")
+    routed = blocks.in_reach(queries, 92, measure)
+    assert "Join" not in routed._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(sparse_search, "DIRECTORY_ROWS", 0)
+    assert rows_of(routed) == rows_of(blocks.in_reach(queries, 92, measure)) != []
+
+
 def test_size_bounds_lose_no_set_across_blocks(spark):
     draw = random.Random(6)
     sets = {n: set(draw.sample(range(40), draw.choice([1, 2, 3, 8, 20]))) for n in range(80)}
