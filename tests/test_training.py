@@ -93,3 +93,18 @@ def test_a_sweep_knows_its_training_error_without_predicting(planted):
     (model,) = refit.sweeps(train, AlsParams(3, n_sweeps=1))
     predicted = model.predict(train).agg(F.sum(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0]
     assert model.users.agg(F.sum("squared_error")).first()[0] == pytest.approx(predicted, rel=1e-9)
+
+
+def test_a_fit_reads_and_indexes_its_ratings_once(spark, planted, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (train, _), n_read = planted, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    trainer = Trainer(train.mapInArrow(counted, train.schema))
+    before = n_read.value
+    trainer.fit(AlsParams(2, n_sweeps=1))
+    assert n_read.value - before == trainer.n_ratings
