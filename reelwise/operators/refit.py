@@ -36,7 +36,7 @@ class SideFitter:
         if self._n_blocks > 1:
             heavy = rows.groupBy("id").count().where(F.col("count") > n_ratings / self._n_blocks)
             heavy, self._n_spread = materialize_counted(heavy.select("id", F.col("id").alias("spread_id")))
-            marked = rows.join(heavy, "id", "left") if self._n_spread else marked
+            marked = rows.join(F.broadcast(heavy), "id", "left") if self._n_spread else marked
         placed_by = F.when(F.isnotnull("spread_id"), F.col("other_id")).otherwise(F.col("id"))
         blocked = self._by_block(marked.withColumn("block", F.pmod(F.hash(placed_by), F.lit(self._n_blocks))))
         in_order = F.sort_array(F.collect_list(F.struct(*rows.columns)))

@@ -17,6 +17,8 @@ from reelwise.sources.releases import Releases
 
 COMPACT_EVERY = 32
 N_BUCKETS = 4096
+# A lookup of up to this many keys sends them to the stored rows, so that only the wanted rows are shuffled.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class AppendTable:
@@ -136,8 +138,13 @@ class UpsertTable:
 
     def look_up(self, wanted: DataFrame, version: int) -> DataFrame:
         """The rows, as of ``version``, whose first key column has one of the values that it has in ``wanted``."""
-        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        key = self._key[0]
+        buckets, n_keys = wanted.agg(F.collect_set(self._bucket()), F.approx_count_distinct(key)).first()
         # Versions written before there were buckets have none, and are always read.
         touched = f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets or [-1]))})"
-        stored = restrict(self._stored(version).where(touched), wanted, self._key[0])
+        stored = self._stored(version).where(touched)
+        if n_keys <= MAX_BROADCAST_KEYS:
+            stored = stored.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi").select(stored.columns)
+        else:
+            stored = restrict(stored, wanted, key)
         return self._winners(stored).drop("_version", "_bucket")

@@ -173,6 +173,17 @@ def test_a_batch_reads_only_its_buckets_and_lists_no_folder(spark, tmp_path, mon
     assert rows_of(found) == [(7,)]
 
 
+def test_a_lookup_shuffles_only_the_wanted_rows(spark, tmp_path, monkeypatch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = UpsertTable(spark, str(tmp_path), "note bigint, id bigint", ["id"])
+    table.upsert(spark.range(1000).selectExpr("id * 2 AS note", "id"), 0)
+    wanted = frame(spark, [(7,), (7,), (None,), (5000,)], "id bigint")
+    found = table.look_up(wanted, 0)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("reelwise.streaming.sinks.MAX_BROADCAST_KEYS", 0)
+    assert rows_of(found) == rows_of(table.look_up(wanted, 0)) == [(14, 7)]
+
+
 def test_folding_never_rewrites_the_initial_load(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id bigint, note int", ["id"], compact_every=2)
     table.upsert(spark.range(0, 1000, 1, 1).withColumn("note", F.lit(0)), 0)
