@@ -6,7 +6,7 @@ NumPy, PyArrow and pyahocorasick but no copy of this library.
 
 from pyspark import cloudpickle
 
-from reelwise.kernels import batches, dense, graph, least_squares, patterns, sparse
+from reelwise.kernels import batches, dense, graph, least_squares, patterns, rating_blocks, sparse
 
-for _module in (batches, dense, graph, least_squares, patterns, sparse):
+for _module in (batches, dense, graph, least_squares, patterns, rating_blocks, sparse):
     cloudpickle.register_pickle_by_value(_module)

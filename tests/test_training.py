@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import rmse
 from reelwise.functions.ratings import is_held_out, is_valid_rating
+from reelwise.kernels import rating_blocks
 from reelwise.kernels.least_squares import solve_non_negative
-from reelwise.operators import ratings, refit
+from reelwise.operators import packed_fit, ratings, refit, training
 from reelwise.operators.factor_model import SPARK_ML, SPREAD, AlsParams
-from reelwise.operators.training import Trainer, Trial, best_trial
+from reelwise.operators.training import Trainer, Trial, Tuning, best_trial
 from reelwise.plans.collaborative import als_factors, cold_movie_predictions
 from reelwise.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
@@ -108,3 +109,27 @@ def test_a_fit_reads_and_indexes_its_ratings_once(spark, planted, setting):
     before = n_read.value
     trainer.fit(AlsParams(2, n_sweeps=1))
     assert n_read.value - before == trainer.n_ratings
+
+
+def test_a_packed_fit_adds_tasks_and_keeps_the_seeded_model(planted, monkeypatch):
+    (train, _), params = planted, AlsParams(4, n_sweeps=3, n_blocks=2)
+    expected = rows_of(Trainer(train).fit(params).factor_table())
+    monkeypatch.setattr(training, "PACKED_FIT_RATINGS", 0)
+    monkeypatch.setattr(packed_fit, "MAX_BLOCK_RATINGS", train.count() // 3 + 1)
+    monkeypatch.setattr(rating_blocks, "IDS_AT_ONCE", 7)
+    monkeypatch.setattr(rating_blocks, "RATINGS_AT_ONCE", 25)
+    model = Trainer(train).fit(params)
+    packed = rows_of(model.factor_table())
+    assert [side.rdd.getNumPartitions() for side in (model.users, model.movies)] == [4, 3]
+    assert [row[:-1] for row in packed] == [row[:-1] for row in expected]
+    assert np.allclose([row[-1] for row in packed], [row[-1] for row in expected], rtol=0, atol=1e-4)
+
+
+def test_packed_folds_keep_their_errors_with_missing_users_and_empty_blocks(spark, monkeypatch):
+    rows = [(user, movie, 1.0 + (user * movie) % 5) for user in range(-3, 20) for movie in range(1 + user % 3)]
+    rated = materialize(frame(spark, rows, "user_id bigint, movie_id bigint, rating double"))
+    monkeypatch.setattr(Tuning, "candidates", lambda _: [AlsParams(3, n_sweeps=2)])
+    (expected,) = Trainer(rated).cross_validate(Tuning(n_folds=2))
+    monkeypatch.setattr(training, "PACKED_FIT_RATINGS", 0)
+    (packed,) = Trainer(rated).cross_validate(Tuning(n_folds=2))
+    assert packed.fold_rmse == pytest.approx(expected.fold_rmse, abs=1e-4)

@@ -176,6 +176,17 @@ def test_top_products_survive_pruning_by_length(spark, block_rows):
     assert_same_rows(dense_search.unpack(search(frame(spark, barred, "id bigint, other_id bigint"))), best(allowed, 6))
 
 
+def test_lists_that_end_in_the_longest_band_are_not_stored(spark, monkeypatch):
+    targets = np.array([[9.0 - place / 8, 0.0] for place in range(10)] + [[0.0, 1.0 - place / 8] for place in range(5)])
+    queries = np.array([[1.0 + place, 0.5] for place in range(20)] + [[0.0, 1.0]])
+    stored, compact = {}, dense_search.compact
+    monkeypatch.setattr(dense_search, "compact", lambda rows, name: stored.setdefault(name, compact(rows, name)))
+    found = dense_search.top_products(dense(spark, queries), dense(spark, targets), 3, block_rows=10)
+    scores = {pair: float(score) for pair, score in np.ndenumerate(queries @ targets.T)}
+    assert_same_rows(dense_search.unpack(found), best(scores, 3))
+    assert [row.id for row in stored["lists"].collect()] == [20]
+
+
 @pytest.mark.parametrize("block_rows, above", [(15, -math.inf), (15, 0.9), (1000, -math.inf)])
 def test_cosine_neighbours_survive_pruning_by_cell(spark, block_rows, above):
     vectors = np.random.default_rng(4).normal(size=(150, 3))
