@@ -6,7 +6,18 @@ NumPy, PyArrow and pyahocorasick but no copy of this library.
 
 from pyspark import cloudpickle
 
-from reelwise.kernels import batches, dense, graph, least_squares, patterns, rating_blocks, routing, sparse, unions
+from reelwise.kernels import (
+    batches,
+    dense,
+    graph,
+    least_squares,
+    overlaps,
+    patterns,
+    rating_blocks,
+    routing,
+    sparse,
+    unions,
+)
 
-for _module in (batches, dense, graph, least_squares, patterns, rating_blocks, routing, sparse, unions):
+for _module in (batches, dense, graph, least_squares, overlaps, patterns, rating_blocks, routing, sparse, unions):
     cloudpickle.register_pickle_by_value(_module)
